@@ -1,0 +1,33 @@
+"""Every job whose result SQL can state, compared with that statement in DuckDB."""
+
+import importlib
+import importlib.util
+
+import pytest
+
+from equilake.catalog import jobs
+from tests.support import assert_matches_sql, duckdb_over
+
+JOBS = jobs()
+
+
+def statement_of(name: str) -> str | None:
+    module = f"{JOBS[name].__module__}_sql"
+    if importlib.util.find_spec(module) is None:
+        return None
+    return getattr(importlib.import_module(module), name.upper(), None)
+
+
+STATED = [name for name in JOBS if statement_of(name)]
+
+
+@pytest.fixture(scope="module")
+def sample(sample_data):
+    folder = sample_data / "sf0.01"
+    return str(folder), duckdb_over(folder)
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_sample_data(spark, sample, name):
+    folder, connection = sample
+    assert assert_matches_sql(JOBS[name](spark, folder), connection, statement_of(name)) > 0
