@@ -9,7 +9,7 @@ from equilake.functions.dates import real_date
 from equilake.functions.numbers import is_finite
 from equilake.operators.as_of import with_greatest_known
 from equilake.operators.columns import evaluate_once
-from equilake.operators.keyed import join_on, last_per_key
+from equilake.operators.keyed import broadcast_if_small, join_on, last_per_key
 from equilake.session import materialize
 from equilake.sources.data_folder import DataFolder
 
@@ -68,7 +68,7 @@ def amendment_links(filings: DataFrame, facts: DataFrame) -> DataFrame:
     )
     values = materialize(
         facts.where(is_finite(F.col("val")))
-        .join(involved, involved.columns, "left_semi")
+        .join(broadcast_if_small(involved), involved.columns, "left_semi")
         .groupBy(*involved.columns, *fact)
         .agg(F.max("val").alias("val"))
     )

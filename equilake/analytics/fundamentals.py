@@ -13,7 +13,7 @@ from equilake.analytics.periods import (
     period_days,
     statements,
 )
-from equilake.functions.numbers import ratio_to_positive, relative_change
+from equilake.functions.numbers import ratio_to_positive, relative_change, varies
 from equilake.operators.keyed import join_on, last_per_key
 from equilake.operators.ordering import with_position
 from equilake.session import materialize
@@ -40,11 +40,12 @@ def fact_restatements(facts: DataFrame) -> DataFrame:
 
     A filing that gives a period several times counts once, with its greatest value.
     """
-    dated = dated_facts(facts).select(*PERIOD, "accession_number", "filed", "val")
-    # Few periods ever change, so only theirs are worth putting in order.
-    disputed = dated.groupBy(*PERIOD).agg((F.min("val") < F.max("val")).alias("differs"))
+    # Few periods ever change, so a narrow first pass finds those worth putting in order. A hash
+    # collision merely lets a period through in vain.
+    hashed = facts.withColumn("period_hash", F.xxhash64(*PERIOD))
+    disputed = hashed.groupBy("period_hash").agg(varies(F.col("val")).alias("differs"))
     reports = (
-        join_on(dated, disputed.where("differs"), PERIOD, "left_semi")
+        dated_facts(join_on(hashed, disputed.where("differs"), ["period_hash"], "left_semi"))
         .groupBy(*PERIOD, "accession_number")
         .agg(F.min("filed").alias("filed"), F.max("val").alias("val"))
     )

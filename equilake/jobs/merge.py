@@ -67,30 +67,32 @@ def _batch(
     return one_update_per_key(typed, spec.key, VERSION)
 
 
-def _merged(spark: SparkSession, data_dir: str, merge: Merge, feed: str, **layout) -> Warehouse:
-    data = DataFolder(spark, data_dir)
-    warehouse = Warehouse.scratch(spark, archive=data, **layout)
+def _store_and_merge(
+    data: DataFolder, spec: TableSpec, merge: Merge, feed: str, bucketed: bool = False
+) -> DataFrame:
+    warehouse = Warehouse.scratch(data.spark, archive=data, bucketed=bucketed)
+    warehouse.table(spec).adopt_archive()
     merge(warehouse, data.read(feed))
-    return warehouse
+    return warehouse.read(spec).drop(VERSION)
 
 
 def run_merge_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the filing updates into the stored filings, and return the table."""
-    warehouse = _merged(spark, data_dir, merge_filings, "filing_updates")
-    return warehouse.read(FILINGS).drop("cik", VERSION)
+    data = DataFolder(spark, data_dir)
+    return _store_and_merge(data, FILINGS, merge_filings, "filing_updates").drop("cik")
 
 
 def run_merge_company_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the fact updates into the stored facts, and return the table."""
-    return _merged(spark, data_dir, merge_facts, "fact_updates").read(FACTS).drop(VERSION)
+    return _store_and_merge(DataFolder(spark, data_dir), FACTS, merge_facts, "fact_updates")
 
 
 def run_merge_stock_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the price updates into the stored prices, leaving month means; return the table."""
-    return _merged(spark, data_dir, merge_prices, "price_updates").read(PRICES).drop(VERSION)
+    return _store_and_merge(DataFolder(spark, data_dir), PRICES, merge_prices, "price_updates")
 
 
 def run_refresh_prices_and_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the price updates, bring all period means up to date, and return the table."""
-    warehouse = _merged(spark, data_dir, refresh_prices, "price_updates", bucketed=True)
-    return warehouse.read(PRICES).drop(VERSION)
+    data = DataFolder(spark, data_dir)
+    return _store_and_merge(data, PRICES, refresh_prices, "price_updates", bucketed=True)

@@ -26,7 +26,8 @@ def refresh_filings(warehouse: Warehouse, landing: DataFolder) -> DataFrame:
     intake = Intake.of(landing, SUBMISSIONS_FEED)
     table = warehouse.table(FILINGS)
     incoming = _last_listed(filing_rows(intake.payloads()), FILING_FIELDS.names, FILINGS.key)
-    judged = _with_effect(incoming, table.read(), FILINGS.key, F.struct(*FILING_FIELDS.names))
+    whole_row = F.struct(*FILING_FIELDS.names)
+    judged = materialize(_with_effect(incoming, table.read(), FILINGS.key, whole_row))
     differing = judged.where(F.col("effect") != "unchanged").select(*FILING_FIELDS.names)
     table.upsert(with_filing_columns(differing))
     warehouse.table(LOAD_LOG).append(intake.log_entries())
@@ -41,16 +42,16 @@ def refresh_facts(warehouse: Warehouse, landing: DataFolder) -> DataFrame:
     """
     intake = Intake.of(landing, FACTS_FEED)
     table = warehouse.table(FACTS)
-    incoming = _last_listed(fact_rows(intake.payloads()), FACT_FIELDS.names, FACTS.key)
+    listed = _last_listed(fact_rows(intake.payloads()), FACT_FIELDS.names, FACTS.key)
+    incoming = materialize(with_fact_columns(listed))
     stored = table.read_tickers(intake.usable)
-    judged = _with_effect(incoming, stored, FACTS.key, F.col("val"))
     report = materialize(
-        _count_effects(judged)
+        _count_effects(_with_effect(incoming, stored, FACTS.key, F.col("val")))
         .join(stored.groupBy("ticker").count(), "ticker", "left")
         .fillna(0)
         .select("ticker", *_EFFECTS, (F.col("count") - F.col("matched")).alias("kept"))
     )
-    table.upsert(with_fact_columns(judged.select(*FACT_FIELDS.names)))
+    table.upsert(incoming)
     warehouse.table(LOAD_LOG).append(intake.log_entries())
     return report
 
@@ -67,25 +68,19 @@ def _with_effect(
     """Add `matched`, the number of stored rows with the key, and the `effect` of upserting.
 
     Stored rows are summarised per key first: they all equal the incoming `content` exactly if
-    their least and their greatest do, and they are either all null or none.
+    their least and their greatest do. Inside a struct, null takes part like any other value.
     """
+    boxed = F.struct(content.alias("content"))
     summary = stored.groupBy(*key).agg(
-        F.count("*").alias("matched"),
-        F.count(content).alias("_filled"),
-        F.min(content).alias("_least"),
-        F.max(content).alias("_greatest"),
+        F.count("*").alias("matched"), F.min(boxed).alias("_least"), F.max(boxed).alias("_greatest")
     )
-    same = F.when(content.isNull(), F.col("_filled") == 0).otherwise(
-        (F.col("_filled") == F.col("matched"))
-        & (F.col("_least") == content)
-        & (F.col("_greatest") == content)
-    )
-    effect = F.when(F.col("matched").isNull(), "inserted").when(same, "unchanged")
-    return materialize(
-        join_on(incoming, summary, key, "left").select(
-            *incoming.columns, "matched", effect.otherwise("changed").alias("effect")
-        )
+    effect = (
+        F.when(F.col("matched").isNull(), "inserted")
+        .when((F.col("_least") == boxed) & (F.col("_greatest") == boxed), "unchanged")
+        .otherwise("changed")
     )
+    judged = join_on(incoming, summary, key, "left")
+    return judged.select(*incoming.columns, "matched", effect.alias("effect"))
 
 
 def _count_effects(judged: DataFrame) -> DataFrame:

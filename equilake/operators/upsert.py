@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from equilake.operators.keyed import join_on, last_per_key, union_all
+from equilake.operators.keyed import broadcast_if_small, join_on, last_per_key, union_all
 
 
 def one_update_per_key(updates: DataFrame, key: Sequence[str], version: str) -> DataFrame:
@@ -21,7 +21,7 @@ def one_update_per_key(updates: DataFrame, key: Sequence[str], version: str) ->
 
 
 def upsert(stored: DataFrame, updates: DataFrame, key: Sequence[str], version: str) -> DataFrame:
-    """The rows of `stored` after applying `updates`, which hold one row per key.
+    """The rows of `stored` after applying `updates`, a materialized frame with one row per key.
 
     Every matched row takes the update's columns, nulls included, and keeps the columns that
     `updates` lacks. Repeated stored rows stay repeated, and null keys match. Where both sides
@@ -30,7 +30,8 @@ def upsert(stored: DataFrame, updates: DataFrame, key: Sequence[str], version: s
     A left join and an anti join replace the obvious full outer join, whose hot keys Spark can't
     split.
     """
-    incoming = updates.select(*key, F.struct(*updates.drop(*key).columns).alias("_update"))
+    lookup = broadcast_if_small(updates)
+    incoming = lookup.select(*key, F.struct(*updates.drop(*key).columns).alias("_update"))
     applies = F.col("_update").isNotNull()
     if version in updates.columns:
         applies &= F.coalesce(F.col("_update")[version] > F.col(version), F.lit(True))
@@ -40,5 +41,5 @@ def upsert(stored: DataFrame, updates: DataFrame, key: Sequence[str], version: s
         if name not in key
     }
     updated = join_on(stored, incoming, key, "left").withColumns(assignments).drop("_update")
-    inserted = join_on(updates, stored.select(*key).distinct(), key, "left_anti")
-    return union_all(updated, inserted)
+    matched = join_on(stored.select(*key), lookup.select(*key), key, "left_semi").distinct()
+    return union_all(updated, join_on(updates, matched, key, "left_anti"))

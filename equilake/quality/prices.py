@@ -7,7 +7,7 @@ from equilake.analytics.closes import daily_closes, in_day_order, valid_quotes
 from equilake.functions.dates import date_key, key_date
 from equilake.functions.numbers import is_finite, varies
 from equilake.operators.columns import evaluate_once
-from equilake.operators.keyed import join_on, union_all
+from equilake.operators.keyed import broadcast_if_small, join_on, union_all
 from equilake.operators.ordering import with_position
 from equilake.schemas import PRICE_FIELDS, PRICES, TableSpec, columns
 from equilake.session import materialize
@@ -65,7 +65,7 @@ def validate_prices(prices: DataFrame) -> tuple[DataFrame, DataFrame]:
         .when(F.col("is_spike"), "spike")
     )
     dated = evaluate_once(prices, trade_date=key_date(F.col("year_month_day")))
-    doubtful_days = days.where(F.col("is_disputed") | F.col("is_spike"))
+    doubtful_days = broadcast_if_small(days.where(F.col("is_disputed") | F.col("is_spike")))
     rejected = (
         join_on(dated, doubtful_days, day, "left")
         .select(*PRICE_FIELDS.names, reason.alias("reason"))

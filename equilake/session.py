@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+import weakref
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -12,6 +13,8 @@ _RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Facts and payloads compress some fiftyfold, so even a small split is worth a task.
     "spark.sql.files.openCostInBytes": "256k",
+    # A payload can take megabytes, so the usual 4096 rows would not fit a task's memory.
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -19,6 +22,8 @@ _RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_materialized: weakref.WeakSet[DataFrame] = weakref.WeakSet()
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session tuned for these jobs; they also run on any session of the caller's own.
@@ -52,8 +57,11 @@ def scratch_folder(spark: SparkSession) -> str:
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute `frame` once into the shared folder, where it outlives any executor."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    if frame not in _materialized:
+        shared_folder(frame.sparkSession)
+        frame = frame.checkpoint()
+        _materialized.add(frame)
+    return frame
 
 
 @contextmanager

@@ -7,7 +7,6 @@ from equilake.functions.dates import date_key, key_date, month_window, real_date
 from equilake.functions.identifiers import filing_url, padded_cik
 from equilake.functions.numbers import is_finite
 from equilake.operators.columns import evaluate_once
-from equilake.operators.keyed import join_on
 from equilake.schemas import CONSTITUENTS, FACTS, FILINGS, PRICE_MEAN_FIELDS, PRICES
 
 
@@ -44,15 +43,15 @@ def with_filing_columns(filings: DataFrame) -> DataFrame:
     )
 
 
-def _with_month(prices: DataFrame) -> DataFrame:
-    return evaluate_once(prices, month=F.trunc(key_date(F.col("year_month_day")), "month"))
+def _month() -> Column:
+    return F.trunc(key_date(F.col("year_month_day")), "month")
 
 
 def monthly_totals(prices: DataFrame) -> DataFrame:
     """Per ticker and `month` with a real day, the `price_sum` and `price_count` of finite prices."""
     finite = F.when(is_finite(F.col("adj_close")), F.col("adj_close"))
     return (
-        _with_month(prices)
+        evaluate_once(prices, month=_month())
         .where(F.col("month").isNotNull())
         .groupBy("ticker", "month")
         .agg(F.sum(finite).alias("price_sum"), F.count(finite).alias("price_count"))
@@ -74,7 +73,8 @@ def with_price_means(prices: DataFrame) -> DataFrame:
         ),
         F.try_divide("price_sum", "price_count").alias("month_mean_adj_close"),
     )
-    return join_on(_with_month(prices), means, ["ticker", "month"], "left").drop("month")
+    dated = prices.withColumn("month", _month())
+    return dated.join(means, ["ticker", "month"], "left").drop("month")
 
 
 def with_chart_means(quotes: DataFrame) -> DataFrame:
@@ -91,7 +91,7 @@ def with_chart_means(quotes: DataFrame) -> DataFrame:
         "quarter_mean_adj_close": mean_by(F.trunc("month", "quarter")),
         "month_mean_adj_close": mean_by(F.col("month")),
     }
-    return _with_month(quotes).withColumns(means).drop("month")
+    return quotes.withColumn("month", _month()).withColumns(means).drop("month")
 
 
 # How each stored table's rows are made from its source fields.

@@ -28,9 +28,8 @@ class Files:
     def names(self, folder: str) -> Iterator[str]:
         """The entries of `folder` that Spark would read; none if the folder is missing."""
         if self.exists(folder):
-            entries = self._system.listStatus(self._path(folder))
-            for index in range(len(entries)):
-                name = entries[index].getPath().getName()
+            for entry in self._system.listStatus(self._path(folder)):
+                name = entry.getPath().getName()
                 if not name.startswith(("_", ".")):
                     yield name
 

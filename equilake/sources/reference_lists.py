@@ -43,9 +43,9 @@ def index_members(reference_files: DataFrame) -> DataFrame:
     def cell(header: str) -> Column:
         return F.get("cells", F.array_position("headers", header).cast("int") - 1)
 
-    tables = _of_kind(reference_files, "index_html").select(
-        "file_id", first_html_table(F.col("payload")).alias("rows")
-    )
+    # Pages compress so well that a single file split can hold minutes of parsing.
+    pages = _of_kind(reference_files, "index_html").hint("rebalance")
+    tables = pages.select("file_id", first_html_table(F.col("payload")).alias("rows"))
     return (
         tables.withColumn("headers", F.transform(F.get("rows", 0), clean_column_name))
         .select("file_id", "headers", F.posexplode("rows").alias("position", "cells"))

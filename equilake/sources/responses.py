@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from equilake.functions.dates import date_key, utc_day
 from equilake.functions.documents import is_blank_json, is_well_formed_json, parse_json
 from equilake.operators.columns import evaluate_once
+from equilake.operators.keyed import broadcast_if_small
 from equilake.schemas import FILING_FIELDS
 
 _FACT_ENTRY = (
@@ -128,8 +129,7 @@ def newest_usable(screened: DataFrame, by: str = "ticker") -> DataFrame:
 def with_payloads(picks: DataFrame, responses: DataFrame) -> DataFrame:
     """Add the `payload` of each picked `response_id`, and the response's other missing columns."""
     missing = [name for name in responses.columns if name not in picks.columns]
-    # Payloads are far larger than their files suggest, so they must never be the broadcast side.
-    return responses.select("response_id", *missing).join(picks.hint("shuffle_hash"), "response_id")
+    return responses.select("response_id", *missing).join(broadcast_if_small(picks), "response_id")
 
 
 def _documents(responses: DataFrame, feed: Feed) -> DataFrame:

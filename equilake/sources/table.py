@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equilake.operators.columns import as_frame, conform, empty_frame
-from equilake.operators.keyed import join_on
+from equilake.operators.keyed import broadcast_if_small, join_on
 from equilake.operators.upsert import upsert
 from equilake.schemas import VERSION, TableSpec
 from equilake.session import default_settings, materialize
@@ -19,6 +19,11 @@ _BUCKET_PREFIX = "ticker_bucket_of_"
 # The folder name that Spark gives to an empty partition value.
 _BLANK_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _WHOLE_MARK = "_HOLDS_ALL_ROWS"
+# On a mounted disk Hadoop would add a checksum file to every file, though Parquet has its own.
+_NO_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -78,7 +83,7 @@ class Table:
     def read_tickers(self, tickers: DataFrame) -> DataFrame:
         """The rows of `tickers`. Only their folders are listed and opened."""
         rows = self._with_archived(self.scan(self.path, self._folders_of(tickers)))
-        return join_on(rows, tickers.select("ticker").distinct(), ["ticker"], "left_semi")
+        return join_on(rows, broadcast_if_small(tickers.select("ticker")), ["ticker"], "left_semi")
 
     def scan(self, path: str, folders: Sequence[str] | None = None) -> DataFrame:
         """Read `path`, or some of its partition folders, under the table's schema."""
@@ -119,8 +124,12 @@ class Table:
         self._staging.recover()
         staged = self._staging.new_path(self.spec.name)
         self._write(as_frame(self._spark, rows, self.spec.schema), staged, grouped)
-        if not self.spec.by_ticker and self.scan(staged).isEmpty():
+        if not any(self._files.names(staged)) or (
+            not self.spec.by_ticker and self.scan(staged).isEmpty()
+        ):
             return StagedAppend(staged, [])
+        if not self.exists():
+            return StagedAppend(staged, [(staged, self.path)])
         entries = []
         for name in self._files.names(staged):
             if self._files.exists(f"{self.path}/{name}"):
@@ -163,12 +172,13 @@ class Table:
         def merged(stored: DataFrame) -> DataFrame:
             return then(upsert(stored, updates, key, version))
 
-        if not self.spec.by_ticker:
+        if not (self.spec.by_ticker and self.exists()) or self._leans_on_archive():
             self.overwrite(merged(self.read()))
             return
         tickers = updates.select("ticker")
         if "ticker" not in key:
-            matched = join_on(self.read(), updates.select(*key), key, "left_semi")
+            keys = broadcast_if_small(updates.select(*key))
+            matched = join_on(self.read(), keys, key, "left_semi")
             tickers = materialize(tickers.union(matched.select("ticker")).distinct())
         self.rewrite(tickers, merged)
 
@@ -210,4 +220,5 @@ class Table:
         # Opening files costs more than filling them, so even few bytes should use all cores.
         busy_cores = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
         with default_settings(rows.sparkSession, busy_cores):
-            rows.sortWithinPartitions(name, "ticker").write.partitionBy(name).parquet(path)
+            writer = rows.sortWithinPartitions(name, "ticker").write.options(**_NO_CHECKSUM_FILES)
+            writer.partitionBy(name).parquet(path)

@@ -1,10 +1,13 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from equilake import Warehouse, build_session
 
+pytest.register_assert_rewrite("tests.expectations")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -12,6 +15,10 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            # Test inputs are small, so time goes into planning, where deep compilation doesn't pay.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.sql.codegen.cache.maxEntries": "5000",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             # Far from UTC and with daylight saving, to expose any reliance on the session's zone.
@@ -29,6 +36,24 @@ def sample_data() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="module")
+def run_cases(spark, request):
+    """Start `run(session, *parameters)` for all selected cases of a parametrized test at once.
+
+    A job on small input mostly waits, so running several side by side shortens the suite severalfold.
+    Each gets a session of its own. Returns the futures by their parameters.
+    """
+    pool = ThreadPoolExecutor(6)
+
+    def start(test, run):
+        selected = [item for item in request.session.items if item.function is test]
+        cases = [tuple(item.callspec.params.values()) for item in selected]
+        return {case: pool.submit(run, spark.newSession(), *case) for case in cases}
+
+    yield start
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, tmp_path / "warehouse")

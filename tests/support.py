@@ -13,6 +13,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from equilake.schemas import INPUT_SCHEMAS
 
+# Makes small input take the paths of large input: shuffle joins, and groups cut across partitions.
+AS_AT_SCALE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "3",
+}
+
 _SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
@@ -31,11 +38,11 @@ def write_data_folder(folder: Path, **tables: Iterable[Mapping]) -> str:
 
 def duckdb_over(folder: Path | str):
     """A DuckDB connection with a view of each input table."""
-    connection = duckdb.connect()
+    connection = duckdb.connect(config={"threads": "2"})
     for name in INPUT_SCHEMAS:
         path = Path(folder) / f"{name}.parquet"
         files = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE TABLE {name} AS FROM read_parquet('{files}')")
+        connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
     return connection
 
 
@@ -64,15 +71,13 @@ def assert_rows(frame: DataFrame, expected: Iterable[tuple]) -> None:
     assert len(got) == len(wanted), f"got {len(got)} rows, expected {len(wanted)}"
 
 
-def assert_matches_sql(frame: DataFrame, connection, sql: str) -> int:
-    """The frame has the statement's column names, types and rows; returns the number of rows."""
+def assert_matches_sql(frame: DataFrame, connection, sql: str) -> None:
+    """The frame has the statement's column names, types and rows."""
     relation = connection.sql(sql)
     types = [str(kind).lower() for kind in relation.types]
     expected = [(n, _SPARK_TYPE_NAMES.get(t, t)) for n, t in zip(relation.columns, types)]
     assert frame.dtypes == expected, f"got {frame.dtypes}, expected {expected}"
-    rows = relation.fetchall()
-    assert_rows(frame, rows)
-    return len(rows)
+    assert_rows(frame, relation.fetchall())
 
 
 def final_plan(frame: DataFrame) -> str:
