@@ -11,9 +11,23 @@ from pyspark.sql import functions as F
 
 from equilake.jobs.intake import LOAD_LOG, USED, Intake
 from equilake.operators.keyed import union_all
-from equilake.plans.bookmarks import absent_from, filing_bookmarks, filing_ranges, tickers_in
+from equilake.plans.bookmarks import (
+    absent_from,
+    filing_bookmarks,
+    filing_ranges,
+    ranges_without_prices,
+    tickers_in,
+)
 from equilake.plans.fetches import FILING_BATCH_SIZE, members_to_load
-from equilake.schemas import CONSTITUENTS, FACTS, FILINGS, PRICES, TICKER_DIRECTORY, VERSION, TableSpec
+from equilake.schemas import (
+    CONSTITUENTS,
+    FACTS,
+    FILINGS,
+    PRICES,
+    TICKER_DIRECTORY,
+    VERSION,
+    TableSpec,
+)
 from equilake.session import materialize
 from equilake.sources.data_folder import DataFolder
 from equilake.sources.derived import with_chart_means, with_fact_columns, with_filing_columns
@@ -92,8 +106,7 @@ class Loader:
     def load_missing_prices(self) -> DataFrame:
         """Give each ticker that has filings but no prices the prices of its filing range."""
         stored = self.warehouse.read
-        ranges = absent_from(filing_ranges(stored(FILINGS)), stored(PRICES))
-        return self._append_prices(ranges)
+        return self._append_prices(ranges_without_prices(stored(FILINGS), stored(PRICES)))
 
     def resume(self) -> DataFrame:
         """Complete the tickers that have filings but lack facts, prices or both."""

@@ -19,7 +19,7 @@ def conform(frame: DataFrame, schema: StructType, optional: Collection[str] = ()
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame without rows that the optimizer recognises as empty."""
-    return conform(spark.range(0).limit(0), schema, optional=schema.names)
+    return conform(spark.range(0).select().limit(0), schema, optional=schema.names)
 
 
 def as_frame(spark: SparkSession, rows: DataFrame | pd.DataFrame, schema: StructType) -> DataFrame:

@@ -40,6 +40,11 @@ def filing_bookmarks(filings: DataFrame, ticker: str | None = None) -> DataFrame
     )
 
 
+def ranges_without_prices(filings: DataFrame, prices: DataFrame) -> DataFrame:
+    """The filing ranges of the tickers that have no price row at all."""
+    return absent_from(filing_ranges(filings), prices)
+
+
 def prices_in_bookmark_range(prices: DataFrame, filings: DataFrame) -> DataFrame:
     """The price rows dated from their ticker's first to its last filing day, both included."""
     dated = evaluate_once(prices, _day=key_date(F.col("year_month_day")))
@@ -58,10 +63,16 @@ def run_ingested_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_filing_bookmarks(
     spark: SparkSession, data_dir: str, ticker: str | None = None
 ) -> DataFrame:
-    """Give each ticker's earliest and latest filing day."""
+    """Give the earliest and latest filing day of each ticker, or of one."""
     return filing_bookmarks(DataFolder(spark, data_dir).filings, ticker)
 
 
+def run_tickers_missing_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the tickers that have filings but no prices, with the days that a load must cover."""
+    data = DataFolder(spark, data_dir)
+    return ranges_without_prices(data.filings, data.prices)
+
+
 def run_prices_in_bookmark_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the stored prices that lie within their ticker's span of filings."""
     data = DataFolder(spark, data_dir)

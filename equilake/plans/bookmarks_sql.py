@@ -14,3 +14,7 @@ SELECT ticker, year_month_day, adj_close
 FROM stock_prices JOIN ({filing_ranges("company_filings")}) USING (ticker)
 WHERE {PRICE_DAY} BETWEEN first_day AND last_day
 """
+
+TICKERS_MISSING_PRICES = f"""
+FROM ({filing_ranges("company_filings")}) WHERE ticker NOT IN (SELECT ticker FROM stock_prices)
+"""

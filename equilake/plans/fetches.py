@@ -1,20 +1,27 @@
 """Work lists for the fetcher: which tickers to ask for, under which number, for which period."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equilake.functions.dates import SECONDS_PER_DAY, epoch_seconds, midnight_seconds
 from equilake.functions.identifiers import padded_cik, prefixed_cik
+from equilake.operators.keyed import union_all
 from equilake.operators.ordering import with_position
 from equilake.plans.bookmarks import absent_from, filing_ranges, tickers_in
 from equilake.sources.data_folder import DataFolder
 from equilake.sources.reference_lists import company_numbers, directory_from_csv
+from equilake.sources.responses import CHART_FEED, FACTS_FEED, SUBMISSIONS_FEED, Feed
 
 FILING_BATCH_SIZE = 16
 PRICE_BATCH_SIZE = 6
 # How far back to ask for the prices of a ticker without filings: 24 years, all counted as leap.
 LOOKBACK_DAYS = 24 * 366
 
+# The public addresses of the three feeds, as patterns for `format_string`.
+_FACTS_URL = "https://data.sec.gov/api/xbrl/companyfacts/%s.json"
+_SUBMISSIONS_URL = "https://data.sec.gov/submissions/%s.json"
+_CHART_URL = "https://query2.finance.yahoo.com/v8/finance/chart/%s?period1=%d&period2=%d&interval=%s"
+
 
 def in_batches(frame: DataFrame, key: str, batch_size: int) -> DataFrame:
     """Add `batch_no`, from 1, cutting the rows into batches in the order of the unique `key`."""
@@ -71,6 +78,29 @@ def price_fetch_plan(
     return in_batches(absent_from(periods, prices), "ticker", batch_size)
 
 
+def fetch_requests(load_plan: DataFrame, price_plan: DataFrame, interval: str = "1d") -> DataFrame:
+    """The `url` of every document that the two plans call for, by `feed`, ticker and batch.
+
+    A member without a valid company number can't be asked for, and has a null `url`.
+    """
+
+    def requests(plan: DataFrame, feed: Feed, url: Column) -> DataFrame:
+        return plan.select(F.lit(feed.name).alias("feed"), "ticker", "batch_no", url.alias("url"))
+
+    def by_number(pattern: str) -> Column:
+        number = prefixed_cik(F.col("cik_padded"))
+        return F.when(number.isNotNull(), F.format_string(pattern, number))
+
+    members = load_plan.withColumnRenamed("symbol", "ticker")
+    path_segment = F.replace(F.url_encode("ticker"), F.lit("+"), F.lit("%20"))
+    chart = F.format_string(_CHART_URL, path_segment, "period_from", "period_to", F.lit(interval))
+    return union_all(
+        requests(members, FACTS_FEED, by_number(_FACTS_URL)),
+        requests(members, SUBMISSIONS_FEED, by_number(_SUBMISSIONS_URL)),
+        requests(price_plan, CHART_FEED, chart),
+    )
+
+
 def look_up_ciks(requests: DataFrame, directory: DataFrame) -> DataFrame:
     """Each requested ticker's company number, plain, padded and prefixed; null if not listed."""
     numbers = company_numbers(directory.where(F.col("ticker") != ""))
@@ -99,6 +129,12 @@ def run_price_fetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_fetch_plan(data.filings, data.prices, data.read("load_requests"))
 
 
+def run_fetch_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the addresses that the fetcher must download before the next load."""
+    plans = run_load_plan_batches(spark, data_dir), run_price_fetch_plan(spark, data_dir)
+    return fetch_requests(*plans)
+
+
 def run_cik_lookup_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the requested tickers' company numbers in the CSV exports of the ticker directory."""
     data = DataFolder(spark, data_dir)

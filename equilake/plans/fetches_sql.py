@@ -27,6 +27,23 @@ SELECT ticker, basis, CAST(since AS BIGINT) AS period_from, CAST(until AS BIGINT
 FROM periods ANTI JOIN stock_prices USING (ticker)
 """
 
+FETCH_REQUESTS = f"""
+WITH members AS ({LOAD_PLAN_BATCHES})
+SELECT 'facts' AS feed, symbol AS ticker, batch_no,
+       'https://data.sec.gov/api/xbrl/companyfacts/CIK' || cik_padded || '.json' AS url
+FROM members
+UNION ALL
+SELECT 'submissions', symbol, batch_no,
+       'https://data.sec.gov/submissions/CIK' || cik_padded || '.json'
+FROM members
+UNION ALL
+SELECT 'chart', ticker, batch_no,
+       'https://query2.finance.yahoo.com/v8/finance/chart/'
+       || replace(url_encode(ticker), '%2A', '*')
+       || '?period1=' || period_from || '&period2=' || period_to || '&interval=1d'
+FROM ({PRICE_FETCH_PLAN})
+"""
+
 CIK_LOOKUP_FROM_CSV = f"""
 WITH {CSV_DIRECTORY}
 SELECT ticker, cik_str AS cik, {padded_cik("cik_str")} AS cik_padded,

@@ -2,6 +2,7 @@
 
 import json
 import posixpath
+import threading
 import uuid
 from collections.abc import Iterator, Sequence
 from datetime import UTC, datetime
@@ -64,12 +65,18 @@ class Staging:
     and renames swap that in. They are noted down first, so the next run can finish them.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    # Jobs of one application, such as streams into different tables, take turns to publish.
+    _turn = threading.RLock()
+
+    def __init__(self, spark: SparkSession, root: str, read_only: bool = False) -> None:
         self.files = Files(spark, root)
         self.root = root
+        self._read_only = read_only
         self._pending = f"{root}/_changes/pending.json"
 
     def new_path(self, label: str) -> str:
+        if self._read_only:
+            raise PermissionError(f"The warehouse {self.root} was opened for reading only.")
         stamp = datetime.now(UTC).strftime("%Y%m%dT%H%M%S")
         return f"{self.root}/_changes/{stamp}-{uuid.uuid4().hex[:12]}-{label}"
 
@@ -77,22 +84,26 @@ class Staging:
         """Carry out the moves in order: all of them, if need be after a restart, or none."""
         if not moves:
             return
-        self.recover()
-        for folder in {posixpath.dirname(target) for _, target in moves}:
-            self.files.make_folder(folder)
-        draft = self.new_path("draft.json")
-        relative = [[path.removeprefix(self.root) for path in move] for move in moves]
-        self.files.write_text(draft, json.dumps(relative))
-        self.files.move(draft, self._pending)
-        for source, target in moves:
-            self.files.move(source, target)
-        self.files.move(self._pending, self.new_path("published.json"))
+        with self._turn:
+            self.recover()
+            for folder in {posixpath.dirname(target) for _, target in moves}:
+                self.files.make_folder(folder)
+            draft = self.new_path("draft.json")
+            relative = [[path.removeprefix(self.root) for path in move] for move in moves]
+            self.files.write_text(draft, json.dumps(relative))
+            self.files.move(draft, self._pending)
+            for source, target in moves:
+                self.files.move(source, target)
+            self.files.move(self._pending, self.new_path("published.json"))
 
     def recover(self) -> None:
         """Finish the moves that a stopped run left pending."""
-        if not self.files.exists(self._pending):
-            return
-        for source, target in json.loads(self.files.read_text(self._pending)):
-            if not self.files.exists(self.root + target):
-                self.files.move(self.root + source, self.root + target)
-        self.files.move(self._pending, self.new_path("published.json"))
+        with self._turn:
+            if not self.files.exists(self._pending):
+                return
+            if self._read_only:
+                raise RuntimeError(f"A change to {self.root} is half published; try again later.")
+            for source, target in json.loads(self.files.read_text(self._pending)):
+                if not self.files.exists(self.root + target):
+                    self.files.move(self.root + source, self.root + target)
+            self.files.move(self._pending, self.new_path("published.json"))

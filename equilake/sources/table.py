@@ -43,7 +43,7 @@ class StagedAppend:
 
 
 class Table:
-    """A folder of plain Parquet files that any reader can open. One job uses it at a time.
+    """A folder of plain Parquet files that any reader can open. One job changes it at a time.
 
     A table that is split by ticker has one folder per ticker, or one per hash bucket of tickers
     if `buckets` is given. A table that exists keeps the layout that it has.
@@ -76,7 +76,7 @@ class Table:
         return self.exists() and any(self._files.names(self.path))
 
     def read(self) -> DataFrame:
-        """All rows. A table that was never written is empty."""
+        """All rows, as a frame that is good until the next rewrite. A missing table is empty."""
         self._staging.recover()
         return self._with_archived(self.scan(self.path))
 

@@ -16,6 +16,8 @@ class Warehouse:
     `archive` holds the facts, filings, prices and constituents of earlier loads. Its rows count as
     stored, and it is never changed. With `buckets`, new tables get that many folders of hashed
     tickers instead of one folder per ticker, which suits very many tickers and frequent upserts.
+
+    One application writes to a warehouse at a time; any others open it `read_only`.
     """
 
     def __init__(
@@ -25,12 +27,13 @@ class Warehouse:
         *,
         archive: DataFolder | None = None,
         buckets: int | None = None,
+        read_only: bool = False,
     ) -> None:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self._archive = archive
         self._buckets = buckets
-        self._staging = Staging(spark, self.root)
+        self._staging = Staging(spark, self.root, read_only)
 
     @classmethod
     def scratch(

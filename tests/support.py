@@ -1,17 +1,22 @@
 """Helpers for building small inputs and comparing results."""
 
+import itertools
 import math
 from collections.abc import Iterable, Mapping
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from equilake.schemas import INPUT_SCHEMAS
+from equilake.sources.files import Files
 
 # Makes small input take the paths of large input: shuffle joins, and groups cut across partitions.
 AS_AT_SCALE = {
@@ -23,6 +28,13 @@ AS_AT_SCALE = {
 _SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
+def frame_of(spark, columns: str, rows: Iterable[tuple]) -> DataFrame:
+    """A frame of literal rows, built through Arrow so that reading it starts no Python workers."""
+    schema = StructType.fromDDL(columns)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
 def write_rows(path: Path, table: str, rows: Iterable[Mapping]) -> None:
     """Write one Parquet file of an input table; columns that a row leaves out are null."""
     path.parent.mkdir(parents=True, exist_ok=True)
@@ -100,3 +112,26 @@ def settings(spark, values: Mapping[str, str]):
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+class Stopped(Exception):
+    """Stands for the application being killed."""
+
+
+@contextmanager
+def stopped_at_move(number: int):
+    """Expect the block to be cut short just before its file move `number`, counted from 0."""
+    move, counter = Files.move, itertools.count()
+
+    def move_or_stop(files, source, target):
+        if next(counter) == number:
+            raise Stopped
+        move(files, source, target)
+
+    with mock.patch.object(Files, "move", move_or_stop), pytest.raises(Stopped):
+        yield
+
+
+def data_files(folder: Path | str) -> set[str]:
+    """The Parquet files below a folder, by their relative paths."""
+    return {str(path.relative_to(folder)) for path in Path(folder).rglob("*.parquet")}
