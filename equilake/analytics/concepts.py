@@ -41,8 +41,9 @@ def concept_catalog(facts: DataFrame) -> DataFrame:
         F.min("first_end").alias("first_end"),
         F.max("last_end").alias("last_end"),
     )
+    labels = most_used("fact_label", F.count("*").alias("label_variants"))
     return (
-        totals.join(most_used("fact_label", F.count("*").alias("label_variants")), "fin_type", "left")
+        totals.join(labels, "fin_type", "left")
         .join(most_used("description"), "fin_type", "left")
         .select("fin_type", "fact_label", "description", "label_variants", *totals.columns[1:])
         .fillna({"label_variants": 0})

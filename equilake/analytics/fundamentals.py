@@ -32,7 +32,9 @@ def latest_fact_values(facts: DataFrame) -> DataFrame:
         F.min("filed").alias("first_filed"),
         F.count_distinct("accession_number").alias("report_count"),
     )
-    return current.select(*PERIOD, "val", "accession_number", "filed", "first_filed", "report_count")
+    return current.select(
+        *PERIOD, "val", "accession_number", "filed", "first_filed", "report_count"
+    )
 
 
 def fact_restatements(facts: DataFrame) -> DataFrame:
@@ -89,7 +91,8 @@ def discrete_quarters(facts: DataFrame) -> DataFrame:
     shorter = F.max(F.struct("end_date", "val")).over(_ending_earlier(QUARTER_DAYS, "start_date"))
     reported = F.col("is_reported")
     quarters = (
-        periods.withColumns({"shorter": shorter, "is_reported": period_days().between(*QUARTER_DAYS)})
+        periods.withColumn("shorter", shorter)
+        .withColumn("is_reported", period_days().between(*QUARTER_DAYS))
         .where(reported | F.col("shorter").isNotNull())
         .select(
             *PERIOD,

@@ -19,7 +19,8 @@ def company_identity_groups(constituents: DataFrame, *filings: DataFrame) -> Dat
     predecessor's. Each group is named after its smallest ticker.
     """
     members = constituents.select(F.col("symbol").alias("ticker"), F.col("cik").cast("long"))
-    links = materialize(union_all(members, *[f.select("ticker", "cik") for f in filings]).distinct())
+    filers = [frame.select("ticker", "cik") for frame in filings]
+    links = materialize(union_all(members, *filers).distinct())
     numbered = links.where(F.col("cik").isNotNull())
     # Tying every holder of a number to its first holder connects them without pairing them.
     first_holders = numbered.groupBy("cik").agg(F.min("ticker").alias("target"))

@@ -50,7 +50,9 @@ def facts_with_asof_price(facts: DataFrame, prices: DataFrame, max_age_days: int
             "close_price",
         )
     )
-    dated = facts.select("ticker", "fin_type", "accession_number", "val", fact_day().alias("fact_day"))
+    dated = facts.select(
+        "ticker", "fin_type", "accession_number", "val", fact_day().alias("fact_day")
+    )
     return join_on(dated, covered, ["ticker", "fact_day"], "left")
 
 

@@ -1,4 +1,4 @@
-"""SQL over the stored tables, and the join of facts, prices and filings that most work starts at."""
+"""SQL over the stored tables, and the main join of facts with prices and filings."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from equilake.functions.numbers import varies
 from equilake.jobs.intake import LOAD_LOG, Intake
-from equilake.operators.keyed import join_on, last_per_key
+from equilake.operators.keyed import last_per_key, union_all
 from equilake.schemas import FACT_FIELDS, FACTS, FILING_FIELDS, FILINGS
 from equilake.session import materialize
 from equilake.sources.data_folder import DataFolder
@@ -26,12 +27,12 @@ def refresh_filings(warehouse: Warehouse, landing: DataFolder) -> DataFrame:
     intake = Intake.of(landing, SUBMISSIONS_FEED)
     table = warehouse.table(FILINGS)
     incoming = _last_listed(filing_rows(intake.payloads()), FILING_FIELDS.names, FILINGS.key)
-    whole_row = F.struct(*FILING_FIELDS.names)
-    judged = materialize(_with_effect(incoming, table.read(), FILINGS.key, whole_row))
-    differing = judged.where(F.col("effect") != "unchanged").select(*FILING_FIELDS.names)
+    compared = _compare(incoming, table.read(), FILINGS.key, FILING_FIELDS.names)
+    judged = materialize(compared.where(F.col("effect") != "kept").select("incoming.*", "effect"))
+    differing = judged.where(F.col("effect") != "unchanged").drop("effect")
     table.upsert(with_filing_columns(differing))
     warehouse.table(LOAD_LOG).append(intake.log_entries())
-    return _count_effects(judged).drop("matched")
+    return judged.groupBy("ticker").agg(*_effect_counts())
 
 
 def refresh_facts(warehouse: Warehouse, landing: DataFolder) -> DataFrame:
@@ -44,12 +45,12 @@ def refresh_facts(warehouse: Warehouse, landing: DataFolder) -> DataFrame:
     table = warehouse.table(FACTS)
     listed = _last_listed(fact_rows(intake.payloads()), FACT_FIELDS.names, FACTS.key)
     incoming = materialize(with_fact_columns(listed))
-    stored = table.read_tickers(intake.usable)
+    kept = F.sum(F.when(F.col("effect") == "kept", F.col("stored_rows")).otherwise(0))
     report = materialize(
-        _count_effects(_with_effect(incoming, stored, FACTS.key, F.col("val")))
-        .join(stored.groupBy("ticker").count(), "ticker", "left")
-        .fillna(0)
-        .select("ticker", *_EFFECTS, (F.col("count") - F.col("matched")).alias("kept"))
+        _compare(incoming, table.read_tickers(intake.usable), FACTS.key, ["val"])
+        .groupBy("ticker")
+        .agg(*_effect_counts(), kept.alias("kept"))
+        .where(F.greatest(*_EFFECTS) > 0)
     )
     table.upsert(incoming)
     warehouse.table(LOAD_LOG).append(intake.log_entries())
@@ -62,30 +63,33 @@ def _last_listed(rows: DataFrame, fields: Sequence[str], key: Sequence[str]) ->
     return last_per_key(identified, key, order).drop(*order)
 
 
-def _with_effect(
-    incoming: DataFrame, stored: DataFrame, key: Sequence[str], content: Column
+def _compare(
+    incoming: DataFrame, stored: DataFrame, key: Sequence[str], compared: Sequence[str]
 ) -> DataFrame:
-    """Add `matched`, the number of stored rows with the key, and the `effect` of upserting.
+    """Per key of either side: the `incoming` values, the `stored_rows` and the upsert's `effect`.
 
-    Stored rows are summarised per key first: they all equal the incoming `content` exactly if
-    their least and their greatest do. Inside a struct, null takes part like any other value.
+    A key is unchanged if all its rows agree in the `compared` columns, null included. One
+    aggregation over both sides tells, and unlike a join it reduces repeats before the shuffle.
     """
-    boxed = F.struct(content.alias("content"))
-    summary = stored.groupBy(*key).agg(
-        F.count("*").alias("matched"), F.min(boxed).alias("_least"), F.max(boxed).alias("_greatest")
+    is_new, values = F.col("is_new"), F.struct(*compared)
+    both = union_all(
+        incoming.withColumn("is_new", F.lit(True)), stored.withColumn("is_new", F.lit(False))
     )
     effect = (
-        F.when(F.col("matched").isNull(), "inserted")
-        .when((F.col("_least") == boxed) & (F.col("_greatest") == boxed), "unchanged")
-        .otherwise("changed")
+        F.when(F.bool_and(is_new), "inserted")
+        .when(~F.bool_or(is_new), "kept")
+        .when(varies(values), "changed")
+        .otherwise("unchanged")
+    )
+    return both.groupBy(*key).agg(
+        F.max(F.when(is_new, values)).alias("incoming"),
+        F.count_if(~is_new).alias("stored_rows"),
+        effect.alias("effect"),
     )
-    judged = join_on(incoming, summary, key, "left")
-    return judged.select(*incoming.columns, "matched", effect.alias("effect"))
 
 
-def _count_effects(judged: DataFrame) -> DataFrame:
-    counts = [F.count_if(F.col("effect") == effect).alias(effect) for effect in _EFFECTS]
-    return judged.groupBy("ticker").agg(*counts, F.sum("matched").alias("matched"))
+def _effect_counts() -> list[Column]:
+    return [F.count_if(F.col("effect") == effect).alias(effect) for effect in _EFFECTS]
 
 
 def run_refresh_filings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,11 +58,8 @@ def cluster_companies(facts: DataFrame, clusters: int = 8) -> DataFrame:
     years = statements(facts, ["revenues", "net_income", "assets", "liabilities"]).dropna()
     latest = last_per_key(years.where(F.least("revenues", "assets") > 0), ["ticker"], ["end_date"])
     company = ["ticker", "end_date"]
-    ratios = materialize(
-        latest.withColumns({name: F.try_divide(*parts) for name, parts in _PROFILE.items()}).unpivot(
-            company, list(_PROFILE), "measure", "ratio"
-        )
-    )
+    wide = latest.withColumns({name: F.try_divide(*parts) for name, parts in _PROFILE.items()})
+    ratios = materialize(wide.unpivot(company, list(_PROFILE), "measure", "ratio"))
     shares = value_positions(ratios, ["measure"], "ratio").select(
         "measure", "ratio", (F.col("position") / F.col("group_size")).alias("share")
     )
@@ -84,9 +81,8 @@ def return_factors(prices: DataFrame, count: int = 5) -> DataFrame:
     centred = evaluate_once(return_series(prices), mean=mean).withColumn(
         "values", F.transform(values, lambda value: value - F.col("mean"))
     )
-    return leading_factors(centred, count).select(
-        "factor_no", F.date_from_unix_date("day").alias("trade_date"), "day_weight", "variance_share"
-    )
+    factors = leading_factors(centred, count).withColumn("day", F.date_from_unix_date("day"))
+    return factors.withColumnRenamed("day", "trade_date")
 
 
 def run_market_value_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,13 @@
 """Forecast a company's next quarterly revenue from its earlier quarters.
 
-Several simple forecasts are made in log space, such as last year's quarter grown at the usual
-rate. Their median is the anchor, which a value in the wrong unit can't drag along. One linear
-regression across all companies then learns how far to move from the anchor towards each of them.
+Several seasonal guesses are made in log space, such as last year's quarter grown at the usual rate.
+Those far from the company's recent level rest on a value in the wrong unit and are set aside; the
+median of the rest is the anchor. One linear regression across all companies then learns how far to
+move from the anchor towards each guess.
 """
 
+import math
+
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -22,9 +25,10 @@ from equilake.session import materialize
 from equilake.sources.data_folder import DataFolder
 
 _MIN_QUARTERS = 6
-_GROWTH_QUARTERS = 8
-# A log distance from the anchor beyond this, a factor of two, is taken for an error in the data.
-_MAX_DISTANCE = 0.7
+_RECENT_QUARTERS = 8
+# A value is taken for an error beyond these log distances from the usual level and the anchor.
+_MAX_LEVEL_GAP = math.log(10)
+_MAX_DISTANCE = math.log(2)
 # Keeps the exponential finite and above zero.
 _MAX_LOG = 700.0
 
@@ -79,29 +83,36 @@ def _with_features(quarters: DataFrame) -> DataFrame:
         fewest, most = (days + 365 * (years - 1) for days in YEAR_DAYS)
         return F.last(level).over(history.rangeBetween(-most, -fewest))
 
+    def recent(value: Column) -> Column:
+        return F.collect_list(value).over(history.rowsBetween(-_RECENT_QUARTERS, -1))
+
+    def if_plausible(guess: Column) -> Column:
+        return F.when(F.abs(guess - F.col("usual_level")) <= _MAX_LEVEL_GAP, guess)
+
     def from_anchor(guess: Column) -> Column:
         distance = guess - F.col("anchor")
         return F.when(F.abs(distance) <= _MAX_DISTANCE, distance).otherwise(0.0)
 
     usual_growth = F.coalesce("usual_growth", F.lit(0.0))
-    guesses = F.array(
+    seasonal = F.array(
         *[years_ago(years) + years * usual_growth for years in (1, 2, 3)],
         years_ago(1) + F.lag("growth").over(history),
-        F.lag(level).over(history),
     )
-    past_growth = F.collect_list("growth").over(history.rowsBetween(-_GROWTH_QUARTERS, -1))
+    anchor = F.coalesce(_median(F.transform("seasonal", if_plausible)), "usual_level")
+    guesses = F.array_append("seasonal", F.log("previous_revenues"))
     return (
         quarters.withColumn("growth", level - years_ago(1))
-        .withColumn("past_growth", past_growth)
-        .withColumn("usual_growth", _median(F.col("past_growth")))
-        .withColumn("guesses", guesses)
-        .withColumn("anchor", _median(F.col("guesses")))
+        .withColumns({"levels": recent(level), "growths": recent(F.col("growth"))})
+        .withColumn("usual_level", _median(F.col("levels")))
+        .withColumn("usual_growth", _median(F.col("growths")))
+        .withColumns({"seasonal": seasonal, "previous_revenues": F.lag("val").over(history)})
+        .withColumn("anchor", anchor)
         .select(
             *quarters.columns,
+            "previous_revenues",
             "anchor",
-            F.transform("guesses", from_anchor).alias("features"),
+            F.transform(guesses, from_anchor).alias("features"),
             F.col("usual_growth").isNotNull().alias("has_growth"),
-            F.lag("val").over(history).alias("previous_revenues"),
             F.row_number().over(history).alias("quarter_no"),
             F.lead("val").over(history).isNull().alias("is_latest"),
         )

@@ -23,7 +23,7 @@ logger = logging.getLogger(__name__)
 SECTOR_ACCURACY = TableSpec("sector_accuracy", columns(labelled="long", accuracy="double"))
 
 MAX_SECTORS = 500
-_SMOOTHING = 0.2
+SMOOTHING = 0.2
 # Evidence is summed in whole millionths, so that the order of the rows can't tip a close call.
 _EVIDENCE_UNIT = 1e-6
 
@@ -53,7 +53,7 @@ def predict_sector(facts: DataFrame, constituents: DataFrame) -> DataFrame:
 
     def offer(index: int, sector: Row) -> Column:
         members = sector.tickers - F.col("own_tickers")[index]
-        all_uses = sector.concepts - F.col("own_concepts")[index] + _SMOOTHING * vocabulary
+        all_uses = sector.concepts - F.col("own_concepts")[index] + SMOOTHING * vocabulary
         evidence = F.col("evidence")[index] * _EVIDENCE_UNIT
         score = F.log(members) + evidence - F.col("concepts") * F.log(all_uses)
         name = F.lit(sector.known_sector).alias("sector")
@@ -96,10 +96,8 @@ def _evidence(uses: DataFrame, sectors: Sequence[Row]) -> DataFrame:
     users = _sum_by_sector(sectors, F.lit(1))
     everyone = uses.groupBy("fin_type").agg(users.alias("users"))
     own = uses.groupBy("company", "fin_type").agg(users.alias("own_users"))
-    sums = [
-        F.sum(F.floor(F.log(F.col("users")[i] - F.col("own_users")[i] + _SMOOTHING) / _EVIDENCE_UNIT))
-        for i in range(len(sectors))
-    ]
+    others = [F.col("users")[index] - F.col("own_users")[index] for index in range(len(sectors))]
+    sums = [F.sum(F.floor(F.log(count + SMOOTHING) / _EVIDENCE_UNIT)) for count in others]
     return (
         join_on(join_on(uses, own, ["company", "fin_type"]), everyone, ["fin_type"])
         .groupBy("ticker")

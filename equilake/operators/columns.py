@@ -6,15 +6,18 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 
 def conform(frame: DataFrame, schema: StructType, optional: Collection[str] = ()) -> DataFrame:
     """Select the columns of `schema` by name and cast them; `optional` ones default to null."""
-    nulls = {name: F.lit(None) for name in optional if name not in frame.columns}
-    return frame.select(
-        [nulls.get(f.name, F.col(f.name)).cast(f.dataType).alias(f.name) for f in schema]
-    )
+    absent = set(optional) - set(frame.columns)
+
+    def cast(field: StructField) -> str:
+        value = "NULL" if field.name in absent else f"`{field.name}`"
+        return f"CAST({value} AS {field.dataType.simpleString()}) AS `{field.name}`"
+
+    return frame.selectExpr(*map(cast, schema))
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -28,8 +28,8 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     Spark has only a rough estimate for a checkpoint, and would shuffle the large side of a join
     before it finds the other one small. A frame that is too large is left to a shuffle join.
     """
-    texts = [F.octet_length(name) for name, kind in frame.dtypes if kind == "string"]
-    row_bytes = sum(map(F.zeroifnull, texts), F.lit(8 + 8 * len(frame.columns)))
+    texts = [name for name, kind in frame.dtypes if kind == "string"]
+    row_bytes = F.octet_length(F.concat_ws("", *texts)) + 8 * (len(frame.columns) + 1)
     size = frame.select(F.sum(row_bytes)).first()[0] or 0
     limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return F.broadcast(frame) if size <= limit else frame.hint("merge")

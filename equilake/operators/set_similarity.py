@@ -93,7 +93,7 @@ def _candidates(sets: DataFrame, threshold: float) -> DataFrame:
 def _file(sets: DataFrame, overlap: Column) -> DataFrame:
     """One hashed signature for each way to choose `width` elements from a set's prefix."""
     prefix = F.slice("elements", 1, F.col("size") - overlap + F.col("width"))
-    filed = sets.select("set_id", "size", "width", prefix.alias("rest"), F.lit(0).alias("signature"))
+    filed = sets.withColumns({"rest": prefix, "signature": F.lit(0)})
     for chosen in range(max(_WIDTH_UP_TO_SLACK)):
         choices = F.when(F.col("width") > chosen, F.col("rest")).otherwise(F.array(F.lit(-1)))
         filed = filed.select("*", F.posexplode(choices).alias("at", "choice")).select(

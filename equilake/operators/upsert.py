@@ -17,7 +17,8 @@ def one_update_per_key(updates: DataFrame, key: Sequence[str], version: str) ->
         return last_per_key(updates, key, [version])
     counted = last_per_key(updates.distinct(), key, key, F.count("*").alias("_variants"))
     conflict = F.concat(F.lit("Conflicting updates for "), F.to_json(F.struct(*key)))
-    return counted.where(F.assert_true(F.col("_variants") == 1, conflict).isNull()).drop("_variants")
+    unanimous = F.assert_true(F.col("_variants") == 1, conflict).isNull()
+    return counted.where(unanimous).drop("_variants")
 
 
 def upsert(stored: DataFrame, updates: DataFrame, key: Sequence[str], version: str) -> DataFrame:
@@ -32,11 +33,11 @@ def upsert(stored: DataFrame, updates: DataFrame, key: Sequence[str], version: s
     """
     lookup = broadcast_if_small(updates)
     incoming = lookup.select(*key, F.struct(*updates.drop(*key).columns).alias("_update"))
-    applies = F.col("_update").isNotNull()
+    applies = "_update IS NOT NULL"
     if version in updates.columns:
-        applies &= F.coalesce(F.col("_update")[version] > F.col(version), F.lit(True))
+        applies += f" AND coalesce(_update.`{version}` > `{version}`, true)"
     assignments = {
-        name: F.when(applies, F.col("_update")[name]).otherwise(F.col(name))
+        name: F.expr(f"if({applies}, _update.`{name}`, `{name}`)")
         for name in updates.columns
         if name not in key
     }

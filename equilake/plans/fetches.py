@@ -20,7 +20,9 @@ LOOKBACK_DAYS = 24 * 366
 # The public addresses of the three feeds, as patterns for `format_string`.
 _FACTS_URL = "https://data.sec.gov/api/xbrl/companyfacts/%s.json"
 _SUBMISSIONS_URL = "https://data.sec.gov/submissions/%s.json"
-_CHART_URL = "https://query2.finance.yahoo.com/v8/finance/chart/%s?period1=%d&period2=%d&interval=%s"
+_CHART_URL = (
+    "https://query2.finance.yahoo.com/v8/finance/chart/%s?period1=%d&period2=%d&interval=%s"
+)
 
 
 def in_batches(frame: DataFrame, key: str, batch_size: int) -> DataFrame:

@@ -39,8 +39,8 @@ def fact_scale_outliers(facts: DataFrame, min_ratio: float = 100, min_facts: int
         *series, "accession_number", "start_date", "end_date", "val", F.abs("val").alias("size")
     )
     # No median is below the minimum, so a narrower series can't hold an outlier and isn't sorted.
-    spreads = valued.groupBy(*series).agg(F.try_divide(F.max("size"), F.min("size")).alias("spread"))
-    suspects = spreads.where(F.col("spread") >= min_ratio)
+    spread = F.try_divide(F.max("size"), F.min("size")).alias("spread")
+    suspects = valued.groupBy(*series).agg(spread).where(F.col("spread") >= min_ratio)
     candidates = materialize(join_on(valued, suspects, series, "left_semi").distinct())
 
     long_enough = candidates.groupBy(*series).count().where(F.col("count") >= min_facts)

@@ -9,9 +9,14 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 _RECOMMENDED_SETTINGS = {
-    # Split hot join keys even where that costs the next stage an extra shuffle.
+    # Split hot join keys even at the cost of a shuffle, and early, since copies compress well.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Facts and payloads compress some fiftyfold, so even a small split is worth a task.
+    # Join without sorting where every partition of one side is measured to be small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # These tables compress some fiftyfold: a small file is worth splitting, and no broadcast.
+    "spark.sql.sources.fileCompressionFactor": "20",
     "spark.sql.files.openCostInBytes": "256k",
     # A payload can take megabytes, so the usual 4096 rows would not fit a task's memory.
     "spark.sql.parquet.columnarReaderBatchSize": "256",

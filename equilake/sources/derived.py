@@ -31,9 +31,11 @@ def with_fact_columns(facts: DataFrame) -> DataFrame:
     dated = facts.withColumns(
         {"_start": real_date(F.col("start_date")), "_end": real_date(F.col("end_date"))}
     )
-    return dated.withColumns(
-        {"month_window": month_window(start, end), "year_month_day": date_key(F.coalesce(end, start))}
-    ).drop("_start", "_end")
+    return (
+        dated.withColumn("month_window", month_window(start, end))
+        .withColumn("year_month_day", date_key(F.coalesce(end, start)))
+        .drop("_start", "_end")
+    )
 
 
 def with_filing_columns(filings: DataFrame) -> DataFrame:
@@ -48,7 +50,7 @@ def _month() -> Column:
 
 
 def monthly_totals(prices: DataFrame) -> DataFrame:
-    """Per ticker and `month` with a real day, the `price_sum` and `price_count` of finite prices."""
+    """Per ticker and `month`, the `price_sum` and `price_count` of finite prices on real days."""
     finite = F.when(is_finite(F.col("adj_close")), F.col("adj_close"))
     return (
         evaluate_once(prices, month=_month())

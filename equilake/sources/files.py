@@ -4,19 +4,24 @@ import json
 import posixpath
 import threading
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
 Move = tuple[str, str]
 
+_MOVES_AT_ONCE = 8
+
 
 class Files:
     """The file system that holds `location`. It offers no way to delete anything."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._scala = spark._jvm.scala.Predef
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._path = self._hadoop.Path
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._system = self._path(location).getFileSystem(settings)
 
@@ -26,13 +31,15 @@ class Files:
     def is_file(self, path: str) -> bool:
         return self._system.isFile(self._path(path))
 
-    def names(self, folder: str) -> Iterator[str]:
+    def names(self, folder: str) -> list[str]:
         """The entries of `folder` that Spark would read; none if the folder is missing."""
-        if self.exists(folder):
-            for entry in self._system.listStatus(self._path(folder)):
-                name = entry.getPath().getName()
-                if not name.startswith(("_", ".")):
-                    yield name
+        if not self.exists(folder):
+            return []
+        # Joined in the JVM, as fetching thousands of entries one by one takes seconds.
+        paths = self._hadoop.FileUtil.stat2Paths(self._system.listStatus(self._path(folder)))
+        listing = self._scala.genericWrapArray(paths).mkString("\0")
+        names = map(posixpath.basename, listing.split("\0"))
+        return [name for name in names if name and not name.startswith(("_", "."))]
 
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
@@ -80,8 +87,9 @@ class Staging:
         stamp = datetime.now(UTC).strftime("%Y%m%dT%H%M%S")
         return f"{self.root}/_changes/{stamp}-{uuid.uuid4().hex[:12]}-{label}"
 
-    def publish(self, moves: Sequence[Move]) -> None:
-        """Carry out the moves in order: all of them, if need be after a restart, or none."""
+    def publish(self, *steps: Sequence[Move]) -> None:
+        """Carry out all moves, if need be after a restart, or none. Only the steps are ordered."""
+        moves = [move for step in steps for move in step]
         if not moves:
             return
         with self._turn:
@@ -92,8 +100,9 @@ class Staging:
             relative = [[path.removeprefix(self.root) for path in move] for move in moves]
             self.files.write_text(draft, json.dumps(relative))
             self.files.move(draft, self._pending)
-            for source, target in moves:
-                self.files.move(source, target)
+            with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
+                for step in steps:
+                    list(pool.map(lambda move: self.files.move(*move), step))
             self.files.move(self._pending, self.new_path("published.json"))
 
     def recover(self) -> None:

@@ -2,8 +2,6 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -77,7 +75,8 @@ def _chart_arrays(document: Column) -> list[Column]:
 
 
 def _equally_long(arrays: list[Column]) -> Column:
-    return reduce(and_, (F.array_size(other) == F.array_size(arrays[0]) for other in arrays[1:]))
+    first, *others = map(F.array_size, arrays)
+    return F.forall(F.array(*others), lambda length: length == first)
 
 
 FACTS_FEED = Feed(

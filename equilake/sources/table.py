@@ -73,7 +73,7 @@ class Table:
         return self._files.exists(self.path)
 
     def has_files(self) -> bool:
-        return self.exists() and any(self._files.names(self.path))
+        return self.exists() and bool(self._files.names(self.path))
 
     def read(self) -> DataFrame:
         """All rows, as a frame that is good until the next rewrite. A missing table is empty."""
@@ -94,7 +94,7 @@ class Table:
             rows = self._spark.read.schema(self.spec.schema).load(paths, "parquet", basePath=path)
         if self.spec.by_ticker and self._files.exists(f"{path}/ticker={_BLANK_FOLDER}"):
             rows = rows.fillna({"ticker": ""})
-        return rows.select(*self.spec.schema.names)
+        return conform(rows, self.spec.schema)
 
     def overwrite(self, rows: DataFrame | pd.DataFrame, files: int | None = None) -> None:
         """Replace all rows; they may derive from the table. `files` sets the number of files."""
@@ -104,7 +104,7 @@ class Table:
         self._write(rows.repartition(files) if files else rows, f"{change}/new")
         self._files.write_text(f"{change}/new/{_WHOLE_MARK}", "")
         retire = [(self.path, f"{change}/replaced")] if self.exists() else []
-        self._staging.publish([*retire, (f"{change}/new", self.path)])
+        self._staging.publish(retire, [(f"{change}/new", self.path)])
 
     def adopt_archive(self) -> None:
         """Copy the archived rows into the table, unless that has happened already."""
@@ -124,18 +124,14 @@ class Table:
         self._staging.recover()
         staged = self._staging.new_path(self.spec.name)
         self._write(as_frame(self._spark, rows, self.spec.schema), staged, grouped)
-        if not any(self._files.names(staged)) or (
-            not self.spec.by_ticker and self.scan(staged).isEmpty()
-        ):
+        written, present = self._files.names(staged), set(self._files.names(self.path))
+        if not written or (not self.spec.by_ticker and self.scan(staged).isEmpty()):
             return StagedAppend(staged, [])
         if not self.exists():
             return StagedAppend(staged, [(staged, self.path)])
-        entries = []
-        for name in self._files.names(staged):
-            if self._files.exists(f"{self.path}/{name}"):
-                entries += [f"{name}/{file}" for file in self._files.names(f"{staged}/{name}")]
-            else:
-                entries.append(name)
+        entries = [name for name in written if name not in present]
+        for folder in present.intersection(written):
+            entries += [f"{folder}/{name}" for name in self._files.names(f"{staged}/{folder}")]
         return StagedAppend(staged, [(f"{staged}/{e}", f"{self.path}/{e}") for e in entries])
 
     def rewrite(self, tickers: DataFrame, transform: Transform) -> None:
@@ -147,13 +143,13 @@ class Table:
         change = self._staging.new_path(self.spec.name)
         folders = self._folders_of(tickers)
         self._write(transform(self.scan(self.path, folders)), f"{change}/new")
-        written = list(self._files.names(f"{change}/new"))
-        for name in set(written) - set(folders):
-            if self._files.exists(f"{self.path}/{name}"):
-                raise ValueError(f"The rewrite has rows for {name}, which it did not read.")
+        written = self._files.names(f"{change}/new")
+        unread = set(self._files.names(self.path)).difference(folders).intersection(written)
+        if unread:
+            raise ValueError(f"The rewrite has rows for {min(unread)}, which it did not read.")
         self._staging.publish(
-            [(f"{self.path}/{name}", f"{change}/replaced/{name}") for name in folders]
-            + [(f"{change}/new/{name}", f"{self.path}/{name}") for name in written]
+            [(f"{self.path}/{name}", f"{change}/replaced/{name}") for name in folders],
+            [(f"{change}/new/{name}", f"{self.path}/{name}") for name in written],
         )
 
     def upsert(
@@ -193,7 +189,7 @@ class Table:
     def _partitioning(self) -> tuple[str, Column]:
         """The name of the partition column, and its value for a row."""
         wanted = f"{_BUCKET_PREFIX}{self._buckets}" if self._buckets else "ticker"
-        name = next(self._files.names(self.path), wanted).partition("=")[0]
+        name = min(self._files.names(self.path), default=wanted).partition("=")[0]
         if name == "ticker":
             return name, F.col("ticker")
         return name, F.pmod(F.xxhash64("ticker"), F.lit(int(name.removeprefix(_BUCKET_PREFIX))))

@@ -40,7 +40,7 @@ def sample_data() -> Path:
 def run_cases(spark, request):
     """Start `run(session, *parameters)` for all selected cases of a parametrized test at once.
 
-    A job on small input mostly waits, so running several side by side shortens the suite severalfold.
+    A job on small input mostly waits, so running several side by side saves most of the time.
     Each gets a session of its own. Returns the futures by their parameters.
     """
     pool = ThreadPoolExecutor(6)

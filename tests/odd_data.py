@@ -17,7 +17,8 @@ NOT_LOADED = ["NEW", "NEW.B", "0042", "BRÜ", "x*{y}"]
 TICKERS = LOADED + NOT_LOADED
 FLOWS = ["Revenues", "NetIncome", "EarningsPerShare", "OperatingCashFlow", "revenues"]
 STOCKS = ["Assets", "Liabilities", "Equity", "SharesOutstanding"]
-BAD_DATES = [None, "", "n/a", "2022-02-30", "2022-3-31", "2022-03-31 ", "2022-03-31\n", "２０２２-03-31"]
+BAD_DATES = [None, "", "n/a", "2022-02-30", "2022-3-31", "2022-03-31 "]
+BAD_DATES += ["2022-03-31\n", "２０２２-03-31"]
 BAD_DAYS = ["", "20220230", "2022031", " 20220301", "20220301\n", "2022-03-01", "+2022031"]
 FORMS = ["10-K", "10-Q", "10-K/A", "10-Q/A", "10-K/A/A", "8-K", "8-K", "10-k", "/A", "", None]
 ITEM_CODES = ["2.02,9.01", " 2.10 , 2.1,,2.1", "\t5.02", ",", "", None]
@@ -119,12 +120,15 @@ class _Maker(random.Random):
             yield self.price(self.choice(TICKERS[:13]), day, level)
         for ticker, factor in {"A": 0.5, "007": 0.99, "": 1.0, "7": 2.0}.items():
             for row in [r for r in stored if r["ticker"] == ticker and r["adj_close"]][:40]:
-                resent = {"adj_close": row["adj_close"] * factor, "fetched_at": datetime(2024, 2, 1)}
-                yield row | resent
+                price = row["adj_close"] * factor
+                yield row | {"adj_close": price, "fetched_at": datetime(2024, 2, 1)}
 
     def feed(self, rows):
         """Number the rows as updates, deliver some twice, and shuffle the arrival order."""
-        updates = [{"update_id": n, "fetched_at": self.moment()} | row for n, row in enumerate(rows)]
+        updates = [
+            {"update_id": number, "fetched_at": self.moment()} | row
+            for number, row in enumerate(rows)
+        ]
         updates += self.sample(updates, len(updates) // 8)
         return self.sample(updates, len(updates))
 

@@ -145,7 +145,7 @@ def test_a_bad_response_is_quarantined_once_with_its_payload(warehouse, landing)
     assert_rows(kept, [("HALF", submissions(RECENT)[:-5])])
 
 
-def test_values_of_the_wrong_type_and_repeated_members_do_not_fail_a_load(spark, warehouse, tmp_path):
+def test_wrong_types_and_repeated_members_do_not_fail_a_load(spark, warehouse, tmp_path):
     chart = json.dumps({"chart": {"result": [CHART]}})
     folder = write_data_folder(
         tmp_path / "data",
@@ -168,14 +168,16 @@ def test_values_of_the_wrong_type_and_repeated_members_do_not_fail_a_load(spark,
 
 def test_missing_stored_tables_count_as_empty(spark, loaded, tmp_path):
     assert run_ingested_tickers(spark, str(tmp_path)).isEmpty()
-    plan = load_plan_batches(loaded.read(CONSTITUENTS), DataFolder(spark, tmp_path).filings, None, 2)
+    no_filings = DataFolder(spark, tmp_path).filings
+    plan = load_plan_batches(loaded.read(CONSTITUENTS), no_filings, batch_size=2)
     assert_rows(plan.drop("cik_padded"), [("007", 1), ("BARE", 1), ("HALF", 2)])
     with pytest.raises(FileNotFoundError):
         DataFolder(spark, tmp_path / "misspelt")
 
 
 def test_one_tickers_bookmark_and_join(loaded):
-    assert_rows(filing_bookmarks(loaded.read(FILINGS), "007"), [("007", "2021-04-01", "2021-03-31")])
+    bookmark = filing_bookmarks(loaded.read(FILINGS), "007")
+    assert_rows(bookmark, [("007", "2021-04-01", "2021-03-31")])
     joined = explore.facts_prices_filings(loaded, "007")
     assert_rows(explore.preview(joined), [("007", "Revenues", 5.0, 2.0, LINK, "20210331")])
     assert explore.facts_prices_filings(loaded, "7' OR '1' = '1").isEmpty()
