@@ -14,6 +14,7 @@ from equilake.analytics.periods import (
     statements,
 )
 from equilake.functions.numbers import ratio_to_positive, relative_change, varies
+from equilake.operators.columns import evaluate_once
 from equilake.operators.keyed import join_on, last_per_key
 from equilake.operators.ordering import with_position
 from equilake.session import materialize
@@ -23,6 +24,7 @@ _TRAILING_CONCEPTS = ("Revenues", "NetIncome", "OperatingCashFlow")
 _PART_YEAR_DAYS = (80, 290)
 # Two periods are comparable if their lengths differ by no more than this many days.
 _LENGTH_TOLERANCE = 10
+_DAYS_PER_QUARTER = 91
 
 
 def latest_fact_values(facts: DataFrame) -> DataFrame:
@@ -156,7 +158,7 @@ def fact_growth_year_on_year(facts: DataFrame) -> DataFrame:
     """
 
     def band(shift: int) -> Column:
-        return F.round((period_days() + shift) / 91).cast("int")
+        return F.floor((period_days() + shift) / _DAYS_PER_QUARTER + 0.5)
 
     def comparable(prior: Column) -> Column:
         gap = F.abs(F.datediff(prior["end_date"], prior["start_date"]) - period_days())
@@ -164,12 +166,15 @@ def fact_growth_year_on_year(facts: DataFrame) -> DataFrame:
 
     bands = F.array_distinct(F.array(band(-_LENGTH_TOLERANCE), band(_LENGTH_TOLERANCE)))
     priors = F.collect_list(F.struct("end_date", "start_date", "val"))
-    return (
+    periods = (
         current_values(dated_facts(facts))
         .withColumn("band", F.explode(bands))
         .withColumn("priors", priors.over(_ending_earlier(YEAR_DAYS, "band")))
-        .withColumn("prior", F.array_max(F.filter("priors", comparable)))
-        .where(F.col("band").eqNullSafe(band(0)) & F.col("prior").isNotNull())
+        .where(F.col("band").eqNullSafe(band(0)))
+    )
+    return (
+        evaluate_once(periods, prior=F.array_max(F.filter("priors", comparable)))
+        .where(F.col("prior").isNotNull())
         .select(
             *PERIOD,
             "val",

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from equilake.functions.dates import real_date
 from equilake.functions.numbers import is_finite
 from equilake.operators.columns import evaluate_once
+from equilake.schemas import columns
 
-PERIOD = ("ticker", "fin_type", "start_date", "end_date")
+PERIOD_FIELDS = columns(ticker="string", fin_type="string", start_date="date", end_date="date")
+PERIOD = tuple(PERIOD_FIELDS.names)
 PRECEDENCE = ("filed", "accession_number", "val")
 
 # Days from start to end. The ranges allow for fiscal calendars of 52 or 53 weeks.

@@ -4,7 +4,7 @@ import math
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from equilake.analytics.closes import (
@@ -76,7 +76,7 @@ def price_rolling_statistics(prices: DataFrame) -> DataFrame:
     """
     days = in_day_order()
 
-    def last(count: int):
+    def last(count: int) -> WindowSpec:
         return days.rowsBetween(1 - count, Window.currentRow)
 
     def earlier(column: str, *offsets: int) -> list[Column]:

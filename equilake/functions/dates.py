@@ -27,6 +27,11 @@ def date_key(day: Column) -> Column:
     return F.replace(day.cast("string"), F.lit("-"))
 
 
+def first_date_key(*texts: Column) -> Column:
+    """The date key of the first of `texts` that is a real date; null if none is."""
+    return F.coalesce(*[F.when(real_date(text).isNotNull(), date_key(text)) for text in texts])
+
+
 def real_utc_time(text: Column) -> Column:
     """The zoneless time of text that is exactly yyyy-MM-ddTHH:mm:ss.SSSZ, else null."""
     exact = text.rlike(rf"\A{_ISO_DATE}T{_ISO_TIME}Z\z")

@@ -1,5 +1,6 @@
 """What loads and refreshes share: picking each ticker's response, and logging the outcome."""
 
+import math
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -23,6 +24,7 @@ LOAD_LOG = TableSpec(
 )
 USED = "used"
 
+# Beyond this many tasks the batches grow instead, as scheduling would outweigh the work.
 _MAX_TASKS = 50_000
 
 
@@ -67,10 +69,11 @@ class Intake:
         return replace(self, picks=materialize(kept.unionByName(skipped)))
 
     def payloads(self, batch_size: int = FILING_BATCH_SIZE) -> DataFrame:
-        """The usable picks with their `payload`, about `batch_size` tickers to a task."""
+        """The usable picks with their `payload`, up to about `batch_size` tickers to a task."""
         if batch_size < 1:
             raise ValueError("The batch size must be at least 1.")
-        tasks = min(self.usable.count() // batch_size + 1, _MAX_TASKS)
+        batches = min(math.ceil(self.usable.count() / batch_size), _MAX_TASKS)
+        tasks = max(batches, self.picks.sparkSession.sparkContext.defaultParallelism)
         return with_payloads(self.usable, self.responses).repartition(tasks, "ticker")
 
     def log_entries(self) -> DataFrame:

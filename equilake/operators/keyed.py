@@ -1,12 +1,14 @@
 """Joins and reductions by key that stay balanced when one key holds much of a table."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from equilake.session import materialize, shuffle_partitions
+
 
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -35,6 +37,25 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     return F.broadcast(frame) if size <= limit else frame.hint("merge")
 
 
+def salted_join(left: DataFrame, right: DataFrame, key: str, rows_per_salt: int) -> DataFrame:
+    """An inner join that cuts each hot key of `left` into parts, and sends `right` to every part.
+
+    This is for many-to-many joins. Adaptive execution weighs a key by its input, so it misses
+    one whose few rows make a great many pairs.
+    """
+    salts = left.groupBy(key).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
+    hot = broadcast_if_small(materialize(salts.where(F.col("_salts") > 1)))
+    count = F.coalesce("_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        rows = side.join(hot, key, "left").withColumn("_salt", salt).drop("_salts")
+        return rows.repartition(shuffle_partitions(side.sparkSession), key, "_salt")
+
+    parts = salted(left, F.pmod(F.xxhash64(*left.columns), count))
+    copies = salted(right, F.explode(F.sequence(F.lit(0), count - 1)))
+    return parts.hint("merge").join(copies, [key, "_salt"]).drop("_salt")
+
+
 def last_per_key(
     frame: DataFrame, keys: Sequence[str], order: Sequence[str], *aggregates: Column
 ) -> DataFrame:
@@ -50,7 +71,13 @@ def first_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return _pick(F.min_by, frame, keys, order, ())
 
 
-def _pick(choose, frame, keys, order, aggregates) -> DataFrame:
+def _pick(
+    choose: Callable[[Column, Column], Column],
+    frame: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    aggregates: Sequence[Column],
+) -> DataFrame:
     rest = F.struct(*[name for name in frame.columns if name not in keys])
     picked = frame.groupBy(*keys).agg(choose(rest, F.struct(*order)).alias("_row"), *aggregates)
     return picked.select(*keys, "_row.*", *picked.columns[len(keys) + 1 :])

@@ -9,14 +9,15 @@ stay rare even where the vocabulary is so small that every single element is com
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from equilake.operators.keyed import join_on
+from equilake.operators.keyed import join_on, salted_join
 from equilake.operators.ordering import with_position
-from equilake.session import materialize
+from equilake.session import materialize, shuffle_partitions
 
 # Combination width by the number of elements that a set may fail to share, chosen so that a set
 # is filed a few thousand times at most. Sets with more slack are filed under single elements.
 _WIDTH_UP_TO_SLACK = {4: 8, 3: 20, 2: 80}
-_MEMBERS_PER_BLOCK = 256
+# Sets that share a signature, and owners that share a set, are split into blocks of this size.
+_BLOCK_SIZE = 256
 _ROUNDING = 1e-9
 
 
@@ -82,7 +83,7 @@ def _candidates(sets: DataFrame, threshold: float) -> DataFrame:
 
     small_size, large_size = F.col("small_size"), F.col("large_size")
     return (
-        large.join(small.hint("merge"), "signature")
+        salted_join(small, large, "signature", _BLOCK_SIZE)
         .where(small_size.between(_at_least(large_size, threshold), large_size))
         .where((small_size < large_size) | (F.col("small_id") < F.col("large_id")))
         .select("small_id", "large_id")
@@ -120,13 +121,13 @@ def _verify(candidates: DataFrame, sets: DataFrame, threshold: float) -> DataFra
 
 def _spell_out(set_pairs: DataFrame, members: DataFrame) -> DataFrame:
     """Pairs of sets as pairs of owners. Many owners of one set are split into blocks first."""
-    block = F.pmod(F.xxhash64("owner"), F.ceil(F.col("member_count") / _MEMBERS_PER_BLOCK))
+    block = F.pmod(F.xxhash64("owner"), F.ceil(F.col("member_count") / _BLOCK_SIZE))
     blocks = members.groupBy("set_id", block).agg(F.collect_list("owner").alias("owners"))
     blocks = blocks.select("set_id", "owners")
     return (
         set_pairs.join(blocks.toDF("small_id", "small_owners"), "small_id")
         .join(blocks.toDF("large_id", "large_owners"), "large_id")
-        .hint("rebalance")
+        .repartition(shuffle_partitions(members.sparkSession))
         .withColumn("one", F.explode("small_owners"))
         .withColumn("other", F.explode("large_owners"))
         .where((F.col("small_id") != F.col("large_id")) | (F.col("one") < F.col("other")))

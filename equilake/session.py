@@ -60,6 +60,11 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/equilake-{uuid.uuid4().hex}"
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks into which the session cuts a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute `frame` once into the shared folder, where it outlives any executor."""
     if frame not in _materialized:

@@ -30,7 +30,8 @@ class DataFolder:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of its files, oldest first. A backlog comes in bounded batches."""
-        reader = self.spark.readStream.schema(INPUT_SCHEMAS[name])
+        # By default Spark would skip a file that lands with a time stamp over a week old.
+        reader = self.spark.readStream.schema(INPUT_SCHEMAS[name]).option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         else:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from equilake.functions.dates import date_key, key_date, month_window, real_date
+from equilake.functions.dates import first_date_key, key_date, month_window, real_date
 from equilake.functions.identifiers import filing_url, padded_cik
 from equilake.functions.numbers import is_finite
 from equilake.operators.columns import evaluate_once
@@ -27,22 +27,15 @@ def document_link() -> Column:
 
 def with_fact_columns(facts: DataFrame) -> DataFrame:
     """Add `month_window` and the date key `year_month_day`."""
-    start, end = F.col("_start"), F.col("_end")
-    dated = facts.withColumns(
-        {"_start": real_date(F.col("start_date")), "_end": real_date(F.col("end_date"))}
-    )
-    return (
-        dated.withColumn("month_window", month_window(start, end))
-        .withColumn("year_month_day", date_key(F.coalesce(end, start)))
-        .drop("_start", "_end")
-    )
+    start, end = real_date(F.col("start_date")), real_date(F.col("end_date"))
+    day_key = first_date_key(F.col("end_date"), F.col("start_date"))
+    return facts.withColumns({"month_window": month_window(start, end), "year_month_day": day_key})
 
 
 def with_filing_columns(filings: DataFrame) -> DataFrame:
     """Add the link `file_url` and the date key `year_month_day`."""
-    return filings.withColumns(
-        {"file_url": document_link(), "year_month_day": date_key(filing_day())}
-    )
+    day_key = first_date_key(F.col("report_date"), F.col("filing_date"))
+    return filings.withColumns({"file_url": document_link(), "year_month_day": day_key})
 
 
 def _month() -> Column:

@@ -45,7 +45,7 @@ def index_members(reference_files: DataFrame) -> DataFrame:
 
     # Pages compress so well that a single file split can hold minutes of parsing.
     pages = _of_kind(reference_files, "index_html").hint("rebalance")
-    tables = pages.select("file_id", first_html_table(F.col("payload")).alias("rows"))
+    tables = evaluate_once(pages, rows=first_html_table(F.col("payload")))
     return (
         tables.withColumn("headers", F.transform(F.get("rows", 0), clean_column_name))
         .select("file_id", "headers", F.posexplode("rows").alias("position", "cells"))

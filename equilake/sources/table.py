@@ -82,8 +82,9 @@ class Table:
 
     def read_tickers(self, tickers: DataFrame) -> DataFrame:
         """The rows of `tickers`. Only their folders are listed and opened."""
+        tickers = materialize(tickers.select("ticker").distinct())
         rows = self._with_archived(self.scan(self.path, self._folders_of(tickers)))
-        return join_on(rows, broadcast_if_small(tickers.select("ticker")), ["ticker"], "left_semi")
+        return join_on(rows, broadcast_if_small(tickers), ["ticker"], "left_semi")
 
     def scan(self, path: str, folders: Sequence[str] | None = None) -> DataFrame:
         """Read `path`, or some of its partition folders, under the table's schema."""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from equilake.schemas import WAREHOUSE_TABLES, TableSpec
-from equilake.session import scratch_folder
+from equilake.session import scratch_folder, shuffle_partitions
 from equilake.sources.data_folder import DataFolder
 from equilake.sources.derived import DERIVATIONS
 from equilake.sources.files import Staging
@@ -40,7 +40,7 @@ class Warehouse:
         cls, spark: SparkSession, archive: DataFolder | None = None, *, bucketed: bool = False
     ) -> "Warehouse":
         """A new warehouse in the shared folder, with a bucket per shuffle partition if asked."""
-        buckets = int(spark.conf.get("spark.sql.shuffle.partitions")) if bucketed else None
+        buckets = shuffle_partitions(spark) if bucketed else None
         return cls(spark, scratch_folder(spark), archive=archive, buckets=buckets)
 
     def table(self, table: TableSpec | str) -> Table:

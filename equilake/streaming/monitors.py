@@ -12,9 +12,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from equilake.analytics.closes import daily_closes, in_day_order, valid_quotes
-from equilake.analytics.periods import PERIOD, current_values, dated_facts
+from equilake.analytics.periods import (
+    PERIOD,
+    PERIOD_FIELDS,
+    PRECEDENCE,
+    current_values,
+    dated_facts,
+)
 from equilake.functions.dates import SECONDS_PER_DAY, epoch_seconds, real_utc_time
-from equilake.operators.keyed import join_on, last_per_key
+from equilake.operators.keyed import broadcast_if_small, join_on, last_per_key
 from equilake.schemas import FACTS, PRICES, TableSpec, columns
 from equilake.session import materialize
 from equilake.sources.derived import document_link
@@ -27,14 +33,16 @@ from equilake.streaming.runner import (
     once_per_update,
 )
 
+RESTATEMENT_BASELINE = TableSpec(
+    "restatement_baseline",
+    columns(PERIOD_FIELDS, stored_filed="date", stored_accession="string", stored_val="double"),
+    by_ticker=True,
+)
 RESTATEMENT_ALERTS = TableSpec(
     "restatement_alerts",
     columns(
-        update_id="long",
-        ticker="string",
-        fin_type="string",
-        start_date="date",
-        end_date="date",
+        columns(update_id="long"),
+        PERIOD_FIELDS,
         accession_number="string",
         val="double",
         stored_accession="string",
@@ -84,26 +92,31 @@ _CALM_MOVES = (0.9, 1.1)
 
 
 def stream_restatement_alerts(
-    warehouse: Warehouse,
-    updates: DataFrame,
-    every: str | None = None,
-    max_delay: timedelta | None = None,
+    warehouse: Warehouse, updates: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Append to `restatement_alerts` each arriving fact that changes a period's stored value.
 
-    The stored values are those at the stream's start. A fact filed before its stored value is old
-    news and raises nothing. Only alerts are remembered against repeats, which keeps state small.
+    The stored values are fixed in `restatement_baseline` at the first start, and a batch opens
+    only its own tickers there. A fact filed before its stored value is old news and raises nothing.
     """
-    stored = materialize(
-        current_values(dated_facts(warehouse.read(FACTS))).withColumnsRenamed(
-            {"filed": "stored_filed", "accession_number": "stored_accession", "val": "stored_val"}
+    baseline, alerts = warehouse.table(RESTATEMENT_BASELINE), warehouse.table(RESTATEMENT_ALERTS)
+    if not baseline.exists():
+        stored = current_values(dated_facts(warehouse.read(FACTS)))
+        baseline.overwrite(stored.select(*PERIOD, *PRECEDENCE).toDF(*baseline.spec.schema.names))
+
+    def compare(batch: DataFrame) -> None:
+        arrived = materialize(batch)
+        changes = join_on(baseline.read_tickers(arrived), broadcast_if_small(arrived), PERIOD)
+        new_alerts = (
+            changes.where(F.col("filed") >= F.col("stored_filed"))
+            .where(F.col("val") != F.col("stored_val"))
+            .distinct()
+            .join(alerts.read(), "update_id", "left_anti")
         )
-    )
-    alerts = join_on(dated_facts(updates), stored, PERIOD).where(
-        (F.col("filed") >= F.col("stored_filed")) & (F.col("val") != F.col("stored_val"))
-    )
-    narrow = alerts.select(*RESTATEMENT_ALERTS.schema.names, "fetched_at")
-    return keep_appending(warehouse, RESTATEMENT_ALERTS, once_per_update(narrow, max_delay), every)
+        alerts.append(new_alerts)
+
+    reports = dated_facts(updates).select("update_id", *PERIOD, *PRECEDENCE)
+    return keep_current(warehouse, RESTATEMENT_ALERTS, reports, compare, every)
 
 
 def stream_facts_with_filings(

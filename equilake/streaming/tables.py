@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from equilake.analytics.periods import PERIOD, dated_facts
+from equilake.analytics.periods import PERIOD, PERIOD_FIELDS, dated_facts
 from equilake.jobs.cleanup import quarantine
 from equilake.jobs.merge import merge_facts, merge_filings, refresh_prices
 from equilake.operators.keyed import last_per_key
@@ -47,10 +47,7 @@ BOOKMARKS = TableSpec(
 LATEST_FACTS = TableSpec(
     "latest_facts",
     columns(
-        ticker="string",
-        fin_type="string",
-        start_date="date",
-        end_date="date",
+        PERIOD_FIELDS,
         val="double",
         accession_number="string",
         filed="date",

@@ -17,6 +17,7 @@ from equilake.operators.clustering import fill_empty_clusters, with_clusters
 from equilake.operators.components import with_components
 from equilake.operators.correlation import correlated_pairs, correlation_links
 from equilake.operators.factors import leading_factors
+from equilake.operators.keyed import salted_join
 from equilake.operators.ordering import exact_median, with_position
 from equilake.operators.regression import with_fitted_values
 from equilake.operators.set_similarity import similar_sets
@@ -66,6 +67,15 @@ def test_unordered_updates_may_repeat_but_not_conflict(spark):
         one_update_per_key(conflicting, ["k"], "version").collect()
 
 
+def test_a_salted_join_spreads_a_hot_key_and_loses_no_pair(spark):
+    left = [("hot", n) for n in range(90)] + [("cold", 0), ("alone", 0)]
+    right = [("hot", 1), ("hot", 2), ("cold", 3), ("single", 4)]
+    frames = frame_of(spark, "k string, a int", left), frame_of(spark, "k string, b int", right)
+    joined = salted_join(*frames, "k", rows_per_salt=5)
+    assert_rows(joined, [(k, a, b) for k, a in left for other, b in right if k == other])
+    assert joined.where("k = 'hot'").select(F.spark_partition_id()).distinct().count() == 3
+
+
 def test_positions_and_neighbours_carry_across_slices(spark):
     sizes = {"hot": 300, None: 5, "single": 1}
     rows = [(key, n, n if n % 3 else None) for key, size in sizes.items() for n in range(size)]

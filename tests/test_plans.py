@@ -70,6 +70,11 @@ def test_price_windows_share_one_scan_and_one_shuffle_by_ticker(plan_of, name):
     assert len(re.findall(r"- Exchange hashpartitioning\(ticker#\d+, \d", plan)) == 1
 
 
+def test_each_page_and_payload_is_parsed_once(plan_of):
+    assert plan_of("constituent_changes").count("ArrowEvalPython") == 1
+    assert plan_of("facts_all_units").count("from_json") == 1
+
+
 def test_top_companies_are_cut_before_the_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan_of("sector_top_companies"))
 

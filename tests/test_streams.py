@@ -34,7 +34,7 @@ RESULTS = {
     "filing-lag": (monitors.FILING_LAG, "stream_filing_lag"),
     "price-moves": (monitors.PRICE_MOVE_ALERTS, "stream_price_move_alerts"),
 }
-STATEFUL = ("latest-facts", "restatements", "linked-facts", "filing-lag")
+STATEFUL = ("latest-facts", "linked-facts", "filing-lag")
 CASES = [(name, None) for name in STREAMS] + [(name, 365) for name in STATEFUL]
 
 
