@@ -1,6 +1,6 @@
 """Strict date parsing and date keys. Nothing here depends on the session's time zone."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86_400
@@ -59,3 +59,11 @@ def epoch_seconds(time: Column) -> Column:
     """Epoch seconds, rounded down, of a zoneless timestamp that holds UTC."""
     since_midnight = F.hour(time) * 3600 + F.minute(time) * 60 + F.second(time)
     return midnight_seconds(time.cast("date")) + since_midnight
+
+
+def register_date_key_formatter(spark: SparkSession, name: str = "format_date_key") -> None:
+    """Give SQL a function from yyyyMMdd to yyyy-MM-dd. Its body is SQL, so Catalyst inlines it."""
+    spark.sql(f"""
+        CREATE OR REPLACE TEMPORARY FUNCTION {name}(day_key STRING) RETURNS STRING
+        RETURN concat(substr(day_key, 1, 4), '-', substr(day_key, 5, 2), '-', substr(day_key, 7))
+    """)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from equilake.functions.dates import register_date_key_formatter
 from equilake.jobs.load import Loader
 from equilake.schemas import FACTS, FILINGS, PRICES, VERSION, WAREHOUSE_TABLES
 from equilake.session import default_settings
@@ -46,11 +47,6 @@ _CAMEL_CASE_COLUMNS = {
     "year_month_day": "yearMonthDay",
 }
 
-_DATE_KEY_FUNCTION = """
-CREATE OR REPLACE TEMPORARY FUNCTION {name}(date_key STRING) RETURNS STRING
-RETURN concat(substr(date_key, 1, 4), '-', substr(date_key, 5, 2), '-', substr(date_key, 7))
-"""
-
 _FACTS_PRICES_FILINGS = """
 SELECT fact.ticker, fact.fin_type, fact.val, price.adj_close, filing.file_url, fact.year_month_day
 FROM company_facts AS fact
@@ -93,8 +89,7 @@ def register_views(warehouse: Warehouse, *names: str, camel_case: bool = False)
             rows = rows.withColumnsRenamed(_CAMEL_CASE_COLUMNS)
             name = _CAMEL_CASE_VIEWS.get(name, name)
         rows.createOrReplaceTempView(name)
-    function = "formatTime" if camel_case else "format_date_key"
-    warehouse.spark.sql(_DATE_KEY_FUNCTION.format(name=function))
+    register_date_key_formatter(warehouse.spark, "formatTime" if camel_case else "format_date_key")
 
 
 def sql(spark: SparkSession, text: str, **parameters: object) -> DataFrame:

@@ -2,11 +2,12 @@
 
 import math
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from equilake.operators.keyed import join_on, union_all
+from equilake.operators.keyed import is_small, join_on, union_all
 from equilake.plans.bookmarks import tickers_in
 from equilake.plans.fetches import FILING_BATCH_SIZE
 from equilake.schemas import TableSpec, columns
@@ -50,7 +51,13 @@ class Intake:
         `by` is the column that ties a ticker to its responses: its own name, or its `cik`.
         """
         responses = landing.read(feed.table)
-        screened = materialize(screen(responses, feed).select(by, "response_id", "reason"))
+        candidates = responses
+        if tickers is not None:
+            tickers = materialize(tickers)
+            # For a long list, screening everything is cheaper than shuffling the payloads.
+            if is_small(tickers):
+                candidates = responses.join(F.broadcast(tickers), by, "left_semi")
+        screened = materialize(screen(candidates, feed).select(by, "response_id", "reason"))
         failures = screened.where(F.col("reason").isNotNull())
         picks = newest_usable(screened, by)
         if tickers is not None:
@@ -62,6 +69,10 @@ class Intake:
     def usable(self) -> DataFrame:
         return self.picks.where(F.col("response_id").isNotNull())
 
+    @cached_property
+    def usable_count(self) -> int:
+        return self.usable.count()
+
     def limited_to(self, tickers: DataFrame) -> "Intake":
         """Hold back the usable responses of all other tickers; failures are still logged."""
         skipped = self.picks.where(F.col("response_id").isNull())
@@ -72,7 +83,7 @@ class Intake:
         """The usable picks with their `payload`, up to about `batch_size` tickers to a task."""
         if batch_size < 1:
             raise ValueError("The batch size must be at least 1.")
-        batches = min(math.ceil(self.usable.count() / batch_size), _MAX_TASKS)
+        batches = min(math.ceil(self.usable_count / batch_size), _MAX_TASKS)
         tasks = max(batches, self.picks.sparkSession.sparkContext.defaultParallelism)
         return with_payloads(self.usable, self.responses).repartition(tasks, "ticker")
 

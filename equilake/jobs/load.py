@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equilake.jobs.intake import LOAD_LOG, USED, Intake
+from equilake.operators.columns import empty_frame
 from equilake.operators.keyed import union_all
 from equilake.plans.bookmarks import (
     absent_from,
@@ -27,6 +28,7 @@ from equilake.schemas import (
     TICKER_DIRECTORY,
     VERSION,
     TableSpec,
+    columns,
 )
 from equilake.session import materialize
 from equilake.sources.data_folder import DataFolder
@@ -45,6 +47,8 @@ from equilake.sources.warehouse import Warehouse
 
 Tickers = DataFrame | Iterable[str]
 
+_ADDED = columns(table_name="string", ticker="string", rows_added="long")
+
 
 def _price_rows(charts: DataFrame) -> DataFrame:
     """Quotes with their means, cut to the ticker's filing range where the charts come with one."""
@@ -111,7 +115,7 @@ class Loader:
     def resume(self) -> DataFrame:
         """Complete the tickers that have filings but lack facts, prices or both."""
         stored = self.warehouse.read
-        lacking = materialize(absent_from(tickers_in(stored(FILINGS)), stored(FACTS)))
+        lacking = absent_from(tickers_in(stored(FILINGS)), stored(FACTS))
         added = self._append(Intake.of(self.landing, FACTS_FEED, lacking))
         return added.unionByName(self.load_missing_prices())
 
@@ -155,12 +159,14 @@ class Loader:
         self.warehouse.table(TICKER_DIRECTORY).overwrite(directory, files)
 
     def _append_prices(self, ranges: DataFrame) -> DataFrame:
-        dated = materialize(ranges.where(F.col("first_day").isNotNull()))
+        dated = ranges.where(F.col("first_day").isNotNull())
         return self._append(Intake.of(self.landing, CHART_FEED, dated))
 
     def _append(self, *intakes: Intake) -> DataFrame:
-        appends, counts = [], []
+        appends, counts = [], [empty_frame(self.warehouse.spark, _ADDED)]
         for intake in intakes:
+            if intake.usable_count == 0:
+                continue
             spec, to_rows = _DESTINATIONS[intake.feed]
             table = self.warehouse.table(spec)
             append = table.stage_append(to_rows(intake.payloads(self.batch_size)), grouped=True)
@@ -197,19 +203,31 @@ def _empty_store_loader(spark: SparkSession, data_dir: str) -> Loader:
     return Loader(Warehouse.scratch(spark), DataFolder(spark, data_dir))
 
 
-def _continuing_loader(spark: SparkSession, data_dir: str) -> Loader:
+def _continuing_loader(
+    spark: SparkSession, data_dir: str, batch_size: int = FILING_BATCH_SIZE
+) -> Loader:
     data = DataFolder(spark, data_dir)
-    return Loader(Warehouse.scratch(spark, archive=data), data)
+    return Loader(Warehouse.scratch(spark, archive=data), data, batch_size)
 
 
-def run_load_requested_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the requested index members and all missing prices; count rows by table and ticker."""
-    loader = _continuing_loader(spark, data_dir)
+def run_load_requested_tickers(
+    spark: SparkSession,
+    data_dir: str,
+    tickers: Tickers | None = None,
+    reference_lists_loaded: bool = True,
+    batch_size: int = FILING_BATCH_SIZE,
+) -> DataFrame:
+    """Load the requested index members and all missing prices; count rows by table and ticker.
+
+    Without `tickers`, those of the table `load_requests` are meant.
+    """
+    loader = _continuing_loader(spark, data_dir, batch_size)
+    requested = loader.landing.read("load_requests") if tickers is None else tickers
     before = [
         _row_counts(loader.warehouse.read(spec), spec, "rows_before")
         for spec in (FACTS, FILINGS, PRICES)
     ]
-    added = loader.load_tickers(loader.landing.read("load_requests"), reference_lists_loaded=True)
+    added = loader.load_tickers(requested, reference_lists_loaded)
     return union_all(*before).join(added, ["table_name", "ticker"], "full").fillna(0)
 
 

@@ -24,17 +24,22 @@ def join_on(
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def is_small(frame: DataFrame) -> bool:
+    """Whether a flat, materialized frame measures within the session's broadcast threshold."""
+    texts = [name for name, kind in frame.dtypes if kind == "string"]
+    row_bytes = F.octet_length(F.concat_ws("", *texts)) + 8 * (len(frame.columns) + 1)
+    size = frame.select(F.sum(row_bytes)).first()[0] or 0
+    settings = frame.sparkSession._jsparkSession.sessionState().conf()
+    return size <= settings.autoBroadcastJoinThreshold()
+
+
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
-    """Mark a flat, materialized frame for broadcast if it measures within the session's threshold.
+    """Mark a frame for broadcast if it `is_small`, and for a sort-merge join if it isn't.
 
     Spark has only a rough estimate for a checkpoint, and would shuffle the large side of a join
-    before it finds the other one small. A frame that is too large is left to a shuffle join.
+    before it finds the other one small.
     """
-    texts = [name for name, kind in frame.dtypes if kind == "string"]
-    row_bytes = F.octet_length(F.concat_ws("", *texts)) + 8 * (len(frame.columns) + 1)
-    size = frame.select(F.sum(row_bytes)).first()[0] or 0
-    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return F.broadcast(frame) if size <= limit else frame.hint("merge")
+    return F.broadcast(frame) if is_small(frame) else frame.hint("merge")
 
 
 def salted_join(left: DataFrame, right: DataFrame, key: str, rows_per_salt: int) -> DataFrame:

@@ -23,16 +23,18 @@ def with_position(
     their values in the adjacent rows, and are null at the group's ends.
 
     A window would sort each group in one task. Here range partitioning cuts the sorted rows into
-    even slices, the window runs within a slice, and one summary row per group and slice carries
-    the rest across. The slices are checkpointed because their bounds come from a sample.
+    even slices, and the window runs within a slice. Only a slice's first and last group can reach
+    into other slices, so two summary rows per slice carry everything across. The slices are
+    checkpointed because their bounds come from a sample.
     """
     sliced = materialize(
         frame.repartitionByRange(*keys, *order).withColumns(
             {"_group": F.struct(*keys or [F.lit(0)]), "_slice": F.spark_partition_id()}
         )
     )
+    part = ["_slice", "_group"]
     amount = F.col(weight) if weight else F.lit(1)
-    within = Window.partitionBy("_slice", "_group").orderBy(*order)
+    within = Window.partitionBy(*part).orderBy(*order)
     so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     across = Window.partitionBy("_group").orderBy("_slice")
 
@@ -41,23 +43,27 @@ def with_position(
         "position": F.sum("_rows").over(across) - F.col("_rows"),
         "group_size": F.sum("_rows").over(Window.partitionBy("_group")),
     }
-    results = {"position": F.col("position") + F.sum(amount).over(so_far) - amount}
+    results = {
+        "position": F.zeroifnull("position") + F.sum(amount).over(so_far) - amount,
+        "group_size": F.coalesce("group_size", F.sum(amount).over(Window.partitionBy(*part))),
+    }
     if neighbours:
         values, rank = F.struct(*neighbours), F.struct(*order)
         summaries += [F.min_by(values, rank).alias("_first"), F.max_by(values, rank).alias("_last")]
         carried["previous"] = F.lag("_last").over(across)
         carried["next"] = F.lead("_first").over(across)
-        results["previous"] = F.coalesce(F.lag(values).over(within), F.col("previous"))
-        results["next"] = F.coalesce(F.lead(values).over(within), F.col("next"))
+        results["previous"] = F.coalesce(F.lag(values).over(within), "previous")
+        results["next"] = F.coalesce(F.lead(values).over(within), "next")
 
-    other_slices = (
-        sliced.groupBy("_slice", "_group")
+    outermost = F.explode(F.array(F.min("_group"), F.max("_group"))).alias("_group")
+    edges = (
+        sliced.join(F.broadcast(sliced.groupBy("_slice").agg(outermost)), part, "left_semi")
+        .groupBy(*part)
         .agg(*summaries)
         .withColumns(carried)
-        .select("_slice", "_group", *carried)
+        .select(*part, *carried)
     )
-    joined = sliced.join(other_slices, ["_slice", "_group"])
-    return joined.withColumns(results).drop("_slice", "_group")
+    return sliced.join(F.broadcast(edges), part, "left").withColumns(results).drop(*part)
 
 
 def value_positions(frame: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

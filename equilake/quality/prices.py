@@ -14,7 +14,7 @@ from equilake.session import materialize
 from equilake.sources.data_folder import DataFolder
 from equilake.sources.warehouse import Warehouse
 
-CLEAN_PRICES = TableSpec("clean_prices", PRICE_FIELDS, PRICES.key, by_ticker=True)
+CLEAN_PRICES = TableSpec("clean_prices", PRICE_FIELDS)
 PRICE_QUARANTINE = TableSpec("price_quarantine", columns(PRICE_FIELDS, reason="string"))
 PRICE_HISTORY = TableSpec(
     "price_history",
@@ -27,7 +27,6 @@ PRICE_HISTORY = TableSpec(
         valid_from="timestamp_ntz",
         valid_to="timestamp_ntz",
     ),
-    by_ticker=True,
 )
 
 _SPIKE_FACTOR = 5
@@ -157,7 +156,7 @@ def price_adjustment_events(prices: DataFrame, updates: DataFrame) -> DataFrame:
 
 def run_validate_stock_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the clean prices and a quarantine of the rest; return the quarantined rows."""
-    warehouse = Warehouse.scratch(spark, bucketed=True)
+    warehouse = Warehouse.scratch(spark)
     clean, rejected = validate_prices(DataFolder(spark, data_dir).prices)
     warehouse.table(CLEAN_PRICES).overwrite(clean)
     warehouse.table(PRICE_QUARANTINE).overwrite(rejected)
@@ -172,7 +171,7 @@ def run_price_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_price_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the history of revised prices, so that earlier states can be queried; return it."""
     data = DataFolder(spark, data_dir)
-    table = Warehouse.scratch(spark, bucketed=True).table(PRICE_HISTORY)
+    table = Warehouse.scratch(spark).table(PRICE_HISTORY)
     table.overwrite(price_revision_history(data.prices, data.read("price_updates")))
     return table.read()
 

@@ -20,7 +20,7 @@ from equilake.analytics.periods import (
     dated_facts,
 )
 from equilake.functions.dates import SECONDS_PER_DAY, epoch_seconds, real_utc_time
-from equilake.operators.keyed import broadcast_if_small, join_on, last_per_key
+from equilake.operators.keyed import broadcast_if_small, join_on, last_per_key, union_all
 from equilake.schemas import FACTS, PRICES, TableSpec, columns
 from equilake.session import materialize
 from equilake.sources.derived import document_link
@@ -74,8 +74,9 @@ FILING_LAG = TableSpec(
     key=("fetch_day", "form"),
 )
 _CLOSE_FIELDS = columns(ticker="string", trade_date="date", close_price="double")
-LIVE_CLOSES = TableSpec(
-    "live_closes",
+BASELINE_CLOSES = TableSpec("baseline_closes", _CLOSE_FIELDS, by_ticker=True)
+STREAMED_CLOSES = TableSpec(
+    "streamed_closes",
     columns(_CLOSE_FIELDS, update_id="long"),
     key=("ticker", "trade_date"),
     by_ticker=True,
@@ -205,23 +206,30 @@ def stream_price_move_alerts(
 ) -> StreamingQuery:
     """Keep `price_move_alerts` listing the large daily moves among the streamed prices.
 
-    A correction or a late day also alters the next day's move. So each batch updates the closes in
-    `live_closes` and works out its tickers' alerts anew, which adds, amends and withdraws them.
+    The stored closes are fixed in `baseline_closes` at the first start, and `streamed_closes`
+    overrides them. A correction or a late day also alters the next day's move, so each batch works
+    out its tickers' alerts anew, which adds, amends and withdraws them.
     """
-    closes, alerts = warehouse.table(LIVE_CLOSES), warehouse.table(PRICE_MOVE_ALERTS)
-    if not closes.exists():
-        closes.overwrite(daily_closes(warehouse.read(PRICES)))
+    baseline, streamed = warehouse.table(BASELINE_CLOSES), warehouse.table(STREAMED_CLOSES)
+    alerts = warehouse.table(PRICE_MOVE_ALERTS)
+    if not baseline.exists():
+        baseline.overwrite(daily_closes(warehouse.read(PRICES)))
+
+    def newest(quotes: DataFrame) -> DataFrame:
+        return last_per_key(quotes, STREAMED_CLOSES.key, ["update_id"])
 
     def reassess(batch: DataFrame) -> None:
-        closes.upsert(last_per_key(batch, LIVE_CLOSES.key, ["update_id"]))
+        streamed.upsert(newest(batch))
         tickers = materialize(batch.select("ticker").distinct())
-        current = price_moves(closes.read_tickers(tickers))
+        both = union_all(baseline.read_tickers(tickers), streamed.read_tickers(tickers))
+        # At two rows a day at most, one shuffle by ticker serves the reduction and the window.
+        current = price_moves(newest(both.repartition("ticker")))
         alerts.rewrite(
             tickers, lambda old: old.join(tickers, "ticker", "left_anti").unionByName(current)
         )
 
     quotes = valid_quotes(updates).withColumnRenamed("adj_close", "close_price")
-    stream = quotes.select(*LIVE_CLOSES.schema.names)
+    stream = quotes.select(*STREAMED_CLOSES.schema.names)
     return keep_current(warehouse, PRICE_MOVE_ALERTS, stream, reassess, every)
 
 
