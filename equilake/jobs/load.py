@@ -281,8 +281,9 @@ def run_load_stock_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_load_missing_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the prices of tickers that have filings but no prices; return the new rows."""
     loader = _continuing_loader(spark, data_dir)
-    added = loader.load_missing_prices()
-    return loader.warehouse.table(PRICES).read_tickers(added).drop(VERSION)
+    loader.load_missing_prices()
+    without_archive = Warehouse(spark, loader.warehouse.root)
+    return without_archive.read(PRICES).drop(VERSION)
 
 
 def run_append_tickers_on_demand(spark: SparkSession, data_dir: str) -> DataFrame:

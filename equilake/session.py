@@ -20,6 +20,7 @@ _RECOMMENDED_SETTINGS = {
     "spark.sql.files.openCostInBytes": "256k",
     # A payload can take megabytes, so the usual 4096 rows would not fit a task's memory.
     "spark.sql.parquet.columnarReaderBatchSize": "256",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

@@ -17,7 +17,6 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "6g",
             # Test inputs are small, so time goes into planning, where deep compilation doesn't pay.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
-            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
