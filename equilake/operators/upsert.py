@@ -4,8 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from equilake.operators.keyed import broadcast_if_small, join_on, last_per_key, union_all
+from equilake.operators.columns import conform
+from equilake.operators.keyed import is_small, join_on, last_per_key, union_all
 
 
 def one_update_per_key(updates: DataFrame, key: Sequence[str], version: str) -> DataFrame:
@@ -28,10 +30,27 @@ def upsert(stored: DataFrame, updates: DataFrame, key: Sequence[str], version: s
     `updates` lacks. Repeated stored rows stay repeated, and null keys match. Where both sides
     have a `version`, only a higher one applies, which makes replays and late arrivals harmless.
 
-    A left join and an anti join replace the obvious full outer join, whose hot keys Spark can't
-    split.
+    Stored rows are shuffled only if they must be. Small updates are broadcast whole. Of larger
+    ones, the key hashes may still fit, and then let all rows that can't match bypass the join.
     """
-    lookup = broadcast_if_small(updates)
+    # Equal keys hash alike only if their types are equal too.
+    updates = conform(updates, StructType([stored.schema[name] for name in updates.columns]))
+    if is_small(updates):
+        return _apply(stored, updates, key, version, "broadcast")
+    hashes = updates.select(F.xxhash64(*key).alias("_key_hash"))
+    if not is_small(hashes):
+        return _apply(stored, updates, key, version, "merge")
+    may_match = F.xxhash64(*key) == F.col("_key_hash")
+    untouched = stored.join(F.broadcast(hashes), may_match, "left_anti")
+    candidates = stored.join(F.broadcast(hashes), may_match, "left_semi")
+    return union_all(untouched, _apply(candidates, updates, key, version, "merge"))
+
+
+def _apply(
+    stored: DataFrame, updates: DataFrame, key: Sequence[str], version: str, strategy: str
+) -> DataFrame:
+    """A left join and an anti join stand in for a full outer one, whose hot keys can't be split."""
+    lookup = updates.hint(strategy)
     incoming = lookup.select(*key, F.struct(*updates.drop(*key).columns).alias("_update"))
     applies = "_update IS NOT NULL"
     if version in updates.columns:

@@ -11,6 +11,7 @@ from equilake.functions.html_tables import clean_column_name, first_html_table
 from equilake.functions.identifiers import padded_cik
 from equilake.operators.columns import evaluate_once
 from equilake.operators.keyed import first_per_key
+from equilake.session import shuffle_partitions
 
 LISTED_ORDER = ("file_id", "position")
 
@@ -44,7 +45,8 @@ def index_members(reference_files: DataFrame) -> DataFrame:
         return F.get("cells", F.array_position("headers", header).cast("int") - 1)
 
     # Pages compress so well that a single file split can hold minutes of parsing.
-    pages = _of_kind(reference_files, "index_html").hint("rebalance")
+    tasks = shuffle_partitions(reference_files.sparkSession)
+    pages = _of_kind(reference_files, "index_html").repartition(tasks, "file_id")
     tables = evaluate_once(pages, rows=first_html_table(F.col("payload")))
     return (
         tables.withColumn("headers", F.transform(F.get("rows", 0), clean_column_name))

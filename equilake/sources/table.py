@@ -98,7 +98,10 @@ class Table:
         return conform(rows, self.spec.schema)
 
     def overwrite(self, rows: DataFrame | pd.DataFrame, files: int | None = None) -> None:
-        """Replace all rows; they may derive from the table. `files` sets the number of files."""
+        """Replace all rows, which may derive from the table itself.
+
+        `files` sets the number of files of a table that isn't split by ticker.
+        """
         self._staging.recover()
         change = self._staging.new_path(self.spec.name)
         rows = as_frame(self._spark, rows, self.spec.schema)
@@ -210,7 +213,8 @@ class Table:
             rows.write.parquet(path)
             return
         name, value = self._partitioning()
-        rows = rows.withColumn(name, value)
+        ticker = F.coalesce("ticker", F.raise_error(f"A row of {self.spec.name} has no ticker."))
+        rows = rows.withColumn("ticker", ticker).withColumn(name, value)
         if not (grouped and name == "ticker"):
             # Gathers a folder's rows in one task, yet splits a hot folder among several.
             rows = rows.hint("rebalance", name)

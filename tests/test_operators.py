@@ -22,7 +22,7 @@ from equilake.operators.ordering import exact_median, with_position
 from equilake.operators.regression import with_fitted_values
 from equilake.operators.set_similarity import similar_sets
 from equilake.operators.upsert import one_update_per_key, upsert
-from tests.support import AS_AT_SCALE, assert_rows, frame_of, settings
+from tests.support import AS_AT_SCALE, assert_rows, final_plan, frame_of, settings
 
 SERIES = "ticker string, peer_group string, days array<int>, values array<double>"
 
@@ -41,7 +41,13 @@ def components_of(nodes, edges):
     return groups
 
 
-def test_upsert_updates_inserts_and_keeps(spark):
+@pytest.mark.parametrize(
+    ("broadcast_bytes", "by_hash"),
+    [("1000", False), ("80", True), ("-1", False)],
+    ids=["updates fit", "only their hashes fit", "nothing fits"],
+)
+def test_upsert_updates_inserts_and_keeps(spark, broadcast_bytes, by_hash):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
     stored = frame_of(
         spark,
         "k string, v int, other string, version long",
@@ -56,6 +62,7 @@ def test_upsert_updates_inserts_and_keeps(spark):
     expected += [(None, 2, "x", 5), ("newer", 1, "x", 9), ("k", 1, "x", 1), ("new", 2, None, 5)]
     once = upsert(stored, updates, ["k"], "version")
     assert_rows(once, expected)
+    assert ("xxhash64" in final_plan(once)) == by_hash
     assert_rows(upsert(once, updates, ["k"], "version"), expected)
 
 

@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pandas as pd
 import pytest
+from pyspark.errors import PySparkException
 
 from equilake import DataFolder, Warehouse
 from equilake.jobs.cleanup import compact
@@ -45,6 +46,13 @@ def test_any_ticker_survives_appends_and_upserts(spark, tmp_path, buckets):
     assert_rows(table.read(), updated * 2)
 
 
+def test_a_row_without_a_ticker_fails_the_whole_append(spark, warehouse):
+    table = warehouse.table(NOTES)
+    with pytest.raises(PySparkException, match="has no ticker"):
+        table.append(frame_of(spark, COLUMNS, [*ROWS, (9, None, "lost")]))
+    assert not table.exists()
+
+
 def test_an_upsert_rewrites_only_the_tickers_that_it_touches(spark, warehouse):
     table = warehouse.table(NOTES)
     table.append(frame_of(spark, COLUMNS, ROWS))
