@@ -16,6 +16,7 @@ from equilake.plans.fetches import FILING_BATCH_SIZE
 from equilake.schemas import FACTS, FILINGS
 from equilake.session import build_session
 from equilake.sources.data_folder import DataFolder
+from equilake.sources.downloads import land_downloads
 from equilake.sources.warehouse import Warehouse
 from equilake.streaming import monitors, tables
 
@@ -60,6 +61,10 @@ class _Commands:
         """run one of the listed jobs on a data folder"""
         return jobs()[self.options.job](self.spark, self.options.data)
 
+    def land(self) -> None:
+        """make a new data folder from a folder of downloaded documents"""
+        land_downloads(self.spark, self.options.downloads, self.options.data)
+
     def load(self) -> DataFrame:
         """load the given index members, or all, and every missing price history"""
         loader = Loader(self.warehouse, self.data, self.options.batch_size)
@@ -129,6 +134,7 @@ def _parser() -> argparse.ArgumentParser:
 
     commands.add_parser("list", help="list the ready-made jobs")
     add(_Commands.run, data, result).add_argument("job", choices=jobs(), metavar="JOB")
+    add(_Commands.land, data).add_argument("downloads")
     load = add(_Commands.load, data, store, result)
     load.add_argument("tickers", nargs="*")
     load.add_argument("--reference-lists-loaded", action="store_true")

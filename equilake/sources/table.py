@@ -34,6 +34,34 @@ def listing_settings(spark: SparkSession) -> dict[str, str]:
     return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks)}
 
 
+@dataclass(frozen=True)
+class _Layout:
+    """How tickers map to folders: one each, or hashed into so many `buckets`."""
+
+    buckets: int | None
+
+    @classmethod
+    def of_folder(cls, name: str) -> "_Layout":
+        column = name.partition("=")[0]
+        return cls(None if column == "ticker" else int(column.removeprefix(_BUCKET_PREFIX)))
+
+    @property
+    def column(self) -> str:
+        return f"{_BUCKET_PREFIX}{self.buckets}" if self.buckets else "ticker"
+
+    @property
+    def value(self) -> Column:
+        return F.pmod(F.hash("ticker"), F.lit(self.buckets)) if self.buckets else F.col("ticker")
+
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Bring a folder's rows into one task, yet split a hot folder among several.
+
+        Buckets use the shuffle's own hash, so each of them gets a shuffle partition to itself.
+        """
+        partitions = [self.buckets] if self.buckets else []
+        return rows.hint("rebalance", *partitions, "ticker")
+
+
 @dataclass(frozen=True)
 class StagedAppend:
     """Rows written under `path`, and the moves that will make them part of their table."""
@@ -190,19 +218,15 @@ class Table:
             return rows
         return rows.unionByName(conform(self._archived(), self.spec.schema, [VERSION]))
 
-    def _partitioning(self) -> tuple[str, Column]:
-        """The name of the partition column, and its value for a row."""
-        wanted = f"{_BUCKET_PREFIX}{self._buckets}" if self._buckets else "ticker"
-        name = min(self._files.names(self.path), default=wanted).partition("=")[0]
-        if name == "ticker":
-            return name, F.col("ticker")
-        return name, F.pmod(F.xxhash64("ticker"), F.lit(int(name.removeprefix(_BUCKET_PREFIX))))
+    def _layout(self) -> _Layout:
+        folders = self._files.names(self.path)
+        return _Layout.of_folder(folders[0]) if folders else _Layout(self._buckets)
 
     def _folders_of(self, tickers: DataFrame) -> list[str]:
         """The existing folders that hold `tickers`. It collects one value per folder, no rows."""
         if not self.exists():
             return []
-        values = tickers.select(self._partitioning()[1].cast("string")).distinct().collect()
+        values = tickers.select(self._layout().value.cast("string")).distinct().collect()
         wanted = {value or _BLANK_FOLDER for (value,) in values}
         names = self._files.names(self.path)
         return [name for name in names if unquote(name.partition("=")[2]) in wanted]
@@ -212,14 +236,14 @@ class Table:
         if not self.spec.by_ticker:
             rows.write.parquet(path)
             return
-        name, value = self._partitioning()
+        layout = self._layout()
         ticker = F.coalesce("ticker", F.raise_error(f"A row of {self.spec.name} has no ticker."))
-        rows = rows.withColumn("ticker", ticker).withColumn(name, value)
-        if not (grouped and name == "ticker"):
-            # Gathers a folder's rows in one task, yet splits a hot folder among several.
-            rows = rows.hint("rebalance", name)
+        rows = rows.withColumn("ticker", ticker)
+        if layout.buckets or not grouped:
+            rows = layout.gather(rows)
+        rows = rows.withColumn(layout.column, layout.value)
+        writer = rows.sortWithinPartitions(layout.column, "ticker").write.partitionBy(layout.column)
         # Opening files costs more than filling them, so even few bytes should use all cores.
         busy_cores = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
         with default_settings(rows.sparkSession, busy_cores):
-            writer = rows.sortWithinPartitions(name, "ticker").write.options(**_NO_CHECKSUM_FILES)
-            writer.partitionBy(name).parquet(path)
+            writer.options(**_NO_CHECKSUM_FILES).parquet(path)

@@ -1,6 +1,8 @@
 """Loads and refreshes on a lasting warehouse: reruns, restarts, skipped tickers and SQL access."""
 
 import json
+import os
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -15,7 +17,7 @@ from equilake.jobs.refresh import refresh_facts, refresh_filings
 from equilake.plans.bookmarks import filing_bookmarks, run_ingested_tickers
 from equilake.plans.fetches import load_plan_batches
 from equilake.schemas import CONSTITUENTS, FACTS, FILINGS, PRICES, TICKER_DIRECTORY
-from equilake.sources.responses import FEEDS
+from equilake.sources.responses import FACTS_FEED, FEEDS
 from tests.support import assert_rows, data_files, stopped_at_move, write_data_folder
 
 # All companies and documents here are made up for the tests.
@@ -119,6 +121,30 @@ def test_a_stopped_load_can_be_started_again(spark, warehouse, landing, stop):
     assert_fully_loaded(warehouse)
 
 
+def test_downloaded_files_become_landing_tables(spark, warehouse, tmp_path):
+    oldest_first = {
+        "facts/z/007_7.json": FACTS_BODY.replace("5", "4"),
+        "facts/a/007_0000000007.json": FACTS_BODY,
+        "facts/A_B C_8.json": FACTS_BODY,
+        "facts/notes.txt": "ignored",
+        "lists/members.html": PAGE,
+    }
+    for second, (name, text) in enumerate(oldest_first.items()):
+        path = tmp_path / "downloads" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(text)
+        os.utime(path, (0, NOON_30_MARCH + second))
+    main(["land", str(tmp_path / "downloads"), "--data", str(tmp_path / "data")])
+
+    data = DataFolder(spark, tmp_path / "data")
+    Loader(warehouse, data).append_feed(FACTS_FEED)
+    assert_rows(warehouse.read(FACTS).select("ticker", "val"), [("007", 5.0), ("A_B C", 5.0)])
+    assert_rows(data.read("facts_responses").select("response_id", "cik"), [(1, 7), (2, 7), (3, 8)])
+    fetched_at = datetime(2021, 3, 30, 12, 0, 4)
+    assert_rows(data.read("reference_files"), [(1, "index_html", fetched_at, PAGE)])
+    assert data.read("chart_responses").isEmpty()
+
+
 def test_a_ticker_on_demand_shares_its_companys_responses(warehouse, landing):
     added = Loader(warehouse, landing).append_tickers(["007.B", "NOBODY"])
     assert_rows(added, [("company_facts", "007.B", 1), ("company_filings", "007.B", 2)])
