@@ -62,8 +62,14 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks into which the session cuts a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The number of tasks for a shuffle that adaptive execution can't resize.
+
+    That is the session's setting. A local session that has none gets one task per core, not 200.
+    """
+    setting, context = "spark.sql.shuffle.partitions", spark.sparkContext
+    if context.master.startswith("local") and spark.conf.get(setting, None) is None:
+        return context.defaultParallelism
+    return int(spark.conf.get(setting))
 
 
 def materialize(frame: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from equilake.operators.columns import conform
 from equilake.schemas import TableSpec
-from equilake.session import default_settings
+from equilake.session import default_settings, shuffle_partitions
 from equilake.sources.data_folder import DataFolder
 from equilake.sources.warehouse import Warehouse
 
@@ -78,5 +78,6 @@ def _start(
     """Look for new files at the interval `every`; without one, stop when all have been read."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     checkpoint = f"{warehouse.root}/_checkpoints/{table.name}"
-    with default_settings(warehouse.spark, _STATE_SETTINGS):
+    partitions = {"spark.sql.shuffle.partitions": str(shuffle_partitions(warehouse.spark))}
+    with default_settings(warehouse.spark, _STATE_SETTINGS | partitions):
         return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
