@@ -7,7 +7,9 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from equilake.session import materialize, shuffle_partitions
+from equilake.session import broadcast_threshold, materialize, shuffle_partitions
+
+_LEAST_ROWS_PER_SALT = 32
 
 
 def join_on(
@@ -24,13 +26,42 @@ def join_on(
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def is_small(frame: DataFrame) -> bool:
-    """Whether a flat, materialized frame measures within the session's broadcast threshold."""
+def balanced_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", *, spread: Column
+) -> DataFrame:
+    """`join_on`, with each hot key of `left` dealt over as many tasks as its share of rows needs.
+
+    Adaptive execution weighs compressed bytes, and so overlooks a key whose rows are alike. Here
+    the rows are counted. `spread` must differ among a key's rows, and be the same on a retry.
+    A key is hot if it would fill a quarter of a task, which bounds the broadcast list of them.
+    """
+    key_hash = F.xxhash64(*keys)
+    counts = left.groupBy(key_hash.alias("_hot")).agg(F.count("*").alias("_rows"))
+    quarter_task = F.sum("_rows") / (4 * shuffle_partitions(left.sparkSession))
+    part = counts.select(F.greatest(quarter_task, F.lit(_LEAST_ROWS_PER_SALT))).scalar()
+    salts = counts.select("_hot", F.ceil(F.col("_rows") / part).alias("_salts"))
+    hot = F.broadcast(materialize(salts.where(F.col("_salts") > 1)))
+    count = F.coalesce("_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(hot, key_hash == F.col("_hot"), "left")
+        return marked.withColumn("_salt", salt).drop("_hot", "_salts")
+
+    parts = salted(left, F.pmod(F.xxhash64(spread), count))
+    copies = salted(right, F.explode(F.sequence(F.lit(0), count - 1)))
+    return join_on(parts, copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def measured_bytes(frame: DataFrame) -> int:
+    """The size in memory of a flat, materialized frame."""
     texts = [name for name, kind in frame.dtypes if kind == "string"]
     row_bytes = F.octet_length(F.concat_ws("", *texts)) + 8 * (len(frame.columns) + 1)
-    size = frame.select(F.sum(row_bytes)).first()[0] or 0
-    settings = frame.sparkSession._jsparkSession.sessionState().conf()
-    return size <= settings.autoBroadcastJoinThreshold()
+    return frame.select(F.sum(row_bytes)).first()[0] or 0
+
+
+def is_small(frame: DataFrame) -> bool:
+    """Whether a flat, materialized frame measures within the session's broadcast threshold."""
+    return measured_bytes(frame) <= broadcast_threshold(frame.sparkSession)
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:

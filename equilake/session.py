@@ -72,6 +72,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(setting))
 
 
+def broadcast_threshold(spark: SparkSession) -> int:
+    """The session's limit for a broadcast join in bytes; negative if it wants none."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute `frame` once into the shared folder, where it outlives any executor."""
     if frame not in _materialized:

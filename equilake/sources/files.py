@@ -31,6 +31,10 @@ class Files:
     def is_file(self, path: str) -> bool:
         return self._system.isFile(self._path(path))
 
+    def address(self, path: str) -> str:
+        """The path as a full URI, which means the same on every machine."""
+        return self._system.makeQualified(self._path(path)).toUri().toASCIIString()
+
     def names(self, folder: str) -> list[str]:
         """The entries of `folder` that Spark would read; none if the folder is missing."""
         if not self.exists(folder):
