@@ -4,23 +4,29 @@ import math
 import os
 from collections.abc import Callable, Iterator
 from pathlib import Path
+from typing import Any
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from equilake.llm.arrays import pieces
 from equilake.operators.keyed import join_on, measured_bytes
 from equilake.session import broadcast_threshold, materialize, shuffle_partitions
 
 ArrayFunction = Callable[[pa.Array], pa.Array]
+Row = dict[str, Any]
 
 # A broadcast of this size is cheap beside the shuffle of all texts that it saves.
 LOOKUP_BROADCAST_BYTES = 16 << 20
 
 _ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ARROW_BATCH_BYTES = 4 << 20
-_SAMPLE_ROW_BYTES = 256
+# What a row weighs besides its text, so that a limit on bytes also limits the number of rows.
+_ROW_BYTES = 256
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -74,22 +80,45 @@ def limit_arrow_batches(spark: SparkSession) -> None:
 
 
 def batch_udf(
-    spark: SparkSession, prepare: Callable[[], ArrayFunction], return_type: str
+    spark: SparkSession, function: ArrayFunction, return_type: str, piece_bytes: int = 8 << 20
 ) -> Callable[[Column], Column]:
-    """A column function over strings or bytes. Each task calls `prepare` once, and applies the
-    function that it returns to a bounded number of bytes at a time."""
+    """A column function that applies `function` to about `piece_bytes` of strings at a time.
+
+    Spark broadcasts whatever the function holds, such as a model, and each task gets its own copy.
+    """
 
     @F.arrow_udf(return_type)
-    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        function = None
-        for batch in batches:
-            function = function or prepare()
-            yield pa.concat_arrays(list(map(function, pieces(batch, 2 * _ARROW_BATCH_BYTES))))
+    def apply(batch: pa.Array) -> pa.Array:
+        return pa.concat_arrays([function(piece) for piece in pieces(batch, piece_bytes)])
 
     limit_arrow_batches(spark)
     return apply
 
 
+def map_rows(
+    frame: DataFrame, function: Callable[[Iterator[Row]], Iterator[Row]], schema: str
+) -> DataFrame:
+    """Stream each partition through `function` as dicts, for rows that are large pieces of work.
+
+    Missing keys are null. Results leave in batches of a few megabytes.
+    """
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for row in function(row for batch in batches for row in batch.to_pylist()):
+            held.append(row)
+            size += _ROW_BYTES + sum(len(v) for v in row.values() if isinstance(v, bytes))
+            if size >= _ARROW_BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(held, arrow_schema)
+                held, size = [], 0
+        if held:
+            yield pa.RecordBatch.from_pylist(held, arrow_schema)
+
+    limit_arrow_batches(frame.sparkSession)
+    return frame.mapInArrow(apply, schema)
+
+
 def with_fields(frame: DataFrame, struct: Column, *names: str) -> DataFrame:
     """Add fields of a struct as columns, in place of any columns with those names."""
     return frame.withColumns({name: struct[name] for name in names})
@@ -123,7 +152,7 @@ def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
 
     Rows that repeat both id and text stay once. Only the ids of the exceptions meet the texts.
     """
-    per_id = verdicts.groupBy("doc_id").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n"))
+    per_id = verdicts.groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("n"))
     exceptions = lookup_side(per_id.where(~F.col("kept") | (F.col("n") > 1)).drop("n"))
     plain = join_on(docs, exceptions.select("doc_id"), ["doc_id"], "left_anti")
     repeated_ids = exceptions.where("kept").select("doc_id")
@@ -139,7 +168,7 @@ def labelled_sample(examples: DataFrame, max_bytes: int) -> pa.Table:
     Each label gets an equal share of `max_bytes`, and may exceed it by its last text.
     """
     rows = examples.where(F.col("label").isNotNull()).select("label", whole_text().alias("text"))
-    cost = F.octet_length("text").cast("long") + _SAMPLE_ROW_BYTES
+    cost = F.octet_length("text").cast("long") + _ROW_BYTES
     totals = rows.groupBy("label").agg(F.sum(cost)).collect()
     if not totals:
         return rows.limit(0).toArrow()
@@ -150,4 +179,5 @@ def labelled_sample(examples: DataFrame, max_bytes: int) -> pa.Table:
     thinned = rows.where(draw < rates[F.col("label")]).distinct()
     earlier = F.sum(cost).over(Window.partitionBy("label").orderBy(draw)) - cost
     sample = thinned.withColumn("earlier", earlier).where(F.col("earlier") < share).toArrow()
-    return sample.sort_by([("earlier", "ascending"), ("label", "ascending")]).drop_columns("earlier")
+    order = pc.sort_indices(sample, [("earlier", "ascending"), ("label", "ascending")])
+    return sample.drop_columns("earlier").take(order)

@@ -45,7 +45,7 @@ def find_exact_copies(docs: DataFrame, fingerprint_bits: int = FINGERPRINT_BITS)
     if not 1 <= fingerprint_bits <= 60:
         raise ValueError("A fingerprint has 1 to 60 bits.")
     spark, texts = docs.sparkSession, texts_of(docs)
-    digest = batch_udf(spark, lambda: _digest_lower_case, "string")
+    digest = batch_udf(spark, _digest_lower_case, "string")
     digests = materialize(texts.select("doc_id", digest("text").alias("text_sha256")))
     leading = F.conv(F.substring("text_sha256", 1, 15), 16, 10).cast("long")
     marked = digests.select("doc_id", F.shiftright(leading, 60 - fingerprint_bits).alias("mark"))
@@ -59,7 +59,8 @@ def find_exact_copies(docs: DataFrame, fingerprint_bits: int = FINGERPRINT_BITS)
         {"keep_id": F.col("doc_id"), "group_size": F.lit(1)}
     )
     kept = F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept")
-    return verified.unionByName(unique).select("doc_id", "keep_id", "group_size", kept, "text_sha256")
+    rows = verified.unionByName(unique)
+    return rows.select("doc_id", "keep_id", "group_size", kept, "text_sha256")
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
@@ -109,7 +110,7 @@ def _repeated_fingerprints(marks: DataFrame, bits: int) -> DataFrame:
 
 def _compare_bytes(suspects: DataFrame) -> DataFrame:
     """Group by the text itself. Partial aggregation and salting keep a huge group spread out."""
-    lower_case = batch_udf(suspects.sparkSession, lambda: pc.ascii_lower, "string")
+    lower_case = batch_udf(suspects.sparkSession, pc.ascii_lower, "string")
     texts = materialize(suspects.withColumn("text", lower_case("text")))
     groups = texts.groupBy("text").agg(
         F.max("doc_id").alias("keep_id"),

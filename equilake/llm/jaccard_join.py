@@ -13,7 +13,7 @@ Shingles are compared as 64-bit hashes.
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import groupby, islice, pairwise
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -27,7 +27,7 @@ from pyspark.sql.types import StructType
 
 from equilake.llm.arrays import offsets_of, run_hashes, sorted_distinct
 from equilake.llm.blocks import Blocks
-from equilake.llm.corpus import keep_documents, read_table
+from equilake.llm.corpus import Row, keep_documents, map_rows, read_table
 from equilake.llm.count_min import CountMin
 from equilake.llm.prefix_filter import BOTH, INDEXED, PROBING, Tile, prefix_length
 from equilake.llm.words import split_words
@@ -43,8 +43,6 @@ _SETS = "doc_id long, size long, digest binary, own long, prefix array<long>, sh
 _LABELS = "pivot long, chunks long, node long, size long, label long"
 _PAIRS = "doc_id long, other_id long, similarity double"
 
-Row = dict[str, object]
-
 
 @dataclass(frozen=True)
 class Similarity:
@@ -107,7 +105,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Of each of the `near_duplicate_groups`, the row with the smallest id, with all its columns."""
+    """Of each of the `near_duplicate_groups`, the whole row with the smallest id."""
     kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
     return keep_documents(docs, near_duplicate_groups(docs, similarity).withColumn("kept", kept))
 
@@ -153,7 +151,8 @@ def _shingle_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """
     blocks = Blocks(docs)
     sketch = CountMin.for_words_of(blocks, depth=1)
-    length, ratio, schema = similarity.shingle_words, similarity.ratio, _arrow_schema(_SETS)
+    length, ratio = similarity.shingle_words, similarity.ratio
+    schema = to_arrow_schema(StructType.fromDDL(_SETS))
 
     def describe(_: int, rows: pa.Table, answers: pa.Table) -> pa.Table:
         shingles, offsets = _shingles(rows, length)
@@ -238,28 +237,22 @@ def _compare(
     schema: str,
 ) -> DataFrame:
     """Bring each node's set to its `places`, and `report` on one tile after the other."""
-    arrow_schema, ratio, orders = _arrow_schema(schema), similarity.ratio, similarity.orders
+    ratio, orders = similarity.ratio, similarity.orders
 
-    def reports(batches: Iterator[pa.RecordBatch]) -> Iterator[Row]:
-        arriving = (row for batch in batches for row in batch.to_pylist())
+    def reports(arriving: Iterator[Row]) -> Iterator[Row]:
         for _, in_tile in groupby(arriving, itemgetter("pivot", "tile")):
             rows = list(in_tile)
             tokens = [np.frombuffer(row.pop("shingles"), np.uint64) for row in rows]
             yield from report(Tile(tokens, [row["role"] for row in rows], ratio, orders), rows)
 
-    def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = reports(batches)
-        while rows := list(islice(found, 10_000)):
-            yield pa.RecordBatch.from_pylist(rows, arrow_schema)
-
     stored = sets.where(F.col("shingles").isNotNull())
-    stored = stored.select(F.col("doc_id").alias("node"), "shingles")
-    return (
-        stored.join(places.hint("shuffle_hash"), "node")
+    tiles = (
+        stored.select(F.col("doc_id").alias("node"), "shingles")
+        .join(places.hint("shuffle_hash"), "node")
         .repartition(shuffle_partitions(sets.sparkSession), "pivot", "tile")
         .sortWithinPartitions("pivot", "tile", "role")
-        .mapInArrow(in_batches, schema)
     )
+    return map_rows(tiles, reports, schema)
 
 
 def _connect(tile: Tile, rows: list[Row]) -> Iterator[Row]:
@@ -281,10 +274,6 @@ def _pairs(tile: Tile, rows: list[Row]) -> Iterator[Row]:
             yield {"doc_id": nodes[row], "other_id": nodes[other], "similarity": similarity}
 
 
-def _arrow_schema(columns: str) -> pa.Schema:
-    return to_arrow_schema(StructType.fromDDL(columns))
-
-
 def run_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that links of 90% shared three-word shingles connect."""
     docs = read_table(spark, data_dir, "documents")

@@ -130,4 +130,4 @@ def _cut(rows: pa.Table, repeats: pa.Table, window: int) -> pa.Table:
 def run_substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the words that repeated 35-word passages take from each document; digest the rest."""
     cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents"))
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+    return cleaned.withColumn("kept_sha256", F.sha2("text", 256)).drop("text")
