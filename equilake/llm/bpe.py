@@ -48,7 +48,7 @@ class Vocabulary:
         self._byte_ids = np.array([ids[c] for c in sorted(byte_of, key=byte_of.get)], np.int32)
         self._spellings = pa.array([spellings.get(id_, b"") for id_ in range(max(spellings) + 2)])
         self._added = sorted(added, key=len, reverse=True)
-        self._added_ids = pa.array([added[t].to_bytes(4, "little") for t in self._added], pa.binary())
+        self._added_ids = pa.array([added[t].to_bytes(4, "little") for t in self._added], "binary")
 
     def encoder(self) -> ArrayFunction:
         """A function from texts to ids that remembers the pieces it has merged."""

@@ -135,11 +135,11 @@ class _Inputs:
         """A row for each of `words`, and a last one of zeros for filling short windows."""
         result = np.zeros((len(words) + 1, 2, _WIDTH), np.float32)
         for start in range(0, len(words), 1 << 14):
-            some = words[start : start + (1 << 14)]
+            some, into = words[start : start + (1 << 14)], result[start:]
             for part, (table, rows, offsets, weight) in enumerate(self._parts):
                 counts = offsets[some + 1] - offsets[some]
                 used = table.take(rows[ranges(offsets[some], counts)], axis=0)
-                result[start : start + len(some), part] = weight * row_sums(used, offsets_of(counts))
+                into[: len(some), part] = weight * row_sums(used, offsets_of(counts))
         return result.reshape(len(result), -1)
 
     def descend(self, words: np.ndarray, steps: np.ndarray) -> None:

@@ -14,8 +14,6 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from equilake.operators.columns import evaluate_once
-
 ALLOW, BLOCK = "allow", "block"
 FEATURES = 1 << 15
 
@@ -110,7 +108,7 @@ def with_verdicts(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = ())
     and path. Each row is judged by itself, however long or often repeated, and keeps its other
     columns; any with the names of the new ones are replaced.
     """
-    parsed = evaluate_once(pages, host=host_of(F.col("url")), path=path_of(F.col("url")))
+    parsed = pages.withColumns({"host": host_of(F.col("url")), "path": path_of(F.col("url"))})
     host, path = F.col("host"), F.col("path")
     ranked = sorted(rules, key=lambda rule: (-len(str(rule)), rule.verdict != BLOCK))
     score = model.block_probability(host, path)

@@ -82,7 +82,7 @@ def read_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
     """The fields and block of each record or segment of an archive, which may be gzipped."""
     stream = io.BytesIO(archive)
     if archive.startswith(b"\x1f\x8b"):
-        stream = io.BufferedReader(gzip.GzipFile(fileobj=stream))
+        stream = gzip.GzipFile(fileobj=stream)
     try:
         for version in filter(bytes.strip, stream):
             if not version.startswith(b"WARC/"):
