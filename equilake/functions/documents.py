@@ -1,28 +1,35 @@
 """Strict readers for JSON and CSV documents that lie in a text column."""
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_MARK = "end of document"
+# Random, so that no document can imitate it.
+_END_MARK = f"end_{uuid.uuid4().hex}"
 
 _CSV_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _CSV_RECORD = rf"({_CSV_FIELD}(?:,{_CSV_FIELD})*+)(?:\r?\n|\z)"
 
 
 def parse_json(text: Column, schema: str) -> Column:
-    """The document in `text` as the type `schema`; null unless the text is well-formed.
+    """The document in `text` as a struct or a map of structs; null unless it is well-formed.
 
-    `from_json` alone ignores whatever follows the first value. Inside an envelope, trailing text
-    keeps the parser from reaching the envelope's last member, which gives it away.
+    `from_json` alone ignores whatever follows the first value. So the text is read as the first
+    element of an array, and counts only if the parser then finds the end mark as the second.
     """
-    envelope = F.from_json(
-        F.concat(F.lit('{"body":['), text, F.lit('],"closed":true}')),
-        f"body array<{schema}>, closed boolean",
+    if schema.startswith("struct<"):
+        schema = schema.replace("struct<", f"struct<{_END_MARK}: struct<>, ", 1)
+    values = F.from_json(
+        F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":{{}}}}]')),
+        f"array<{schema}>",
         _STRICT_JSON,
     )
-    intact = F.filter(F.array(envelope), lambda read: read["closed"] & (F.size(read["body"]) == 1))
-    return F.get(F.get(intact, 0)["body"], 0)
+    intact = F.filter(
+        F.array(values), lambda read: (F.size(read) == 2) & F.get(read, 1)[_END_MARK].isNotNull()
+    )
+    return F.get(F.get(intact, 0), 0)
 
 
 def is_well_formed_json(text: Column) -> Column:

@@ -15,22 +15,19 @@ from pyspark.sql import functions as F
 
 from equilake.session import materialize
 
-# Up to this many days XᵀX takes at most 32 MB, and is computed whole in a single pass.
-WHOLE_GRAM_DAYS = 2048
-_SPARE_DIRECTIONS = 120
+_DIRECTIONS_PER_PASS = 96
+# The search ends when a pass adds less than this share to what the factors explain.
 _SETTLED = 1e-5
 _RANK_TOLERANCE = 1e-13
 _ROWS_PER_PRODUCT = 1024
 
 
-def leading_factors(
-    series: DataFrame, count: int, whole_gram_days: int = WHOLE_GRAM_DAYS
-) -> DataFrame:
+def leading_factors(series: DataFrame, count: int) -> DataFrame:
     """The `count` orthonormal day weightings that explain most of the matrix's sum of squares.
 
     `series` has the parallel arrays `days` (since the epoch) and `values`; other cells are 0.
     Returns `factor_no`, `day`, `day_weight` and `variance_share`, for no more factors than the
-    matrix's rank. Histories longer than `whole_gram_days` are solved by subspace iteration.
+    matrix's rank.
     """
     schema = "factor_no int, day int, day_weight double, variance_share double"
     series = materialize(series.select("days", "values"))
@@ -45,10 +42,7 @@ def leading_factors(
     if total == 0:
         return series.sparkSession.createDataFrame([], schema)
 
-    if len(days) <= whole_gram_days:
-        strengths, directions = _eigenpairs(_gram_product(series, days, None))
-    else:
-        strengths, directions = _iterate_subspace(series, days, count)
+    strengths, directions = _block_lanczos(series, days, count)
     rank = min(count, int((strengths > _RANK_TOLERANCE * strengths[0]).sum()))
     weights = directions[:, :rank].T
     # A direction's sign is arbitrary; making its largest weight positive keeps runs comparable.
@@ -62,36 +56,39 @@ def leading_factors(
     return series.sparkSession.createDataFrame(pd.DataFrame(factors), schema)
 
 
-def _eigenpairs(symmetric: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    strengths, directions = np.linalg.eigh(symmetric)
-    return strengths[::-1], directions[:, ::-1]
-
-
-def _iterate_subspace(
+def _block_lanczos(
     series: DataFrame, days: np.ndarray, count: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    product = np.random.default_rng(0).standard_normal((len(days), count + _SPARE_DIRECTIONS))
-    reached = 0.0
-    while True:
-        basis, _ = np.linalg.qr(product)
-        product = _gram_product(series, days, basis)
-        strengths, rotation = _eigenpairs(basis.T @ product)
-        previous, reached = reached, np.cumsum(strengths[:count])
+    """The leading eigenvalues and eigenvectors of XᵀX, within a growing Krylov space.
+
+    Every pass over the rows adds a block of directions. A few passes settle the leading ones, and
+    their number is bounded: once the space has as many directions as days, the answer is exact.
+    """
+    width = max(_DIRECTIONS_PER_PASS, count)
+    basis = products = np.zeros((len(days), 0))
+    latest, reached = np.random.default_rng(0).standard_normal((len(days), width)), 0.0
+    for known in range(0, len(days), width):
+        block = np.linalg.qr(np.hstack([basis, latest]))[0][:, known:]
+        latest = _gram_product(series, days, block)
+        basis, products = np.hstack([basis, block]), np.hstack([products, latest])
+        strengths, rotation = np.linalg.eigh(basis.T @ products)
+        previous, reached = reached, np.cumsum(strengths[::-1][:count])
         if (reached - previous <= _SETTLED * reached).all():
-            return strengths, basis @ rotation
+            break
+    return strengths[::-1][:count], basis @ rotation[:, ::-1][:, :count]
 
 
-def _gram_product(series: DataFrame, days: np.ndarray, basis: np.ndarray | None) -> np.ndarray:
-    """XᵀX times `basis`, or XᵀX itself without one. Spark adds up the partitions' shares."""
+def _gram_product(series: DataFrame, days: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    """XᵀX times `basis`. Spark adds up the partitions' shares."""
     shared_basis = series.sparkSession.sparkContext.broadcast(basis)
 
     def partition_share(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         right = shared_basis.value
-        share = np.zeros((len(days), len(days) if right is None else right.shape[1]))
+        share = np.zeros_like(right)
         for batch in batches:
             for start in range(0, len(batch), _ROWS_PER_PRODUCT):
                 block = _dense(batch.iloc[start : start + _ROWS_PER_PRODUCT], days)
-                share += block.T @ (block if right is None else block @ right)
+                share += block.T @ (block @ right)
         yield pd.DataFrame({"day": days, "cells": list(share)})
 
     product = (

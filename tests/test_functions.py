@@ -78,6 +78,8 @@ def test_undefined_arithmetic_gives_null(expect):
 # Made-up documents, each corrupted in a way that a lenient parser would let through.
 MALFORMED = ['{"a": 1} x', '{"a": 1}}', '{"a": 1}]', '{"a": 1},{"a": 2}', "{'a': 1}", '{"a": 1,}']
 MALFORMED += ['{"a": NaN}', '{"a": 1, "b": "\t"}', '{"a": 1, "b": [', "404 not found", "", None]
+# These try to close whatever the parser wraps them in.
+MALFORMED += ['{"a": 1}],"x":[1', '1,"end of document"]', '{"a": 1},{}]', '{"a": 1},{"x":[']
 
 
 def test_json_must_be_well_formed_to_its_last_character(expect):
