@@ -7,7 +7,7 @@ from equilake.functions.dates import real_date
 from equilake.functions.numbers import is_finite
 from equilake.operators.columns import evaluate_once
 from equilake.session import materialize
-from equilake.sources.data_folder import DataFolder
+from equilake.sources.data_folder import DataDir, DataFolder
 
 _PERCENTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 # A percentile's rank is off by at most the inverse of this.
@@ -88,16 +88,16 @@ def approx_concept_reach(facts: DataFrame) -> DataFrame:
     )
 
 
-def run_concept_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_concept_catalog(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Compile the dictionary of reported concepts."""
     return concept_catalog(DataFolder(spark, data_dir).facts)
 
 
-def run_approx_concept_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_approx_concept_quantiles(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Sketch each concept's yearly distribution of values, as a yardstick for one company."""
     return approx_concept_quantiles(DataFolder(spark, data_dir).facts)
 
 
-def run_approx_concept_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_approx_concept_reach(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Estimate how many companies and filings use each concept."""
     return approx_concept_reach(DataFolder(spark, data_dir).facts)

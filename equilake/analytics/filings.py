@@ -11,7 +11,7 @@ from equilake.operators.as_of import with_greatest_known
 from equilake.operators.columns import evaluate_once
 from equilake.operators.keyed import broadcast_if_small, join_on, last_per_key
 from equilake.session import materialize
-from equilake.sources.data_folder import DataFolder
+from equilake.sources.data_folder import DataDir, DataFolder
 
 # The periodic reports, and the days after the period's end within which each is due.
 REPORT_DEADLINES = {"10-K": 60, "10-Q": 40}
@@ -157,25 +157,25 @@ def filing_event_returns(filings: DataFrame, prices: DataFrame) -> DataFrame:
     return join_on(events, reactions.where(F.col("return_count") > 0), day)
 
 
-def run_filing_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_filing_delays(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Measure how long after a period's end companies report on it."""
     data = DataFolder(spark, data_dir)
     return filing_delays(data.filings, data.constituents)
 
 
-def run_amendment_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_amendment_links(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Tie amended reports to their originals, and count the values that changed."""
     data = DataFolder(spark, data_dir)
     return amendment_links(data.filings, data.facts)
 
 
-def run_event_item_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_event_item_counts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Tally the topics of event filings by month and sector."""
     data = DataFolder(spark, data_dir)
     return event_item_counts(data.filings, data.constituents)
 
 
-def run_filing_event_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_filing_event_returns(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Study how share prices react to yearly and quarterly reports."""
     data = DataFolder(spark, data_dir)
     return filing_event_returns(data.filings, data.prices)

@@ -18,7 +18,7 @@ from equilake.operators.columns import evaluate_once
 from equilake.operators.keyed import join_on, last_per_key
 from equilake.operators.ordering import with_position
 from equilake.session import materialize
-from equilake.sources.data_folder import DataFolder
+from equilake.sources.data_folder import DataDir, DataFolder
 
 _TRAILING_CONCEPTS = ("Revenues", "NetIncome", "OperatingCashFlow")
 _PART_YEAR_DAYS = (80, 290)
@@ -185,31 +185,31 @@ def fact_growth_year_on_year(facts: DataFrame) -> DataFrame:
     )
 
 
-def run_latest_fact_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_latest_fact_values(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Reduce the facts to the value that now stands for each company, concept and period."""
     return latest_fact_values(DataFolder(spark, data_dir).facts)
 
 
-def run_fact_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_fact_restatements(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """List the values that a later filing changed."""
     return fact_restatements(DataFolder(spark, data_dir).facts)
 
 
-def run_annual_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_annual_statements(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Lay out each company's fiscal years as wide statements with key ratios."""
     return annual_statements(DataFolder(spark, data_dir).facts)
 
 
-def run_discrete_quarters(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_discrete_quarters(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Break cumulative figures down into single quarters."""
     return discrete_quarters(DataFolder(spark, data_dir).facts)
 
 
-def run_trailing_twelve_months(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_trailing_twelve_months(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Total the main flows over the last twelve months at every period end."""
     return trailing_twelve_months(DataFolder(spark, data_dir).facts)
 
 
-def run_fact_growth_year_on_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_fact_growth_year_on_year(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Measure every value's growth over the same period of the year before."""
     return fact_growth_year_on_year(DataFolder(spark, data_dir).facts)

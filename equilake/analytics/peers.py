@@ -9,7 +9,7 @@ from equilake.operators.correlation import correlated_pairs, correlation_links
 from equilake.operators.keyed import join_on, union_all
 from equilake.operators.set_similarity import similar_sets
 from equilake.session import materialize
-from equilake.sources.data_folder import DataFolder
+from equilake.sources.data_folder import DataDir, DataFolder
 
 
 def company_identity_groups(constituents: DataFrame, *filings: DataFrame) -> DataFrame:
@@ -77,24 +77,24 @@ def similar_reporters(facts: DataFrame, threshold: float = 0.8) -> DataFrame:
     return pairs.toDF("ticker_a", "ticker_b", "shared_concepts", "jaccard")
 
 
-def run_company_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_company_identity_groups(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Group the tickers that stand for one company."""
     data = DataFolder(spark, data_dir)
     return company_identity_groups(data.constituents, data.filings, data.read("filing_updates"))
 
 
-def run_peer_return_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_peer_return_correlations(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Correlate the daily returns of companies in the same sub-industry."""
     data = DataFolder(spark, data_dir)
     return peer_return_correlations(data.prices, data.constituents)
 
 
-def run_comovement_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_comovement_groups(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Find the companies of a sector whose prices move together."""
     data = DataFolder(spark, data_dir)
     return comovement_groups(data.prices, data.constituents)
 
 
-def run_similar_reporters(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_similar_reporters(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Find companies that report nearly the same concepts, as candidate peers."""
     return similar_reporters(DataFolder(spark, data_dir).facts)

@@ -14,8 +14,9 @@ from equilake.analytics.closes import (
     with_market_return,
     with_returns,
 )
+from equilake.functions.dates import month_label, quarter_label
 from equilake.functions.numbers import pearson, varies
-from equilake.sources.data_folder import DataFolder
+from equilake.sources.data_folder import DataDir, DataFolder
 from equilake.sources.derived import monthly_totals
 
 TRADING_DAYS_PER_YEAR = 252
@@ -27,10 +28,7 @@ _VARIANCE_WEIGHT = 0.06
 
 def price_period_means(prices: DataFrame) -> DataFrame:
     """Each ticker's mean price per quarter ('Q1-2021') and per month ('Month1-2021')."""
-    labels = F.array(
-        F.concat(F.lit("Q"), F.quarter("month"), F.lit("-"), F.year("month")),
-        F.concat(F.lit("Month"), F.month("month"), F.lit("-"), F.year("month")),
-    )
+    labels = F.array(quarter_label(F.col("month")), month_label(F.col("month")))
     return (
         monthly_totals(prices)
         .withColumn("period_label", F.explode(labels))
@@ -174,31 +172,31 @@ def market_betas(prices: DataFrame) -> DataFrame:
     )
 
 
-def run_price_period_means(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_price_period_means(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Average each ticker's prices by calendar quarter and month."""
     return price_period_means(DataFolder(spark, data_dir).prices)
 
 
-def run_monthly_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_monthly_price_bars(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Resample daily closes into monthly bars with returns."""
     return monthly_price_bars(DataFolder(spark, data_dir).prices)
 
 
-def run_price_rolling_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_price_rolling_statistics(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Compute returns, moving averages, yearly highs and volatility for every close."""
     return price_rolling_statistics(DataFolder(spark, data_dir).prices)
 
 
-def run_price_exponential_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_price_exponential_averages(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Smooth each ticker's whole price history exponentially."""
     return price_exponential_averages(DataFolder(spark, data_dir).prices)
 
 
-def run_max_drawdowns(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_max_drawdowns(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Find each ticker's worst fall from a peak."""
     return max_drawdowns(DataFolder(spark, data_dir).prices)
 
 
-def run_market_betas(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_market_betas(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Estimate each ticker's yearly beta and alpha against the market."""
     return market_betas(DataFolder(spark, data_dir).prices)

@@ -7,7 +7,7 @@ from equilake.analytics.closes import daily_returns
 from equilake.analytics.periods import item_facts, report_of
 from equilake.operators.keyed import first_per_key, join_on
 from equilake.operators.ordering import middle_value, value_positions
-from equilake.sources.data_folder import DataFolder
+from equilake.sources.data_folder import DataDir, DataFolder
 
 UNKNOWN = "Unknown"
 
@@ -95,19 +95,19 @@ def sector_price_index(prices: DataFrame, constituents: DataFrame) -> DataFrame:
     return daily.withColumn("index_level", 100 * F.product(1 + F.col("mean_return")).over(so_far))
 
 
-def run_sector_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_sector_revenue_rollup(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Roll yearly revenue up from sub-industries to the whole index."""
     data = DataFolder(spark, data_dir)
     return sector_revenue_rollup(data.facts, data.constituents)
 
 
-def run_sector_top_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_sector_top_companies(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Rank the ten largest companies of each sector and year by revenue."""
     data = DataFolder(spark, data_dir)
     return sector_top_companies(data.facts, data.constituents)
 
 
-def run_sector_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_sector_price_index(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Compute an equal-weighted daily price index for each sector."""
     data = DataFolder(spark, data_dir)
     return sector_price_index(data.prices, data.constituents)

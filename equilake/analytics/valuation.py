@@ -22,7 +22,7 @@ from equilake.operators.as_of import with_greatest_known
 from equilake.operators.keyed import join_on
 from equilake.operators.ordering import exact_median, with_position
 from equilake.session import materialize
-from equilake.sources.data_folder import DataFolder
+from equilake.sources.data_folder import DataDir, DataFolder
 from equilake.sources.derived import fact_day
 
 _MIN_QUARTERS_FOR_CORRELATION = 6
@@ -147,31 +147,31 @@ def earnings_yield_backtest(facts: DataFrame, prices: DataFrame) -> DataFrame:
     )
 
 
-def run_facts_with_asof_price(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_facts_with_asof_price(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Price every fact at the last close of its week, so that weekend period ends aren't lost."""
     data = DataFolder(spark, data_dir)
     return facts_with_asof_price(data.facts, data.prices)
 
 
-def run_point_in_time_fundamentals(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_point_in_time_fundamentals(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Build a month-end panel of prices and the fundamentals known at the time."""
     data = DataFolder(spark, data_dir)
     return point_in_time_fundamentals(data.facts, data.prices)
 
 
-def run_price_earnings_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_price_earnings_ratios(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Compare each company's yearly price-earnings ratio with its sector's."""
     data = DataFolder(spark, data_dir)
     return price_earnings_ratios(data.facts, data.prices, data.constituents)
 
 
-def run_concept_price_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_concept_price_correlations(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Measure which reported concepts move with a company's share price."""
     data = DataFolder(spark, data_dir)
     return concept_price_correlations(data.facts, data.prices)
 
 
-def run_earnings_yield_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_earnings_yield_backtest(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Backtest monthly portfolios sorted by earnings yield."""
     data = DataFolder(spark, data_dir)
     return earnings_yield_backtest(data.facts, data.prices)

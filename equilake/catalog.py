@@ -6,7 +6,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-Job = Callable[[SparkSession, str], DataFrame]
+from equilake.sources.data_folder import DataDir
+
+Job = Callable[[SparkSession, DataDir], DataFrame]
 
 _PACKAGES = ("jobs", "plans", "quality", "analytics", "models", "streaming")
 _PREFIX = "run_"

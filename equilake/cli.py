@@ -4,15 +4,17 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equilake.catalog import jobs
-from equilake.jobs import cleanup, explore, merge, refresh
+from equilake.jobs import cleanup, explore, merge, refresh, reorganize
 from equilake.jobs.load import Loader
 from equilake.operators.keyed import union_all
-from equilake.plans.fetches import FILING_BATCH_SIZE
+from equilake.plans.fetches import FILING_BATCH_SIZE, LOOKBACK_YEARS, Period
+from equilake.quality.company_numbers import listed_numbers
 from equilake.schemas import FACTS, FILINGS
 from equilake.session import build_session
 from equilake.sources.data_folder import DataFolder
@@ -46,23 +48,30 @@ class _Commands:
     def data(self) -> DataFolder:
         return DataFolder(self.spark, self.options.data)
 
+    @property
+    def archive(self) -> DataFolder | None:
+        return DataFolder(self.spark, self.options.archive) if self.options.archive else None
+
     @property
     def warehouse(self) -> Warehouse:
-        options = self.options
-        return Warehouse(
-            self.spark,
-            options.warehouse,
-            archive=DataFolder(self.spark, options.archive) if options.archive else None,
-            buckets=options.buckets,
-            read_only=options.command == "sql",
-        )
+        root, buckets = self.options.warehouse, self.options.buckets
+        return Warehouse(self.spark, root, archive=self.archive, buckets=buckets)
+
+    @property
+    def stored(self) -> Warehouse:
+        return Warehouse.open(self.spark, self.options.warehouse, self.archive)
 
     def run(self) -> DataFrame:
-        """run one of the listed jobs on a data folder"""
-        return jobs()[self.options.job](self.spark, self.options.data)
+        """run one of the listed jobs on a data folder, a warehouse or both"""
+        options = self.options
+        if not (options.data or options.warehouse):
+            raise SystemExit("Give --data, --warehouse or both.")
+        stored = self.stored if options.warehouse else None
+        inputs = DataFolder(self.spark, options.data or options.warehouse, stored)
+        return jobs()[options.job](self.spark, inputs)
 
     def land(self) -> None:
-        """make a new data folder from a folder of downloaded documents"""
+        """add the new files of a folder of downloaded documents to a data folder"""
         land_downloads(self.spark, self.options.downloads, self.options.data)
 
     def load(self) -> DataFrame:
@@ -75,6 +84,16 @@ class _Commands:
         """append all data of any listed tickers, even if they are loaded already"""
         return Loader(self.warehouse, self.data).append_tickers(self.options.tickers)
 
+    def prices(self) -> DataFrame:
+        """append the prices of a span of days or of a look-back, for some tickers or all"""
+        days, years = self.options.days, self.options.years
+        period = Period.of_days(*days) if days else Period.lookback(years)
+        return Loader(self.warehouse, self.data).load_prices(period, self.options.tickers or None)
+
+    def cik(self) -> DataFrame:
+        """look up a ticker's company number in the stored directory"""
+        return listed_numbers(self.stored, self.options.ticker)
+
     def resume(self) -> DataFrame:
         """complete the tickers that have filings but lack facts or prices"""
         return Loader(self.warehouse, self.data).resume()
@@ -91,9 +110,11 @@ class _Commands:
 
     def merge(self) -> None:
         """merge the three update feeds, keeping price means true"""
-        merge.merge_filings(self.warehouse, self.data.read("filing_updates"))
-        merge.merge_facts(self.warehouse, self.data.read("fact_updates"))
-        merge.refresh_prices(self.warehouse, self.data.read("price_updates"))
+        merge.update_warehouse(self.warehouse, *map(self.data.read, merge.UPDATE_FEEDS))
+
+    def rename(self) -> DataFrame:
+        """move renamed companies to their new tickers; run it before merge"""
+        return reorganize.apply_ticker_renames(self.warehouse, self.data.read("filing_updates"))
 
     def quarantine(self) -> DataFrame:
         """quarantine and list the unusable responses"""
@@ -111,7 +132,7 @@ class _Commands:
 
     def sql(self) -> DataFrame:
         """answer SQL over views of the five tables"""
-        explore.register_views(self.warehouse, camel_case=self.options.camel_case)
+        explore.register_views(self.stored, camel_case=self.options.camel_case)
         return explore.sql(self.spark, self.options.text)
 
 
@@ -133,14 +154,24 @@ def _parser() -> argparse.ArgumentParser:
         return commands.add_parser(method.__name__, help=method.__doc__, parents=parents)
 
     commands.add_parser("list", help="list the ready-made jobs")
-    add(_Commands.run, data, result).add_argument("job", choices=jobs(), metavar="JOB")
+    run = add(_Commands.run, result)
+    run.add_argument("job", choices=jobs(), metavar="JOB")
+    run.add_argument("--data", help="folder of input tables")
+    run.add_argument("--warehouse", help="read the stored tables from this warehouse")
+    run.add_argument("--archive", help="folder with the tables of the warehouse's earlier loads")
     add(_Commands.land, data).add_argument("downloads")
     load = add(_Commands.load, data, store, result)
     load.add_argument("tickers", nargs="*")
     load.add_argument("--reference-lists-loaded", action="store_true")
     load.add_argument("--batch-size", type=int, default=FILING_BATCH_SIZE)
     add(_Commands.append, data, store, result).add_argument("tickers", nargs="+")
-    for method in (_Commands.resume, _Commands.refresh, _Commands.quarantine):
+    prices = add(_Commands.prices, data, store, result)
+    prices.add_argument("tickers", nargs="*")
+    period = prices.add_mutually_exclusive_group()
+    period.add_argument("--days", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"))
+    period.add_argument("--years", type=int, default=LOOKBACK_YEARS, help="look back from now")
+    add(_Commands.cik, store, result).add_argument("ticker")
+    for method in (_Commands.resume, _Commands.refresh, _Commands.rename, _Commands.quarantine):
         add(method, data, store, result)
     add(_Commands.merge, data, store)
     add(_Commands.compact, store, result)

@@ -1,5 +1,7 @@
 """Strict date parsing and date keys. Nothing here depends on the session's time zone."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,12 +40,32 @@ def real_utc_time(text: Column) -> Column:
     return F.when(exact, text.substr(1, 23).try_cast("timestamp_ntz"))
 
 
+def in_utc(time: datetime) -> datetime:
+    """A time in UTC; one without a zone is taken to be in UTC already."""
+    return time.astimezone(UTC) if time.tzinfo else time.replace(tzinfo=UTC)
+
+
+def utc_time(time: datetime) -> Column:
+    """A time as a constant to compare with the tables' zoneless UTC timestamps."""
+    return F.lit(in_utc(time).replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
+
+
 def month_window(start: Column, end: Column) -> Column:
     """Whole 30-day blocks between two dates: 0 for a negative span, null if a date is null."""
     days = F.datediff(end, start)
     return F.when(days < 0, 0).otherwise(F.floor(days / 30)).cast("int")
 
 
+def quarter_label(day: Column) -> Column:
+    """A date's quarter, as in Q1-2021."""
+    return F.concat(F.lit("Q"), F.quarter(day), F.lit("-"), F.year(day))
+
+
+def month_label(day: Column) -> Column:
+    """A date's month, as in Month1-2021."""
+    return F.concat(F.lit("Month"), F.month(day), F.lit("-"), F.year(day))
+
+
 def utc_day(seconds: Column) -> Column:
     """The UTC date of epoch seconds; null outside the years 1 to 9999."""
     days = F.floor(seconds / SECONDS_PER_DAY)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from equilake.operators.keyed import join_on, union_all
+from equilake.operators.keyed import join_on, union_all, within_range_of
 from equilake.schemas import (
     FACT_FIELDS,
     FACTS,
@@ -12,12 +12,12 @@ from equilake.schemas import (
     FILINGS,
     PRICE_FIELDS,
     PRICES,
-    VERSION,
+    VERSIONS,
     TableSpec,
     columns,
 )
 from equilake.session import materialize
-from equilake.sources.data_folder import DataFolder
+from equilake.sources.data_folder import DataDir, DataFolder
 from equilake.sources.derived import DERIVATIONS
 from equilake.sources.responses import FEEDS, screen
 from equilake.sources.warehouse import Warehouse
@@ -40,8 +40,9 @@ RESPONSE_QUARANTINE = TableSpec(
 def quarantine(warehouse: Warehouse, screened: DataFrame) -> None:
     """Keep the unusable ones among screened responses, with their payloads, each of them once."""
     table = warehouse.table(RESPONSE_QUARANTINE)
-    rejected = screened.where(F.col("reason").isNotNull())
-    table.append(rejected.join(table.read(), list(table.spec.key), "left_anti").hint("rebalance"))
+    rejected = materialize(screened).where(F.col("reason").isNotNull())
+    known = within_range_of(table.read(), rejected, "response_id")
+    table.append(rejected.join(known, list(table.spec.key), "left_anti").hint("rebalance"))
 
 
 def reject_responses(warehouse: Warehouse, landing: DataFolder) -> DataFrame:
@@ -76,7 +77,8 @@ def _compact_table(warehouse: Warehouse, spec: TableSpec, fields: StructType) ->
     table = warehouse.table(spec)
     stored = table.read()
     before = materialize(stored.groupBy("ticker").agg(F.count("*").alias("rows_before")))
-    single = stored.groupBy(*fields.names).agg(F.max(VERSION).alias(VERSION))
+    versions = [F.max(name).alias(name) for name in VERSIONS if name in stored.columns]
+    single = stored.groupBy(*fields.names).agg(*versions)
     table.overwrite(DERIVATIONS[spec.name](single))
     after = (
         table.read()
@@ -91,11 +93,11 @@ def _compact_table(warehouse: Warehouse, spec: TableSpec, fields: StructType) ->
     return before.join(after, "ticker").select(F.lit(spec.name).alias("table_name"), "*")
 
 
-def run_rejected_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_rejected_responses(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Quarantine the responses that can't be loaded, and show which tickers to fetch again."""
     return reject_responses(Warehouse.scratch(spark), DataFolder(spark, data_dir))
 
 
-def run_compact_repeated_appends(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_compact_repeated_appends(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Rewrite the stored tables without doubled rows, and count what went and what conflicts."""
     return compact(Warehouse.scratch(spark, archive=DataFolder(spark, data_dir), bucketed=True))

@@ -1,12 +1,14 @@
 """SQL over the stored tables, and the main join of facts with prices and filings."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from equilake.functions.dates import register_date_key_formatter
 from equilake.jobs.load import Loader
-from equilake.schemas import FACTS, FILINGS, PRICES, VERSION, WAREHOUSE_TABLES
-from equilake.session import default_settings
-from equilake.sources.data_folder import DataFolder
+from equilake.operators.keyed import balanced_join
+from equilake.schemas import FACTS, FILINGS, PRICES, VERSION, WAREHOUSE_TABLES, TableSpec
+from equilake.session import default_settings, forced_settings, materialize
+from equilake.sources.data_folder import DataDir, DataFolder
 from equilake.sources.table import listing_settings
 from equilake.sources.warehouse import Warehouse
 
@@ -47,15 +49,8 @@ _CAMEL_CASE_COLUMNS = {
     "year_month_day": "yearMonthDay",
 }
 
-_FACTS_PRICES_FILINGS = """
-SELECT fact.ticker, fact.fin_type, fact.val, price.adj_close, filing.file_url, fact.year_month_day
-FROM company_facts AS fact
-JOIN stock_prices AS price
-  ON price.ticker = fact.ticker AND price.year_month_day = fact.year_month_day
-JOIN company_filings AS filing
-  ON filing.ticker = fact.ticker AND filing.accession_number = fact.accession_number
-WHERE :ticker IS NULL OR fact.ticker = :ticker
-"""
+# The share of the facts that is enough to tell their hot keys.
+_KEY_SAMPLE = 0.1
 
 SECTOR_OVERVIEW = """
 WITH facts AS (SELECT ticker, count(*) AS n FROM company_facts GROUP BY ticker),
@@ -99,7 +94,7 @@ def sql(spark: SparkSession, text: str, **parameters: object) -> DataFrame:
     column's type and read the ticker 0010 as the number 10, so that is switched off.
     """
     as_text = {"spark.sql.sources.partitionColumnTypeInference.enabled": "false"}
-    with default_settings(spark, {**as_text, **listing_settings(spark)}):
+    with forced_settings(spark, as_text), default_settings(spark, listing_settings(spark)):
         return spark.sql(text, args=parameters)
 
 
@@ -111,38 +106,54 @@ def preview(frame: DataFrame, rows: int = 5) -> DataFrame:
 def facts_prices_filings(warehouse: Warehouse, ticker: str | None = None) -> DataFrame:
     """Each fact with the share price of its day and the link to its filing.
 
-    A fact without either is left out, and repeated rows multiply. A `ticker` filter reaches all
-    three scans.
+    A fact without either is left out, and repeated rows multiply. For one `ticker`, only one folder
+    of each table is opened. A day or filing with very many facts is spread over several tasks.
     """
-    register_views(warehouse, FACTS.name, FILINGS.name, PRICES.name)
-    return sql(warehouse.spark, _FACTS_PRICES_FILINGS, ticker=ticker)
+    day, filing = ["ticker", "year_month_day"], ["ticker", "accession_number"]
+
+    def rows(spec: TableSpec, keys: list[str], *values: str) -> DataFrame:
+        table = warehouse.table(spec)
+        stored = table.read() if ticker is None else table.read_partition(ticker)
+        return stored.select(*keys, *values)
+
+    facts = rows(FACTS, day, "accession_number", "fin_type", "val")
+    prices = rows(PRICES, day, "adj_close").dropna(subset=day)
+    filings = rows(FILINGS, filing, "file_url").dropna(subset=filing)
+    sampled = facts.sample(_KEY_SAMPLE, seed=0).groupBy(*day, "accession_number")
+    counts = materialize(sampled.agg((F.count("*") / _KEY_SAMPLE).alias("rows")))
+    priced = balanced_join(facts, prices, day, counts=counts)
+    linked = balanced_join(priced, filings, filing, counts=counts)
+    return linked.select("ticker", "fin_type", "val", "adj_close", "file_url", "year_month_day")
 
 
 def ticker_facts(warehouse: Warehouse, ticker: str) -> DataFrame:
     """One ticker's facts, read in SQL from the table's path as any other Spark user would."""
     table = warehouse.table(FACTS)
-    if not table.has_files():
-        return table.scan(table.path)
-    path = table.path.replace("`", "``")
-    text = f"SELECT {', '.join(FACTS.schema.names)} FROM parquet.`{path}` WHERE ticker = :ticker"
-    return sql(warehouse.spark, text, ticker=ticker)
+    # By path, SQL can read neither a folder without files nor the empty ticker.
+    if not (table.has_files() and ticker):
+        return table.read_partition(ticker)
+    layout, path = table.layout(), table.path.replace("`", "``")
+    by_path = sql(warehouse.spark, f"SELECT * FROM parquet.`{path}`")
+    in_folder = by_path.where(F.col(layout.column) == layout.folder_value(F.lit(ticker)))
+    rows = table.with_archived(in_folder.select(*FACTS.schema.names))
+    return rows.where(F.col("ticker") == ticker)
 
 
-def run_facts_prices_filings(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_facts_prices_filings(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Join every reported fact with its day's share price and its filing's link."""
-    return facts_prices_filings(Warehouse.scratch(spark, archive=DataFolder(spark, data_dir)))
+    return facts_prices_filings(DataFolder(spark, data_dir).as_warehouse(FACTS, FILINGS, PRICES))
 
 
 def run_facts_prices_filings_one_ticker(
-    spark: SparkSession, data_dir: str, ticker: str = EXAMPLE_TICKER
+    spark: SparkSession, data_dir: DataDir, ticker: str = EXAMPLE_TICKER
 ) -> DataFrame:
     """Join one ticker's facts with their share prices and filing links."""
-    warehouse = Warehouse.scratch(spark, archive=DataFolder(spark, data_dir))
+    warehouse = DataFolder(spark, data_dir).as_warehouse(FACTS, FILINGS, PRICES)
     return facts_prices_filings(warehouse, ticker)
 
 
 def run_ticker_facts_scan(
-    spark: SparkSession, data_dir: str, ticker: str = EXAMPLE_TICKER
+    spark: SparkSession, data_dir: DataDir, ticker: str = EXAMPLE_TICKER
 ) -> DataFrame:
     """Write all facts partitioned by ticker, and read one ticker back by path."""
     warehouse = Warehouse.scratch(spark, archive=DataFolder(spark, data_dir))
@@ -151,7 +162,7 @@ def run_ticker_facts_scan(
 
 
 def run_adhoc_sql_over_tables(
-    spark: SparkSession, data_dir: str, text: str = SECTOR_OVERVIEW
+    spark: SparkSession, data_dir: DataDir, text: str = SECTOR_OVERVIEW
 ) -> DataFrame:
     """Answer SQL over views of all five tables; by default, what is stored for each sector."""
     data = DataFolder(spark, data_dir)

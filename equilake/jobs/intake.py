@@ -13,7 +13,7 @@ from equilake.plans.fetches import FILING_BATCH_SIZE
 from equilake.schemas import TableSpec, columns
 from equilake.session import materialize
 from equilake.sources.data_folder import DataFolder
-from equilake.sources.responses import Feed, newest_usable, screen, with_payloads
+from equilake.sources.responses import Feed, newest_usable, screen
 
 # `outcome` is 'used' for the response that a ticker's rows came from, the reason for a response
 # that is unusable, and 'no_usable_response' or 'not_in_directory' for a ticker that was skipped.
@@ -41,6 +41,7 @@ class Intake:
     responses: DataFrame
     picks: DataFrame
     failures: DataFrame
+    by: str
 
     @classmethod
     def of(
@@ -63,7 +64,7 @@ class Intake:
         if tickers is not None:
             picks = join_on(tickers, picks, [by], "left")
             failures = failures.join(tickers, by)
-        return cls(feed, responses, materialize(picks), failures)
+        return cls(feed, responses, materialize(picks), failures, by)
 
     @property
     def usable(self) -> DataFrame:
@@ -85,7 +86,16 @@ class Intake:
             raise ValueError("The batch size must be at least 1.")
         batches = min(math.ceil(self.usable_count / batch_size), _MAX_TASKS)
         tasks = max(batches, self.picks.sparkSession.sparkContext.defaultParallelism)
-        return with_payloads(self.usable, self.responses).repartition(tasks, "ticker")
+        missing = [name for name in self.responses.columns if name not in self.picks.columns]
+        responses = self.responses.select("response_id", *missing)
+        fits = is_small(self.usable)
+        picks = self.usable.hint("broadcast" if fits else "merge")
+        # Unless companies share responses, a response stands for a ticker.
+        batch_key = "response_id" if self.by == "ticker" else "ticker"
+        if batch_key == "response_id" and not fits:
+            # One shuffle of the payloads then serves both the join and the batches.
+            return responses.repartition(tasks, batch_key).join(picks, batch_key)
+        return responses.join(picks, "response_id").repartition(tasks, batch_key)
 
     def log_entries(self) -> DataFrame:
         outcome = F.when(F.col("response_id").isNotNull(), USED)

@@ -5,10 +5,13 @@ why. Each append is published together with its log entries, so a stopped load c
 """
 
 from collections.abc import Iterable
+from dataclasses import replace
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from equilake.functions.dates import utc_time
 from equilake.jobs.intake import LOAD_LOG, USED, Intake
 from equilake.operators.columns import empty_frame
 from equilake.operators.keyed import union_all
@@ -19,24 +22,32 @@ from equilake.plans.bookmarks import (
     ranges_without_prices,
     tickers_in,
 )
-from equilake.plans.fetches import FILING_BATCH_SIZE, members_to_load
+from equilake.plans.fetches import FILING_BATCH_SIZE, Period, members_to_load
+from equilake.quality.holdings import holdings
 from equilake.schemas import (
     CONSTITUENTS,
     FACTS,
     FILINGS,
     PRICES,
     TICKER_DIRECTORY,
-    VERSION,
+    VERSIONS,
     TableSpec,
     columns,
 )
-from equilake.session import materialize
-from equilake.sources.data_folder import DataFolder
+from equilake.session import materialize, scratch_folder
+from equilake.sources.data_folder import DataDir, DataFolder
 from equilake.sources.derived import with_chart_means, with_fact_columns, with_filing_columns
-from equilake.sources.reference_lists import company_numbers, directory_from_json, index_members
+from equilake.sources.downloads import land_responses
+from equilake.sources.reference_lists import (
+    LISTED_ORDER,
+    company_numbers,
+    directory_from_json,
+    index_members,
+)
 from equilake.sources.responses import (
     CHART_FEED,
     FACTS_FEED,
+    FEEDS,
     SUBMISSIONS_FEED,
     Feed,
     fact_rows,
@@ -47,14 +58,20 @@ from equilake.sources.warehouse import Warehouse
 
 Tickers = DataFrame | Iterable[str]
 
+EXAMPLE_CUTOFF = datetime(2024, 3, 30, 6, tzinfo=UTC)
+EXAMPLE_PERIOD = Period.of_days(date(2022, 2, 15), date(2023, 8, 15))
+EXAMPLE_LOOKBACK = Period.lookback(years=2, until=datetime(2024, 3, 28, tzinfo=UTC))
+
 _ADDED = columns(table_name="string", ticker="string", rows_added="long")
 
 
 def _price_rows(charts: DataFrame) -> DataFrame:
-    """Quotes with their means, cut to the ticker's filing range where the charts come with one."""
+    """Quotes with their means, cut to the filing range or period that the charts come with."""
     quotes = quote_rows(charts)
     if "first_day" in quotes.columns:
         quotes = quotes.where(F.col("trade_date").between(F.col("first_day"), F.col("last_day")))
+    if "period_from" in quotes.columns:
+        quotes = quotes.where(F.col("seconds").between(F.col("period_from"), F.col("period_to")))
     return with_chart_means(quotes)
 
 
@@ -94,18 +111,30 @@ class Loader:
         stored = self.warehouse.read
         requests = None if tickers is None else self._frame_of(tickers)
         due = members_to_load(stored(CONSTITUENTS), stored(FILINGS), requests)
-        due = materialize(tickers_in(due))
-        facts = Intake.of(self.landing, FACTS_FEED, due)
-        filings = Intake.of(self.landing, SUBMISSIONS_FEED, due)
         # A member whose list of filings is empty stays due, but must not get its facts again.
         had_facts = stored(LOAD_LOG).where(
             (F.col("feed") == FACTS_FEED.name) & (F.col("outcome") == USED)
         )
-        added = self._append(
-            facts.limited_to(absent_from(filings.usable, had_facts)),
-            filings.limited_to(facts.usable),
-        )
-        return added.unionByName(self.load_missing_prices())
+        return self._load_members(due, had_facts)
+
+    def load_new_members(self) -> DataFrame:
+        """Load the stored index's members without any facts or filings; then missing prices.
+
+        Run after every fetch, this picks up the members that were skipped before.
+        """
+        stored = self.warehouse.read
+        due = absent_from(members_to_load(stored(CONSTITUENTS), stored(FILINGS)), stored(FACTS))
+        return self._load_members(due, had_facts=due.limit(0))
+
+    def load_prices(
+        self, period: Period | None = None, tickers: Tickers | None = None
+    ) -> DataFrame:
+        """Append the prices of a period, by default the usual look-back, whatever is stored."""
+        period = period or Period.lookback()
+        wanted = None if tickers is None else tickers_in(self._frame_of(tickers))
+        charts = Intake.of(self.landing, CHART_FEED, wanted)
+        bounds = {"period_from": F.lit(period.first_second), "period_to": F.lit(period.last_second)}
+        return self._append(replace(charts, picks=charts.picks.withColumns(bounds)))
 
     def load_missing_prices(self) -> DataFrame:
         """Give each ticker that has filings but no prices the prices of its filing range."""
@@ -120,8 +149,10 @@ class Loader:
         return added.unionByName(self.load_missing_prices())
 
     def find_companies(self, tickers: Tickers) -> DataFrame:
-        """Each ticker's `cik` in the landed ticker directory; null if it isn't listed."""
-        numbers = company_numbers(directory_from_json(self.landing.read("reference_files")))
+        """Each ticker's `cik` in the stored directory, which is loaded if need be; else null."""
+        if not self.warehouse.table(TICKER_DIRECTORY).exists():
+            self.load_ticker_directory(files=None)
+        numbers = company_numbers(self.warehouse.read(TICKER_DIRECTORY))
         found = tickers_in(self._frame_of(tickers)).join(numbers, "ticker", "left")
         return materialize(found.select("ticker", "cik"))
 
@@ -153,11 +184,21 @@ class Loader:
         members = index_members(self.landing.read("reference_files"))
         self.warehouse.table(CONSTITUENTS).overwrite(members, files)
 
-    def load_ticker_directory(self, files: int = 1) -> None:
+    def load_ticker_directory(self, files: int | None = 1) -> None:
         """Overwrite the ticker directory with the entries of the landed JSON lists."""
         directory = directory_from_json(self.landing.read("reference_files"))
         self.warehouse.table(TICKER_DIRECTORY).overwrite(directory, files)
 
+    def _load_members(self, due: DataFrame, had_facts: DataFrame) -> DataFrame:
+        due = materialize(tickers_in(due))
+        facts = Intake.of(self.landing, FACTS_FEED, due)
+        filings = Intake.of(self.landing, SUBMISSIONS_FEED, due)
+        added = self._append(
+            facts.limited_to(absent_from(filings.usable, had_facts)),
+            filings.limited_to(facts.usable),
+        )
+        return added.unionByName(self.load_missing_prices())
+
     def _append_prices(self, ranges: DataFrame) -> DataFrame:
         dated = ranges.where(F.col("first_day").isNotNull())
         return self._append(Intake.of(self.landing, CHART_FEED, dated))
@@ -199,12 +240,12 @@ def _with_added(tickers: DataFrame, added: DataFrame, **tables: TableSpec) -> Da
     return tickers.join(wide, "ticker", "left").fillna(0, list(tables))
 
 
-def _empty_store_loader(spark: SparkSession, data_dir: str) -> Loader:
+def _empty_store_loader(spark: SparkSession, data_dir: DataDir) -> Loader:
     return Loader(Warehouse.scratch(spark), DataFolder(spark, data_dir))
 
 
 def _continuing_loader(
-    spark: SparkSession, data_dir: str, batch_size: int = FILING_BATCH_SIZE
+    spark: SparkSession, data_dir: DataDir, batch_size: int = FILING_BATCH_SIZE
 ) -> Loader:
     data = DataFolder(spark, data_dir)
     return Loader(Warehouse.scratch(spark, archive=data), data, batch_size)
@@ -212,7 +253,7 @@ def _continuing_loader(
 
 def run_load_requested_tickers(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     tickers: Tickers | None = None,
     reference_lists_loaded: bool = True,
     batch_size: int = FILING_BATCH_SIZE,
@@ -231,7 +272,7 @@ def run_load_requested_tickers(
     return union_all(*before).join(added, ["table_name", "ticker"], "full").fillna(0)
 
 
-def run_load_full_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_load_full_index(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Build a warehouse from nothing for all index members, and show what each of them got."""
     loader = _empty_store_loader(spark, data_dir)
     added = loader.load_tickers()
@@ -243,50 +284,82 @@ def run_load_full_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.join(bookmarks, "ticker", "left")
 
 
-def run_load_constituents(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_load_constituents(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Write the constituents table from the landed index pages, and return it."""
     loader = _empty_store_loader(spark, data_dir)
     loader.load_constituents()
     return loader.warehouse.read(CONSTITUENTS)
 
 
-def run_load_ticker_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_load_ticker_directory(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Write the ticker directory from the landed JSON lists, and return it."""
     loader = _empty_store_loader(spark, data_dir)
     loader.load_ticker_directory()
-    return loader.warehouse.read(TICKER_DIRECTORY)
+    return loader.warehouse.read(TICKER_DIRECTORY).drop(*LISTED_ORDER)
 
 
-def run_load_company_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_load_company_facts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Flatten each ticker's newest usable facts document into a new table, and return it."""
     loader = _empty_store_loader(spark, data_dir)
     loader.append_feed(FACTS_FEED)
-    return loader.warehouse.read(FACTS).drop(VERSION)
+    return loader.warehouse.read(FACTS).drop(*VERSIONS)
 
 
-def run_load_filings(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_load_filings(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Flatten each ticker's newest usable submissions document into a new table, and return it."""
     loader = _empty_store_loader(spark, data_dir)
     loader.append_feed(SUBMISSIONS_FEED)
-    return loader.warehouse.read(FILINGS).drop("cik", VERSION)
+    return loader.warehouse.read(FILINGS).drop("cik", *VERSIONS)
 
 
-def run_load_stock_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_load_stock_prices(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Flatten each ticker's newest usable chart into a new price table, and return it."""
     loader = _empty_store_loader(spark, data_dir)
     loader.append_feed(CHART_FEED)
-    return loader.warehouse.read(PRICES).drop(VERSION)
+    return loader.warehouse.read(PRICES).drop(*VERSIONS)
+
+
+def run_load_prices_for_period(
+    spark: SparkSession,
+    data_dir: DataDir,
+    period: Period = EXAMPLE_PERIOD,
+    lookback: Period = EXAMPLE_LOOKBACK,
+) -> DataFrame:
+    """Load the prices of a span of days and of a look-back into a table each, and return both."""
+
+    def loaded(basis: str, span: Period) -> DataFrame:
+        loader = _empty_store_loader(spark, data_dir)
+        loader.load_prices(span)
+        return loader.warehouse.read(PRICES).select(F.lit(basis).alias("basis"), "*")
 
+    return union_all(loaded("period", period), loaded("lookback", lookback)).drop(*VERSIONS)
 
-def run_load_missing_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def run_load_in_cycles(
+    spark: SparkSession, data_dir: DataDir, cutoff: datetime = EXAMPLE_CUTOFF
+) -> DataFrame:
+    """Land and load the responses before `cutoff`, then all; show what is stored each time."""
+    data, landing = DataFolder(spark, data_dir), scratch_folder(spark)
+    warehouse, reports = Warehouse.scratch(spark), []
+    warehouse.table(CONSTITUENTS).overwrite(data.as_warehouse(CONSTITUENTS).read(CONSTITUENTS))
+    for number, is_fetched in enumerate([F.col("fetched_at") < utc_time(cutoff), F.lit(True)], 1):
+        for feed in FEEDS:
+            land_responses(data.read(feed.table).where(is_fetched), landing, feed.table)
+        Loader(warehouse, DataFolder(spark, landing)).load_new_members()
+        stored = holdings(warehouse).drop("mean_adj_close")
+        reports.append(materialize(stored.select(F.lit(number).alias("cycle_no"), "*")))
+    return union_all(*reports)
+
+
+def run_load_missing_prices(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Append the prices of tickers that have filings but no prices; return the new rows."""
     loader = _continuing_loader(spark, data_dir)
     loader.load_missing_prices()
     without_archive = Warehouse(spark, loader.warehouse.root)
-    return without_archive.read(PRICES).drop(VERSION)
+    return without_archive.read(PRICES).drop(*VERSIONS)
 
 
-def run_append_tickers_on_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_append_tickers_on_demand(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Append all data of the requested tickers, index members or not; count what each got."""
     loader = _continuing_loader(spark, data_dir)
     companies = loader.find_companies(loader.landing.read("load_requests"))
@@ -296,7 +369,7 @@ def run_append_tickers_on_demand(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
-def run_resume_stopped_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_resume_stopped_load(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Complete half-loaded tickers, and show what each one lacked and got."""
     loader = _continuing_loader(spark, data_dir)
     tickers = tickers_in(loader.warehouse.read(FILINGS))
@@ -311,7 +384,7 @@ def run_resume_stopped_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.withColumn("complete", has_facts & has_prices)
 
 
-def run_facts_all_units(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_facts_all_units(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Flatten the facts documents in every unit, with fiscal year and frame but no labels."""
     payloads = Intake.of(DataFolder(spark, data_dir), FACTS_FEED).payloads()
     return with_fact_columns(fact_rows(payloads, all_units=True)).select(

@@ -143,3 +143,66 @@ SELECT *,
        (NOT lacked_facts OR facts_added > 0) AND (NOT lacked_prices OR prices_added > 0) AS complete
 FROM resumed
 """
+
+LOAD_PRICES_FOR_PERIOD = f"""
+WITH {LANDED_QUOTES}
+SELECT 'period' AS basis, {STORED_PRICE} FROM new_quotes
+WHERE quote_day BETWEEN DATE '2022-02-15' AND DATE '2023-08-15'
+UNION ALL
+SELECT 'lookback', {STORED_PRICE} FROM new_quotes
+WHERE epoch(DATE '2024-03-28') - moment BETWEEN 0 AND 2 * 366 * 86400
+"""
+
+
+def _cycle(now: str, before: str, is_seen: str) -> str:
+    """The tables `facts_<now>`, `filings_<now>` and `prices_<now>` after one more load."""
+
+    def newest(feed: str) -> str:
+        return (
+            f"(SELECT ticker, max(response_id) AS response_id FROM {feed}_screened"
+            f" WHERE usable AND {is_seen} GROUP BY ticker)"
+        )
+
+    return f"""
+due_{now} AS (
+    SELECT symbol AS ticker FROM constituents
+    INTERSECT SELECT ticker FROM {newest("facts")}
+    INTERSECT SELECT ticker FROM {newest("submissions")}
+    EXCEPT SELECT ticker FROM facts_{before} EXCEPT SELECT ticker FROM filings_{before}
+),
+facts_{now} AS (
+    FROM facts_{before} UNION ALL
+    SELECT ticker FROM landed_entries SEMI JOIN {newest("facts")} USING (response_id)
+    SEMI JOIN due_{now} USING (ticker) WHERE first_unit
+),
+filings_{now} AS (
+    FROM filings_{before} UNION ALL
+    SELECT ticker, report_date, filing_date
+    FROM landed_filings SEMI JOIN {newest("submissions")} USING (response_id)
+    SEMI JOIN due_{now} USING (ticker)
+),
+ranges_{now} AS ({filing_ranges(f"filings_{now}")}),
+prices_{now} AS (
+    FROM prices_{before} UNION ALL
+    SELECT ticker FROM landed_quotes SEMI JOIN {newest("chart")} USING (response_id)
+    JOIN ranges_{now} USING (ticker) ANTI JOIN prices_{before} USING (ticker)
+    WHERE quote_day BETWEEN first_day AND last_day
+),
+report_{now} AS (
+    SELECT {now} AS cycle_no, t.ticker,
+           (SELECT count(*) FROM facts_{now} WHERE ticker = t.ticker) AS fact_rows,
+           (SELECT count(*) FROM filings_{now} WHERE ticker = t.ticker) AS filing_rows,
+           (SELECT count(*) FROM prices_{now} WHERE ticker = t.ticker) AS price_rows,
+           CAST(first_day AS VARCHAR) AS min_time, CAST(last_day AS VARCHAR) AS max_time
+    FROM (SELECT ticker FROM facts_{now} UNION SELECT ticker FROM filings_{now}) t
+    LEFT JOIN ranges_{now} USING (ticker)
+)"""
+
+
+LOAD_IN_CYCLES = f"""
+WITH {LANDED_FACTS}, {LANDED_FILINGS}, {LANDED_QUOTES},
+filings_0 AS (SELECT ticker, report_date, filing_date FROM landed_filings LIMIT 0),
+facts_0 AS (SELECT ticker FROM filings_0), prices_0 AS (FROM facts_0),
+{_cycle("1", "0", "fetched_at < TIMESTAMP '2024-03-30 06:00:00'")}, {_cycle("2", "1", "true")}
+FROM report_1 UNION ALL FROM report_2
+"""

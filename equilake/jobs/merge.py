@@ -8,10 +8,12 @@ from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from equilake.operators.columns import as_frame, conform
 from equilake.operators.upsert import one_update_per_key
+from equilake.quality.holdings import holdings, joined_row_counts
 from equilake.schemas import (
     FACT_FIELDS,
     FACTS,
@@ -20,13 +22,22 @@ from equilake.schemas import (
     PRICE_FIELDS,
     PRICES,
     VERSION,
+    VERSIONS,
     TableSpec,
     columns,
 )
-from equilake.sources.data_folder import DataFolder
-from equilake.sources.derived import with_fact_columns, with_filing_columns, with_price_means
+from equilake.sources.data_folder import DataDir, DataFolder
+from equilake.sources.derived import (
+    price_quarter,
+    with_fact_columns,
+    with_filing_columns,
+    with_price_means,
+)
+from equilake.sources.table import Renewal
 from equilake.sources.warehouse import Warehouse
 
+UPDATE_FEEDS = ("fact_updates", "filing_updates", "price_updates")
+
 Updates = DataFrame | pd.DataFrame
 Merge = Callable[[Warehouse, Updates], None]
 
@@ -54,9 +65,23 @@ def merge_prices(warehouse: Warehouse, updates: Updates) -> None:
 
 
 def refresh_prices(warehouse: Warehouse, updates: Updates) -> None:
-    """Upsert by ticker and day, and recompute the quarter and month means of those tickers."""
+    """Upsert by ticker and day, and recompute the means of the quarters in which a row changed."""
     batch = _batch(warehouse, updates, PRICE_FIELDS, PRICES)
-    warehouse.table(PRICES).upsert(batch, then=with_price_means)
+    warehouse.table(PRICES).upsert(batch, renewal=price_means())
+
+
+def price_means() -> Renewal:
+    """What keeps the quarter and month means of the price table true through an upsert."""
+    return Renewal({"_ticker": F.col("ticker"), "_quarter": price_quarter()}, with_price_means)
+
+
+def update_warehouse(
+    warehouse: Warehouse, fact_updates: Updates, filing_updates: Updates, price_updates: Updates
+) -> None:
+    """Merge all three feeds, keeping price means true. After a stop, just run it again."""
+    merge_filings(warehouse, filing_updates)
+    merge_facts(warehouse, fact_updates)
+    refresh_prices(warehouse, price_updates)
 
 
 def _batch(
@@ -73,26 +98,38 @@ def _store_and_merge(
     warehouse = Warehouse.scratch(data.spark, archive=data, bucketed=bucketed)
     warehouse.table(spec).adopt_archive()
     merge(warehouse, data.read(feed))
-    return warehouse.read(spec).drop(VERSION)
+    return warehouse.read(spec).drop(*VERSIONS)
 
 
-def run_merge_filings(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_merge_filings(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Merge the filing updates into the stored filings, and return the table."""
     data = DataFolder(spark, data_dir)
     return _store_and_merge(data, FILINGS, merge_filings, "filing_updates").drop("cik")
 
 
-def run_merge_company_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_merge_company_facts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Merge the fact updates into the stored facts, and return the table."""
     return _store_and_merge(DataFolder(spark, data_dir), FACTS, merge_facts, "fact_updates")
 
 
-def run_merge_stock_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_merge_stock_prices(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Merge the price updates into the stored prices, leaving month means; return the table."""
     return _store_and_merge(DataFolder(spark, data_dir), PRICES, merge_prices, "price_updates")
 
 
-def run_refresh_prices_and_means(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_refresh_prices_and_means(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Merge the price updates, bring all period means up to date, and return the table."""
     data = DataFolder(spark, data_dir)
     return _store_and_merge(data, PRICES, refresh_prices, "price_updates", bucketed=True)
+
+
+def run_update_warehouse(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Merge all three feeds into one warehouse, and show what it then holds for each ticker."""
+    data = DataFolder(spark, data_dir)
+    warehouse = Warehouse.scratch(spark, archive=data, bucketed=True)
+    update_warehouse(warehouse, *map(data.read, UPDATE_FEEDS))
+    for spec in (FACTS, FILINGS, PRICES):
+        warehouse.table(spec).adopt_archive()
+    reopened = Warehouse.open(spark, warehouse.root)
+    report = holdings(reopened).join(joined_row_counts(reopened), "ticker", "left")
+    return report.fillna({"joined_rows": 0})

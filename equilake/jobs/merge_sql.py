@@ -7,6 +7,7 @@ from equilake.sources.derived_sql import (
     STORED_FACT,
     STORED_FILING,
     STORED_PRICE,
+    filing_ranges,
     newest_updates,
 )
 
@@ -46,3 +47,21 @@ SELECT ticker, year_month_day, if(sent, u.adj_close, s.adj_close) AS adj_close,
        s.month_mean_adj_close
 FROM s FULL JOIN u USING (ticker, year_month_day)
 """
+
+UPDATE_WAREHOUSE = f"""
+WITH facts AS ({MERGE_COMPANY_FACTS}), filings AS ({MERGE_FILINGS}), prices AS ({UPSERTED_PRICES}),
+joined AS (
+    SELECT ticker FROM facts JOIN prices USING (ticker, year_month_day)
+    JOIN filings USING (ticker, accession_number)
+),
+t AS (SELECT ticker FROM facts UNION SELECT ticker FROM filings UNION SELECT ticker FROM prices)
+SELECT t.ticker,
+       (SELECT count(*) FROM facts WHERE ticker = t.ticker) AS fact_rows,
+       (SELECT count(*) FROM filings WHERE ticker = t.ticker) AS filing_rows,
+       (SELECT count(*) FROM prices WHERE ticker = t.ticker) AS price_rows,
+       (SELECT avg(adj_close) FROM prices WHERE ticker = t.ticker AND isfinite(adj_close))
+           AS mean_adj_close,
+       CAST(first_day AS VARCHAR) AS min_time, CAST(last_day AS VARCHAR) AS max_time,
+       (SELECT count(*) FROM joined WHERE ticker = t.ticker) AS joined_rows
+FROM t LEFT JOIN ({filing_ranges("filings")}) USING (ticker)
+"""

@@ -10,7 +10,7 @@ from equilake.jobs.intake import LOAD_LOG, Intake
 from equilake.operators.keyed import last_per_key, union_all
 from equilake.schemas import FACT_FIELDS, FACTS, FILING_FIELDS, FILINGS
 from equilake.session import materialize
-from equilake.sources.data_folder import DataFolder
+from equilake.sources.data_folder import DataDir, DataFolder
 from equilake.sources.derived import with_fact_columns, with_filing_columns
 from equilake.sources.responses import FACTS_FEED, SUBMISSIONS_FEED, fact_rows, filing_rows
 from equilake.sources.warehouse import Warehouse
@@ -92,13 +92,13 @@ def _effect_counts() -> list[Column]:
     return [F.count_if(F.col("effect") == effect).alias(effect) for effect in _EFFECTS]
 
 
-def run_refresh_filings(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_refresh_filings(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Upsert the landed submissions into the stored filings, and report the changes by ticker."""
     data = DataFolder(spark, data_dir)
     return refresh_filings(Warehouse.scratch(spark, archive=data, bucketed=True), data)
 
 
-def run_refresh_company_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_refresh_company_facts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Upsert the landed facts documents into the stored facts, and report the changes by ticker."""
     data = DataFolder(spark, data_dir)
     return refresh_facts(Warehouse.scratch(spark, archive=data, bucketed=True), data)

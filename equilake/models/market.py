@@ -14,7 +14,7 @@ from equilake.operators.keyed import join_on, last_per_key
 from equilake.operators.ordering import value_positions
 from equilake.operators.regression import with_fitted_values
 from equilake.session import materialize
-from equilake.sources.data_folder import DataFolder
+from equilake.sources.data_folder import DataDir, DataFolder
 
 # The ranks by which companies are clustered, and the ratio behind each.
 _PROFILE = {
@@ -85,17 +85,17 @@ def return_factors(prices: DataFrame, count: int = 5) -> DataFrame:
     return factors.withColumnRenamed("day", "trade_date")
 
 
-def run_market_value_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_market_value_model(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Show which companies trade above or below their sector's price for their fundamentals."""
     data = DataFolder(spark, data_dir)
     return market_value_model(data.facts, data.prices, data.constituents)
 
 
-def run_cluster_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_cluster_companies(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Sort the companies into eight kinds by their financial profile."""
     return cluster_companies(DataFolder(spark, data_dir).facts)
 
 
-def run_return_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_return_factors(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Extract the five statistical factors behind daily returns."""
     return return_factors(DataFolder(spark, data_dir).prices)

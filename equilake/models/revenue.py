@@ -22,7 +22,7 @@ from equilake.analytics.periods import (
     period_days,
 )
 from equilake.session import materialize
-from equilake.sources.data_folder import DataFolder
+from equilake.sources.data_folder import DataDir, DataFolder
 
 _MIN_QUARTERS = 6
 _RECENT_QUARTERS = 8
@@ -129,6 +129,6 @@ def _learn_correction(training: DataFrame) -> Column:
     return sum(steps, F.lit(model.intercept))
 
 
-def run_forecast_quarter_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_forecast_quarter_revenue(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Forecast each company's latest quarterly revenue without having seen it."""
     return forecast_quarter_revenue(DataFolder(spark, data_dir).facts)

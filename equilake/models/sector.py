@@ -7,22 +7,16 @@ and are held out together.
 """
 
 import logging
-from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equilake.operators.keyed import join_on
-from equilake.schemas import TableSpec, columns
-from equilake.session import materialize
-from equilake.sources.data_folder import DataFolder
-from equilake.sources.warehouse import Warehouse
+from equilake.operators.keyed import balanced_join, join_on
+from equilake.session import materialize, scratch_folder
+from equilake.sources.data_folder import DataDir, DataFolder
 
 logger = logging.getLogger(__name__)
 
-SECTOR_ACCURACY = TableSpec("sector_accuracy", columns(labelled="long", accuracy="double"))
-
-MAX_SECTORS = 500
 SMOOTHING = 0.2
 # Evidence is summed in whole millionths, so that the order of the rows can't tip a close call.
 _EVIDENCE_UNIT = 1e-6
@@ -40,76 +34,75 @@ def predict_sector(facts: DataFrame, constituents: DataFrame) -> DataFrame:
         .join(labels, "ticker", "left")
         .withColumn("company", F.struct("cik", F.when(F.col("cik").isNull(), F.col("ticker"))))
     )
-    sectors = _sector_totals(tickers)
-    if not sectors:
-        no_answer = F.lit(None).cast("string").alias("predicted_sector")
-        return tickers.select("ticker", "known_sector", no_answer)
-
     vocabulary = uses.select("fin_type").distinct().count()
-    own_totals = tickers.groupBy("company").agg(
-        _sum_by_sector(sectors, F.lit(1)).alias("own_tickers"),
-        _sum_by_sector(sectors, F.col("concepts")).alias("own_concepts"),
+    # Every ticker also uses the null concept, whose counts are those of whole sectors.
+    labelled = materialize(
+        uses.unionByName(tickers.select("ticker"), allowMissingColumns=True).join(tickers, "ticker")
     )
 
-    def offer(index: int, sector: Row) -> Column:
-        members = sector.tickers - F.col("own_tickers")[index]
-        all_uses = sector.concepts - F.col("own_concepts")[index] + SMOOTHING * vocabulary
-        evidence = F.col("evidence")[index] * _EVIDENCE_UNIT
-        score = F.log(members) + evidence - F.col("concepts") * F.log(all_uses)
-        name = F.lit(sector.known_sector).alias("sector")
-        return F.when(members > 0, F.struct(score.alias("score"), name))
-
-    best = F.array_max(F.array(*[offer(index, sector) for index, sector in enumerate(sectors)]))
-    return (
-        join_on(tickers, own_totals, ["company"])
-        .join(_evidence(uses.join(tickers, "ticker"), sectors), "ticker")
-        .select("ticker", "known_sector", best["sector"].alias("predicted_sector"))
+    def of_sector(count: str) -> Column:
+        return F.max(F.when(F.col("fin_type").isNull(), F.col(count)))
+
+    # A concept that no other member of a sector uses adds nothing here, so it needs no row.
+    gain = F.floor(F.log1p(F.col("users") / SMOOTHING) / _EVIDENCE_UNIT)
+    evidence = F.sum(F.when(F.col("fin_type").isNotNull(), gain).otherwise(0)) * _EVIDENCE_UNIT
+    dilution = F.max("concepts") * F.log(of_sector("uses") + SMOOTHING * vocabulary)
+    best = (
+        _counts_of_others(labelled)
+        .groupBy("ticker", "sector")
+        .agg((F.log(of_sector("users")) + evidence - dilution).alias("score"))
+        .groupBy("ticker")
+        .agg(F.max(F.struct("score", "sector"))["sector"].alias("predicted_sector"))
     )
+    return tickers.select("ticker", "known_sector").join(best, "ticker", "left")
 
 
-def held_out_accuracy(predictions: DataFrame) -> DataFrame:
+def held_out_accuracy(predictions: DataFrame, *by: str) -> DataFrame:
     """The number of `labelled` tickers, and the share of them whose sector was predicted right."""
     right = F.col("predicted_sector").eqNullSafe(F.col("known_sector")).cast("double")
     labelled = predictions.where(F.col("known_sector").isNotNull())
-    return labelled.agg(F.count("*").alias("labelled"), F.avg(right).alias("accuracy"))
-
-
-def _sector_totals(tickers: DataFrame) -> list[Row]:
-    totals = (
-        tickers.where(F.col("known_sector").isNotNull())
-        .groupBy("known_sector")
-        .agg(F.count("*").alias("tickers"), F.sum("concepts").alias("concepts"))
-        .take(MAX_SECTORS + 1)
-    )
-    if len(totals) > MAX_SECTORS:
-        raise ValueError(f"Over {MAX_SECTORS} different sectors: the labels aren't sectors.")
-    return sorted(totals)
-
-
-def _sum_by_sector(sectors: Sequence[Row], amount: Column) -> Column:
-    shares = [F.when(F.col("known_sector") == s.known_sector, amount).otherwise(0) for s in sectors]
-    return F.array(*map(F.sum, shares))
-
-
-def _evidence(uses: DataFrame, sectors: Sequence[Row]) -> DataFrame:
-    """Per ticker and sector, the summed log counts of other companies that use its concepts."""
-    users = _sum_by_sector(sectors, F.lit(1))
-    everyone = uses.groupBy("fin_type").agg(users.alias("users"))
-    own = uses.groupBy("company", "fin_type").agg(users.alias("own_users"))
-    others = [F.col("users")[index] - F.col("own_users")[index] for index in range(len(sectors))]
-    sums = [F.sum(F.floor(F.log(count + SMOOTHING) / _EVIDENCE_UNIT)) for count in others]
-    return (
-        join_on(join_on(uses, own, ["company", "fin_type"]), everyone, ["fin_type"])
-        .groupBy("ticker")
-        .agg(F.array(*sums).alias("evidence"))
+    return labelled.groupBy(*by).agg(F.count("*").alias("labelled"), F.avg(right).alias("accuracy"))
+
+
+def _counts_of_others(labelled: DataFrame) -> DataFrame:
+    """Per ticker, concept of its own and `sector`: the other companies' tickers there that use the
+    concept, as `users`, and the `uses` of any concepts by them. Counts of zero have no row."""
+    members = labelled.where(F.col("known_sector").isNotNull())
+    counts = F.struct(F.count("*").alias("users"), F.sum("concepts").alias("uses")).alias("all")
+    everyone = members.groupBy("fin_type", F.col("known_sector").alias("sector")).agg(counts)
+    own = (
+        members.groupBy("company", "fin_type", "known_sector")
+        .agg(counts)
+        .groupBy("company", "fin_type")
+        .agg(F.map_from_entries(F.collect_list(F.struct("known_sector", "all"))).alias("own"))
     )
+    with_own = join_on(labelled, own, ["company", "fin_type"], "left")
+    sizes = labelled.select("fin_type", F.lit(1).alias("rows"))
+    paired = balanced_join(with_own, everyone, ["fin_type"], spread=F.col("ticker"), counts=sizes)
+    others = {
+        count: F.col("all")[count] - F.zeroifnull(F.try_element_at("own", "sector")[count])
+        for count in ("users", "uses")
+    }
+    return paired.withColumns(others).where(F.col("users") > 0)
+
+
+def run_predict_sector(
+    spark: SparkSession, data_dir: DataDir, report: str | None = None
+) -> DataFrame:
+    """Predict every company's sector from its facts, and report the held-out accuracy.
+
+    The accuracy is logged, and written as Parquet to `report` or else to the shared folder.
+    """
+    data, report = DataFolder(spark, data_dir), report or scratch_folder(spark)
+    predictions = materialize(predict_sector(data.facts, data.constituents))
+    held_out_accuracy(predictions).write.parquet(report)
+    logger.info("Held-out sectors: %s, kept in %s", spark.read.parquet(report).first(), report)
+    return predictions
 
 
-def run_predict_sector(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict every company's sector from its facts; log and store the held-out accuracy."""
+def run_sector_accuracy(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Report how often the held-out sector predictions are right, by sector and over all."""
     data = DataFolder(spark, data_dir)
     predictions = materialize(predict_sector(data.facts, data.constituents))
-    report = Warehouse.scratch(spark).table(SECTOR_ACCURACY)
-    report.overwrite(held_out_accuracy(predictions))
-    logger.info("Held-out sector predictions: %s, kept in %s", report.read().first(), report.path)
-    return predictions
+    by_sector = held_out_accuracy(predictions, "known_sector")
+    return by_sector.unionByName(held_out_accuracy(predictions), allowMissingColumns=True)

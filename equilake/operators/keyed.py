@@ -27,16 +27,30 @@ def join_on(
 
 
 def balanced_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", *, spread: Column
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    spread: Column | None = None,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """`join_on`, with each hot key of `left` dealt over as many tasks as its share of rows needs.
 
     Adaptive execution weighs compressed bytes, and so overlooks a key whose rows are alike. Here
-    the rows are counted. `spread` must differ among a key's rows, and be the same on a retry.
-    A key is hot if it would fill a quarter of a task, which bounds the broadcast list of them.
+    the rows are counted, unless `counts` gives the keys with their numbers of `rows`. A key is hot
+    if it would fill a quarter of a task, which bounds the broadcast list of them.
+
+    `spread` must differ among a key's rows, and be the same on a retry. By default that is the
+    row together with the partition that it comes from, which parts even exact copies.
     """
     key_hash = F.xxhash64(*keys)
-    counts = left.groupBy(key_hash.alias("_hot")).agg(F.count("*").alias("_rows"))
+    if spread is None:
+        spread = F.hash(*left.columns).cast("long") + F.spark_partition_id()
+    else:
+        spread = F.xxhash64(spread)
+    counts = left.select(*keys, F.lit(1).alias("rows")) if counts is None else counts
+    counts = counts.groupBy(key_hash.alias("_hot")).agg(F.sum("rows").alias("_rows"))
     quarter_task = F.sum("_rows") / (4 * shuffle_partitions(left.sparkSession))
     part = counts.select(F.greatest(quarter_task, F.lit(_LEAST_ROWS_PER_SALT))).scalar()
     salts = counts.select("_hot", F.ceil(F.col("_rows") / part).alias("_salts"))
@@ -47,7 +61,7 @@ def balanced_join(
         marked = side.join(hot, key_hash == F.col("_hot"), "left")
         return marked.withColumn("_salt", salt).drop("_hot", "_salts")
 
-    parts = salted(left, F.pmod(F.xxhash64(spread), count))
+    parts = salted(left, F.pmod(spread, count))
     copies = salted(right, F.explode(F.sequence(F.lit(0), count - 1)))
     return join_on(parts, copies, [*keys, "_salt"], how).drop("_salt")
 
@@ -92,6 +106,12 @@ def salted_join(left: DataFrame, right: DataFrame, key: str, rows_per_salt: int)
     return parts.hint("merge").join(copies, [key, "_salt"]).drop("_salt")
 
 
+def within_range_of(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
+    """The stored rows between a batch's least and greatest `column`; a scan can skip the rest."""
+    least, most = batch.agg(F.min(column), F.max(column)).first()
+    return stored.where(F.col(column).between(F.lit(least), F.lit(most)))
+
+
 def last_per_key(
     frame: DataFrame, keys: Sequence[str], order: Sequence[str], *aggregates: Column
 ) -> DataFrame:

@@ -1,13 +1,15 @@
 """MERGE semantics (update when matched, insert otherwise) for plain DataFrames."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from equilake.operators.columns import conform
-from equilake.operators.keyed import is_small, join_on, last_per_key, union_all
+from equilake.operators.keyed import balanced_join, is_small, join_on, last_per_key, union_all
+from equilake.session import materialize
 
 
 def one_update_per_key(updates: DataFrame, key: Sequence[str], version: str) -> DataFrame:
@@ -23,43 +25,85 @@ def one_update_per_key(updates: DataFrame, key: Sequence[str], version: str) ->
     return counted.where(unanimous).drop("_variants")
 
 
+def typed_like(updates: DataFrame, schema: StructType) -> DataFrame:
+    """Cast updates to their table's types, as equal keys hash alike only if their types agree."""
+    fields = StructType([schema[name] for name in updates.columns])
+    is_typed = all(field.dataType == updates.schema[field.name].dataType for field in fields)
+    return updates if is_typed else conform(updates, fields)
+
+
 def upsert(stored: DataFrame, updates: DataFrame, key: Sequence[str], version: str) -> DataFrame:
     """The rows of `stored` after applying `updates`, a materialized frame with one row per key.
 
     Every matched row takes the update's columns, nulls included, and keeps the columns that
     `updates` lacks. Repeated stored rows stay repeated, and null keys match. Where both sides
     have a `version`, only a higher one applies, which makes replays and late arrivals harmless.
+    """
+    return Upsert.plan(stored, typed_like(updates, stored.schema), key, version).apply(stored)
+
 
-    Stored rows are shuffled only if they must be. Small updates are broadcast whole. Of larger
-    ones, the key hashes may still fit, and then let all rows that can't match bypass the join.
+@dataclass(frozen=True)
+class Upsert:
+    """An `upsert` in two steps: a look at the stored keys, and then one pass over whole rows.
+
+    A left join and an anti join stand in for a full outer one, whose hot keys can't be split.
     """
-    # Equal keys hash alike only if their types are equal too.
-    updates = conform(updates, StructType([stored.schema[name] for name in updates.columns]))
-    if is_small(updates):
-        return _apply(stored, updates, key, version, "broadcast")
-    hashes = updates.select(F.xxhash64(*key).alias("_key_hash"))
-    if not is_small(hashes):
-        return _apply(stored, updates, key, version, "merge")
-    may_match = F.xxhash64(*key) == F.col("_key_hash")
-    untouched = stored.join(F.broadcast(hashes), may_match, "left_anti")
-    candidates = stored.join(F.broadcast(hashes), may_match, "left_semi")
-    return union_all(untouched, _apply(candidates, updates, key, version, "merge"))
-
-
-def _apply(
-    stored: DataFrame, updates: DataFrame, key: Sequence[str], version: str, strategy: str
-) -> DataFrame:
-    """A left join and an anti join stand in for a full outer one, whose hot keys can't be split."""
-    lookup = updates.hint(strategy)
-    incoming = lookup.select(*key, F.struct(*updates.drop(*key).columns).alias("_update"))
-    applies = "_update IS NOT NULL"
-    if version in updates.columns:
-        applies += f" AND coalesce(_update.`{version}` > `{version}`, true)"
-    assignments = {
-        name: F.expr(f"if({applies}, _update.`{name}`, `{name}`)")
-        for name in updates.columns
-        if name not in key
-    }
-    updated = join_on(stored, incoming, key, "left").withColumns(assignments).drop("_update")
-    matched = join_on(stored.select(*key), lookup.select(*key), key, "left_semi").distinct()
-    return union_all(updated, join_on(updates, matched, key, "left_anti"))
+
+    updates: DataFrame
+    key: Sequence[str]
+    version: str
+    is_small: bool
+    matches: DataFrame
+
+    @classmethod
+    def plan(
+        cls,
+        stored: DataFrame,
+        updates: DataFrame,
+        key: Sequence[str],
+        version: str,
+        places: Sequence[str] = (),
+    ) -> "Upsert":
+        """Match the keys. The columns `places` of `stored` tell where each match lies."""
+        small, versions = is_small(updates), [version] if version in updates.columns else []
+        held = stored.groupBy(*key, *places, *versions).agg(F.count("*").alias("rows"))
+        wanted = updates.select(*key, F.struct(*versions).alias("_update"))
+        if small or is_small(updates.select(F.xxhash64(*key))):
+            # Key hashes are small enough to drop the other stored rows ahead of any shuffle.
+            hashes = F.broadcast(updates.select(F.xxhash64(*key).alias("_key_hash")))
+            held = held.join(hashes, F.xxhash64(*key) == F.col("_key_hash"), "left_semi")
+        matches = join_on(held, wanted.hint("broadcast" if small else "merge"), key)
+        applies = _applies(updates, version).alias("applies")
+        matches = materialize(matches.select(*key, *places, "rows", applies))
+        return cls(updates, key, version, small, matches)
+
+    @property
+    def changed(self) -> DataFrame:
+        """The keys and places of the stored rows that take an update."""
+        return self.matches.where("applies")
+
+    @property
+    def inserted(self) -> DataFrame:
+        """The updates that match no stored row."""
+        return join_on(self.updates, self.matches.select(*self.key), self.key, "left_anti")
+
+    def apply(self, stored: DataFrame) -> DataFrame:
+        """Update `stored`, which must hold all `changed` rows, and add the `inserted` ones."""
+        key, values = self.key, self.updates.drop(*self.key).columns
+        incoming = self.updates.select(*key, F.struct(*values).alias("_update"))
+        if self.is_small:
+            joined = join_on(stored, F.broadcast(incoming), key, "left")
+        else:
+            joined = balanced_join(stored, incoming, key, "left", counts=self.matches)
+        applies, update = _applies(self.updates, self.version), F.col("_update")
+        updated = joined.withColumns(
+            {name: F.when(applies, update[name]).otherwise(F.col(name)) for name in values}
+        )
+        return union_all(updated.drop("_update"), self.inserted)
+
+
+def _applies(updates: DataFrame, version: str) -> Column:
+    is_matched = F.col("_update").isNotNull()
+    if version not in updates.columns:
+        return is_matched
+    return is_matched & F.coalesce(F.col("_update")[version] > F.col(version), F.lit(True))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from equilake.functions.dates import key_date
 from equilake.operators.columns import evaluate_once
 from equilake.operators.keyed import join_on
-from equilake.sources.data_folder import DataFolder
+from equilake.sources.data_folder import DataDir, DataFolder
 from equilake.sources.derived import filing_day
 
 
@@ -55,25 +55,25 @@ def prices_in_bookmark_range(prices: DataFrame, filings: DataFrame) -> DataFrame
     )
 
 
-def run_ingested_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_ingested_tickers(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """List the tickers whose filings are stored, which is what makes a ticker count as loaded."""
-    return tickers_in(DataFolder(spark, data_dir).filings)
+    return tickers_in(DataFolder(spark, data_dir).read_if_any("company_filings"))
 
 
 def run_filing_bookmarks(
-    spark: SparkSession, data_dir: str, ticker: str | None = None
+    spark: SparkSession, data_dir: DataDir, ticker: str | None = None
 ) -> DataFrame:
     """Give the earliest and latest filing day of each ticker, or of one."""
     return filing_bookmarks(DataFolder(spark, data_dir).filings, ticker)
 
 
-def run_tickers_missing_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_tickers_missing_prices(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """List the tickers that have filings but no prices, with the days that a load must cover."""
     data = DataFolder(spark, data_dir)
     return ranges_without_prices(data.filings, data.prices)
 
 
-def run_prices_in_bookmark_range(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_prices_in_bookmark_range(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Keep the stored prices that lie within their ticker's span of filings."""
     data = DataFolder(spark, data_dir)
     return prices_in_bookmark_range(data.prices, data.filings)

@@ -1,21 +1,33 @@
 """Work lists for the fetcher: which tickers to ask for, under which number, for which period."""
 
+import math
+from dataclasses import dataclass
+from datetime import UTC, date, datetime, time
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equilake.functions.dates import SECONDS_PER_DAY, epoch_seconds, midnight_seconds
+from equilake.functions.dates import SECONDS_PER_DAY, epoch_seconds, in_utc, midnight_seconds
 from equilake.functions.identifiers import padded_cik, prefixed_cik
-from equilake.operators.keyed import union_all
+from equilake.operators.keyed import join_on, union_all
 from equilake.operators.ordering import with_position
 from equilake.plans.bookmarks import absent_from, filing_ranges, tickers_in
-from equilake.sources.data_folder import DataFolder
-from equilake.sources.reference_lists import company_numbers, directory_from_csv
+from equilake.schemas import CONSTITUENTS, FACTS, FILINGS, PRICES
+from equilake.session import materialize
+from equilake.sources.data_folder import DataDir, DataFolder
+from equilake.sources.derived import filing_day
+from equilake.sources.reference_lists import (
+    company_numbers,
+    directory_from_csv,
+    directory_from_json,
+)
 from equilake.sources.responses import CHART_FEED, FACTS_FEED, SUBMISSIONS_FEED, Feed
 
 FILING_BATCH_SIZE = 16
 PRICE_BATCH_SIZE = 6
-# How far back to ask for the prices of a ticker without filings: 24 years, all counted as leap.
-LOOKBACK_DAYS = 24 * 366
+# How far back to ask for prices unless filings or the caller say otherwise. All years are leap.
+LOOKBACK_YEARS = 24
+_SECONDS_PER_YEAR = 366 * SECONDS_PER_DAY
 
 # The public addresses of the three feeds, as patterns for `format_string`.
 _FACTS_URL = "https://data.sec.gov/api/xbrl/companyfacts/%s.json"
@@ -23,6 +35,35 @@ _SUBMISSIONS_URL = "https://data.sec.gov/submissions/%s.json"
 _CHART_URL = (
     "https://query2.finance.yahoo.com/v8/finance/chart/%s?period1=%d&period2=%d&interval=%s"
 )
+# The public addresses of the two reference lists, by their kind.
+_LIST_URLS = {
+    "index_html": "https://en.wikipedia.org/wiki/List_of_S%26P_500_companies",
+    "tickers_json": "https://www.sec.gov/files/company_tickers.json",
+}
+
+
+@dataclass(frozen=True)
+class Period:
+    """A stretch of time in epoch seconds, both ends included."""
+
+    first_second: int
+    last_second: int
+
+    def __post_init__(self) -> None:
+        if self.last_second < self.first_second:
+            raise ValueError("A period can't end before it starts.")
+
+    @classmethod
+    def of_days(cls, first: date, last: date) -> "Period":
+        """The whole UTC days from `first` to `last`."""
+        start, end = datetime.combine(first, time.min, UTC), datetime.combine(last, time.max, UTC)
+        return cls(int(start.timestamp()), int(end.replace(microsecond=0).timestamp()))
+
+    @classmethod
+    def lookback(cls, years: int = LOOKBACK_YEARS, until: datetime | None = None) -> "Period":
+        """So many years of 366 days up to a time, by default up to now."""
+        end = in_utc(until or datetime.now(UTC)).timestamp()
+        return cls(math.ceil(end) - years * _SECONDS_PER_YEAR, math.floor(end))
 
 
 def in_batches(frame: DataFrame, key: str, batch_size: int) -> DataFrame:
@@ -57,12 +98,16 @@ def load_plan_batches(
 
 
 def price_fetch_plan(
-    filings: DataFrame, prices: DataFrame, requests: DataFrame, batch_size: int = PRICE_BATCH_SIZE
+    filings: DataFrame,
+    prices: DataFrame,
+    requests: DataFrame,
+    batch_size: int = PRICE_BATCH_SIZE,
+    lookback_years: int = LOOKBACK_YEARS,
 ) -> DataFrame:
     """For each ticker without prices, the period to ask for in epoch seconds, in batches.
 
     The period is the ticker's span of filing days (`basis` 'bookmark'). A requested ticker without
-    one gets the `LOOKBACK_DAYS` up to its latest request ('lookback').
+    one gets the `lookback_years` up to its latest request ('lookback').
     """
     ranges = filing_ranges(filings).where(F.col("first_day").isNotNull())
     requested = (
@@ -70,7 +115,7 @@ def price_fetch_plan(
         .groupBy("ticker")
         .agg(epoch_seconds(F.max("requested_at")).alias("asked_at"))
     )
-    lookback_start = F.col("asked_at") - LOOKBACK_DAYS * SECONDS_PER_DAY
+    lookback_start = F.col("asked_at") - lookback_years * _SECONDS_PER_YEAR
     periods = ranges.join(requested, "ticker", "full").select(
         "ticker",
         F.when(F.col("first_day").isNotNull(), "bookmark").otherwise("lookback").alias("basis"),
@@ -80,29 +125,63 @@ def price_fetch_plan(
     return in_batches(absent_from(periods, prices), "ticker", batch_size)
 
 
-def fetch_requests(load_plan: DataFrame, price_plan: DataFrame, interval: str = "1d") -> DataFrame:
-    """The `url` of every document that the two plans call for, by `feed`, ticker and batch.
+def fetch_requests(
+    requests: DataFrame,
+    directory: DataFrame,
+    constituents: DataFrame,
+    facts: DataFrame,
+    filings: DataFrame,
+    prices: DataFrame,
+    interval: str = "1d",
+) -> DataFrame:
+    """The `url` of every document that the next loads need, by `feed`, `ticker` and `batch_no`.
 
-    A member without a valid company number can't be asked for, and has a null `url`.
+    A requested ticker without filings needs facts and submissions, a half-loaded one facts, and
+    one without prices a chart. That holds only for tickers that have filings or that the index or
+    the directory lists, as no load would take any other. A reference list is asked for while it is
+    empty. A company without a valid number can't be asked for, and has a null `url`.
     """
+    known = materialize(_known_companies(constituents, directory, filings))
+    new = absent_from(known.join(tickers_in(requests), "ticker", "left_semi"), filings)
+    half_loaded = absent_from(known.join(tickers_in(filings), "ticker", "left_semi"), facts)
+    charts = price_fetch_plan(
+        filings.where("ticker != ''"), prices, join_on(requests, known, ["ticker"], "left_semi")
+    )
 
-    def requests(plan: DataFrame, feed: Feed, url: Column) -> DataFrame:
+    def listed(plan: DataFrame, feed: Feed, url: Column) -> DataFrame:
         return plan.select(F.lit(feed.name).alias("feed"), "ticker", "batch_no", url.alias("url"))
 
-    def by_number(pattern: str) -> Column:
-        number = prefixed_cik(F.col("cik_padded"))
-        return F.when(number.isNotNull(), F.format_string(pattern, number))
+    def by_number(companies: DataFrame, feed: Feed, pattern: str) -> DataFrame:
+        number = prefixed_cik(F.col("cik"))
+        url = F.when(number.isNotNull(), F.format_string(pattern, number))
+        return listed(in_batches(companies, "ticker", FILING_BATCH_SIZE), feed, url)
+
+    def if_empty(table: DataFrame, kind: str) -> DataFrame:
+        nothing = table.limit(1).groupBy().count().where("count = 0")
+        return nothing.select(F.lit(kind).alias("feed"), F.lit(_LIST_URLS[kind]).alias("url"))
 
-    members = load_plan.withColumnRenamed("symbol", "ticker")
     path_segment = F.replace(F.url_encode("ticker"), F.lit("+"), F.lit("%20"))
     chart = F.format_string(_CHART_URL, path_segment, "period_from", "period_to", F.lit(interval))
     return union_all(
-        requests(members, FACTS_FEED, by_number(_FACTS_URL)),
-        requests(members, SUBMISSIONS_FEED, by_number(_SUBMISSIONS_URL)),
-        requests(price_plan, CHART_FEED, chart),
+        by_number(new.union(half_loaded), FACTS_FEED, _FACTS_URL),
+        by_number(new, SUBMISSIONS_FEED, _SUBMISSIONS_URL),
+        listed(charts, CHART_FEED, chart),
+        if_empty(constituents, "index_html"),
+        if_empty(directory, "tickers_json"),
     )
 
 
+def _known_companies(members: DataFrame, directory: DataFrame, filings: DataFrame) -> DataFrame:
+    """Each ticker's `cik`: that of the index, else of the directory, else of its latest filing."""
+    offers = union_all(
+        members.select(F.col("symbol").alias("ticker"), F.col("cik").cast("long").alias("own")),
+        company_numbers(directory).select("ticker", F.col("cik").alias("listed")),
+        filings.select("ticker", F.struct(filing_day().alias("day"), "cik").alias("filed")),
+    )
+    cik = F.coalesce(F.min("own"), F.min("listed"), F.max("filed")["cik"])
+    return offers.where("ticker != ''").groupBy("ticker").agg(cik.alias("cik"))
+
+
 def look_up_ciks(requests: DataFrame, directory: DataFrame) -> DataFrame:
     """Each requested ticker's company number, plain, padded and prefixed; null if not listed."""
     numbers = company_numbers(directory.where(F.col("ticker") != ""))
@@ -119,25 +198,28 @@ def look_up_ciks(requests: DataFrame, directory: DataFrame) -> DataFrame:
     )
 
 
-def run_load_plan_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_load_plan_batches(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Plan the next load: the requested index members that aren't loaded, sixteen at a time."""
     data = DataFolder(spark, data_dir)
-    return load_plan_batches(data.constituents, data.filings, data.read("load_requests"))
+    filings = data.read_if_any(FILINGS.name)
+    return load_plan_batches(data.constituents, filings, data.read("load_requests"))
 
 
-def run_price_fetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_price_fetch_plan(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Plan the price requests of the tickers that have no prices, six at a time."""
     data = DataFolder(spark, data_dir)
-    return price_fetch_plan(data.filings, data.prices, data.read("load_requests"))
+    return price_fetch_plan(data.filings, data.read_if_any(PRICES.name), data.read("load_requests"))
 
 
-def run_fetch_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_fetch_requests(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """List the addresses that the fetcher must download before the next load."""
-    plans = run_load_plan_batches(spark, data_dir), run_price_fetch_plan(spark, data_dir)
-    return fetch_requests(*plans)
+    data = DataFolder(spark, data_dir)
+    stored = [data.read_if_any(spec.name) for spec in (CONSTITUENTS, FACTS, FILINGS, PRICES)]
+    directory = directory_from_json(data.read_if_any("reference_files"))
+    return fetch_requests(data.read_if_any("load_requests"), directory, *stored)
 
 
-def run_cik_lookup_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_cik_lookup_from_csv(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Find the requested tickers' company numbers in the CSV exports of the ticker directory."""
     data = DataFolder(spark, data_dir)
     directory = directory_from_csv(data.read("reference_files"))

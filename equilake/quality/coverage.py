@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from equilake.functions.dates import date_key, key_date
 from equilake.operators.keyed import first_per_key, join_on, union_all
-from equilake.sources.data_folder import DataFolder
+from equilake.sources.data_folder import DataDir, DataFolder
 from equilake.sources.derived import fact_day, filing_day
 from equilake.sources.reference_lists import LISTED_ORDER, index_members
 
@@ -89,19 +89,19 @@ def constituent_changes(listed: DataFrame, constituents: DataFrame) -> DataFrame
     ).where(F.col("change_type").isNotNull())
 
 
-def run_load_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_load_coverage(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Show how far the loading of each ticker has got."""
     data = DataFolder(spark, data_dir)
     return load_coverage(data.constituents, data.facts, data.filings, data.prices)
 
 
-def run_facts_lost_by_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_facts_lost_by_join(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Count the facts that the join with prices and filings drops, and why."""
     data = DataFolder(spark, data_dir)
     return facts_lost_by_join(data.facts, data.prices, data.filings)
 
 
-def run_constituent_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_constituent_changes(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Show what loading the landed index pages would change in the constituents table."""
     data = DataFolder(spark, data_dir)
     return constituent_changes(index_members(data.read("reference_files")), data.constituents)

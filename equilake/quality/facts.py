@@ -9,7 +9,7 @@ from equilake.functions.numbers import is_finite
 from equilake.operators.keyed import join_on
 from equilake.operators.ordering import exact_median
 from equilake.session import materialize
-from equilake.sources.data_folder import DataFolder
+from equilake.sources.data_folder import DataDir, DataFolder
 
 
 def balance_sheet_breaks(facts: DataFrame) -> DataFrame:
@@ -53,11 +53,11 @@ def fact_scale_outliers(facts: DataFrame, min_ratio: float = 100, min_facts: int
     )
 
 
-def run_balance_sheet_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_balance_sheet_breaks(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Find balance sheets whose assets differ from liabilities plus equity."""
     return balance_sheet_breaks(DataFolder(spark, data_dir).facts)
 
 
-def run_fact_scale_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_fact_scale_outliers(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Flag facts a hundred times their usual size, the mark of a unit error."""
     return fact_scale_outliers(DataFolder(spark, data_dir).facts)

@@ -11,7 +11,7 @@ from equilake.operators.keyed import broadcast_if_small, join_on, union_all
 from equilake.operators.ordering import with_position
 from equilake.schemas import PRICE_FIELDS, PRICES, TableSpec, columns
 from equilake.session import materialize
-from equilake.sources.data_folder import DataFolder
+from equilake.sources.data_folder import DataDir, DataFolder
 from equilake.sources.warehouse import Warehouse
 
 CLEAN_PRICES = TableSpec("clean_prices", PRICE_FIELDS)
@@ -154,7 +154,7 @@ def price_adjustment_events(prices: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
-def run_validate_stock_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_validate_stock_prices(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Write the clean prices and a quarantine of the rest; return the quarantined rows."""
     warehouse = Warehouse.scratch(spark)
     clean, rejected = validate_prices(DataFolder(spark, data_dir).prices)
@@ -163,12 +163,12 @@ def run_validate_stock_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(PRICE_QUARANTINE)
 
 
-def run_price_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_price_gaps(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """List the stretches of market days whose prices must be fetched again."""
     return price_gaps(DataFolder(spark, data_dir).prices)
 
 
-def run_price_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_price_revision_history(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Write the history of revised prices, so that earlier states can be queried; return it."""
     data = DataFolder(spark, data_dir)
     table = Warehouse.scratch(spark).table(PRICE_HISTORY)
@@ -176,7 +176,7 @@ def run_price_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
-def run_price_adjustment_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_price_adjustment_events(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Detect the splits and dividends that have made stored adjusted closes stale."""
     data = DataFolder(spark, data_dir)
     return price_adjustment_events(data.prices, data.read("price_updates"))

@@ -15,12 +15,20 @@ def columns(*bases: StructType, **types: str) -> StructType:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A stored table: its columns, the key that upserts match on, and whether tickers split it."""
+    """A stored table: its columns, the key that upserts match on, and the column that splits it."""
 
     name: str
     schema: StructType
     key: tuple[str, ...] = ()
-    by_ticker: bool = False
+    partition_by: str | None = None
+
+    def __post_init__(self) -> None:
+        if self.partition_by not in (None, *self.schema.names):
+            raise ValueError(f"The table {self.name} has no column {self.partition_by}.")
+
+    @property
+    def by_ticker(self) -> bool:
+        return self.partition_by == "ticker"
 
 
 FACT_FIELDS = columns(
@@ -94,29 +102,36 @@ INPUT_SCHEMAS = {
 # A stored row remembers the last feed update that changed it (null if none did), so that an older
 # update which arrives late can be recognised.
 VERSION = "update_id"
+# A price likewise remembers the chart that it came from.
+VERSIONS = (VERSION, "response_id")
 
 FACTS = TableSpec(
     "company_facts",
     columns(FACT_FIELDS, month_window="integer", year_month_day="string", update_id="long"),
     key=("ticker", "accession_number", "fin_type", "start_date", "end_date"),
-    by_ticker=True,
+    partition_by="ticker",
 )
 FILINGS = TableSpec(
     "company_filings",
     columns(FILING_FIELDS, file_url="string", year_month_day="string", update_id="long"),
     key=("accession_number",),
-    by_ticker=True,
+    partition_by="ticker",
 )
 PRICES = TableSpec(
     "stock_prices",
-    columns(PRICE_FIELDS, PRICE_MEAN_FIELDS, update_id="long"),
+    columns(PRICE_FIELDS, PRICE_MEAN_FIELDS, update_id="long", response_id="long"),
     key=("ticker", "year_month_day"),
-    by_ticker=True,
+    partition_by="ticker",
 )
 CONSTITUENTS = TableSpec("constituents", columns(_MEMBER_FIELDS, cik="string", founded="string"))
 TICKER_DIRECTORY = TableSpec(
     "ticker_directory",
-    columns(cik_str="long", ticker="string", title="string", cik_padded="string"),
+    columns(
+        columns(cik_str="long", ticker="string", title="string", cik_padded="string"),
+        # Where the entry was listed. Of a ticker's entries, the first counts.
+        file_id="long",
+        position="integer",
+    ),
 )
 
 WAREHOUSE_TABLES = {

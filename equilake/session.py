@@ -1,10 +1,11 @@
 """The Spark session, and the shared folder that holds checkpoints and scratch tables."""
 
 import tempfile
+import threading
 import uuid
 import weakref
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,6 +30,9 @@ _RECOMMENDED_SETTINGS = {
 }
 
 _materialized: weakref.WeakSet[DataFrame] = weakref.WeakSet()
+# By session and setting: how many blocks rely on it, and the value that it had before them.
+_settings_in_use: dict[tuple[str, str], tuple[int, str | None]] = {}
+_settings_lock = threading.Lock()
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -86,14 +90,35 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame
 
 
-@contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContextManager:
     """Within the block, apply those of `settings` that the session has not set itself."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+    return _applied(spark, settings, force=False)
+
+
+def forced_settings(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContextManager:
+    """Within the block, apply `settings` that a right result depends on, whatever is set."""
+    return _applied(spark, settings, force=True)
+
+
+@contextmanager
+def _applied(spark: SparkSession, settings: Mapping[str, str], force: bool) -> Iterator[None]:
+    """Threads that share a session may overlap here, so only the last to leave restores a value."""
+    keys = {name: (spark._jsparkSession.sessionUUID(), name) for name in settings}
+    with _settings_lock:
+        for name, key in keys.items():
+            users, before = _settings_in_use.get(key) or (0, spark.conf.get(name, None))
+            _settings_in_use[key] = users + 1, before
+            if force or before is None:
+                spark.conf.set(name, settings[name])
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        with _settings_lock:
+            for name, key in keys.items():
+                users, before = _settings_in_use.pop(key)
+                if users > 1:
+                    _settings_in_use[key] = users - 1, before
+                elif before is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, before)

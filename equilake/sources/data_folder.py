@@ -4,29 +4,53 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from equilake.operators.columns import empty_frame
-from equilake.schemas import INPUT_SCHEMAS, WAREHOUSE_TABLES
+from equilake.operators.columns import conform, empty_frame
+from equilake.schemas import INPUT_SCHEMAS, WAREHOUSE_TABLES, TableSpec
 from equilake.sources.files import Files
+from equilake.sources.warehouse import Warehouse
 
 _BYTES_PER_BATCH = 64 * 2**30
 
 
 class DataFolder:
-    """A read-only folder with a Parquet file or folder `<name>.parquet` for each input table."""
+    """A read-only folder with a Parquet file or folder `<name>.parquet` for each input table.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    The stored facts, filings, prices and constituents come from `warehouse` if one is given, or
+    if the folder is itself a warehouse. Jobs take a path or a `DataFolder` alike.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: "DataDir", warehouse: Warehouse | None = None
+    ) -> None:
+        if isinstance(path, DataFolder):
+            path, warehouse = path.path, warehouse or path.warehouse
         self.spark = spark
         self.path = str(path).rstrip("/")
         self._files = Files(spark, self.path)
         if not self._files.exists(self.path):
             raise FileNotFoundError(f"There is no data folder {self.path}.")
+        itself = Warehouse(spark, self.path, read_only=True)
+        self.warehouse = warehouse or (itself if itself.exists() else None)
+
+    def has(self, name: str) -> bool:
+        return self._is_stored(name) or self._files.exists(self._path_of(name))
 
     def read(self, name: str) -> DataFrame:
-        """A table under its declared schema. A stored table that no load has made yet is empty."""
-        path, schema = self._path_of(name), INPUT_SCHEMAS[name]
-        if name in WAREHOUSE_TABLES and not self._files.exists(path):
-            return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(path)
+        """A table under its declared schema. In a warehouse, one that no load made is empty."""
+        self._require(name)
+        if self._is_stored(name):
+            return conform(self.warehouse.read(name), INPUT_SCHEMAS[name])
+        return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(self._path_of(name))
+
+    def read_if_any(self, name: str) -> DataFrame:
+        """Like `read`, for jobs that also run before the first load: a missing table is empty."""
+        return self.read(name) if self.has(name) else empty_frame(self.spark, INPUT_SCHEMAS[name])
+
+    def as_warehouse(self, *needed: TableSpec) -> Warehouse:
+        """The stored tables with their derived columns, to query. Nothing is copied."""
+        for spec in needed:
+            self._require(spec.name)
+        return self.warehouse or Warehouse(self.spark, self.path, archive=self, read_only=True)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of its files, oldest first. A backlog comes in bounded batches."""
@@ -59,5 +83,15 @@ class DataFolder:
     def constituents(self) -> DataFrame:
         return self.read("constituents")
 
+    def _is_stored(self, name: str) -> bool:
+        return self.warehouse is not None and name in WAREHOUSE_TABLES
+
+    def _require(self, name: str) -> None:
+        if not self.has(name):
+            raise FileNotFoundError(f"There is no table {name} in {self.path}.")
+
     def _path_of(self, name: str) -> str:
         return f"{self.path}/{name}.parquet"
+
+
+DataDir = str | DataFolder

@@ -42,6 +42,11 @@ def _month() -> Column:
     return F.trunc(key_date(F.col("year_month_day")), "month")
 
 
+def price_quarter() -> Column:
+    """The first day of a price row's quarter; null if its day isn't real."""
+    return F.trunc(_month(), "quarter")
+
+
 def monthly_totals(prices: DataFrame) -> DataFrame:
     """Per ticker and `month`, the `price_sum` and `price_count` of finite prices on real days."""
     finite = F.when(is_finite(F.col("adj_close")), F.col("adj_close"))
@@ -73,13 +78,10 @@ def with_price_means(prices: DataFrame) -> DataFrame:
 
 
 def with_chart_means(quotes: DataFrame) -> DataFrame:
-    """The same two means in a single pass, for input in which a ticker's quarter is small.
-
-    That holds where a ticker's rows come from one document, or where no day is repeated.
-    """
+    """The same two means in a single pass, for quotes that come from one response per ticker."""
 
     def mean_by(period: Column) -> Column:
-        mean = F.avg("adj_close").over(Window.partitionBy("ticker", period))
+        mean = F.avg("adj_close").over(Window.partitionBy("response_id", "ticker", period))
         return F.when(F.col("month").isNotNull(), mean)
 
     means = {

@@ -10,58 +10,85 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equilake.operators.columns import conform, empty_frame
-from equilake.operators.keyed import broadcast_if_small
+from equilake.operators.keyed import broadcast_if_small, within_range_of
 from equilake.operators.ordering import with_position
-from equilake.schemas import INPUT_SCHEMAS, columns
+from equilake.schemas import INPUT_SCHEMAS, TableSpec, columns
 from equilake.session import materialize
 from equilake.sources.files import Files
 from equilake.sources.responses import FEEDS
+from equilake.sources.table import Table
+from equilake.sources.warehouse import Warehouse
 
 # The kind of reference list that each file extension stands for.
 _LIST_KINDS = {"html": "index_html", "json": "tickers_json", "csv": "tickers_csv"}
-_FILE_FIELDS = columns(path="string", modificationTime="timestamp", content="binary")
+# What tells one download from another, oldest first.
+_ORIGIN = columns(modificationTime="timestamp", path="string")
 
 
 def land_downloads(spark: SparkSession, downloads: str, data_dir: str) -> None:
-    """Write the three response tables and `reference_files` into a new data folder.
+    """Add the new files to the three response tables and `reference_files` of a data folder.
 
-    A file counts as fetched when it was last modified. Files of other names are ignored.
+    A file counts as fetched when it was last modified, and lands again only if that changes. Ids
+    go on from the highest so far. Files of other names are ignored.
     """
     if not Files(spark, downloads).exists(downloads):
         raise FileNotFoundError(f"There is no folder {downloads}.")
 
-    def write(rows: DataFrame, table: str) -> None:
-        typed = conform(rows, INPUT_SCHEMAS[table], optional=["http_status"])
-        typed.write.parquet(f"{data_dir}/{table}.parquet")
-
     for feed in FEEDS:
+        table = _landing_table(spark, data_dir, feed.table)
         has_cik = "cik" in INPUT_SCHEMAS[feed.table].names
         pattern = r"/([^/]+)_([0-9]{1,10})\.json\z" if has_cik else r"/([^/]+)\.json\z"
-        responses = _documents(spark, f"{downloads}/{feed.name}", pattern, "response_id")
+        responses = _new_documents(table.read(), f"{downloads}/{feed.name}", pattern, "response_id")
         if has_cik:
             responses = responses.withColumn("cik", F.regexp_extract("path", pattern, 2))
-        write(responses.withColumn("ticker", F.regexp_extract("path", pattern, 1)), feed.table)
+        _add(table, responses.withColumn("ticker", F.regexp_extract("path", pattern, 1)))
 
+    table = _landing_table(spark, data_dir, "reference_files")
     pattern = rf"\.({'|'.join(_LIST_KINDS)})\z"
-    lists = _documents(spark, f"{downloads}/lists", pattern, "file_id")
+    lists = _new_documents(table.read(), f"{downloads}/lists", pattern, "file_id")
     by_extension = lists.withColumn("kind", F.regexp_extract("path", pattern, 1))
-    write(by_extension.replace(_LIST_KINDS, subset="kind"), "reference_files")
+    # All files of a kind form the current list, so a list that was fetched again replaces itself.
+    kept = table.read().join(lists.select("path"), "path", "left_anti")
+    table.overwrite(kept.unionByName(by_extension.replace(_LIST_KINDS, subset="kind")))
+
+
+def land_responses(responses: DataFrame, data_dir: str, name: str) -> None:
+    """Add to a data folder's table those of a fetcher's numbered `responses` that it lacks."""
+    table = _landing_table(responses.sparkSession, data_dir, name)
+    known = within_range_of(table.read().select("response_id"), responses, "response_id")
+    _add(table, responses.join(broadcast_if_small(known), "response_id", "left_anti"))
+
+
+def _landing_table(spark: SparkSession, data_dir: str, name: str) -> Table:
+    spec = TableSpec(f"{name}.parquet", columns(INPUT_SCHEMAS[name], _ORIGIN))
+    return Warehouse(spark, data_dir).table(spec)
+
+
+def _add(table: Table, rows: DataFrame) -> None:
+    """Append all rows or none. The first call makes the table even if there are no rows."""
+    typed = conform(rows, table.spec.schema, optional=["http_status", *_ORIGIN.names])
+    if table.exists():
+        table.append(typed)
+    else:
+        table.overwrite(typed)
 
 
-def _documents(spark: SparkSession, folder: str, pattern: str, id_column: str) -> DataFrame:
-    """The `path`, `payload` and UTC `fetched_at` of matching files, numbered oldest first."""
-    files = empty_frame(spark, _FILE_FIELDS)
+def _new_documents(landed: DataFrame, folder: str, pattern: str, id_column: str) -> DataFrame:
+    """The origin, `payload` and UTC `fetched_at` of matching files that haven't `landed` yet."""
+    spark, origin = landed.sparkSession, _ORIGIN.names
+    files = empty_frame(spark, columns(_ORIGIN, content="binary"))
     if Files(spark, folder).exists(folder):
         files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
     files = files.where(F.col("path").rlike(pattern))
-    age = ["modificationTime", "path"]
-    numbers = materialize(with_position(files.select(*age), [], age).select("path", "position"))
+    new = files.select(*origin).join(landed, origin, "left_anti")
+    next_id = (landed.agg(F.max(id_column)).first()[0] or 0) + 1
+    numbers = materialize(with_position(new, [], origin).select("path", "position"))
     fetched_at = F.expr("TIMESTAMP_NTZ '1970-01-01'") + F.make_dt_interval(
         secs=F.unix_seconds("modificationTime")
     )
     return files.join(broadcast_if_small(numbers), "path").select(
-        "path",
-        (F.col("position") + 1).alias(id_column),
+        *origin,
+        (F.col("position") + next_id).alias(id_column),
         fetched_at.alias("fetched_at"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("payload"),
     )

@@ -15,6 +15,10 @@ Move = tuple[str, str]
 _MOVES_AT_ONCE = 8
 
 
+def _is_visible(name: str) -> bool:
+    return bool(name) and not name.startswith(("_", "."))
+
+
 class Files:
     """The file system that holds `location`. It offers no way to delete anything."""
 
@@ -35,15 +39,25 @@ class Files:
         """The path as a full URI, which means the same on every machine."""
         return self._system.makeQualified(self._path(path)).toUri().toASCIIString()
 
-    def names(self, folder: str) -> list[str]:
-        """The entries of `folder` that Spark would read; none if the folder is missing."""
+    def names(self, folder: str, depth: int = 1) -> list[str]:
+        """The relative paths that Spark would read so many levels below `folder`, if it exists."""
         if not self.exists(folder):
             return []
+        paths = self._path(folder)
+        for _ in range(depth):
+            paths = self._hadoop.FileUtil.stat2Paths(self._system.listStatus(paths))
         # Joined in the JVM, as fetching thousands of entries one by one takes seconds.
-        paths = self._hadoop.FileUtil.stat2Paths(self._system.listStatus(self._path(folder)))
         listing = self._scala.genericWrapArray(paths).mkString("\0")
-        names = map(posixpath.basename, listing.split("\0"))
-        return [name for name in names if name and not name.startswith(("_", "."))]
+        entries = (path.split("/")[-depth:] for path in listing.split("\0"))
+        return ["/".join(entry) for entry in entries if all(map(_is_visible, entry))]
+
+    def any_name(self, folder: str) -> str | None:
+        """One of the `names` of a folder, without listing all of them."""
+        entries = self.exists(folder) and self._system.listStatusIterator(self._path(folder))
+        while entries and entries.hasNext():
+            if _is_visible(name := entries.next().getPath().getName()):
+                return name
+        return None
 
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
@@ -96,17 +110,15 @@ class Staging:
         moves = [move for step in steps for move in step]
         if not moves:
             return
-        with self._turn:
+        with self._turn, ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
             self.recover()
-            for folder in {posixpath.dirname(target) for _, target in moves}:
-                self.files.make_folder(folder)
+            list(pool.map(self.files.make_folder, {posixpath.dirname(to) for _, to in moves}))
             draft = self.new_path("draft.json")
             relative = [[path.removeprefix(self.root) for path in move] for move in moves]
             self.files.write_text(draft, json.dumps(relative))
             self.files.move(draft, self._pending)
-            with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
-                for step in steps:
-                    list(pool.map(lambda move: self.files.move(*move), step))
+            for step in steps:
+                list(pool.map(lambda move: self.files.move(*move), step))
             self.files.move(self._pending, self.new_path("published.json"))
 
     def recover(self) -> None:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from equilake.functions.dates import date_key, utc_day
 from equilake.functions.documents import is_blank_json, is_well_formed_json, parse_json
 from equilake.operators.columns import evaluate_once
-from equilake.operators.keyed import broadcast_if_small
 from equilake.schemas import FILING_FIELDS
 
 _FACT_ENTRY = (
@@ -125,12 +124,6 @@ def newest_usable(screened: DataFrame, by: str = "ticker") -> DataFrame:
     return screened.groupBy(by).agg(F.max(usable_id).alias("response_id"))
 
 
-def with_payloads(picks: DataFrame, responses: DataFrame) -> DataFrame:
-    """Add the `payload` of each picked `response_id`, and the response's other missing columns."""
-    missing = [name for name in responses.columns if name not in picks.columns]
-    return responses.select("response_id", *missing).join(broadcast_if_small(picks), "response_id")
-
-
 def _documents(responses: DataFrame, feed: Feed) -> DataFrame:
     parsed = evaluate_once(responses, document=parse_json(F.col("payload"), feed.schema))
     return parsed.where(feed.is_complete(F.col("document"))).drop("payload")
@@ -167,13 +160,12 @@ def filing_rows(responses: DataFrame) -> DataFrame:
 
 
 def quote_rows(responses: DataFrame) -> DataFrame:
-    """Replace each chart `payload` by a row per timed quote, dated in UTC, with its `position`."""
+    """Replace each chart `payload` by a row per quote: its `position`, `seconds` and UTC day."""
     quotes = _zipped(_documents(responses, CHART_FEED), _chart_arrays(F.col("document")))
     return (
         quotes.where(F.col("seconds").isNotNull())
         .withColumn("trade_date", utc_day(F.col("seconds")))
         .withColumn("year_month_day", date_key(F.col("trade_date")))
-        .drop("seconds")
     )
 
 

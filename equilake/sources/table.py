@@ -1,6 +1,8 @@
 """A Parquet table under a declared schema that can be appended to, overwritten and upserted."""
 
-from collections.abc import Callable, Sequence
+import posixpath
+from collections import Counter
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -9,15 +11,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equilake.operators.columns import as_frame, conform, empty_frame
-from equilake.operators.keyed import broadcast_if_small, join_on
-from equilake.operators.upsert import upsert
-from equilake.schemas import VERSION, TableSpec
+from equilake.operators.keyed import broadcast_if_small, is_small, join_on, union_all
+from equilake.operators.upsert import Upsert, typed_like, upsert
+from equilake.schemas import VERSION, VERSIONS, TableSpec
 from equilake.session import default_settings, materialize
 from equilake.sources.files import Move, Staging
+from equilake.sources.layout import BLANK_FOLDER, Layout, file_schema, with_exact_values
 
-_BUCKET_PREFIX = "ticker_bucket_of_"
-# The folder name that Spark gives to an empty partition value.
-_BLANK_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+# A change rewrites whole files, so this bounds what one changed row can cost.
+ROWS_PER_FILE = 250_000
+
+_FILE = "_file"
 _WHOLE_MARK = "_HOLDS_ALL_ROWS"
 # On a mounted disk Hadoop would add a checksum file to every file, though Parquet has its own.
 _NO_CHECKSUM_FILES = {
@@ -35,39 +39,22 @@ def listing_settings(spark: SparkSession) -> dict[str, str]:
 
 
 @dataclass(frozen=True)
-class _Layout:
-    """How tickers map to folders: one each, or hashed into so many `buckets`."""
-
-    buckets: int | None
-
-    @classmethod
-    def of_folder(cls, name: str) -> "_Layout":
-        column = name.partition("=")[0]
-        return cls(None if column == "ticker" else int(column.removeprefix(_BUCKET_PREFIX)))
-
-    @property
-    def column(self) -> str:
-        return f"{_BUCKET_PREFIX}{self.buckets}" if self.buckets else "ticker"
-
-    @property
-    def value(self) -> Column:
-        return F.pmod(F.hash("ticker"), F.lit(self.buckets)) if self.buckets else F.col("ticker")
-
-    def gather(self, rows: DataFrame) -> DataFrame:
-        """Bring a folder's rows into one task, yet split a hot folder among several.
+class StagedChange:
+    """Rows written under `path`, and the moves that will make them part of their table."""
 
-        Buckets use the shuffle's own hash, so each of them gets a shuffle partition to itself.
-        """
-        partitions = [self.buckets] if self.buckets else []
-        return rows.hint("rebalance", *partitions, "ticker")
+    path: str
+    moves: list[Move]
 
 
 @dataclass(frozen=True)
-class StagedAppend:
-    """Rows written under `path`, and the moves that will make them part of their table."""
+class Renewal:
+    """Columns that `derive` works out from all rows of a `group`, such as a mean.
 
-    path: str
-    moves: list[Move]
+    The group is given as named expressions over the table's key.
+    """
+
+    group: Mapping[str, Column]
+    derive: Transform
 
 
 class Table:
@@ -87,53 +74,68 @@ class Table:
         staging: Staging,
         buckets: int | None = None,
         archived: Callable[[], DataFrame] | None = None,
+        rows_per_file: int = ROWS_PER_FILE,
     ) -> None:
         self.spec = spec
         self.path = f"{staging.root}/{spec.name}"
         self._spark = spark
         self._staging = staging
         self._files = staging.files
-        self._buckets = buckets
+        self._buckets = buckets if spec.by_ticker else None
         self._archived = archived
+        self._rows_per_file = rows_per_file
 
     def exists(self) -> bool:
         self._staging.recover()
         return self._files.exists(self.path)
 
     def has_files(self) -> bool:
-        return self.exists() and bool(self._files.names(self.path))
+        return self.exists() and self._files.any_name(self.path) is not None
+
+    def layout(self) -> Layout:
+        folder = self._files.any_name(self.path)
+        return Layout.of_folder(self.spec, folder) if folder else Layout(self.spec, self._buckets)
 
     def read(self) -> DataFrame:
         """All rows, as a frame that is good until the next rewrite. A missing table is empty."""
         self._staging.recover()
-        return self._with_archived(self.scan(self.path))
+        return self.with_archived(self.scan(self.path))
+
+    def read_partition(self, value: object) -> DataFrame:
+        """The rows with one value in the partition column. Only their folder is listed."""
+        self._staging.recover()
+        folder = self.layout().folder_of(self._spark, value)
+        found = [folder] if self._files.exists(f"{self.path}/{folder}") else []
+        column = F.col(self.spec.partition_by)
+        rows = self.with_archived(self.scan(self.path, found))
+        return rows.where(column.isNull() if value is None else column == value)
 
     def read_tickers(self, tickers: DataFrame) -> DataFrame:
-        """The rows of `tickers`. Only their folders are listed and opened."""
+        """The rows of `tickers`. Unless they are very many, only their folders are opened."""
         tickers = materialize(tickers.select("ticker").distinct())
-        rows = self._with_archived(self.scan(self.path, self._folders_of(tickers)))
+        rows = self.with_archived(self._locate(tickers).drop(_FILE))
         return join_on(rows, broadcast_if_small(tickers), ["ticker"], "left_semi")
 
-    def scan(self, path: str, folders: Sequence[str] | None = None) -> DataFrame:
-        """Read `path`, or some of its partition folders, under the table's schema."""
-        paths = [path] if folders is None else [f"{path}/{folder}" for folder in folders]
-        if not paths or not self._files.exists(path):
+    def scan(self, path: str, entries: Sequence[str] | None = None) -> DataFrame:
+        """Read `path`, or some of the folders and files below it, under the table's schema."""
+        if entries == [] or not self._files.exists(path):
             return empty_frame(self._spark, self.spec.schema)
-        with default_settings(self._spark, listing_settings(self._spark)):
-            rows = self._spark.read.schema(self.spec.schema).load(paths, "parquet", basePath=path)
-        if self.spec.by_ticker and self._files.exists(f"{path}/ticker={_BLANK_FOLDER}"):
-            rows = rows.fillna({"ticker": ""})
-        return conform(rows, self.spec.schema)
+        return conform(self._open(path, entries), self.spec.schema)
+
+    def with_archived(self, rows: DataFrame) -> DataFrame:
+        """Add the archived rows, if they haven't moved into the table yet."""
+        if not self._leans_on_archive():
+            return rows
+        return rows.unionByName(conform(self._archived(), self.spec.schema, VERSIONS))
 
     def overwrite(self, rows: DataFrame | pd.DataFrame, files: int | None = None) -> None:
         """Replace all rows, which may derive from the table itself.
 
-        `files` sets the number of files of a table that isn't split by ticker.
+        `files` sets the number of files of a table that isn't partitioned.
         """
         self._staging.recover()
         change = self._staging.new_path(self.spec.name)
-        rows = as_frame(self._spark, rows, self.spec.schema)
-        self._write(rows.repartition(files) if files else rows, f"{change}/new")
+        self._write(as_frame(self._spark, rows, self.spec.schema), f"{change}/new", files=files)
         self._files.write_text(f"{change}/new/{_WHOLE_MARK}", "")
         retire = [(self.path, f"{change}/replaced")] if self.exists() else []
         self._staging.publish(retire, [(f"{change}/new", self.path)])
@@ -148,102 +150,136 @@ class Table:
         """Add rows, all or none. Without any rows the table is left as it is."""
         self._staging.publish(self.stage_append(rows).moves)
 
-    def stage_append(self, rows: DataFrame | pd.DataFrame, grouped: bool = False) -> StagedAppend:
+    def stage_append(self, rows: DataFrame | pd.DataFrame, grouped: bool = False) -> StagedChange:
         """Write rows without publishing them, so that several tables can change together.
 
         `grouped` says that each ticker's rows lie in one task already, which saves the shuffle.
         """
         self._staging.recover()
-        staged = self._staging.new_path(self.spec.name)
-        self._write(as_frame(self._spark, rows, self.spec.schema), staged, grouped)
-        written, present = self._files.names(staged), set(self._files.names(self.path))
-        if not written or (not self.spec.by_ticker and self.scan(staged).isEmpty()):
-            return StagedAppend(staged, [])
-        if not self.exists():
-            return StagedAppend(staged, [(staged, self.path)])
-        entries = [name for name in written if name not in present]
-        for folder in present.intersection(written):
-            entries += [f"{folder}/{name}" for name in self._files.names(f"{staged}/{folder}")]
-        return StagedAppend(staged, [(f"{staged}/{e}", f"{self.path}/{e}") for e in entries])
+        return self._stage(as_frame(self._spark, rows, self.spec.schema), [], grouped)
 
     def rewrite(self, tickers: DataFrame, transform: Transform) -> None:
-        """Replace the folders of `tickers` by `transform` of their rows; leave the others alone.
+        """Replace the files that hold `tickers` by `transform` of their rows; keep all others.
 
-        `transform` must keep rows of other tickers that it is given, and add none for them.
+        `transform` must keep the rows of other tickers that it is given.
         """
+        self._staging.publish(self.stage_rewrite(tickers, transform).moves)
+
+    def stage_rewrite(self, tickers: DataFrame, transform: Transform) -> StagedChange:
+        """Like `rewrite`, but unpublished, so that several tables can change together."""
         self.adopt_archive()
-        change = self._staging.new_path(self.spec.name)
-        folders = self._folders_of(tickers)
-        self._write(transform(self.scan(self.path, folders)), f"{change}/new")
-        written = self._files.names(f"{change}/new")
-        unread = set(self._files.names(self.path)).difference(folders).intersection(written)
-        if unread:
-            raise ValueError(f"The rewrite has rows for {min(unread)}, which it did not read.")
-        self._staging.publish(
-            [(f"{self.path}/{name}", f"{change}/replaced/{name}") for name in folders],
-            [(f"{change}/new/{name}", f"{self.path}/{name}") for name in written],
-        )
+        tickers = materialize(tickers.select("ticker").distinct())
+        files = self._files_with(self._locate(tickers), tickers)
+        return self._stage(transform(self.scan(self.path, files)), files)
 
     def upsert(
-        self, updates: DataFrame, version: str = VERSION, then: Transform = lambda rows: rows
+        self, updates: DataFrame, version: str = VERSION, renewal: Renewal | None = None
     ) -> None:
-        """Apply `updates`, one per key, and pass the rewritten tickers' rows through `then`.
+        """Apply `updates`, one per key, and carry out a `renewal` in the groups that changed.
 
-        Where the key lacks the ticker, an update can move a row to another ticker. The folder that
-        the row leaves is then rewritten as well.
+        A scan of the keys finds the files in which a row changes. Only those are read whole and
+        replaced; new keys go into new files. Where the key lacks the ticker, an update can move a
+        row to another ticker.
         """
         key = self.spec.key
-        updates = materialize(updates)
+        updates = materialize(typed_like(updates, self.spec.schema))
         if updates.isEmpty():
             return
-
-        def merged(stored: DataFrame) -> DataFrame:
-            return then(upsert(stored, updates, key, version))
-
-        if not (self.spec.by_ticker and self.exists()) or self._leans_on_archive():
-            self.overwrite(merged(self.read()))
+        if not self.exists() or self._leans_on_archive():
+            rows = upsert(self.read(), updates, key, version)
+            self.overwrite(renewal.derive(materialize(rows)) if renewal else rows)
             return
-        tickers = updates.select("ticker")
-        if "ticker" not in key:
-            keys = broadcast_if_small(updates.select(*key))
-            matched = join_on(self.read(), keys, key, "left_semi")
-            tickers = materialize(tickers.union(matched.select("ticker")).distinct())
-        self.rewrite(tickers, merged)
+
+        located = self._locate(updates if self.spec.by_ticker and "ticker" in key else None)
+        change = Upsert.plan(located, updates, key, version, places=[_FILE])
+        if renewal is None:
+            files = self._names_of(change.changed)
+            rows = change.apply(self.scan(self.path, files))
+        else:
+            keys = union_all(change.changed.select(*key), change.inserted.select(*key))
+            groups = materialize(keys.withColumns(renewal.group).select(*renewal.group).distinct())
+            files = self._files_with(located.withColumns(renewal.group), groups)
+            rows = _renewed(change.apply(self.scan(self.path, files)), groups, renewal)
+        self._staging.publish(self._stage(rows, files).moves)
 
     def _leans_on_archive(self) -> bool:
         return self._archived is not None and not self._files.exists(f"{self.path}/{_WHOLE_MARK}")
 
-    def _with_archived(self, rows: DataFrame) -> DataFrame:
-        if not self._leans_on_archive():
-            return rows
-        return rows.unionByName(conform(self._archived(), self.spec.schema, [VERSION]))
-
-    def _layout(self) -> _Layout:
-        folders = self._files.names(self.path)
-        return _Layout.of_folder(folders[0]) if folders else _Layout(self._buckets)
-
-    def _folders_of(self, tickers: DataFrame) -> list[str]:
-        """The existing folders that hold `tickers`. It collects one value per folder, no rows."""
-        if not self.exists():
-            return []
-        values = tickers.select(self._layout().value.cast("string")).distinct().collect()
-        wanted = {value or _BLANK_FOLDER for (value,) in values}
-        names = self._files.names(self.path)
-        return [name for name in names if unquote(name.partition("=")[2]) in wanted]
-
-    def _write(self, rows: DataFrame, path: str, grouped: bool = False) -> None:
-        rows = conform(rows, self.spec.schema, [VERSION])
-        if not self.spec.by_ticker:
-            rows.write.parquet(path)
+    def _open(self, path: str, entries: Sequence[str] | None = None) -> DataFrame:
+        paths = [path] if entries is None else [f"{path}/{entry}" for entry in entries]
+        reader = self._spark.read.schema(file_schema(self.spec))
+        with default_settings(self._spark, listing_settings(self._spark)):
+            rows = reader.load(paths, "parquet", basePath=path)
+        rows = rows.withColumn(_FILE, F.col("_metadata.file_path"))
+        if self.spec.by_ticker and self._files.exists(f"{path}/ticker={BLANK_FOLDER}"):
+            rows = rows.fillna({"ticker": ""})
+        return with_exact_values(rows, self.spec)
+
+    def _locate(self, tickers: DataFrame | None) -> DataFrame:
+        """The table's own rows with their file, leaving out folders that can't hold `tickers`."""
+        if not self.has_files():
+            return self.scan(self.path, []).withColumn(_FILE, F.lit(""))
+        rows, layout = self._open(self.path), self.layout()
+        if tickers is not None and layout.column in rows.columns:
+            folders = tickers.select(layout.folder_value(F.col("ticker")).alias("_folder"))
+            # Spark prunes folders by a broadcast join only if that side has a filter to show.
+            folders = folders.distinct().where(F.col("_folder").cast("string") >= "")
+            if is_small(folders):
+                in_folder = F.col(layout.column) == F.col("_folder")
+                rows = rows.join(F.broadcast(folders), in_folder, "left_semi")
+        return rows.select(*self.spec.schema.names, _FILE)
+
+    def _files_with(self, located: DataFrame, wanted: DataFrame) -> list[str]:
+        """The files with a row that agrees with a row of `wanted` in all of its columns."""
+        held = located.select(*wanted.columns, _FILE).distinct()
+        return self._names_of(join_on(held, broadcast_if_small(wanted), wanted.columns, "semi"))
+
+    def _names_of(self, located: DataFrame) -> list[str]:
+        """The paths below the table of the rows' files, which are about to be renamed."""
+        name = F.substring_index(_FILE, "/", -2 if self.spec.partition_by else -1)
+        return sorted(unquote(path) for (path,) in located.select(name).distinct().collect())
+
+    def _stage(self, rows: DataFrame, replaced: list[str], grouped: bool = False) -> StagedChange:
+        staged = self._staging.new_path(self.spec.name)
+        self._write(rows, staged, grouped)
+        written = self._files.names(staged, depth=2 if self.spec.partition_by else 1)
+        if not self.spec.partition_by and self.scan(staged).isEmpty():
+            written = []
+        if written and not self.exists():
+            return StagedChange(staged, [(staged, self.path)])
+        moves = [
+            (f"{self.path}/{old}", f"{staged}/_replaced/{number}")
+            for number, old in enumerate(self._with_emptied_folders(replaced, written))
+        ]
+        moves += [(f"{staged}/{new}", f"{self.path}/{new}") for new in written]
+        return StagedChange(staged, moves)
+
+    def _with_emptied_folders(self, replaced: list[str], written: list[str]) -> list[str]:
+        """The files `replaced`, with a whole folder in their place if it would be left empty."""
+        losses = Counter(map(posixpath.dirname, replaced))
+        unfilled = losses.keys() - map(posixpath.dirname, written) - {""}
+        emptied = {f for f in unfilled if len(self._files.names(f"{self.path}/{f}")) == losses[f]}
+        return [*sorted(emptied), *(f for f in replaced if posixpath.dirname(f) not in emptied)]
+
+    def _write(
+        self, rows: DataFrame, path: str, grouped: bool = False, files: int | None = None
+    ) -> None:
+        rows = conform(rows, self.spec.schema, VERSIONS)
+        options = {"maxRecordsPerFile": 0 if files else self._rows_per_file, **_NO_CHECKSUM_FILES}
+        if not self.spec.partition_by:
+            (rows.repartition(files) if files else rows).write.options(**options).parquet(path)
             return
-        layout = self._layout()
-        ticker = F.coalesce("ticker", F.raise_error(f"A row of {self.spec.name} has no ticker."))
-        rows = rows.withColumn("ticker", ticker)
-        if layout.buckets or not grouped:
-            rows = layout.gather(rows)
-        rows = rows.withColumn(layout.column, layout.value)
-        writer = rows.sortWithinPartitions(layout.column, "ticker").write.partitionBy(layout.column)
+        layout = self.layout()
+        writer = layout.arrange(rows, grouped).write.partitionBy(layout.column)
         # Opening files costs more than filling them, so even few bytes should use all cores.
         busy_cores = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
         with default_settings(rows.sparkSession, busy_cores):
-            writer.options(**_NO_CHECKSUM_FILES).parquet(path)
+            writer.options(**options).parquet(path)
+
+
+def _renewed(rows: DataFrame, groups: DataFrame, renewal: Renewal) -> DataFrame:
+    """Derive columns anew in `groups`, which `rows` hold whole. Other groups may be incomplete."""
+    marks = broadcast_if_small(groups).withColumn("_is_due", F.lit(True))
+    marked = materialize(join_on(rows.withColumns(renewal.group), marks, groups.columns, "left"))
+    due, others = marked.where("_is_due"), marked.where("_is_due IS NULL")
+    return renewal.derive(due.select(*rows.columns)).unionByName(others.select(*rows.columns))

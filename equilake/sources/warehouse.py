@@ -1,13 +1,17 @@
 """The warehouse: one folder with a table in each subfolder."""
 
+from typing import TYPE_CHECKING
+
 from pyspark.sql import DataFrame, SparkSession
 
 from equilake.schemas import WAREHOUSE_TABLES, TableSpec
 from equilake.session import scratch_folder, shuffle_partitions
-from equilake.sources.data_folder import DataFolder
 from equilake.sources.derived import DERIVATIONS
 from equilake.sources.files import Staging
-from equilake.sources.table import StagedAppend, Table
+from equilake.sources.table import ROWS_PER_FILE, StagedChange, Table
+
+if TYPE_CHECKING:
+    from equilake.sources.data_folder import DataFolder
 
 
 class Warehouse:
@@ -25,34 +29,50 @@ class Warehouse:
         spark: SparkSession,
         root: str,
         *,
-        archive: DataFolder | None = None,
+        archive: "DataFolder | None" = None,
         buckets: int | None = None,
+        rows_per_file: int = ROWS_PER_FILE,
         read_only: bool = False,
     ) -> None:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self._archive = archive
         self._buckets = buckets
+        self._rows_per_file = rows_per_file
         self._staging = Staging(spark, self.root, read_only)
 
+    @classmethod
+    def open(
+        cls, spark: SparkSession, root: str, archive: "DataFolder | None" = None
+    ) -> "Warehouse":
+        """An existing warehouse, to query. A path that holds none is an error, not an empty one."""
+        warehouse = cls(spark, root, archive=archive, read_only=True)
+        if not warehouse.exists():
+            raise FileNotFoundError(f"There is no warehouse at {root}.")
+        return warehouse
+
     @classmethod
     def scratch(
-        cls, spark: SparkSession, archive: DataFolder | None = None, *, bucketed: bool = False
+        cls, spark: SparkSession, archive: "DataFolder | None" = None, *, bucketed: bool = False
     ) -> "Warehouse":
         """A new warehouse in the shared folder, with a bucket per shuffle partition if asked."""
         buckets = shuffle_partitions(spark) if bucketed else None
         return cls(spark, scratch_folder(spark), archive=archive, buckets=buckets)
 
+    def exists(self) -> bool:
+        """Whether any of the five standard tables has been written."""
+        return any(self._staging.files.exists(f"{self.root}/{name}") for name in WAREHOUSE_TABLES)
+
     def table(self, table: TableSpec | str) -> Table:
         """Open a table by its spec, or one of the five standard tables by its name."""
         spec = WAREHOUSE_TABLES[table] if isinstance(table, str) else table
         archive, derive = self._archive, DERIVATIONS.get(spec.name)
-        archived = (lambda: derive(archive.read(spec.name))) if archive and derive else None
-        return Table(self.spark, spec, self._staging, self._buckets, archived)
+        archived = (lambda: derive(archive.read_if_any(spec.name))) if archive and derive else None
+        return Table(self.spark, spec, self._staging, self._buckets, archived, self._rows_per_file)
 
     def read(self, table: TableSpec | str) -> DataFrame:
         return self.table(table).read()
 
-    def publish(self, *appends: StagedAppend) -> None:
-        """Make staged appends visible together: after a stop, all of them apply or none."""
-        self._staging.publish([move for append in appends for move in append.moves])
+    def publish(self, *changes: StagedChange) -> None:
+        """Make staged changes visible together: after a stop, all of them apply or none."""
+        self._staging.publish([move for change in changes for move in change.moves])

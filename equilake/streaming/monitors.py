@@ -4,10 +4,11 @@ Each function starts a query and returns it. With `every` (such as "1 minute") i
 without, it stops once it has caught up. Arrival order, batch sizes and restarts change no result.
 """
 
+import math
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,23 +21,29 @@ from equilake.analytics.periods import (
     dated_facts,
 )
 from equilake.functions.dates import SECONDS_PER_DAY, epoch_seconds, real_utc_time
-from equilake.operators.keyed import broadcast_if_small, join_on, last_per_key, union_all
+from equilake.operators.keyed import (
+    broadcast_if_small,
+    join_on,
+    last_per_key,
+    union_all,
+    within_range_of,
+)
 from equilake.schemas import FACTS, PRICES, TableSpec, columns
-from equilake.session import materialize
+from equilake.session import materialize, shuffle_partitions
 from equilake.sources.derived import document_link
 from equilake.sources.warehouse import Warehouse
 from equilake.streaming.runner import (
-    EVENT_TIME,
     catch_up,
     keep_appending,
     keep_current,
+    lasting_number,
     once_per_update,
 )
 
 RESTATEMENT_BASELINE = TableSpec(
     "restatement_baseline",
     columns(PERIOD_FIELDS, stored_filed="date", stored_accession="string", stored_val="double"),
-    by_ticker=True,
+    partition_by="ticker",
 )
 RESTATEMENT_ALERTS = TableSpec(
     "restatement_alerts",
@@ -74,17 +81,17 @@ FILING_LAG = TableSpec(
     key=("fetch_day", "form"),
 )
 _CLOSE_FIELDS = columns(ticker="string", trade_date="date", close_price="double")
-BASELINE_CLOSES = TableSpec("baseline_closes", _CLOSE_FIELDS, by_ticker=True)
+BASELINE_CLOSES = TableSpec("baseline_closes", _CLOSE_FIELDS, partition_by="ticker")
 STREAMED_CLOSES = TableSpec(
     "streamed_closes",
     columns(_CLOSE_FIELDS, update_id="long"),
     key=("ticker", "trade_date"),
-    by_ticker=True,
+    partition_by="ticker",
 )
 PRICE_MOVE_ALERTS = TableSpec(
     "price_move_alerts",
     columns(_CLOSE_FIELDS, previous_date="date", previous_close="double", price_move="double"),
-    by_ticker=True,
+    partition_by="ticker",
 )
 
 _PAIRING_WINDOW = timedelta(hours=48)
@@ -112,7 +119,7 @@ def stream_restatement_alerts(
             changes.where(F.col("filed") >= F.col("stored_filed"))
             .where(F.col("val") != F.col("stored_val"))
             .distinct()
-            .join(alerts.read(), "update_id", "left_anti")
+            .join(within_range_of(alerts.read(), arrived, "update_id"), "update_id", "left_anti")
         )
         alerts.append(new_alerts)
 
@@ -125,20 +132,21 @@ def stream_facts_with_filings(
     fact_updates: DataFrame,
     filing_updates: DataFrame,
     every: str | None = None,
-    max_delay: timedelta | None = None,
-    salts: int = 8,
 ) -> StreamingQuery:
     """Append to `linked_facts` each fact with each version of its filing fetched within 48 hours.
 
     Adaptive execution doesn't reach a join of two streams, so a filing's facts are spread over
-    `salts` keys by hand, and the filing is sent to each. The number must not change on a restart.
+    several salts by hand, and the filing is sent to each. More salts shorten a hot filing's task
+    but store every filing more often; the root of the number of partitions balances the two.
     """
+    first_choice = math.ceil(2 * math.sqrt(shuffle_partitions(warehouse.spark)))
+    salts = lasting_number(warehouse, LINKED_FACTS, "salts", first_choice)
     filing = ["ticker", "accession_number"]
     delivery = ["update_id", "fetched_at"]
 
     def side(updates: DataFrame, name: str) -> DataFrame:
-        names = {column: f"{name}_{column}" for column in (*delivery, EVENT_TIME)}
-        return once_per_update(updates, max_delay).withColumnsRenamed(names)
+        names = {column: f"{name}_{column}" for column in delivery}
+        return once_per_update(updates).withColumnsRenamed(names)
 
     facts = side(fact_updates.select(*delivery, *filing, "fin_type", "end_date", "val"), "fact")
     filings = side(
@@ -148,23 +156,13 @@ def stream_facts_with_filings(
         filings.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))),
         [*filing, "salt"],
     )
-
-    def within(time: str, span: timedelta) -> Column:
-        fact_time, filing_time = F.col(f"fact_{time}"), F.col(f"filing_{time}")
-        return fact_time.between(filing_time - F.lit(span), filing_time + F.lit(span))
-
-    pairs = pairs.where(within("fetched_at", _PAIRING_WINDOW))
-    if max_delay is not None:
-        # This condition lets Spark drop old state. It is wider, as event time has daylight saving.
-        pairs = pairs.where(within(EVENT_TIME, _PAIRING_WINDOW + timedelta(hours=3)))
+    filed_at, span = F.col("filing_fetched_at"), F.lit(_PAIRING_WINDOW)
+    pairs = pairs.where(F.col("fact_fetched_at").between(filed_at - span, filed_at + span))
     return keep_appending(warehouse, LINKED_FACTS, pairs, every)
 
 
 def stream_filing_lag(
-    warehouse: Warehouse,
-    updates: DataFrame,
-    every: str | None = None,
-    max_delay: timedelta | None = None,
+    warehouse: Warehouse, updates: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep `filing_lag`: per day and form, the updates and their lag behind acceptance.
 
@@ -174,7 +172,7 @@ def stream_filing_lag(
     lag = epoch_seconds(F.col("fetched_at")) - epoch_seconds(accepted)
     lags = updates.select("update_id", "fetched_at", "form", lag.alias("lag"))
     daily = (
-        once_per_update(lags, max_delay)
+        once_per_update(lags)
         .groupBy(F.col("fetched_at").cast("date").alias("fetch_day"), "form")
         .agg(
             F.count("*").alias("update_count"),

@@ -1,20 +1,20 @@
 """What all streams share: checkpoints, triggers and the removal of repeated deliveries."""
 
-from collections.abc import Callable
-from datetime import timedelta
+import uuid
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from equilake.operators.columns import conform
 from equilake.schemas import TableSpec
 from equilake.session import default_settings, shuffle_partitions
-from equilake.sources.data_folder import DataFolder
+from equilake.sources.data_folder import DataDir, DataFolder
+from equilake.sources.files import Files
 from equilake.sources.warehouse import Warehouse
 
-EVENT_TIME = "event_time"
-
 # State lives on disk rather than on the heap, and a batch uploads only what it changed.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -24,19 +24,27 @@ _STATE_SETTINGS = {
 }
 
 
-def once_per_update(updates: DataFrame, max_delay: timedelta | None = None) -> DataFrame:
+def once_per_update(updates: DataFrame) -> DataFrame:
     """Drop repeated deliveries of an `update_id`.
 
-    The feeds promise no limit on lateness, so by default all ids are remembered and no update is
-    ever lost. `max_delay` bounds the state instead, at the price of ignoring updates later than it.
+    The feeds promise no limit on lateness, so all ids are remembered and no update is ever lost.
+    A stream gets no partial aggregation, so each task thins out its own copies before the shuffle.
     """
-    if max_delay is None:
-        return updates.dropDuplicates(["update_id"])
-    return (
-        updates.withColumn(EVENT_TIME, F.col("fetched_at").cast("timestamp"))
-        .withWatermark(EVENT_TIME, f"{int(max_delay.total_seconds())} seconds")
-        .dropDuplicates(["update_id", EVENT_TIME])
-    )
+
+    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["update_id"], return_index=True)[1])
+
+    return updates.mapInArrow(first_copies, updates.schema).dropDuplicates(["update_id"])
+
+
+def lasting_number(warehouse: Warehouse, table: TableSpec, name: str, first: int) -> int:
+    """A number that a stream's state depends on: `first` at its first start, and so ever after."""
+    files, path = Files(warehouse.spark, warehouse.root), f"{_checkpoint(warehouse, table)}.{name}"
+    if not files.exists(path):
+        files.write_text(draft := f"{path}.{uuid.uuid4().hex}", str(first))
+        files.move(draft, path)
+    return int(files.read_text(path))
 
 
 def keep_current(
@@ -63,7 +71,7 @@ def keep_appending(
 
 
 def catch_up(
-    spark: SparkSession, data_dir: str, start: Callable[..., StreamingQuery], *feeds: str
+    spark: SparkSession, data_dir: DataDir, start: Callable[..., StreamingQuery], *feeds: str
 ) -> Warehouse:
     """Run a stream over all landed files of `feeds`, into a new warehouse in the shared folder."""
     data = DataFolder(spark, data_dir)
@@ -72,12 +80,16 @@ def catch_up(
     return warehouse
 
 
+def _checkpoint(warehouse: Warehouse, table: TableSpec) -> str:
+    return f"{warehouse.root}/_checkpoints/{table.name}"
+
+
 def _start(
     writer: DataStreamWriter, warehouse: Warehouse, table: TableSpec, every: str | None
 ) -> StreamingQuery:
     """Look for new files at the interval `every`; without one, stop when all have been read."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    checkpoint = f"{warehouse.root}/_checkpoints/{table.name}"
+    checkpoint = _checkpoint(warehouse, table)
     partitions = {"spark.sql.shuffle.partitions": str(shuffle_partitions(warehouse.spark))}
     with default_settings(warehouse.spark, _STATE_SETTINGS | partitions):
         return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()

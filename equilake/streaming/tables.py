@@ -4,7 +4,7 @@ Each function starts a query and returns it. With `every` (such as "1 minute") i
 without, it stops once it has caught up. Arrival order, batch sizes and restarts change no result.
 """
 
-from datetime import timedelta
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from equilake.analytics.periods import PERIOD, PERIOD_FIELDS, dated_facts
 from equilake.jobs.cleanup import quarantine
-from equilake.jobs.merge import merge_facts, merge_filings, refresh_prices
+from equilake.jobs.merge import merge_facts, merge_filings, price_means, refresh_prices
 from equilake.operators.keyed import last_per_key
 from equilake.plans.bookmarks import filing_bookmarks
 from equilake.schemas import (
@@ -22,23 +22,16 @@ from equilake.schemas import (
     FILING_FIELDS,
     FILINGS,
     PRICE_FIELDS,
-    PRICE_MEAN_FIELDS,
     PRICES,
     VERSION,
     TableSpec,
     columns,
 )
-from equilake.sources.derived import with_chart_means
+from equilake.sources.data_folder import DataDir, DataFolder
 from equilake.sources.responses import CHART_FEED, quote_rows, screen
 from equilake.sources.warehouse import Warehouse
 from equilake.streaming.runner import catch_up, keep_current, once_per_update
 
-CHART_PRICES = TableSpec(
-    "chart_prices",
-    columns(PRICE_FIELDS, PRICE_MEAN_FIELDS, response_id="long"),
-    key=PRICES.key,
-    by_ticker=True,
-)
 BOOKMARKS = TableSpec(
     "filing_bookmarks",
     columns(ticker="string", min_time="string", max_time="string", widened="boolean"),
@@ -55,7 +48,7 @@ LATEST_FACTS = TableSpec(
         update_count="long",
     ),
     key=PERIOD,
-    by_ticker=True,
+    partition_by="ticker",
 )
 
 
@@ -83,7 +76,7 @@ def stream_facts(
 def stream_charts(
     warehouse: Warehouse, responses: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep one price per ticker and day in `chart_prices`, from the newest chart that quotes it.
+    """Upsert into the price table each ticker's days, from the newest chart that quotes them.
 
     A quote without a price replaces nothing. Unusable responses go to the quarantine.
     """
@@ -93,11 +86,10 @@ def stream_charts(
         order = ["response_id", "position"]
         quotes = quote_rows(batch).where(F.col("adj_close").isNotNull())
         newest = last_per_key(quotes.select(*PRICE_FIELDS.names, *order), PRICES.key, order)
-        warehouse.table(CHART_PRICES).upsert(
-            newest.drop("position"), version="response_id", then=with_chart_means
-        )
+        warehouse.table(PRICES).upsert(newest.drop("position"), "response_id", price_means())
 
-    return keep_current(warehouse, CHART_PRICES, responses, ingest, every)
+    # The stream of price updates fills the same table, and must not share its checkpoint.
+    return keep_current(warehouse, replace(PRICES, name="chart_prices"), responses, ingest, every)
 
 
 def stream_bookmarks(
@@ -128,56 +120,51 @@ def stream_bookmarks(
 
 
 def stream_latest_facts(
-    warehouse: Warehouse,
-    updates: DataFrame,
-    every: str | None = None,
-    max_delay: timedelta | None = None,
+    warehouse: Warehouse, updates: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep each period's current value in `latest_facts`, with the number of updates it has had.
 
     The filing date decides before the update id, so resending an old filing displaces nothing.
     """
-    reports = dated_facts(updates).select(
-        *PERIOD, "val", "accession_number", "filed", "update_id", "fetched_at"
-    )
+    reports = dated_facts(updates).select(*PERIOD, "val", "accession_number", "filed", "update_id")
     current = last_per_key(
-        once_per_update(reports, max_delay).select(*reports.drop("fetched_at").columns),
-        PERIOD,
-        ["filed", "update_id"],
-        F.count("*").alias("update_count"),
+        once_per_update(reports), PERIOD, ["filed", "update_id"], F.count("*").alias("update_count")
     )
     store = partial(warehouse.table(LATEST_FACTS).upsert, version="update_count")
     return keep_current(warehouse, LATEST_FACTS, current, store, every)
 
 
-def run_stream_price_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_stream_price_upsert(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Stream the price updates into the stored prices, and return the table."""
     warehouse = catch_up(spark, data_dir, stream_prices, "price_updates")
     return warehouse.read(PRICES).select(*PRICE_FIELDS.names, VERSION)
 
 
-def run_stream_filing_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_stream_filing_upsert(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Stream the filing updates into the stored filings, and return the table."""
     warehouse = catch_up(spark, data_dir, stream_filings, "filing_updates")
     return warehouse.read(FILINGS).select(*FILING_FIELDS.names, VERSION)
 
 
-def run_stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_stream_fact_upsert(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Stream the fact updates into the stored facts, and return the table."""
     warehouse = catch_up(spark, data_dir, stream_facts, "fact_updates")
     return warehouse.read(FACTS).select(*FACT_FIELDS.names, VERSION)
 
 
-def run_stream_chart_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the landed charts into a table of daily prices with means, and return it."""
-    return catch_up(spark, data_dir, stream_charts, "chart_responses").read(CHART_PRICES)
+def run_stream_chart_ingest(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Stream the landed charts into an empty price table, and return it with its means."""
+    warehouse = Warehouse.scratch(spark, bucketed=True)
+    charts = DataFolder(spark, data_dir).stream(CHART_FEED.table)
+    stream_charts(warehouse, charts).awaitTermination()
+    return warehouse.read(PRICES).drop(VERSION)
 
 
-def run_stream_filing_bookmarks(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_stream_filing_bookmarks(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Stream the filing updates into the bookmarks, and return them."""
     return catch_up(spark, data_dir, stream_bookmarks, "filing_updates").read(BOOKMARKS)
 
 
-def run_stream_latest_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_stream_latest_facts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Stream the fact updates into a table of current values, and return it."""
     return catch_up(spark, data_dir, stream_latest_facts, "fact_updates").read(LATEST_FACTS)

@@ -2,12 +2,13 @@
 
 import json
 import os
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
 
 from equilake import DataFolder, Warehouse
+from equilake.catalog import jobs
 from equilake.cli import main
 from equilake.jobs import explore
 from equilake.jobs.cleanup import RESPONSE_QUARANTINE, reject_responses
@@ -15,10 +16,12 @@ from equilake.jobs.intake import LOAD_LOG
 from equilake.jobs.load import Loader
 from equilake.jobs.refresh import refresh_facts, refresh_filings
 from equilake.plans.bookmarks import filing_bookmarks, run_ingested_tickers
-from equilake.plans.fetches import load_plan_batches
+from equilake.plans.fetches import Period, load_plan_batches, run_fetch_requests
+from equilake.quality.company_numbers import listed_numbers
 from equilake.schemas import CONSTITUENTS, FACTS, FILINGS, PRICES, TICKER_DIRECTORY
-from equilake.sources.responses import FACTS_FEED, FEEDS
-from tests.support import assert_rows, data_files, stopped_at_move, write_data_folder
+from equilake.sources.responses import FACTS_FEED, FEEDS, SUBMISSIONS_FEED
+from equilake.streaming.tables import stream_charts
+from tests.support import assert_rows, data_files, settings, stopped_at_move, write_data_folder
 
 # All companies and documents here are made up for the tests.
 ENTRY = {"start": "2021-01-01", "end": "2021-03-31", "val": 5, "accn": "1-1"}
@@ -86,7 +89,7 @@ def assert_fully_loaded(warehouse):
     assert_rows(filings, [("007", LINK, "20210331"), ("007", None, "20210401")])
     assert_rows(
         warehouse.read(PRICES),
-        [("007", "20210331", 2.0, 2.0, 2.0, None), ("007", "20210401", 3.0, 3.0, 3.0, None)],
+        [("007", "20210331", 2.0, 2.0, 2.0, None, 7), ("007", "20210401", 3.0, 3.0, 3.0, None, 7)],
     )
 
 
@@ -121,6 +124,121 @@ def test_a_stopped_load_can_be_started_again(spark, warehouse, landing, stop):
     assert_fully_loaded(warehouse)
 
 
+def download(folder, oldest_first, first_second):
+    for second, (name, text) in enumerate(oldest_first.items(), first_second):
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text(text)
+        os.utime(folder / name, (0, second))
+
+
+def test_a_second_cycle_of_landing_loading_and_querying(spark, tmp_path):
+    data, lake = ["--data", str(tmp_path / "data")], ["--warehouse", str(tmp_path / "lake")]
+    yearly = FACTS_BODY.replace("2021-01-01", "2020-04-01")
+    later = submissions(RECENT | {"filingDate": ["2021-05-01", "2022-02-02"]})
+    first = {"facts/007_7.json": yearly, "submissions/007_7.json": submissions(RECENT)}
+    second = {"facts/007_7.json": yearly.replace("5", "6"), "submissions/2/007_7.json": later}
+
+    def land(files, first_second):
+        download(tmp_path / "downloads", files, first_second)
+        main(["land", str(tmp_path / "downloads"), *data])
+
+    def answer(job):
+        main(["run", job, *lake, "--output", str(tmp_path / job)])
+        return spark.read.parquet(str(tmp_path / job))
+
+    land(first | {"lists/members.html": PAGE}, NOON_30_MARCH)
+    main(["load", *data, *lake])
+    land(second | {"lists/members.html": PAGE}, NOON_30_MARCH + 60)
+    land({}, 0)
+    main(["refresh", *data, *lake])
+
+    landed = DataFolder(spark, tmp_path / "data")
+    assert_rows(landed.read("submission_responses").select("response_id"), [(1,), (2,)])
+    assert_rows(landed.read("reference_files").select("file_id"), [(2,)])
+    assert_rows(answer("filing_bookmarks"), [("007", "2022-02-02", "2021-03-31")])
+    assert_rows(answer("annual_statements").select("ticker", "revenues"), [("007", 6.0)])
+
+
+@pytest.mark.parametrize("job", ["latest_fact_values", "filing_bookmarks", "facts_prices_filings"])
+def test_a_folder_without_the_tables_is_an_error(spark, tmp_path, job):
+    with pytest.raises(FileNotFoundError, match="no table"):
+        jobs()[job](spark, str(tmp_path))
+    with pytest.raises(FileNotFoundError, match="no warehouse"):
+        main(["run", job, "--warehouse", str(tmp_path)])
+
+
+def test_a_job_takes_a_warehouse_in_place_of_a_data_folder(spark, loaded):
+    assert_rows(run_ingested_tickers(spark, loaded.root), [("007",)])
+    assert explore.run_facts_prices_filings(spark, loaded.root).count() == 1
+
+
+def test_streamed_charts_reach_the_main_join(warehouse, landing):
+    for feed in (FACTS_FEED, SUBMISSIONS_FEED):
+        Loader(warehouse, landing).append_feed(feed)
+    stream_charts(warehouse, landing.stream("chart_responses")).awaitTermination()
+    joined = explore.facts_prices_filings(warehouse)
+    assert_rows(joined, [("007", "Revenues", 5.0, 2.0, LINK, "20210331")])
+
+
+@pytest.mark.parametrize(
+    ("period", "prices"),
+    [
+        (Period.of_days(date(2021, 3, 31), date(2021, 4, 1)), [2.0, 3.0]),
+        (Period.lookback(1, datetime(2021, 3, 31, 12)), [1.0, 2.0]),
+        (Period.lookback(1, datetime(2022, 4, 2, 12, 0, 1)), [4.0]),
+        (Period.lookback(1, datetime(2021, 3, 30, 11, 59, 59)), []),
+    ],
+)
+def test_prices_are_loaded_for_a_period_with_both_ends(warehouse, landing, period, prices):
+    Loader(warehouse, landing).load_prices(period)
+    assert_rows(warehouse.read(PRICES).select("adj_close"), zip(prices))
+    assert warehouse.table(PRICES).exists() == bool(prices)
+
+
+def test_a_company_number_comes_from_the_stored_directory(spark, loaded, tmp_path):
+    assert_rows(listed_numbers(loaded, "007.B"), [("007.B", 7, "0000000007", None, 1)])
+    without_lists = Loader(loaded, DataFolder(spark, tmp_path))
+    assert_rows(without_lists.find_companies(["007", "7"]), [("007", 7), ("7", None)])
+
+
+def test_only_documents_that_a_load_would_take_are_requested(spark, tmp_path):
+    asked = ["MEMBER", "007.B", "WHOLE", "", " MEMBER ", "member", "UNKNOWN", None]
+    whole = [{"ticker": "WHOLE", "cik": 3, "filing_date": "1970-01-02"}]
+    folder = write_data_folder(
+        tmp_path / "data",
+        load_requests=[{"ticker": t, "requested_at": datetime(1994, 1, 19)} for t in asked],
+        constituents=[{"symbol": "MEMBER", "cik": 1}, {"symbol": "UNASKED", "cik": 2}],
+        reference_files=[{"file_id": 1, "kind": "tickers_json", "payload": json.dumps(DIRECTORY)}],
+        company_filings=[*whole, {"ticker": "HALF", "cik": 4, "filing_date": "1970-01-02"}],
+        company_facts=whole,
+        stock_prices=whole,
+    )
+    lookback = f"period1=0&period2={24 * 366 * 86400}&interval=1d"
+    ends = ("feed", "ticker", "substring_index(url, '/', -1)")
+    assert_rows(
+        run_fetch_requests(spark, folder).selectExpr(*ends),
+        [
+            *[(feed, "MEMBER", "CIK0000000001.json") for feed in ("facts", "submissions")],
+            *[(feed, "007.B", "CIK0000000007.json") for feed in ("facts", "submissions")],
+            *[("chart", ticker, f"{ticker}?{lookback}") for ticker in ("MEMBER", "007.B")],
+            ("facts", "HALF", "CIK0000000004.json"),
+            ("chart", "HALF", "HALF?period1=86400&period2=86400&interval=1d"),
+        ],
+    )
+    before_first_load = run_fetch_requests(spark, str(tmp_path))
+    assert_rows(before_first_load.select("feed"), [("index_html",), ("tickers_json",)])
+
+
+def test_a_ticker_read_by_path_is_exact_and_includes_the_archive(spark, tmp_path):
+    facts = [{"ticker": "0010", "val": 1.0}, {"ticker": "10", "val": 2.0}]
+    archive = DataFolder(spark, write_data_folder(tmp_path / "data", company_facts=facts))
+    warehouse = Warehouse(spark, tmp_path / "lake", archive=archive)
+    warehouse.table(FACTS).append(warehouse.read(FACTS))
+    with settings(spark, {"spark.sql.sources.partitionColumnTypeInference.enabled": "true"}):
+        found = explore.ticker_facts(warehouse, "0010")
+        assert_rows(found.select("ticker", "val"), [("0010", 1.0)] * 2)
+
+
 def test_downloaded_files_become_landing_tables(spark, warehouse, tmp_path):
     oldest_first = {
         "facts/z/007_7.json": FACTS_BODY.replace("5", "4"),
@@ -129,11 +247,7 @@ def test_downloaded_files_become_landing_tables(spark, warehouse, tmp_path):
         "facts/notes.txt": "ignored",
         "lists/members.html": PAGE,
     }
-    for second, (name, text) in enumerate(oldest_first.items()):
-        path = tmp_path / "downloads" / name
-        path.parent.mkdir(parents=True, exist_ok=True)
-        path.write_text(text)
-        os.utime(path, (0, NOON_30_MARCH + second))
+    download(tmp_path / "downloads", oldest_first, NOON_30_MARCH)
     main(["land", str(tmp_path / "downloads"), "--data", str(tmp_path / "data")])
 
     data = DataFolder(spark, tmp_path / "data")

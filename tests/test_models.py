@@ -79,3 +79,9 @@ def test_forecasts_do_not_depend_on_the_quarter_that_they_predict(spark):
     assert [row.forecast_revenues for row in altered] == pytest.approx(
         [row.forecast_revenues for row in plain]
     )
+
+
+def test_any_number_of_sectors_is_learned(spark):
+    concepts = {f"T{n}": [f"own{n // 2}", "common"] for n in range(1200)}
+    members = [(f"T{n}", f"S{n // 2}", n) for n in range(1200)]
+    assert_rows(held_out_accuracy(predictions(spark, concepts, members)), [(1200, 1.0)])

@@ -42,11 +42,11 @@ def components_of(nodes, edges):
 
 
 @pytest.mark.parametrize(
-    ("broadcast_bytes", "by_hash"),
-    [("1000", False), ("80", True), ("-1", False)],
+    ("broadcast_bytes", "shuffles"),
+    [("1000", False), ("80", True), ("-1", True)],
     ids=["updates fit", "only their hashes fit", "nothing fits"],
 )
-def test_upsert_updates_inserts_and_keeps(spark, broadcast_bytes, by_hash):
+def test_upsert_updates_inserts_and_keeps(spark, broadcast_bytes, shuffles):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
     stored = frame_of(
         spark,
@@ -62,7 +62,7 @@ def test_upsert_updates_inserts_and_keeps(spark, broadcast_bytes, by_hash):
     expected += [(None, 2, "x", 5), ("newer", 1, "x", 9), ("k", 1, "x", 1), ("new", 2, None, 5)]
     once = upsert(stored, updates, ["k"], "version")
     assert_rows(once, expected)
-    assert ("xxhash64" in final_plan(once)) == by_hash
+    assert ("_salt" in final_plan(once)) == shuffles
     assert_rows(upsert(once, updates, ["k"], "version"), expected)
 
 
@@ -225,9 +225,10 @@ def test_factors_stop_at_the_rank(spark):
     assert_rows(shares.distinct(), [(1, 10 / 11), (2, 1 / 11)])
 
 
-def test_factors_of_a_long_history_come_from_subspace_iteration(spark):
-    matrix = np.random.default_rng(17).normal(size=(200, 300))
-    factors = leading_factors(series_of(spark, pd.DataFrame(matrix.T).add_prefix("T")), 5, 100)
+@pytest.mark.parametrize("days", [750, 6000])
+def test_factors_are_found_in_plain_noise_of_any_length(spark, days):
+    matrix = np.random.default_rng(17).normal(size=(400, days))
+    factors = leading_factors(series_of(spark, pd.DataFrame(matrix.T).add_prefix("T")), 5)
     weights = factors.toPandas().pivot(index="day", columns="factor_no", values="day_weight")
     np.testing.assert_allclose(weights.T @ weights, np.eye(5), atol=1e-9)
     explained = ((matrix @ weights.to_numpy()) ** 2).sum(axis=0)

@@ -1,6 +1,8 @@
 """Properties of physical plans on which behaviour at scale rests."""
 
 import re
+from contextlib import ExitStack
+from pathlib import Path
 from unittest import mock
 
 import pytest
@@ -8,13 +10,15 @@ from pyspark.sql import functions as F
 
 from equilake import DataFolder, Warehouse
 from equilake.jobs.explore import facts_prices_filings
+from equilake.jobs.merge import refresh_prices
+from equilake.operators.columns import conform
 from equilake.operators.keyed import broadcast_if_small, join_on
 from equilake.operators.upsert import upsert
 from equilake.schemas import FACTS, FILINGS, PRICES
 from equilake.session import default_settings, materialize, scratch_folder, shared_folder
 from equilake.sources.derived import with_price_means
 from tests.expectations import JOBS
-from tests.support import final_plan, settings
+from tests.support import assert_rows, final_plan, settings
 
 # Spark's thresholds for a skewed partition, scaled down to test size.
 SMALL_SKEW = {
@@ -42,6 +46,21 @@ def hot_prices(spark):
         )
 
 
+@pytest.fixture
+def repeated_keys(spark):
+    """Keys of which a third are one, in a session that splits no skewed partition by itself."""
+    session = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.skewJoin.enabled": "false",
+        "spark.sql.shuffle.partitions": "16",
+    }
+    key = F.when(F.col("id") % 3 == 0, "HOT").otherwise(F.hex(F.col("id") % 999))
+    names = ("ticker", "year_month_day", "accession_number")
+    with settings(spark, session):
+        yield spark.range(0, 30_000, numPartitions=24).select(*map(key.alias, names))
+
+
 def test_a_ticker_filter_prunes_the_folders_of_all_three_tables(spark, sample_data, tmp_path):
     warehouse = Warehouse(spark, tmp_path, archive=DataFolder(spark, sample_data / "sf0.001"))
     for spec in (FACTS, FILINGS, PRICES):
@@ -88,10 +107,50 @@ def test_a_hot_day_is_split_when_it_gets_its_means(hot_prices):
     assert "skew=true" in final_plan(with_price_means(hot_prices))
 
 
-def test_a_hot_key_is_split_in_an_upsert(hot_prices):
-    updates = materialize(hot_prices.dropDuplicates(list(PRICES.key)))
-    plan = final_plan(upsert(hot_prices, updates, PRICES.key, "update_id"))
-    assert re.search(r"skew=true.*LeftOuter", plan)
+def largest_share(frame):
+    """The share of the rows that the fullest partition holds."""
+    sizes = [row[1] for row in frame.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+def test_exact_copies_of_a_key_are_spread_in_an_upsert(spark, repeated_keys):
+    stored = repeated_keys.select(*PRICES.key, F.lit(1.0).alias("adj_close"))
+    merged = materialize(upsert(stored, materialize(stored.distinct()), PRICES.key, "update_id"))
+    assert merged.count() == 30_000 and largest_share(merged) < 0.15
+
+
+def test_exact_copies_of_a_fact_are_spread_in_the_main_join(spark, repeated_keys, tmp_path):
+    warehouse = Warehouse(spark, tmp_path, buckets=2, rows_per_file=500)
+    for spec in (FACTS, FILINGS, PRICES):
+        rows = repeated_keys if spec is FACTS else repeated_keys.distinct()
+        warehouse.table(spec).overwrite(conform(rows, spec.schema, spec.schema.names))
+    with settings(spark, {"spark.sql.files.minPartitionNum": "60"}):
+        joined = materialize(facts_prices_filings(warehouse))
+    assert joined.count() == 30_000 and largest_share(joined) < 0.15
+
+
+def test_an_upsert_scans_whole_stored_rows_once(spark, sample_data):
+    stored = DataFolder(spark, sample_data / "sf0.001").prices
+    updates = materialize(stored.dropDuplicates(list(PRICES.key)).limit(30))
+    assert final_plan(upsert(stored, updates, PRICES.key, "update_id")).count("FileScan") == 1
+
+
+@pytest.mark.parametrize("buckets", [None, 8])
+def test_a_few_tickers_open_only_their_own_folders(spark, sample_data, tmp_path, buckets):
+    data = DataFolder(spark, sample_data / "sf0.001")
+    warehouse = Warehouse(spark, tmp_path, archive=data, buckets=buckets)
+    expected = facts_prices_filings(warehouse, "ZUVORA").collect()
+    for table in map(warehouse.table, (FACTS, FILINGS, PRICES)):
+        table.adopt_archive()
+        own = table.layout().folder_of(spark, "ZUVORA")
+        for path in Path(table.path).glob("*/*.parquet"):
+            if path.parent.name != own:
+                # Deliberately corrupted, so that opening it fails the test.
+                path.write_text("no Parquet")
+    assert_rows(facts_prices_filings(warehouse, "ZUVORA"), expected)
+    prices = data.prices.where("ticker = 'ZUVORA'")
+    assert warehouse.table(PRICES).read_tickers(prices).count() == prices.count()
+    refresh_prices(warehouse, prices.dropDuplicates(["ticker"]))
 
 
 def test_only_a_frame_measured_as_small_is_broadcast(spark):
@@ -120,3 +179,12 @@ def test_default_settings_yield_to_the_session_and_leave_no_trace(spark):
     with default_settings(spark, {chosen: "99", open_to_default: "99"}):
         assert (spark.conf.get(chosen), spark.conf.get(open_to_default)) == ("8", "99")
     assert (spark.conf.get(chosen), spark.conf.get(open_to_default, None)) == ("8", None)
+
+
+def test_overlapping_blocks_keep_a_setting_until_the_last_has_left(spark):
+    name = "spark.sql.files.maxRecordsPerFile"
+    with ExitStack() as second:
+        with default_settings(spark, {name: "99"}):
+            second.enter_context(default_settings(spark, {name: "99"}))
+        assert spark.conf.get(name) == "99"
+    assert spark.conf.get(name, None) is None

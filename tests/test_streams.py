@@ -1,6 +1,6 @@
 """Streams fed file by file and out of order, with a restart that replays a batch."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -26,7 +26,7 @@ RESULTS = {
     "prices": (PRICES, "stream_price_upsert"),
     "filings": (FILINGS, "stream_filing_upsert"),
     "facts": (FACTS, "stream_fact_upsert"),
-    "charts": (tables.CHART_PRICES, "stream_chart_ingest"),
+    "charts": (PRICES, "stream_chart_ingest"),
     "bookmarks": (tables.BOOKMARKS, "stream_filing_bookmarks"),
     "latest-facts": (tables.LATEST_FACTS, "stream_latest_facts"),
     "restatements": (monitors.RESTATEMENT_ALERTS, "stream_restatement_alerts"),
@@ -34,13 +34,11 @@ RESULTS = {
     "filing-lag": (monitors.FILING_LAG, "stream_filing_lag"),
     "price-moves": (monitors.PRICE_MOVE_ALERTS, "stream_price_move_alerts"),
 }
-STATEFUL = ("latest-facts", "linked-facts", "filing-lag")
-CASES = [(name, None) for name in STREAMS] + [(name, 365) for name in STATEFUL]
 
 
-def forget_last_commit(warehouse, spec):
+def forget_last_commit(warehouse):
     """Leave the checkpoint as a stop does that comes after a batch's output, before its commit."""
-    commits = Path(warehouse.root, "_checkpoints", spec.name, "commits")
+    (commits,) = Path(warehouse.root).glob("_checkpoints/*/commits")
     last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
     (commits / str(last)).unlink()
     (commits / f".{last}.crc").unlink(missing_ok=True)
@@ -52,11 +50,10 @@ def outcomes(run_cases, tmp_path_factory):
     root = tmp_path_factory.mktemp("streams")
     whole = write_data_folder(root / "whole", **rows)
 
-    def run(spark, name, max_delay_days):
+    def run(spark, name):
         spark.conf.set("spark.sql.shuffle.partitions", "2")
         (start, *feeds), (spec, job) = STREAMS[name], RESULTS[name]
-        options = {"max_delay": timedelta(max_delay_days)} if max_delay_days else {}
-        folder = root / f"{name}-{max_delay_days}"
+        folder = root / name
         warehouse = Warehouse(spark, folder / "warehouse", archive=DataFolder(spark, whole))
 
         def land_and_catch_up(*parts):
@@ -65,10 +62,10 @@ def outcomes(run_cases, tmp_path_factory):
                     path = folder / f"{feed}.parquet" / f"{part}.parquet"
                     write_rows(path, feed, rows[feed][part::3])
             streams = [DataFolder(spark, folder).stream(feed, files_per_batch=1) for feed in feeds]
-            start(warehouse, *streams, **options).awaitTermination()
+            start(warehouse, *streams).awaitTermination()
 
         land_and_catch_up(0, 1)
-        forget_last_commit(warehouse, spec)
+        forget_last_commit(warehouse)
         land_and_catch_up(2)
 
         db, statement = duckdb_over(whole), statement_of(job)
@@ -81,26 +78,18 @@ def outcomes(run_cases, tmp_path_factory):
     return run_cases(test_result_is_that_of_one_batch, run)
 
 
-@pytest.mark.parametrize(("name", "max_delay_days"), CASES)
-def test_result_is_that_of_one_batch(outcomes, name, max_delay_days):
-    outcomes[name, max_delay_days].result()
-
-
-def test_a_limit_on_lateness_lets_old_join_state_go(spark, warehouse, tmp_path):
-    feeds = ("fact_updates", "filing_updates")
-    for feed in feeds:
-        updates = [
-            {"update_id": n, "fetched_at": datetime(2024, n, 1), "ticker": "A"}
-            | {"accession_number": str(n)}
-            for n in (1, 2, 3)
-        ]
-        write_rows(tmp_path / f"{feed}.parquet", feed, updates)
-    streams = [DataFolder(spark, tmp_path).stream(feed) for feed in feeds]
-    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
-        query = monitors.stream_facts_with_filings(
-            warehouse, *streams, max_delay=timedelta(days=1), salts=1
-        )
-        query.awaitTermination()
-    pairs = warehouse.read(monitors.LINKED_FACTS).select("fact_update_id", "filing_update_id")
-    assert_rows(pairs, [(1, 1), (2, 2), (3, 3)])
-    assert sorted(state.numRowsTotal for state in query.lastProgress.stateOperators) == [1, 1, 2]
+@pytest.mark.parametrize("name", STREAMS)
+def test_result_is_that_of_one_batch(outcomes, name):
+    outcomes[(name,)].result()
+
+
+def test_the_salts_of_the_stream_join_outlast_a_change_of_partitions(spark, warehouse, tmp_path):
+    update = {"fetched_at": datetime(2024, 1, 1), "ticker": "A", "accession_number": "1"}
+    write_rows(tmp_path / "filing_updates.parquet", "filing_updates", [update | {"update_id": 1}])
+    for run, partitions in enumerate(["1", "100"]):
+        facts = [update | {"update_id": 20 * run + n} for n in range(20)]
+        write_rows(tmp_path / "fact_updates.parquet" / f"{run}.parquet", "fact_updates", facts)
+        streams = map(DataFolder(spark, tmp_path).stream, ("fact_updates", "filing_updates"))
+        with settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+            monitors.stream_facts_with_filings(warehouse, *streams).awaitTermination()
+    assert_rows(warehouse.read(monitors.LINKED_FACTS).select("fact_update_id"), zip(range(40)))

@@ -9,10 +9,12 @@ from pyspark.errors import PySparkException
 from equilake import DataFolder, Warehouse
 from equilake.jobs.cleanup import compact
 from equilake.jobs.merge import merge_prices, refresh_prices
-from equilake.schemas import PRICES, TableSpec, columns
+from equilake.jobs.reorganize import apply_ticker_renames, store_partitioned
+from equilake.schemas import FACTS, FILINGS, PRICES, VERSIONS, TableSpec, columns
+from equilake.sources.layout import BLANK_FOLDER
 from tests.support import assert_rows, data_files, frame_of, stopped_at_move, write_data_folder
 
-NOTES = TableSpec("notes", columns(id="long", ticker="string", text="string"), ("id",), True)
+NOTES = TableSpec("notes", columns(id="long", ticker="string", text="string"), ("id",), "ticker")
 LIST = TableSpec("list", NOTES.schema)
 COLUMNS = "id long, ticker string, text string"
 ROWS = [(1, "A", "kept"), (2, "B", "old"), (3, "C", "moving")]
@@ -100,12 +102,72 @@ def test_a_reader_neither_writes_nor_sees_half_a_change(spark, warehouse):
         reader.read(LIST)
 
 
-def test_a_rewrite_may_not_replace_a_folder_that_it_did_not_read(spark, warehouse):
+def test_a_rewrite_replaces_no_file_that_it_did_not_read(spark, warehouse):
     table, rows = warehouse.table(NOTES), frame_of(spark, COLUMNS, ROWS)
     table.append(rows)
-    with pytest.raises(ValueError, match="did not read"):
-        table.rewrite(rows.where("ticker = 'A'"), lambda _: rows)
-    assert_rows(table.read(), ROWS)
+    table.rewrite(rows.where("ticker = 'A'"), lambda old: old.replace("A", "B"))
+    assert_rows(table.read(), [(1, "B", "kept"), *ROWS[1:]])
+    assert folders(table) == ["ticker=B", "ticker=C"]
+
+
+@pytest.mark.parametrize("buckets", [None, 2])
+def test_an_upsert_replaces_only_files_with_a_changed_row_or_mean(spark, tmp_path, buckets):
+    warehouse = Warehouse(spark, tmp_path, buckets=buckets, rows_per_file=1)
+    days = ["20230102", "20230201", "20230403", "20230703"]
+
+    def replaced_by(merge, *rows):
+        before = data_files(warehouse.table(PRICES).path)
+        schema = "ticker string, year_month_day string, adj_close double, update_id long"
+        merge(warehouse, frame_of(spark, schema, rows))
+        return len(before - data_files(warehouse.table(PRICES).path))
+
+    replaced_by(refresh_prices, *[(ticker, day, 1.0, 1) for ticker in "ABC" for day in days])
+    assert replaced_by(merge_prices, ("A", days[3], 5.0, 2), ("B", "20240102", 2.0, 2)) == 1
+    new_day = ("C", "20230103", 4.0, 3)
+    assert replaced_by(refresh_prices, new_day) == 2
+    assert replaced_by(refresh_prices, new_day, ("A", days[3], 9.0, 1)) == 0
+    means = warehouse.table(PRICES).read_partition("C").drop("ticker", "year_month_day", *VERSIONS)
+    assert_rows(means, [(1.0, 2.0, 2.5), (4.0, 2.0, 2.5), (1.0, 2.0, 1.0), *[(1.0, 1.0, 1.0)] * 2])
+    assert warehouse.read(PRICES).count() == 14
+
+
+@pytest.mark.parametrize("column", ["text", "id"])
+def test_any_value_of_any_partition_column_comes_back(spark, warehouse, column):
+    texts = ["4", "04", "10-K/A", "10-k/a", " ", "", None, "漢é", "x" * 999, "a\n", BLANK_FOLDER]
+    rows = [(number or None, "A", text) for number, text in enumerate(texts)]
+    spec, frame = TableSpec("by", NOTES.schema, partition_by=column), frame_of(spark, COLUMNS, rows)
+    store_partitioned(warehouse, spec, frame)
+    assert_rows(store_partitioned(warehouse, spec, frame), rows * 2)
+    assert_rows(store_partitioned(warehouse, spec, frame, "overwrite"), rows)
+    assert f"{column}=4" in folders(warehouse.table(spec))
+    for row in rows[0], rows[5], rows[6]:
+        value = row[NOTES.schema.names.index(column)]
+        assert_rows(warehouse.table(spec).read_partition(value), [row])
+
+
+@pytest.mark.parametrize("stop", [0, 3])
+def test_a_stopped_rename_is_completed_by_a_rerun(spark, tmp_path, stop):
+    def filed(*pairs):
+        return [{"ticker": t, "accession_number": a, "update_id": int(a)} for t, a in pairs]
+
+    folder = write_data_folder(
+        tmp_path / "data",
+        company_filings=filed(("OLD", "1"), ("OLD", "1"), ("X", "2"), ("X.B", "2"), ("Z", "3")),
+        company_facts=filed(("OLD", "1")),
+        stock_prices=[{"ticker": "OLD", "year_month_day": ""}],
+        filing_updates=filed(("NEW", "1"), ("Y", "2"), ("X", "3")),
+    )
+    data = DataFolder(spark, folder)
+    warehouse, updates = Warehouse(spark, tmp_path / "w", archive=data), data.read("filing_updates")
+    for spec in (FACTS, FILINGS, PRICES):
+        warehouse.table(spec).adopt_archive()
+    with stopped_at_move(stop):
+        apply_ticker_renames(warehouse, updates)
+    ambiguous = [(old, "Y", 1, False, 0, 0, 0) for old in ("X", "X.B")]
+    still_due = [] if stop else [("OLD", "NEW", 1, True, 1, 2, 1)]
+    assert_rows(apply_ticker_renames(warehouse, updates), ambiguous + still_due)
+    for spec, tickers in (FACTS, "NEW"), (PRICES, "NEW"), (FILINGS, "NEW NEW X X.B Z"):
+        assert_rows(warehouse.read(spec).select("ticker"), zip(tickers.split()))
 
 
 def test_pandas_rows_are_typed_by_name(warehouse):
@@ -127,7 +189,7 @@ def test_merged_prices_keep_month_means_and_refreshed_ones_renew_them(spark, tmp
     updates = pd.DataFrame({"ticker": "A", "year_month_day": days[1:], "adj_close": [5, 9]})
 
     def assert_prices(*values):
-        rows = warehouse.read(PRICES).drop("ticker", "update_id")
+        rows = warehouse.read(PRICES).drop("ticker", *VERSIONS)
         assert_rows(rows, [(day, *row) for day, row in zip(days, values)])
 
     merge_prices(warehouse, updates)
