@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from equilake.llm.corpus import group_count, numbered_groups, text_bytes, texts_of
+from equilake.llm.corpus import group_count, numbered_groups, release_memory, text_bytes, texts_of
 
 BLOCK_BYTES = 4 << 20
 
@@ -32,7 +32,7 @@ class Blocks:
         """Apply `function` to each block's number and documents."""
 
         def apply(key, docs):
-            return function(key[0].as_py(), docs.sort_by(_ORDER))
+            return _call(function, key, docs)
 
         return self._groups.applyInArrow(apply, schema)
 
@@ -42,6 +42,12 @@ class Blocks:
         """Like `map`, also passing the rows of `notes` whose column `block` names the block."""
 
         def apply(key, docs, own_notes):
-            return function(key[0].as_py(), docs.sort_by(_ORDER), own_notes)
+            return _call(function, key, docs, own_notes)
 
         return self._groups.cogroup(numbered_groups(notes, "block")).applyInArrow(apply, schema)
+
+
+def _call(function: Callable, key: tuple[pa.Scalar], docs: pa.Table, *notes: pa.Table) -> pa.Table:
+    result = function(key[0].as_py(), docs.sort_by(_ORDER), *notes)
+    release_memory()
+    return result

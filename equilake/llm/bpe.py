@@ -12,12 +12,19 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import pre_tokenizers
 
 from equilake.llm.arrays import join_rows, pack, unpack
-from equilake.llm.corpus import ArrayFunction, batch_udf, read_documents, tokenizer_file, whole_text
+from equilake.llm.corpus import (
+    ArrayFunction,
+    batch_udf,
+    read_documents,
+    tokenizer_file,
+    whole_text,
+    with_fields,
+)
 from equilake.llm.pair_index import Merges
 from equilake.llm.words import WordCache, classify_bytes
 
@@ -146,8 +153,11 @@ def with_token_ids(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     columns; any with the names of the new ones are replaced.
     """
     encode = batch_udf(docs.sparkSession, vocabulary.encoder(), "binary")
-    encoded = docs.withColumn("ids", encode(whole_text()))
-    return encoded.withColumn("n_tokens", F.expr("octet_length(ids) DIV 4"))
+    return docs.withColumn("ids", encode(whole_text())).withColumn("n_tokens", _token_count())
+
+
+def _token_count() -> Column:
+    return F.expr("octet_length(ids) DIV 4")
 
 
 def with_decoded_text(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -162,10 +172,17 @@ def with_decoded_text(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 def round_trip(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Per row: `doc_id`, `n_tokens`, digests of the ids and their decoded text, and `ids`."""
     vocabulary = Vocabulary(tokenizer_file("byte_bpe_50k.json", tokenizer_dir))
-    encoded = with_token_ids(docs.select("doc_id", "text"), vocabulary)
-    return with_decoded_text(encoded, vocabulary).select(
+    encode = vocabulary.encoder()
+
+    # As two columns, encoding and decoding would each take a Python worker of their own.
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = encode(texts)
+        return pa.StructArray.from_arrays([ids, vocabulary.decode(ids)], ["ids", "decoded"])
+
+    both = batch_udf(docs.sparkSession, there_and_back, "struct<ids: binary, decoded: string>")
+    return with_fields(docs, both(whole_text()), "ids", "decoded").select(
         "doc_id",
-        "n_tokens",
+        _token_count().alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
         "ids",

@@ -79,6 +79,12 @@ def limit_arrow_batches(spark: SparkSession) -> None:
         spark.conf.set(_ARROW_BATCH_SETTING, str(_ARROW_BATCH_BYTES))
 
 
+def release_memory() -> None:
+    """Hand freed memory back. Spark keeps idle Python workers, and each would keep its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def batch_udf(
     spark: SparkSession, function: ArrayFunction, return_type: str, piece_bytes: int = 8 << 20
 ) -> Callable[[Column], Column]:
@@ -88,8 +94,10 @@ def batch_udf(
     """
 
     @F.arrow_udf(return_type)
-    def apply(batch: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(piece) for piece in pieces(batch, piece_bytes)])
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield pa.concat_arrays([function(piece) for piece in pieces(batch, piece_bytes)])
+        release_memory()
 
     limit_arrow_batches(spark)
     return apply

@@ -78,7 +78,7 @@ def _matchers(benchmark: DataFrame, matching: Matching) -> Iterator[Column]:
     items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text"))
     for block in _blocks(items.where(F.length("text") >= matching.least_chars)):
         if indexed := _Benchmark.of(block.toArrow(), matching):
-            yield batch_udf(spark, indexed.matches, _MATCHES)(whole_text())
+            yield batch_udf(spark, indexed.matches, _MATCHES, piece_bytes=1 << 20)(whole_text())
 
 
 def _blocks(items: DataFrame) -> list[DataFrame]:

@@ -11,7 +11,7 @@ from equilake.llm.bpe import Vocabulary, run_bpe_round_trip, with_decoded_text,
 from equilake.llm.corpus import tokenizer_file
 from equilake.llm.words import WordCache
 from tests.llm.corpora import ODD_ROWS, documents, sample_rows
-from tests.support import assert_rows, frame_of
+from tests.support import assert_rows, final_plan, frame_of
 
 AWKWARD = [*"'strevmld aA1.=\n\t\u00a0\u2003\x1c\x85é漢🙂½", "'ll", "  ", "====", "<|endoftext|>"]
 texts = st.lists(st.sampled_from(AWKWARD) | st.text(max_size=3), max_size=30).map("".join)
@@ -66,7 +66,9 @@ def test_the_sample_matches_the_library(spark, sample_data, library):
         return row["doc_id"], len(ids) // 4, sha256(ids).hexdigest(), sha256(text).hexdigest()
 
     folder = sample_data / "sf0.01"
-    assert_rows(run_bpe_round_trip(spark, folder), map(digests, sample_rows(folder)))
+    result = run_bpe_round_trip(spark, folder)
+    assert_rows(result, map(digests, sample_rows(folder)))
+    assert final_plan(result).count("apply(") == 1
 
 
 @pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd", "empty"])
