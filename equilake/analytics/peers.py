@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from equilake.analytics.closes import return_series
 from equilake.operators.components import with_components
-from equilake.operators.correlation import correlated_pairs, correlation_links
-from equilake.operators.keyed import join_on, union_all
+from equilake.operators.correlation import closest_series, correlated_pairs, correlation_links
+from equilake.operators.keyed import balanced_join, join_on, union_all
 from equilake.operators.set_similarity import similar_sets
 from equilake.session import materialize
 from equilake.sources.data_folder import DataDir, DataFolder
@@ -51,6 +51,13 @@ def peer_return_correlations(
     return correlated_pairs(series, min_days).withColumnRenamed("peer_group", "sub_industry")
 
 
+def closest_peers(
+    prices: DataFrame, constituents: DataFrame, count: int = 5, min_days: int = 60
+) -> DataFrame:
+    """Each member's `count` peers in its sector whose daily returns correlate most with its own."""
+    return closest_series(_series_by("sector", prices, constituents, min_days), min_days, count)
+
+
 def comovement_groups(
     prices: DataFrame, constituents: DataFrame, min_days: int = 120, threshold: float = 0.7
 ) -> DataFrame:
@@ -77,6 +84,20 @@ def similar_reporters(facts: DataFrame, threshold: float = 0.8) -> DataFrame:
     return pairs.toDF("ticker_a", "ticker_b", "shared_concepts", "jaccard")
 
 
+def equal_reporters(facts: DataFrame) -> DataFrame:
+    """Per ticker, its `concept_count` and the group that reports exactly the same concepts.
+
+    A group is named after its smallest ticker. Unlike a list of pairs, this stays linear in size.
+    """
+    concepts = F.sort_array(F.collect_set("fin_type"))
+    digest = F.sha2(F.to_json(concepts), 256).alias("set")
+    sets = materialize(facts.groupBy("ticker").agg(digest, F.size(concepts).alias("concept_count")))
+    groups = sets.groupBy("set").agg(
+        F.min("ticker").alias("group_ticker"), F.count("*").alias("group_size")
+    )
+    return balanced_join(sets, groups, ["set"], spread=F.col("ticker")).drop("set")
+
+
 def run_company_identity_groups(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Group the tickers that stand for one company."""
     data = DataFolder(spark, data_dir)
@@ -98,3 +119,14 @@ def run_comovement_groups(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 def run_similar_reporters(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Find companies that report nearly the same concepts, as candidate peers."""
     return similar_reporters(DataFolder(spark, data_dir).facts)
+
+
+def run_closest_peers(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Rank, for each company, the five in its sector whose prices move most like its own."""
+    data = DataFolder(spark, data_dir)
+    return closest_peers(data.prices, data.constituents)
+
+
+def run_equal_reporters(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Group the companies that report exactly the same concepts."""
+    return equal_reporters(DataFolder(spark, data_dir).facts)

@@ -62,3 +62,18 @@ SELECT a.ticker AS ticker_a, b.ticker AS ticker_b, CAST(count(*) AS INTEGER) AS
 FROM uses a JOIN uses b USING (fin_type)
 WHERE a.ticker < b.ticker GROUP BY a.ticker, b.ticker, a.size, b.size HAVING jaccard >= 0.8
 """
+
+CLOSEST_PEERS = f"""
+WITH {CLOSES}, {_pairs("sector", 60)}
+SELECT *, CAST(row_number() OVER (PARTITION BY ticker ORDER BY correlation DESC, peer) AS INTEGER)
+              AS peer_rank
+FROM (SELECT ticker_a AS ticker, ticker_b AS peer, round(correlation, 9) AS correlation FROM pairs)
+WHERE correlation IS NOT NULL QUALIFY peer_rank <= 5
+"""
+
+EQUAL_REPORTERS = """
+SELECT ticker, CAST(len(concepts) AS INTEGER) AS concept_count,
+       min(ticker) OVER alike AS group_ticker, count(*) OVER alike AS group_size
+FROM (SELECT ticker, list_sort(list(DISTINCT fin_type)) AS concepts FROM company_facts GROUP BY 1)
+WINDOW alike AS (PARTITION BY concepts)
+"""

@@ -11,7 +11,7 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equilake.operators.keyed import balanced_join, join_on
+from equilake.operators.keyed import balanced_join, join_on, union_all
 from equilake.session import materialize, scratch_folder
 from equilake.sources.data_folder import DataDir, DataFolder
 
@@ -104,5 +104,5 @@ def run_sector_accuracy(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Report how often the held-out sector predictions are right, by sector and over all."""
     data = DataFolder(spark, data_dir)
     predictions = materialize(predict_sector(data.facts, data.constituents))
-    by_sector = held_out_accuracy(predictions, "known_sector")
-    return by_sector.unionByName(held_out_accuracy(predictions), allowMissingColumns=True)
+    overall = held_out_accuracy(predictions).where("labelled > 0")
+    return union_all(held_out_accuracy(predictions, "known_sector"), overall)

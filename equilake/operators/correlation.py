@@ -8,40 +8,70 @@ All functions take `series` with the columns `ticker`, `peer_group`, `days` and
 two are parallel arrays with one position per day.
 """
 
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import combinations_with_replacement, groupby, product
+from operator import attrgetter
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from equilake.operators.keyed import join_on
+from equilake.session import shuffle_partitions
 
-BLOCK_SIZE = 512
+# A block is sent once for each block of its group, so blocks are as large as memory allows.
+BLOCK_SIZE = 4096
+
+# A longer series counts as several towards the size of a block.
+_USUAL_DAYS = 1024
+_SERIES_PER_PRODUCT = 512
+_ROWS_PER_BATCH = 100_000
 # A variance this small beside its sum of squares has lost too many digits to cancellation.
 _CANCELLATION = 1e-6
+# Correlations that agree to so many decimals are a tie, whatever the order of their sums.
+_TIE_DECIMALS = 9
+
+_Columns = dict[str, np.ndarray]
 
 
 def correlated_pairs(series: DataFrame, min_days: int, block_size: int = BLOCK_SIZE) -> DataFrame:
     """The correlation of every two series of a group that share at least `min_days` days."""
 
-    def pairs(rows: pd.DataFrame) -> pd.DataFrame:
-        tile = _correlate_tile(rows, min_days)
-        tickers = rows["ticker"].to_numpy()
-        return pd.DataFrame(
-            {
-                "ticker_a": np.minimum(tickers[tile.left], tickers[tile.right]),
-                "ticker_b": np.maximum(tickers[tile.left], tickers[tile.right]),
-                "peer_group": rows["peer_group"].iloc[0],
-                "common_days": tile.common_days,
-                "correlation": tile.correlation,
+    def listed(tile: _Tile) -> Iterator[_Columns]:
+        for pairs in tile.correlate(min_days):
+            yield {
+                "ticker_a": np.minimum(tile.tickers[pairs.left], tile.tickers[pairs.right]),
+                "ticker_b": np.maximum(tile.tickers[pairs.left], tile.tickers[pairs.right]),
+                "peer_group": np.full(len(pairs.left), tile.rows[0].peer_group, object),
+                "common_days": pairs.common_days,
+                "correlation": pairs.correlation,
             }
-        )
 
-    return _tiles(series, block_size).applyInPandas(
-        pairs,
-        "ticker_a string, ticker_b string, peer_group string, common_days long, correlation double",
-    )
+    names = "ticker_a string, ticker_b string, peer_group string"
+    return _map_tiles(series, block_size, listed, f"{names}, common_days long, correlation double")
+
+
+def closest_series(
+    series: DataFrame, min_days: int, count: int, block_size: int = BLOCK_SIZE
+) -> DataFrame:
+    """Each ticker's `count` most correlated `peer`s in its group, ranked; ties go by name."""
+
+    def best(tile: _Tile) -> Iterator[_Columns]:
+        for pairs in tile.correlate(min_days):
+            own, other = np.append(pairs.left, pairs.right), np.append(pairs.right, pairs.left)
+            correlation = np.tile(pairs.correlation.round(_TIE_DECIMALS), 2)
+            # A block's rows are sorted by ticker, and a missing correlation sorts last.
+            order = np.lexsort([other, -correlation, own])
+            place = np.arange(len(order)) - np.searchsorted(own[order], own[order])
+            top = order[(place < count) & ~np.isnan(correlation[order])]
+            names = {"ticker": tile.tickers[own[top]], "peer": tile.tickers[other[top]]}
+            yield names | {"correlation": correlation[top]}
+
+    offers = _map_tiles(series, block_size, best, "ticker string, peer string, correlation double")
+    rank = F.row_number().over(Window.partitionBy("ticker").orderBy(F.desc("correlation"), "peer"))
+    return offers.withColumn("peer_rank", rank).where(F.col("peer_rank") <= count)
 
 
 def correlation_links(
@@ -54,27 +84,44 @@ def correlation_links(
     one row per ticker, where a clique of copies would otherwise give a row for every pair.
     """
 
-    def links(rows: pd.DataFrame) -> pd.DataFrame:
-        tile = _correlate_tile(rows, min_days)
-        strong = tile.correlation >= threshold
-        left, right = tile.left[strong], tile.right[strong]
-        tickers = rows["ticker"].to_numpy()
-        summary = pd.DataFrame(
-            {
-                "ticker": tickers,
-                "anchor": tickers[_lowest_connected(len(rows), left, right)],
-                "link_count": np.bincount(np.concatenate([left, right]), minlength=len(rows)),
-            }
-        )
-        return summary[summary["link_count"] > 0]
+    def links(tile: _Tile) -> Iterator[_Columns]:
+        lowest, degree = np.arange(len(tile.rows)), np.zeros(len(tile.rows), np.int64)
+        for pairs in tile.correlate(min_days):
+            strong = pairs.correlation >= threshold
+            left, right = pairs.left[strong], pairs.right[strong]
+            degree += np.bincount(np.append(left, right), minlength=len(degree))
+            lowest = _lowest_connected(len(lowest), lowest[left], lowest[right])[lowest]
+        linked = np.flatnonzero(degree)
+        names = {"ticker": tile.tickers[linked], "anchor": tile.tickers[lowest[linked]]}
+        yield names | {"link_count": degree[linked]}
 
-    return _tiles(series, block_size).applyInPandas(
-        links, "ticker string, anchor string, link_count long"
-    )
+    return _map_tiles(series, block_size, links, "ticker string, anchor string, link_count long")
 
 
-def _tiles(series: DataFrame, block_size: int) -> GroupedData:
-    sizes = series.groupBy("peer_group").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+def _map_tiles(
+    series: DataFrame, block_size: int, report: Callable[["_Tile"], Iterator[_Columns]], schema: str
+) -> DataFrame:
+    """Let each task work through its tiles in one stream, so that small groups cost little."""
+    tile_key = ("peer_group", "low_block", "high_block")
+
+    def stacked(parts: list[_Columns]) -> pd.DataFrame:
+        return pd.DataFrame({name: np.concatenate([p[name] for p in parts]) for name in parts[0]})
+
+    def reports(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = (row for batch in batches for row in batch.itertuples(index=False))
+        parts, size = [], 0
+        for _, members in groupby(rows, attrgetter(*tile_key)):
+            for part in report(_Tile(list(members))):
+                parts.append(part)
+                size += 1 + len(next(iter(part.values())))
+                if size >= _ROWS_PER_BATCH:
+                    yield stacked(parts)
+                    parts, size = [], 0
+        if parts:
+            yield stacked(parts)
+
+    weight = F.sum(F.greatest(F.size("days") / _USUAL_DAYS, F.lit(1)))
+    sizes = series.groupBy("peer_group").agg(F.ceil(weight / block_size).alias("blocks"))
     return (
         join_on(series, sizes, ["peer_group"])
         .withColumn("block", F.pmod(F.xxhash64("ticker"), F.col("blocks")))
@@ -82,13 +129,15 @@ def _tiles(series: DataFrame, block_size: int) -> GroupedData:
         .withColumn("low_block", F.least("block", "partner"))
         .withColumn("high_block", F.greatest("block", "partner"))
         .drop("blocks", "partner")
-        .groupBy("peer_group", "low_block", "high_block")
+        .repartition(shuffle_partitions(series.sparkSession), *tile_key)
+        .sortWithinPartitions(*tile_key, "ticker")
+        .mapInPandas(reports, schema)
     )
 
 
 @dataclass
-class _TilePairs:
-    """Parallel arrays over a tile's pairs; `left` and `right` are row numbers in the tile."""
+class _Pairs:
+    """Parallel arrays over some pairs; `left` and `right` are row numbers in their tile."""
 
     left: np.ndarray
     right: np.ndarray
@@ -96,19 +145,48 @@ class _TilePairs:
     correlation: np.ndarray
 
 
-def _correlate_tile(rows: pd.DataFrame, min_days: int) -> _TilePairs:
-    """Correlate the tile's low block with its high block, each pair over its common days."""
-    values, present = _dense(rows)
-    low = np.flatnonzero(rows["block"] == rows["low_block"])
-    high = np.flatnonzero(rows["block"] == rows["high_block"])
-    x, has_x, y, has_y = values[low], present[low], values[high].T, present[high].T
-
+class _Tile:
+    """The series of two blocks of a group, or of one block that meets itself."""
+
+    def __init__(self, rows: Sequence[tuple]) -> None:
+        self.rows = rows
+        self.tickers = np.array([row.ticker for row in rows], object)
+        self._days = np.unique(np.concatenate([row.days for row in rows]))
+        self._medians = [np.median(row.values) for row in rows]
+
+    def correlate(self, min_days: int) -> Iterator[_Pairs]:
+        """Each pair of the tile over its common days, a bounded number of pairs at a time."""
+        low, high = self.rows[0].low_block, self.rows[0].high_block
+        parts = combinations_with_replacement(self._parts(low), 2)
+        for one, other in parts if low == high else product(self._parts(low), self._parts(high)):
+            values, present = self._dense(np.append(one, other))
+            found = _correlate(values, present, len(one), one is other, min_days)
+            yield _Pairs(one[found.left], other[found.right], found.common_days, found.correlation)
+
+    def _parts(self, block: int) -> list[np.ndarray]:
+        members = np.flatnonzero([row.block == block for row in self.rows])
+        return np.array_split(members, len(members) // _SERIES_PER_PRODUCT + 1)
+
+    def _dense(self, chosen: np.ndarray) -> np.ndarray:
+        """Series by day matrices of the values, less each series' median, and of their presence."""
+        values, present = matrices = np.zeros((2, len(chosen), len(self._days)))
+        for place, number in enumerate(chosen):
+            columns = np.searchsorted(self._days, self.rows[number].days)
+            values[place, columns] = self.rows[number].values - self._medians[number]
+            present[place, columns] = 1.0
+        return matrices
+
+
+def _correlate(
+    values: np.ndarray, present: np.ndarray, split: int, are_same: bool, min_days: int
+) -> _Pairs:
+    """Correlate the rows before `split` with those after it, numbering both from 0."""
+    x, has_x, y, has_y = values[:split], present[:split], values[split:].T, present[split:].T
     common = has_x @ has_y
     wanted = common >= max(min_days, 1)
-    if rows["low_block"].iloc[0] == rows["high_block"].iloc[0]:
+    if are_same:
         wanted = np.triu(wanted, k=1)
-    in_low, in_high = np.nonzero(wanted)
-    left, right, n = low[in_low], high[in_high], common[wanted]
+    (left, right), n = np.nonzero(wanted), common[wanted]
 
     sum_x, sum_y = (x @ has_y)[wanted], (has_x @ y)[wanted]
     squares_x, squares_y = (x**2 @ has_y)[wanted], (has_x @ y**2)[wanted]
@@ -119,21 +197,11 @@ def _correlate_tile(rows: pd.DataFrame, min_days: int) -> _TilePairs:
     correlation = np.full(len(n), np.nan)
     correlation[sound] = covariance[sound] / np.sqrt(spread_x[sound] * spread_y[sound])
     for pair in np.flatnonzero(~sound & (squares_x > 0) & (squares_y > 0)):
-        both = [left[pair], right[pair]]
+        both = [left[pair], split + right[pair]]
         shared = values[both][:, present[both].all(axis=0)]
         if np.ptp(shared, axis=1).all():
             correlation[pair] = np.corrcoef(shared)[0, 1]
-    return _TilePairs(left, right, n.astype(np.int64), np.clip(correlation, -1.0, 1.0))
-
-
-def _dense(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Series by day matrices of the values, less each series' median, and of their presence."""
-    days, column = np.unique(np.concatenate(rows["days"].to_list()), return_inverse=True)
-    row = np.repeat(np.arange(len(rows)), rows["days"].map(len))
-    values, present = np.zeros((2, len(rows), len(days)))
-    values[row, column] = np.concatenate([v - np.median(v) for v in rows["values"]])
-    present[row, column] = 1.0
-    return values, present
+    return _Pairs(left, right, n.astype(np.int64), np.clip(correlation, -1.0, 1.0))
 
 
 def _lowest_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:

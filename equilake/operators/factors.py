@@ -68,7 +68,10 @@ def _block_lanczos(
     basis = products = np.zeros((len(days), 0))
     latest, reached = np.random.default_rng(0).standard_normal((len(days), width)), 0.0
     for known in range(0, len(days), width):
-        block = np.linalg.qr(np.hstack([basis, latest]))[0][:, known:]
+        block = latest[:, : len(days) - known]
+        # What is left of a block may be mere rounding, which takes repeated cleaning.
+        for _ in range(3):
+            block = np.linalg.qr(block - basis @ (basis.T @ block))[0]
         latest = _gram_product(series, days, block)
         basis, products = np.hstack([basis, block]), np.hstack([products, latest])
         strengths, rotation = np.linalg.eigh(basis.T @ products)

@@ -177,6 +177,17 @@ def _predict_sector(result, db):
         assert (labelled.predicted_sector == labelled.known_sector).mean() >= 0.7
 
 
+def _sector_accuracy(result, db):
+    labelled = """
+        SELECT sector AS known_sector, count(*) AS labelled FROM constituents
+        WHERE sector IS NOT NULL AND symbol IN (SELECT ticker FROM company_facts)
+        GROUP BY ROLLUP (sector) HAVING labelled > 0
+    """
+    assert_matches_sql(result.drop("accuracy"), db, labelled)
+    right = {row.known_sector: round(row.labelled * row.accuracy) for row in result.collect()}
+    assert right.pop(None, 0) == sum(right.values())
+
+
 _BRUTE_FORCE = {
     "approx_concept_quantiles": _approx_concept_quantiles,
     "approx_concept_reach": _approx_concept_reach,
@@ -185,4 +196,5 @@ _BRUTE_FORCE = {
     "market_value_model": _market_value_model,
     "predict_sector": _predict_sector,
     "return_factors": _return_factors,
+    "sector_accuracy": _sector_accuracy,
 }

@@ -133,7 +133,7 @@ def download(folder, oldest_first, first_second):
 
 def test_a_second_cycle_of_landing_loading_and_querying(spark, tmp_path):
     data, lake = ["--data", str(tmp_path / "data")], ["--warehouse", str(tmp_path / "lake")]
-    yearly = FACTS_BODY.replace("2021-01-01", "2020-04-01")
+    yearly = FACTS_BODY.replace('"2021-01-01"', '"2020-04-01", "filed": "2021-04-30"')
     later = submissions(RECENT | {"filingDate": ["2021-05-01", "2022-02-02"]})
     first = {"facts/007_7.json": yearly, "submissions/007_7.json": submissions(RECENT)}
     second = {"facts/007_7.json": yearly.replace("5", "6"), "submissions/2/007_7.json": later}
@@ -308,7 +308,7 @@ def test_wrong_types_and_repeated_members_do_not_fail_a_load(spark, warehouse, t
 
 def test_missing_stored_tables_count_as_empty(spark, loaded, tmp_path):
     assert run_ingested_tickers(spark, str(tmp_path)).isEmpty()
-    no_filings = DataFolder(spark, tmp_path).filings
+    no_filings = DataFolder(spark, tmp_path).read_if_any(FILINGS.name)
     plan = load_plan_batches(loaded.read(CONSTITUENTS), no_filings, batch_size=2)
     assert_rows(plan.drop("cik_padded"), [("007", 1), ("BARE", 1), ("HALF", 2)])
     with pytest.raises(FileNotFoundError):

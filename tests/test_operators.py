@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from equilake.operators.as_of import with_greatest_known
 from equilake.operators.clustering import fill_empty_clusters, with_clusters
 from equilake.operators.components import with_components
-from equilake.operators.correlation import correlated_pairs, correlation_links
+from equilake.operators.correlation import closest_series, correlated_pairs, correlation_links
 from equilake.operators.factors import leading_factors
 from equilake.operators.keyed import salted_join
 from equilake.operators.ordering import exact_median, with_position
@@ -151,7 +151,8 @@ def correlations_of(table, min_days):
 
 
 @pytest.mark.parametrize("block_size", [4, 512])
-def test_correlations_do_not_depend_on_the_tiling(spark, daily_table, block_size):
+def test_correlations_do_not_depend_on_the_tiling(spark, daily_table, block_size, monkeypatch):
+    monkeypatch.setattr("equilake.operators.correlation._SERIES_PER_PRODUCT", 5)
     pairs = correlated_pairs(series_of(spark, daily_table), 12, block_size)
     assert_rows(pairs, correlations_of(daily_table, 12))
 
@@ -164,6 +165,17 @@ def test_link_summaries_preserve_degrees_and_connectivity(spark, daily_table):
     assert components_of(daily_table, anchored) == components_of(daily_table, links)
 
 
+def test_the_closest_series_are_found_across_tiles(spark, daily_table):
+    pairs = [row for row in correlations_of(daily_table, 12) if row[4] is not None]
+    offers = sorted((a, -round(row[4], 9), b) for row in pairs for a, b in (row[:2], row[1::-1]))
+    expected = [
+        (ticker, peer, -negated, rank)
+        for ticker, own in itertools.groupby(offers, lambda offer: offer[0])
+        for rank, (_, negated, peer) in zip((1, 2), own)
+    ]
+    assert_rows(closest_series(series_of(spark, daily_table), 12, 2, block_size=6), expected)
+
+
 @pytest.mark.parametrize("threshold", [0.3, 0.8, 1.0])
 def test_similar_sets_misses_no_pair(spark, threshold):
     draw = random.Random(11)

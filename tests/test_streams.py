@@ -54,7 +54,9 @@ def outcomes(run_cases, tmp_path_factory):
         spark.conf.set("spark.sql.shuffle.partitions", "2")
         (start, *feeds), (spec, job) = STREAMS[name], RESULTS[name]
         folder = root / name
-        warehouse = Warehouse(spark, folder / "warehouse", archive=DataFolder(spark, whole))
+        # The SQL for charts states a price table that starts empty.
+        archive = None if name == "charts" else DataFolder(spark, whole)
+        warehouse = Warehouse(spark, folder / "warehouse", archive=archive)
 
         def land_and_catch_up(*parts):
             for feed in feeds:
