@@ -37,7 +37,7 @@ from equilake.llm.recurrent import Adam, Network, sigmoid
 from equilake.llm.words import Words, spelling_features, split_words
 
 THRESHOLD = 0.5
-SAMPLE_BYTES = 16 << 20
+SAMPLE_BYTES, SAMPLE_LABELS = 16 << 20, 30_000
 WINDOW_WORDS, STRIDE_WORDS = 32, 24
 
 _WIDTH, _HIDDEN = 8, 12
@@ -160,11 +160,15 @@ def train_toxicity_model(
 ) -> ToxicityModel | None:
     """Fit a model to at most about `sample_bytes` of whole texts, half of them toxic if possible.
 
-    `labels` has `doc_id` and `toxic`, which is 0, 1 or null for unknown. There is no model unless
-    both labels have a text with words.
+    `labels` has `doc_id` and `toxic`, which is 0, 1 or null for unknown. Of each label, about
+    `SAMPLE_LABELS` rows at most are drawn from, so that no text is shuffled to meet its label.
+    There is no model unless both labels have a text with words.
     """
     known = labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("label")).dropna()
-    examples = docs.select("doc_id", "text").join(lookup_side(known), "doc_id")
+    toxic, clean = known.agg(F.count_if("label"), F.count_if(~F.col("label"))).first()
+    alike = F.when(F.col("label"), toxic).otherwise(clean)
+    drawn = known.where(F.pmod(F.xxhash64("doc_id"), alike + 1) < SAMPLE_LABELS).distinct()
+    examples = docs.select("doc_id", "text").join(lookup_side(drawn), "doc_id")
     return fit(labelled_sample(examples, sample_bytes), epochs)
 
 
