@@ -6,6 +6,8 @@ with whatever columns they have. Every stage takes nulls in any column, texts of
 empty table; a null text counts as empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from equilake.llm.bpe import round_trip
@@ -14,7 +16,7 @@ from equilake.llm.decontamination import drop_contaminated
 from equilake.llm.exact_dedup import drop_exact_copies
 from equilake.llm.jaccard_join import Similarity, drop_near_duplicates
 from equilake.llm.toxicity import drop_toxic, train_toxicity_model
-from equilake.session import scratch_folder
+from equilake.session import build_session, scratch_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,3 +66,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new Parquet folder for the encoded documents")
+    options = parser.parse_args()
+    run(build_session(), options.data).write.parquet(options.output)
