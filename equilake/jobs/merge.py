@@ -5,6 +5,7 @@ counts, across calls too, so merging a batch twice or out of order does no harm.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -72,7 +73,8 @@ def refresh_prices(warehouse: Warehouse, updates: Updates) -> None:
 
 def price_means() -> Renewal:
     """What keeps the quarter and month means of the price table true through an upsert."""
-    return Renewal({"_ticker": F.col("ticker"), "_quarter": price_quarter()}, with_price_means)
+    quarter = {"_ticker": F.col("ticker"), "_quarter": price_quarter()}
+    return Renewal(quarter, partial(with_price_means, eager=True))
 
 
 def update_warehouse(

@@ -87,6 +87,14 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     return F.broadcast(frame) if is_small(frame) else frame.hint("merge")
 
 
+def look_up(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Attach `right`'s row for each key: by broadcast if it `is_small`, else by `balanced_join`."""
+    right = materialize(right)
+    if is_small(right):
+        return join_on(left, F.broadcast(right), keys, how)
+    return balanced_join(left, right, keys, how)
+
+
 def salted_join(left: DataFrame, right: DataFrame, key: str, rows_per_salt: int) -> DataFrame:
     """An inner join that cuts each hot key of `left` into parts, and sends `right` to every part.
 

@@ -66,12 +66,12 @@ class Upsert:
     ) -> "Upsert":
         """Match the keys. The columns `places` of `stored` tell where each match lies."""
         small, versions = is_small(updates), [version] if version in updates.columns else []
-        held = stored.groupBy(*key, *places, *versions).agg(F.count("*").alias("rows"))
-        wanted = updates.select(*key, F.struct(*versions).alias("_update"))
         if small or is_small(updates.select(F.xxhash64(*key))):
             # Key hashes are small enough to drop the other stored rows ahead of any shuffle.
             hashes = F.broadcast(updates.select(F.xxhash64(*key).alias("_key_hash")))
-            held = held.join(hashes, F.xxhash64(*key) == F.col("_key_hash"), "left_semi")
+            stored = stored.join(hashes, F.xxhash64(*key) == F.col("_key_hash"), "left_semi")
+        held = stored.groupBy(*key, *places, *versions).agg(F.count("*").alias("rows"))
+        wanted = updates.select(*key, F.struct(*versions).alias("_update"))
         matches = join_on(held, wanted.hint("broadcast" if small else "merge"), key)
         applies = _applies(updates, version).alias("applies")
         matches = materialize(matches.select(*key, *places, "rows", applies))

@@ -7,6 +7,7 @@ from equilake.functions.dates import first_date_key, key_date, month_window, rea
 from equilake.functions.identifiers import filing_url, padded_cik
 from equilake.functions.numbers import is_finite
 from equilake.operators.columns import evaluate_once
+from equilake.operators.keyed import look_up
 from equilake.schemas import CONSTITUENTS, FACTS, FILINGS, PRICE_MEAN_FIELDS, PRICES
 
 
@@ -58,10 +59,12 @@ def monthly_totals(prices: DataFrame) -> DataFrame:
     )
 
 
-def with_price_means(prices: DataFrame) -> DataFrame:
+def with_price_means(prices: DataFrame, eager: bool = False) -> DataFrame:
     """Give each row the mean finite price of its ticker's calendar quarter and month.
 
-    The means are aggregated and joined back, so a day may be repeated any number of times.
+    The means are aggregated and joined back, so a day may be repeated any number of times. If
+    `eager`, they are computed at once, so that the join can be a broadcast or spread a hot month.
+    Otherwise nothing runs yet, and a query that doesn't use the means never computes them.
     """
     prices = prices.drop(*PRICE_MEAN_FIELDS.names)
     quarter = Window.partitionBy("ticker", F.trunc("month", "quarter"))
@@ -73,8 +76,8 @@ def with_price_means(prices: DataFrame) -> DataFrame:
         ),
         F.try_divide("price_sum", "price_count").alias("month_mean_adj_close"),
     )
-    dated = prices.withColumn("month", _month())
-    return dated.join(means, ["ticker", "month"], "left").drop("month")
+    dated, keys = prices.withColumn("month", _month()), ["ticker", "month"]
+    return (look_up(dated, means, keys) if eager else dated.join(means, keys, "left")).drop("month")
 
 
 def with_chart_means(quotes: DataFrame) -> DataFrame:

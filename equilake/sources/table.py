@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equilake.operators.columns import as_frame, conform, empty_frame
-from equilake.operators.keyed import broadcast_if_small, is_small, join_on, union_all
+from equilake.operators.keyed import broadcast_if_small, is_small, join_on, look_up, union_all
 from equilake.operators.upsert import Upsert, typed_like, upsert
 from equilake.schemas import VERSION, VERSIONS, TableSpec
 from equilake.session import default_settings, materialize
@@ -279,7 +279,7 @@ class Table:
 
 def _renewed(rows: DataFrame, groups: DataFrame, renewal: Renewal) -> DataFrame:
     """Derive columns anew in `groups`, which `rows` hold whole. Other groups may be incomplete."""
-    marks = broadcast_if_small(groups).withColumn("_is_due", F.lit(True))
-    marked = materialize(join_on(rows.withColumns(renewal.group), marks, groups.columns, "left"))
+    marks = groups.withColumn("_is_due", F.lit(True))
+    marked = materialize(look_up(rows.withColumns(renewal.group), marks, groups.columns))
     due, others = marked.where("_is_due"), marked.where("_is_due IS NULL")
     return renewal.derive(due.select(*rows.columns)).unionByName(others.select(*rows.columns))
