@@ -250,7 +250,7 @@ def _compare(
         stored.select(F.col("doc_id").alias("node"), "shingles")
         .join(places.hint("shuffle_hash"), "node")
         .repartition(shuffle_partitions(sets.sparkSession), "pivot", "tile")
-        .sortWithinPartitions("pivot", "tile", "role")
+        .sortWithinPartitions("pivot", "tile", "role", F.col("node") != F.col("pivot"))
     )
     return map_rows(tiles, reports, schema)
 

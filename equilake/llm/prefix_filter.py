@@ -50,8 +50,7 @@ class Tile:
         """Every probing row with every indexed row that it is similar to."""
         for row, pending in enumerate(self.candidates):
             while pending:
-                other = pending.bit_length() - 1
-                pending ^= 1 << other
+                other, pending = _first_of(pending)
                 if similarity := self.similarity(row, other):
                     yield row, other, similarity
 
@@ -75,8 +74,7 @@ class Tile:
         for row, pending in enumerate(self.candidates):
             pending &= ~members[root(row)]
             while pending:
-                other = pending.bit_length() - 1
-                pending ^= 1 << other
+                other, pending = _first_of(pending)
                 if self.similarity(row, other):
                     stays, goes = sorted([root(row), root(other)], key=lambda x: (x != leader, x))
                     parent[goes] = stays
@@ -85,6 +83,12 @@ class Tile:
         return [root(row) for row in range(len(labels))]
 
 
+def _first_of(rows: int) -> tuple[int, int]:
+    """The first row of a set of rows, and the rest. The pivot, the likeliest link, comes first."""
+    rest = rows & (rows - 1)
+    return (rows ^ rest).bit_length() - 1, rest
+
+
 def _prefix(tokens: np.ndarray, order: int, threshold: Fraction) -> list[int]:
     length = prefix_length(len(tokens), threshold)
     ordered = np.partition(scramble(tokens, order), length - 1) if order else tokens
