@@ -77,8 +77,7 @@ def _counts_of_others(labelled: DataFrame) -> DataFrame:
         .agg(F.map_from_entries(F.collect_list(F.struct("known_sector", "all"))).alias("own"))
     )
     with_own = join_on(labelled, own, ["company", "fin_type"], "left")
-    sizes = labelled.select("fin_type", F.lit(1).alias("rows"))
-    paired = balanced_join(with_own, everyone, ["fin_type"], spread=F.col("ticker"), counts=sizes)
+    paired = balanced_join(with_own, everyone, ["fin_type"], spread=F.col("ticker"))
     others = {
         count: F.col("all")[count] - F.zeroifnull(F.try_element_at("own", "sector")[count])
         for count in ("users", "uses")

@@ -4,6 +4,7 @@ from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +27,20 @@ def join_on(
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def hot_keys(frame: DataFrame, *key_sets: Sequence[str], weight: Column | None = None) -> pa.Table:
+    """The hashes of the keys that would fill a quarter of a task, and how many parts each needs.
+
+    That share bounds the list by the number of partitions. A row counts `weight` times.
+    """
+    hashes = F.explode(F.array(*[F.xxhash64(*keys) for keys in key_sets]))
+    rows = F.count("*") if weight is None else F.sum(weight)
+    counts = frame.withColumn("_hot", hashes).groupBy("_hot").agg(rows.alias("_rows"))
+    quarter_task = F.sum("_rows") / (4 * shuffle_partitions(frame.sparkSession) * len(key_sets))
+    part = counts.select(F.greatest(quarter_task, F.lit(_LEAST_ROWS_PER_SALT))).scalar()
+    salts = counts.select("_hot", F.ceil(F.col("_rows") / part).alias("_salts"))
+    return salts.where(F.col("_salts") > 1).toArrow()
+
+
 def balanced_join(
     left: DataFrame,
     right: DataFrame,
@@ -33,32 +48,27 @@ def balanced_join(
     how: str = "inner",
     *,
     spread: Column | None = None,
-    counts: DataFrame | None = None,
+    hot: pa.Table | None = None,
 ) -> DataFrame:
     """`join_on`, with each hot key of `left` dealt over as many tasks as its share of rows needs.
 
     Adaptive execution weighs compressed bytes, and so overlooks a key whose rows are alike. Here
-    the rows are counted, unless `counts` gives the keys with their numbers of `rows`. A key is hot
-    if it would fill a quarter of a task, which bounds the broadcast list of them.
+    the rows are counted, unless the `hot_keys` are given as `hot`.
 
     `spread` must differ among a key's rows, and be the same on a retry. By default that is the
     row together with the partition that it comes from, which parts even exact copies.
     """
-    key_hash = F.xxhash64(*keys)
+    hot = hot_keys(left, keys) if hot is None else hot
+    if not len(hot):
+        return join_on(left, right, keys, how)
     if spread is None:
         spread = F.hash(*left.columns).cast("long") + F.spark_partition_id()
     else:
         spread = F.xxhash64(spread)
-    counts = left.select(*keys, F.lit(1).alias("rows")) if counts is None else counts
-    counts = counts.groupBy(key_hash.alias("_hot")).agg(F.sum("rows").alias("_rows"))
-    quarter_task = F.sum("_rows") / (4 * shuffle_partitions(left.sparkSession))
-    part = counts.select(F.greatest(quarter_task, F.lit(_LEAST_ROWS_PER_SALT))).scalar()
-    salts = counts.select("_hot", F.ceil(F.col("_rows") / part).alias("_salts"))
-    hot = F.broadcast(materialize(salts.where(F.col("_salts") > 1)))
-    count = F.coalesce("_salts", F.lit(1))
+    salts, count = F.broadcast(left.sparkSession.createDataFrame(hot)), F.expr("nvl(_salts, 1)")
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.join(hot, key_hash == F.col("_hot"), "left")
+        marked = side.join(salts, F.xxhash64(*keys) == F.col("_hot"), "left")
         return marked.withColumn("_salt", salt).drop("_hot", "_salts")
 
     parts = salted(left, F.pmod(spread, count))

@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from equilake.operators.columns import conform
-from equilake.operators.keyed import balanced_join, is_small, join_on, last_per_key, union_all
+from equilake.operators.keyed import (
+    balanced_join,
+    hot_keys,
+    is_small,
+    join_on,
+    last_per_key,
+    union_all,
+)
 from equilake.session import materialize
 
 
@@ -94,7 +101,8 @@ class Upsert:
         if self.is_small:
             joined = join_on(stored, F.broadcast(incoming), key, "left")
         else:
-            joined = balanced_join(stored, incoming, key, "left", counts=self.matches)
+            hot = hot_keys(self.matches, key, weight=F.col("rows"))
+            joined = balanced_join(stored, incoming, key, "left", hot=hot)
         applies, update = _applies(self.updates, self.version), F.col("_update")
         updated = joined.withColumns(
             {name: F.when(applies, update[name]).otherwise(F.col(name)) for name in values}
