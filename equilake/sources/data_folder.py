@@ -35,6 +35,11 @@ class DataFolder:
     def has(self, name: str) -> bool:
         return self._is_stored(name) or self._files.exists(self._path_of(name))
 
+    def size_of(self, name: str) -> int:
+        """A table's bytes on disk."""
+        path = self.warehouse.table(name).path if self._is_stored(name) else self._path_of(name)
+        return Files(self.spark, path).size(path)
+
     def read(self, name: str) -> DataFrame:
         """A table under its declared schema. In a warehouse, one that no load made is empty."""
         self._require(name)

@@ -35,6 +35,12 @@ class Files:
     def is_file(self, path: str) -> bool:
         return self._system.isFile(self._path(path))
 
+    def size(self, path: str) -> int:
+        """The bytes of a file or of all files below a folder; 0 if it is missing."""
+        if not self.exists(path):
+            return 0
+        return self._system.getContentSummary(self._path(path)).getLength()
+
     def address(self, path: str) -> str:
         """The path as a full URI, which means the same on every machine."""
         return self._system.makeQualified(self._path(path)).toUri().toASCIIString()

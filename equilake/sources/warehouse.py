@@ -4,8 +4,8 @@ from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame, SparkSession
 
-from equilake.schemas import WAREHOUSE_TABLES, TableSpec
-from equilake.session import scratch_folder, shuffle_partitions
+from equilake.schemas import FACTS, WAREHOUSE_TABLES, TableSpec
+from equilake.session import scratch_folder
 from equilake.sources.derived import DERIVATIONS
 from equilake.sources.files import Staging
 from equilake.sources.table import ROWS_PER_FILE, StagedChange, Table
@@ -13,6 +13,8 @@ from equilake.sources.table import ROWS_PER_FILE, StagedChange, Table
 if TYPE_CHECKING:
     from equilake.sources.data_folder import DataFolder
 
+_BYTES_PER_BUCKET = 256 << 20
+
 
 class Warehouse:
     """The tables under `root`.
@@ -55,8 +57,11 @@ class Warehouse:
     def scratch(
         cls, spark: SparkSession, archive: "DataFolder | None" = None, *, bucketed: bool = False
     ) -> "Warehouse":
-        """A new warehouse in the shared folder, with a bucket per shuffle partition if asked."""
-        buckets = shuffle_partitions(spark) if bucketed else None
+        """A new warehouse in the shared folder, if asked with buckets to suit the archive."""
+        buckets = None
+        if bucketed:
+            size = archive.size_of(FACTS.name) if archive else 0
+            buckets = max(spark.sparkContext.defaultParallelism, size // _BYTES_PER_BUCKET)
         return cls(spark, scratch_folder(spark), archive=archive, buckets=buckets)
 
     def exists(self) -> bool:

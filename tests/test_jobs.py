@@ -26,7 +26,8 @@ def outcomes(run_cases, sample_data, tmp_path_factory):
         folder = made_up.get(data, str(sample_data / data))
         result = materialize(JOBS[name](spark, folder))
         check(name, result, duckdb_over(folder))
-        assert result.isEmpty() == (data == "empty")
+        # An empty store is just when the reference lists have to be fetched.
+        assert result.isEmpty() == (data == "empty" and name != "fetch_requests")
 
     return run_cases(test_job, run)
 
