@@ -1,7 +1,5 @@
 """Forward-backward inference in linear-chain models, for many sequences at once."""
 
-from itertools import pairwise
-
 import numpy as np
 
 from equilake.llm.arrays import offsets_of, ranges
@@ -24,15 +22,16 @@ class Chains:
         self._local[self._place] = np.exp(scores - scores.max(axis=1, keepdims=True))
         self._forward, self._backward = self._local.copy(), np.ones_like(scores)
 
-        steps = [
-            (slice(before, before + end - start), slice(start, end))
-            for (before, start), (_, end) in pairwise(pairwise(step_starts.tolist()))
-        ]
-        row_total = np.ones_like(self._moves)
-        for before, now in steps:
+        def places(step: int) -> tuple[slice, slice]:
+            """Where the predecessors of a step's tokens lie, and where the tokens do."""
+            earlier, start, end = step_starts[step - 1 : step + 2].tolist()
+            return slice(earlier, earlier + end - start), slice(start, end)
+
+        steps, row_total = range(1, len(step_starts) - 1), np.ones_like(self._moves)
+        for before, now in map(places, steps):
             message = self._forward[before] @ self._moves
             self._forward[now] *= message / (message @ row_total)
-        for before, now in reversed(steps):
+        for before, now in map(places, reversed(steps)):
             message = (self._local[now] * self._backward[now]) @ self._moves.T
             self._backward[before] = message / (message @ row_total)
 

@@ -123,9 +123,10 @@ class _Inputs:
         for some in pieces(vocabulary, 1 << 16):
             grams, offsets = spelling_features(some, _GRAM_BITS, _GRAMS)
             found = model.gram_rows.take(grams)
-            known = np.flatnonzero(found >= 0)
-            rows.append(found[known])
-            counts.append(np.diff(np.searchsorted(known, offsets)))
+            # An n-gram counts once in a word, so an endless word has a bounded input.
+            pairs = sorted_distinct((owners(offsets) << 16 | found)[found >= 0])
+            rows.append(pairs.astype(np.int16))
+            counts.append(np.bincount(pairs >> 16, minlength=len(some)))
         self._parts = [
             (model.word_vectors, own[own >= 0], offsets_of(own >= 0), 1.0),
             (model.gram_vectors, np.concatenate(rows), offsets_of(np.concatenate(counts)), 0.25),

@@ -148,7 +148,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     with the problem `broken archive` after its good records. Identical segments count once.
     """
     archives = read_files(spark, folder, "*.{warc,warc.gz}")
-    parts = F.array_distinct(F.sort_array(F.collect_list(F.struct("number", "block"))))
+    parts = F.array_distinct(F.sort_array(F.collect_set(F.struct("number", "block"))))
     first = F.min_by(F.struct("fields", "file"), F.struct("number", "file")).alias("first")
     grouped = (
         map_rows(archives, _segments, _SEGMENTS)
