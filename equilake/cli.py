@@ -15,7 +15,7 @@ from equilake.jobs.load import Loader
 from equilake.operators.keyed import union_all
 from equilake.plans.fetches import FILING_BATCH_SIZE, LOOKBACK_YEARS, Period
 from equilake.quality.company_numbers import listed_numbers
-from equilake.schemas import FACTS, FILINGS
+from equilake.schemas import FACTS, FILINGS, PRICES
 from equilake.session import build_session
 from equilake.sources.data_folder import DataFolder
 from equilake.sources.downloads import land_downloads
@@ -124,6 +124,11 @@ class _Commands:
         """rewrite facts, filings and prices without doubled rows"""
         return cleanup.compact(self.warehouse)
 
+    def tidy(self) -> None:
+        """unite the small files that appends and upserts have left, changing no row"""
+        for spec in (FACTS, FILINGS, PRICES):
+            self.warehouse.table(spec).merge_small_files()
+
     def stream(self) -> None:
         """run a stream until it has caught up, or for good with --every"""
         start, *feeds = STREAMS[self.options.stream]
@@ -175,6 +180,7 @@ def _parser() -> argparse.ArgumentParser:
         add(method, data, store, result)
     add(_Commands.merge, data, store)
     add(_Commands.compact, store, result)
+    add(_Commands.tidy, store)
     stream = add(_Commands.stream, data, store)
     stream.add_argument("stream", choices=STREAMS)
     stream.add_argument("--every", help='how often to look for new files, such as "1 minute"')

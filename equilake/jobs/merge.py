@@ -21,6 +21,7 @@ from equilake.schemas import (
     FILING_FIELDS,
     FILINGS,
     PRICE_FIELDS,
+    PRICE_MEAN_FIELDS,
     PRICES,
     VERSION,
     VERSIONS,
@@ -74,7 +75,7 @@ def refresh_prices(warehouse: Warehouse, updates: Updates) -> None:
 def price_means() -> Renewal:
     """What keeps the quarter and month means of the price table true through an upsert."""
     quarter = {"_ticker": F.col("ticker"), "_quarter": price_quarter()}
-    return Renewal(quarter, partial(with_price_means, eager=True))
+    return Renewal(PRICE_MEAN_FIELDS.names, quarter, partial(with_price_means, eager=True))
 
 
 def update_warehouse(

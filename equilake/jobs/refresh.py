@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from equilake.functions.numbers import varies
 from equilake.jobs.intake import LOAD_LOG, Intake
-from equilake.operators.keyed import last_per_key, union_all
+from equilake.operators.keyed import broadcast_if_small, join_on, last_per_key, union_all
 from equilake.schemas import FACT_FIELDS, FACTS, FILING_FIELDS, FILINGS
 from equilake.session import materialize
 from equilake.sources.data_folder import DataDir, DataFolder
@@ -38,23 +38,23 @@ def refresh_filings(warehouse: Warehouse, landing: DataFolder) -> DataFrame:
 def refresh_facts(warehouse: Warehouse, landing: DataFolder) -> DataFrame:
     """Upsert each ticker's newest facts; count its inserted, changed and unchanged values.
 
-    A fact with a new label or form but the same value is rewritten, yet counts as unchanged.
-    `kept` counts the ticker's stored rows that its document doesn't mention.
+    Only facts that differ are merged. One with a new label or form but the same value is rewritten,
+    yet counts as unchanged. `kept` counts the stored rows that the document doesn't mention.
     """
     intake = Intake.of(landing, FACTS_FEED)
     table = warehouse.table(FACTS)
     listed = _last_listed(fact_rows(intake.payloads()), FACT_FIELDS.names, FACTS.key)
-    incoming = materialize(with_fact_columns(listed))
-    kept = F.sum(F.when(F.col("effect") == "kept", F.col("stored_rows")).otherwise(0))
-    report = materialize(
-        _compare(incoming, table.read_tickers(intake.usable), FACTS.key, ["val"])
-        .groupBy("ticker")
-        .agg(*_effect_counts(), kept.alias("kept"))
-        .where(F.greatest(*_EFFECTS) > 0)
-    )
-    table.upsert(incoming)
+    incoming, stored = materialize(with_fact_columns(listed)), table.read_tickers(intake.usable)
+    details = F.sha2(F.to_json(F.struct(*FACT_FIELDS.names)), 256).alias("details")
+    sides = [rows.select(*FACTS.key, "val", details) for rows in (incoming, stored)]
+    differs = varies(F.col("details")).alias("differs")
+    compared = materialize(_compare(*sides, FACTS.key, ["val"], differs))
+    due = compared.where("differs OR effect = 'inserted'").select(*FACTS.key)
+    table.upsert(join_on(incoming, broadcast_if_small(due), FACTS.key, "left_semi"))
     warehouse.table(LOAD_LOG).append(intake.log_entries())
-    return report
+    kept = F.sum(F.when(F.col("effect") == "kept", F.col("stored_rows")).otherwise(0))
+    report = compared.groupBy("ticker").agg(*_effect_counts(), kept.alias("kept"))
+    return report.where(F.greatest(*_EFFECTS) > 0)
 
 
 def _last_listed(rows: DataFrame, fields: Sequence[str], key: Sequence[str]) -> DataFrame:
@@ -64,7 +64,11 @@ def _last_listed(rows: DataFrame, fields: Sequence[str], key: Sequence[str]) ->
 
 
 def _compare(
-    incoming: DataFrame, stored: DataFrame, key: Sequence[str], compared: Sequence[str]
+    incoming: DataFrame,
+    stored: DataFrame,
+    key: Sequence[str],
+    compared: Sequence[str],
+    *aggregates: Column,
 ) -> DataFrame:
     """Per key of either side: the `incoming` values, the `stored_rows` and the upsert's `effect`.
 
@@ -85,6 +89,7 @@ def _compare(
         F.max(F.when(is_new, values)).alias("incoming"),
         F.count_if(~is_new).alias("stored_rows"),
         effect.alias("effect"),
+        *aggregates,
     )
 
 

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from urllib.parse import unquote
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from equilake.operators.columns import as_frame, conform, empty_frame
@@ -48,11 +48,12 @@ class StagedChange:
 
 @dataclass(frozen=True)
 class Renewal:
-    """Columns that `derive` works out from all rows of a `group`, such as a mean.
+    """The `columns` that `derive` works out from all rows of a `group`, such as a mean.
 
     The group is given as named expressions over the table's key.
     """
 
+    columns: Sequence[str]
     group: Mapping[str, Column]
     derive: Transform
 
@@ -187,7 +188,9 @@ class Table:
             return
         if not self.exists() or self._leans_on_archive():
             rows = upsert(self.read(), updates, key, version)
-            self.overwrite(renewal.derive(materialize(rows)) if renewal else rows)
+            if renewal is not None:
+                rows = renewal.derive(materialize(rows.drop(*renewal.columns)))
+            self.overwrite(rows)
             return
 
         located = self._locate(updates if self.spec.by_ticker and "ticker" in key else None)
@@ -202,6 +205,15 @@ class Table:
             rows = _renewed(change.apply(self.scan(self.path, files)), groups, renewal)
         self._staging.publish(self._stage(rows, files).moves)
 
+    def merge_small_files(self) -> None:
+        """Unite a folder's files that are less than half full, as changes leave them."""
+        sizes = self._locate(None).groupBy(_FILE).count()
+        small = sizes.where(F.col("count") < self._rows_per_file / 2)
+        folder = Window.partitionBy(F.regexp_replace(_FILE, "[^/]*$", ""))
+        files = self._names_of(small.withColumn("n", F.count("*").over(folder)).where("n > 1"))
+        if files:
+            self._staging.publish(self._stage(self.scan(self.path, files), files).moves)
+
     def _leans_on_archive(self) -> bool:
         return self._archived is not None and not self._files.exists(f"{self.path}/{_WHOLE_MARK}")
 

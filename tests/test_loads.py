@@ -274,7 +274,9 @@ def test_a_second_refresh_changes_nothing(warehouse, landing):
 
     tickers = ("007", "HALF", "BARE")
     assert_rows(refresh_facts(warehouse, landing), [(ticker, 1, 0, 0, 0) for ticker in tickers])
+    files = data_files(warehouse.table(FACTS).path)
     assert_rows(refresh_facts(warehouse, landing), [(ticker, 0, 0, 1, 0) for ticker in tickers])
+    assert data_files(warehouse.table(FACTS).path) == files
     assert_rows(warehouse.read(FACTS).select("val", "month_window"), [(5.0, 2)] * 3)
 
 

@@ -170,6 +170,16 @@ def test_a_stopped_rename_is_completed_by_a_rerun(spark, tmp_path, stop):
         assert_rows(warehouse.read(spec).select("ticker"), zip(tickers.split()))
 
 
+def test_small_files_are_united_only_where_a_folder_has_several(spark, warehouse):
+    table = warehouse.table(NOTES)
+    for rows in ROWS, ROWS[1:], ROWS[2:]:
+        table.append(frame_of(spark, COLUMNS, rows))
+    alone = data_files(f"{table.path}/ticker=A")
+    table.merge_small_files()
+    assert_rows(table.read(), ROWS + ROWS[1:] + ROWS[2:])
+    assert len(data_files(table.path)) == 3 and data_files(f"{table.path}/ticker=A") == alone
+
+
 def test_pandas_rows_are_typed_by_name(warehouse):
     table = warehouse.table(LIST)
     rows = pd.DataFrame({"text": [float("nan"), "b"], "ticker": ["007", "B"], "id": [1, None]})
