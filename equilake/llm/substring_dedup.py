@@ -20,9 +20,9 @@ from equilake.llm.words import split_words
 WINDOW_WORDS = 35
 
 _TEXT_BYTES_PER_SHARD = 12 << 20
-_NO_POSITION = -1
-_SUSPECTS = "shard int, block int, digests binary, positions binary, settled binary"
-_REPEATS = "block int, positions binary"
+_REPEATS_IN_BLOCK = -1
+_SUSPECTS = "shard int, block int, digests binary, positions binary, marks binary"
+_VERDICTS = "block int, false_alarms binary, marks binary"
 _RESULT = "doc_id long, n_words long, n_removed long, text string"
 
 
@@ -50,8 +50,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
 
     estimates = sketch.count(blocks, lambda rows: _Windows(rows, window).hashes(0))
     suspects = blocks.zip(estimates, route_suspects, _SUSPECTS)
-    repeats = numbered_groups(suspects, "shard").applyInArrow(_confirm, _REPEATS)
-    return blocks.zip(repeats, lambda _, rows, found: _cut(rows, found, window), _RESULT)
+    verdicts = numbered_groups(suspects, "shard").applyInArrow(_false_alarms, _VERDICTS)
+    return blocks.zip(verdicts, lambda _, rows, own: _cut(rows, own, window), _RESULT)
 
 
 class _Windows:
@@ -75,17 +75,17 @@ def _group(digests: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _by_shard(block: int, digests: np.ndarray, positions: np.ndarray, shards: int) -> pa.Table:
     """Send each distinct digest of a block to its shard once, however frequent it is.
 
-    Windows that repeat within the block need no verdict. Their positions ride along as `settled`
-    in any one row, so that they don't pile up in the shard of a hot digest.
+    A bitmap of all suspected positions rides along as `marks` in one of the rows. The shards then
+    need to name only the few windows that turn out not to repeat.
     """
     distinct, codes = _group(digests)
     alone = np.bincount(codes)[codes] == 1
-    sole_position = np.full(len(distinct), _NO_POSITION, np.int32)
+    sole_position = np.full(len(distinct), _REPEATS_IN_BLOCK, np.int32)
     sole_position[codes[alone]] = positions[alone]
     shard = (distinct[:, 1] % shards).astype(np.int32)
     order = np.argsort(shard)
     offsets = run_offsets(shard[order])
-    rows, settled = len(offsets) - 1, positions[~alone]
+    rows, marks = len(offsets) - 1, np.packbits(np.bincount(positions))
     is_carrier = np.arange(rows) == block % max(rows, 1)
     return pa.table(
         {
@@ -93,24 +93,25 @@ def _by_shard(block: int, digests: np.ndarray, positions: np.ndarray, shards: in
             "block": np.full(rows, block, np.int32),
             "digests": pack(distinct[order].ravel(), 2 * offsets),
             "positions": pack(sole_position[order], offsets),
-            "settled": pack(settled, offsets_of(is_carrier * len(settled))),
+            "marks": pack(marks, offsets_of(is_carrier * len(marks))),
         }
     )
 
 
-def _confirm(suspects: pa.Table) -> pa.Table:
-    """Tell each block which of its suspected windows do repeat."""
+def _false_alarms(suspects: pa.Table) -> pa.Table:
+    """Tell each block which of its suspected windows occur only once after all."""
     _, codes = _group(unpack(suspects["digests"], np.uint64)[0])
     positions, offsets = unpack(suspects["positions"], np.int32)
-    repeats = (np.bincount(codes)[codes] > 1) & (positions != _NO_POSITION)
-    confirmed = pack(positions[repeats], offsets_of(repeats)[offsets])
-    both = pc.binary_join_element_wise(confirmed, suspects["settled"], b"")
-    return pa.table({"block": suspects["block"], "positions": both})
+    is_single = (np.bincount(codes)[codes] == 1) & (positions != _REPEATS_IN_BLOCK)
+    singles = pack(positions[is_single], offsets_of(is_single)[offsets])
+    return suspects.select(["block", "marks"]).add_column(1, "false_alarms", singles)
 
 
-def _cut(rows: pa.Table, repeats: pa.Table, window: int) -> pa.Table:
+def _cut(rows: pa.Table, verdicts: pa.Table, window: int) -> pa.Table:
     words = split_words(rows["text"])
-    starts, _ = unpack(repeats["positions"], np.int32)
+    repeats = np.unpackbits(unpack(verdicts["marks"])[0])
+    repeats[unpack(verdicts["false_alarms"], np.int32)[0]] = 0
+    starts = np.flatnonzero(repeats)
     opened = np.zeros(len(words.codes) + 1, np.int32)
     opened[starts] += 1
     opened[starts + window] -= 1
