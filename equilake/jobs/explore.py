@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from equilake.functions.dates import register_date_key_formatter
 from equilake.jobs.load import Loader
-from equilake.operators.keyed import balanced_join, hot_keys
+from equilake.operators.keyed import balanced_join, fits_one_task, hot_keys
 from equilake.schemas import FACTS, FILINGS, PRICES, VERSION, WAREHOUSE_TABLES, TableSpec
 from equilake.session import default_settings, forced_settings
 from equilake.sources.data_folder import DataDir, DataFolder
@@ -119,9 +119,12 @@ def facts_prices_filings(warehouse: Warehouse, ticker: str | None = None) -> Dat
     facts = rows(FACTS, day, "accession_number", "fin_type", "val")
     prices = rows(PRICES, day, "adj_close").dropna(subset=day)
     filings = rows(FILINGS, filing, "file_url").dropna(subset=filing)
-    sample = facts.sample(_KEY_SAMPLE, seed=0)
-    hot = hot_keys(sample, day, filing, weight=F.lit(1 / _KEY_SAMPLE))
-    linked = balanced_join(balanced_join(facts, prices, day, hot=hot), filings, filing, hot=hot)
+    if fits_one_task(facts):
+        linked = facts.join(prices, day).join(filings, filing)
+    else:
+        sample = facts.sample(_KEY_SAMPLE, seed=0)
+        hot = hot_keys(sample, day, filing, weight=F.lit(1 / _KEY_SAMPLE))
+        linked = balanced_join(balanced_join(facts, prices, day, hot=hot), filings, filing, hot=hot)
     return linked.select("ticker", "fin_type", "val", "adj_close", "file_url", "year_month_day")
 
 

@@ -27,6 +27,17 @@ def join_on(
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def fits_one_task(scan: DataFrame) -> bool:
+    """Whether a scan's files are too small for any key in them to be worth spreading.
+
+    A session that allows no broadcast is taken to want the plans of large data throughout.
+    """
+    spark = scan.sparkSession
+    size = scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    one_split = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return broadcast_threshold(spark) >= 0 and int(str(size)) <= one_split / 4
+
+
 def hot_keys(frame: DataFrame, *key_sets: Sequence[str], weight: Column | None = None) -> pa.Table:
     """The hashes of the keys that would fill a quarter of a task, and how many parts each needs.
 
