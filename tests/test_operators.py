@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import re
 import statistics
 from collections import Counter
 from datetime import date
@@ -62,7 +63,7 @@ def test_upsert_updates_inserts_and_keeps(spark, broadcast_bytes, shuffles):
     expected += [(None, 2, "x", 5), ("newer", 1, "x", 9), ("k", 1, "x", 1), ("new", 2, None, 5)]
     once = upsert(stored, updates, ["k"], "version")
     assert_rows(once, expected)
-    assert ("_salt" in final_plan(once)) == shuffles
+    assert bool(re.search("(SortMerge|ShuffledHash)Join.*LeftOuter", final_plan(once))) == shuffles
     assert_rows(upsert(once, updates, ["k"], "version"), expected)
 
 
