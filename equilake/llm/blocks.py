@@ -26,7 +26,8 @@ class Blocks:
         self.text_bytes = text_bytes(docs)
         count = group_count(self.spark, self.text_bytes, BLOCK_BYTES)
         block = F.pmod(F.xxhash64("doc_id"), F.lit(count)).cast("int")
-        self._groups = numbered_groups(texts_of(docs).withColumn("block", block), "block")
+        rows = texts_of(docs).select("*", row_hash(), block.alias("block"))
+        self._groups = numbered_groups(rows, "block")
 
     def map(self, function: Callable[[int, pa.Table], pa.Table], schema: str) -> DataFrame:
         """Apply `function` to each block's number and documents."""

@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from equilake.llm.arrays import pieces
-from equilake.operators.keyed import join_on, measured_bytes
+from equilake.operators.keyed import measured_bytes
 from equilake.session import broadcast_threshold, materialize, shuffle_partitions
 
 ArrayFunction = Callable[[pa.Array], pa.Array]
@@ -61,6 +61,11 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
 
 
+def row_hash() -> Column:
+    """What tells apart the rows that share an id or have none, unless their texts are equal too."""
+    return F.xxhash64(F.col("doc_id").cast("long"), whole_text()).alias("row_hash")
+
+
 def text_bytes(docs: DataFrame) -> int:
     return docs.select(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
 
@@ -156,17 +161,18 @@ def lookup_side(frame: DataFrame) -> DataFrame:
 
 
 def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The rows of `docs` whose `doc_id` has a true `kept` in `verdicts`, which judges every row.
+    """The rows of `docs` that are `kept` in `verdicts`, which has their `doc_id` and `row_hash`.
 
-    Rows that repeat both id and text stay once. Only the ids of the exceptions meet the texts.
+    Rows that repeat both id and text stay once. Only the keys of the exceptions meet the texts.
     """
-    per_id = verdicts.groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("n"))
-    exceptions = lookup_side(per_id.where(~F.col("kept") | (F.col("n") > 1)).drop("n"))
-    plain = join_on(docs, exceptions.select("doc_id"), ["doc_id"], "left_anti")
-    repeated_ids = exceptions.where("kept").select("doc_id")
-    if repeated_ids.isEmpty():
+    keys = F.col("doc_id").alias("_judged_id"), F.col("row_hash").alias("_judged_hash")
+    judged = verdicts.groupBy(*keys).agg(F.max("kept").alias("kept"), F.count("*").alias("n"))
+    exceptions = lookup_side(judged.where(~F.col("kept") | (F.col("n") > 1)).drop("n"))
+    is_same = F.expr("doc_id <=> _judged_id") & (row_hash() == F.col("_judged_hash"))
+    plain = docs.join(exceptions, is_same, "left_anti")
+    if exceptions.where("kept").isEmpty():
         return plain
-    repeated = join_on(docs, repeated_ids, ["doc_id"], "left_semi")
+    repeated = docs.join(exceptions.where("kept"), is_same, "left_semi")
     return plain.union(repeated.dropDuplicates(["doc_id", "text"]))
 
 

@@ -23,6 +23,7 @@ from equilake.llm.corpus import (
     lookup_side,
     numbered_groups,
     read_table,
+    row_hash,
     texts_of,
 )
 from equilake.llm.quotient_filter import CountingQuotientFilter
@@ -42,11 +43,23 @@ def find_exact_copies(docs: DataFrame, fingerprint_bits: int = FINGERPRINT_BITS)
     A null id ranks below all others. Other columns are ignored, and an empty table gives no rows.
     Fewer `fingerprint_bits` (1 to 60) mean more texts to compare, never another result.
     """
+    return _verdicts(docs, fingerprint_bits).drop("row_hash")
+
+
+def drop_exact_copies(docs: DataFrame) -> DataFrame:
+    """The rows that `find_exact_copies` keeps, with all their columns; a repeated row once.
+
+    Different texts under one id, or under none, are each judged by themselves.
+    """
+    return keep_documents(docs, _verdicts(docs, FINGERPRINT_BITS))
+
+
+def _verdicts(docs: DataFrame, fingerprint_bits: int) -> DataFrame:
     if not 1 <= fingerprint_bits <= 60:
         raise ValueError("A fingerprint has 1 to 60 bits.")
     spark, texts = docs.sparkSession, texts_of(docs)
     digest = batch_udf(spark, _digest_lower_case, "string")
-    digests = materialize(texts.select("doc_id", digest("text").alias("text_sha256")))
+    digests = materialize(texts.select("doc_id", row_hash(), digest("text").alias("text_sha256")))
     leading = F.conv(F.substring("text_sha256", 1, 15), 16, 10).cast("long")
     marked = digests.select("doc_id", F.shiftright(leading, 60 - fingerprint_bits).alias("mark"))
 
@@ -60,12 +73,7 @@ def find_exact_copies(docs: DataFrame, fingerprint_bits: int = FINGERPRINT_BITS)
     )
     kept = F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept")
     rows = verified.unionByName(unique)
-    return rows.select("doc_id", "keep_id", "group_size", kept, "text_sha256")
-
-
-def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """The rows that `find_exact_copies` keeps, with all their columns; a repeated row once."""
-    return keep_documents(docs, find_exact_copies(docs))
+    return rows.select("doc_id", "keep_id", "group_size", kept, "text_sha256", "row_hash")
 
 
 def _digest_lower_case(texts: pa.Array) -> pa.Array:
@@ -111,7 +119,7 @@ def _repeated_fingerprints(marks: DataFrame, bits: int) -> DataFrame:
 def _compare_bytes(suspects: DataFrame) -> DataFrame:
     """Group by the text itself. Partial aggregation and salting keep a huge group spread out."""
     lower_case = batch_udf(suspects.sparkSession, pc.ascii_lower, "string")
-    texts = materialize(suspects.withColumn("text", lower_case("text")))
+    texts = materialize(suspects.select("doc_id", row_hash(), lower_case("text").alias("text")))
     groups = texts.groupBy("text").agg(
         F.max("doc_id").alias("keep_id"),
         F.count("*").alias("group_size"),

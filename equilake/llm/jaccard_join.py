@@ -39,7 +39,10 @@ from equilake.session import materialize, shuffle_partitions
 CHUNK_SHINGLES = 1 << 19
 _LEAST_SHINGLES = 1 << 10
 
-_SETS = "doc_id long, size long, digest binary, own long, prefix array<long>, shingles binary"
+_SETS = (
+    "doc_id long, row_hash long, size long, digest binary, own long, prefix array<long>,"
+    " shingles binary"
+)
 _LABELS = "pivot long, chunks long, node long, size long, label long"
 _PAIRS = "doc_id long, other_id long, similarity double"
 
@@ -76,6 +79,16 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     A large group is first compared chunk by chunk, each with the pivot. Only strays, which that
     leaves unconnected to the pivot, meet the other chunks. Near copies thus cost linear work.
     """
+    return _components(docs, similarity).drop("row_hash")
+
+
+def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """Of each of the `near_duplicate_groups`, the whole row with the smallest id."""
+    kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    return keep_documents(docs, _components(docs, similarity).withColumn("kept", kept))
+
+
+def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
     sets = _shingle_sets(docs, similarity)
     classes = _equal_sets(sets)
     members = _group_members(classes, similarity.ratio)
@@ -93,7 +106,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
     edges = labels.select(F.col("node").alias("source"), F.col("label").alias("target"))
     components = with_components(classes.select("digest", "node"), edges, "node")
-    rows = sets.select("doc_id", F.col("size").alias("n_shingles"), "digest")
+    rows = sets.select("doc_id", F.col("size").alias("n_shingles"), "digest", "row_hash")
     linked = balanced_join(
         rows.where(F.col("digest").isNotNull()),
         components.select("digest", F.col("component").alias("component_id")),
@@ -104,12 +117,6 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     return linked.unionByName(alone).drop("digest")
 
 
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Of each of the `near_duplicate_groups`, the whole row with the smallest id."""
-    kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
-    return keep_documents(docs, near_duplicate_groups(docs, similarity).withColumn("kept", kept))
-
-
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Every link as `doc_id`, a larger `other_id` and their `similarity`.
 
@@ -158,14 +165,11 @@ def _shingle_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
         shingles, offsets = _shingles(rows, length)
         levels = sketch.levels(shingles, answers)
         own_counts = np.diff(offsets_of(levels == 0)[offsets]).tolist()
-        described, seen = [], set()
-        for doc_id, own, (start, end) in zip(
-            rows["doc_id"].to_pylist(), own_counts, pairwise(offsets.tolist())
-        ):
-            row = {"doc_id": doc_id, "size": end - start}
-            described.append(row)
+        described, seen = rows.select(["doc_id", "row_hash"]).to_pylist(), set()
+        for row, own, (start, end) in zip(described, own_counts, pairwise(offsets.tolist())):
+            row["size"] = end - start
             prefix_end = min(prefix_length(end - start, ratio), end - start)
-            if doc_id is None or own >= prefix_end:
+            if row["doc_id"] is None or own >= prefix_end:
                 continue
             row["digest"] = xxhash.xxh3_128_digest(shingles[start:end])
             if row["digest"] not in seen:

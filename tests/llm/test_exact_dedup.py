@@ -47,5 +47,13 @@ def test_dropping_keeps_the_largest_id_and_a_repeated_row_once(spark):
     assert_rows(kept.select("doc_id"), [(n,) for n in (2, 3, 5, 6, 7, -8, None, 2**63 - 1)])
 
 
+@pytest.mark.parametrize("session", [{}, AS_AT_SCALE])
+def test_a_copy_goes_even_if_another_text_under_its_id_stays(spark, session):
+    stay = [(None, "no id"), (1, "used id"), (9, "copy")]
+    with settings(spark, session):
+        kept = drop_exact_copies(documents(spark, [*stay, (None, "Copy"), (1, "copy"), stay[1]]))
+        assert_rows(kept.select("doc_id", "text"), stay)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert find_exact_copies(documents(spark, [])).collect() == []

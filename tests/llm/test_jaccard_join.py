@@ -111,5 +111,11 @@ def test_dropping_keeps_one_row_of_each_group(spark):
     assert_rows(kept.select("doc_id"), [(n,) for n in (1, 2, 3, 4, 6, 7, -8, None, 2**63 - 1)])
 
 
+def test_a_near_copy_goes_even_if_another_text_under_its_id_stays(spark):
+    stay = [(1, prose(1, 60)), (2, prose(2, 60))]
+    docs = documents(spark, [*stay, (2, edited(prose(1, 60), [59], "x"))])
+    assert_rows(drop_near_duplicates(docs).select("doc_id", "text"), stay)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
