@@ -5,6 +5,11 @@ neither collected nor broadcast. Its counters are cut into slices instead. Each
 counters that it touched to their slices. A slice adds up the blocks' sketches, and answers each
 block with the merged value of the same counters. No item leaves its block, and a frequent one
 costs a single entry per block.
+
+With millions of slices, a block would have only a counter or two for each, and the rows around
+them would outweigh the text. It therefore addresses whole regions of slices. A relay adds up the
+sketches of many blocks for one region, and passes the sum on like a block of its own. Answers
+return the same way. The estimates are the same however many relays there are.
 """
 
 import math
@@ -13,19 +18,64 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
 from equilake.llm.arrays import pack, run_offsets, scramble, unpack
 from equilake.llm.blocks import Blocks
 from equilake.llm.corpus import group_count, numbered_groups
+from equilake.session import shuffle_partitions
+
+# A sender has about a million counters. Cut into more rows, they cost more than a relay would.
+MOST_RECEIVERS = 1 << 15
 
 _SLICE_COUNTERS = 1 << 23
 _LEVELS_PER_DOUBLING = 8
-# Touched counters travel as 24-bit gaps. The top byte goes apart, where it compresses to nothing.
+# Up to here a 32-bit float sum is exact, and so the same in any order and on any retry.
+_LARGEST_COUNT = 1 << 24
 _SKETCH = "slice int, block int, low_gaps binary, high_gaps binary, counts binary"
 _ANSWER = "slice int, block int, levels binary"
 
 
+@dataclass(frozen=True)
+class Hop:
+    """One leg of a sketch's journey, on which it is cut into a row for every `span` counters.
+
+    Touched counters travel as gaps. Their high bytes go apart, where they compress to nothing.
+    """
+
+    span: int
+    count_type: type
+
+    def cut(self, sender: int, counters: np.ndarray, counts: np.ndarray) -> pa.Table:
+        """The rows for ascending `counters`. A count beyond `count_type` is sent as its largest."""
+        offsets = run_offsets(counters // self.span)
+        gaps = np.diff(counters, prepend=0)
+        slices, gaps[offsets[:-1]] = np.divmod(counters[offsets[:-1]], self.span)
+        counts = np.minimum(counts, np.iinfo(self.count_type).max)
+        return pa.table(
+            {
+                "slice": slices.astype(np.int32),
+                "block": np.full(len(slices), sender, np.int32),
+                "low_gaps": pack(gaps.astype(np.uint16), offsets),
+                "high_gaps": pack((gaps >> 16).astype(self._high_type), offsets),
+                "counts": pack(counts.astype(self.count_type), offsets),
+            }
+        )
+
+    def read(self, sketches: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each row's counters, numbered within its span, with their counts and offsets."""
+        low, offsets = unpack(sketches["low_gaps"], np.uint16)
+        gaps = unpack(sketches["high_gaps"], self._high_type)[0].astype(np.int64) << 16 | low
+        counters = np.cumsum(gaps)
+        counters -= np.repeat((counters - gaps)[offsets[:-1]], np.diff(offsets))
+        return counters, unpack(sketches["counts"], self.count_type)[0], offsets
+
+    @property
+    def _high_type(self) -> np.dtype:
+        return np.min_scalar_type((self.span - 1) >> 16)
+
+
 @dataclass(frozen=True)
 class CountMin:
     """`depth` rows of `width` counters, laid end to end and cut every `slice_counters`.
@@ -48,42 +98,74 @@ class CountMin:
 
     def count(self, blocks: Blocks, items_of: Callable[[pa.Table], np.ndarray]) -> DataFrame:
         """Count the hashed items of all blocks, and return the answers that `levels` reads."""
-        sketches = blocks.map(lambda block, docs: self._sketch(block, items_of(docs)), _SKETCH)
-        return numbered_groups(sketches, "slice").applyInArrow(lambda t: self._merge(t), _ANSWER)
+        hops = self._hops()
+
+        def sketch(block: int, docs: pa.Table) -> pa.Table:
+            touched = np.unique(self._counters(items_of(docs)), return_counts=True)
+            return hops[0].cut(block, *touched)
+
+        return self._answer(blocks.map(sketch, _SKETCH), *hops)
 
     def levels(self, items: np.ndarray, answers: pa.Table) -> np.ndarray:
         """The level of each item of a block, given the items that were counted and the answers."""
-        merged, _ = unpack(answers.sort_by("slice")["levels"])
-        _, touched = np.unique(self._counters(items), return_inverse=True)
-        return merged[touched].reshape(self.depth, -1).min(axis=0)
+        return _levels_of(self._counters(items), answers).reshape(self.depth, -1).min(axis=0)
 
     def _counters(self, items: np.ndarray) -> np.ndarray:
         rows = [scramble(items, row) % self.width + row * self.width for row in range(self.depth)]
         return np.concatenate(rows).view(np.int64)
 
-    def _sketch(self, block: int, items: np.ndarray) -> pa.Table:
-        counters, counts = np.unique(self._counters(items), return_counts=True)
-        offsets = run_offsets(counters // self.slice_counters)
-        gaps = np.diff(counters, prepend=0)
-        slices, gaps[offsets[:-1]] = np.divmod(counters[offsets[:-1]], self.slice_counters)
-        return pa.table(
-            {
-                "slice": slices.astype(np.int32),
-                "block": np.full(len(slices), block, np.int32),
-                "low_gaps": pack(gaps.astype(np.uint16), offsets),
-                "high_gaps": pack((gaps >> 16).astype(np.uint8), offsets),
-                "counts": pack(np.minimum(counts, 255).astype(np.uint8), offsets),
-            }
-        )
+    def _hops(self) -> list[Hop]:
+        """The fewest legs that reach every slice, each fanning out equally far."""
+        slices, legs = math.ceil(self.depth * self.width / self.slice_counters), 1
+        while MOST_RECEIVERS**legs < slices:
+            legs += 1
+        fan = math.ceil(slices ** (1 / legs))
+        first, *relayed = (self.slice_counters * fan**leg for leg in reversed(range(legs)))
+        return [Hop(first, np.uint8), *(Hop(span, np.uint32) for span in relayed)]
 
-    def _merge(self, sketches: pa.Table) -> pa.Table:
-        low, offsets = unpack(sketches["low_gaps"], np.uint16)
-        gaps = unpack(sketches["high_gaps"])[0].astype(np.int64) << 16 | low
-        counters = np.cumsum(gaps)
-        counters -= np.repeat((counters - gaps)[offsets[:-1]], np.diff(offsets))
+    def _answer(self, sketches: DataFrame, hop: Hop, *onward: Hop) -> DataFrame:
+        """One row of merged levels for each row of `sketches`, which have made `hop`."""
+        if not onward:
+            slices = numbered_groups(sketches, "slice")
+            return slices.applyInArrow(lambda parts: self._merge(parts, hop), _ANSWER)
+
+        def pass_on(key, parts):
+            region, relay = (number.as_py() for number in key)
+            counters, counts, _ = hop.read(parts)
+            touched, places = np.unique(counters, return_inverse=True)
+            return onward[0].cut(relay, region * hop.span + touched, np.bincount(places, counts))
+
+        def hand_back(parts, answers):
+            counters, _, offsets = hop.read(parts)
+            return _replies(parts, _levels_of(counters, answers), offsets)
+
+        fan = hop.span // onward[0].span
+        relays = _by_relay(sketches, "slice", f"block div {fan}")
+        answers = self._answer(relays.applyInArrow(pass_on, _SKETCH), *onward)
+        returned = _by_relay(answers, f"slice div {fan}", "block")
+        return relays.cogroup(returned).applyInArrow(hand_back, _ANSWER)
+
+    def _merge(self, sketches: pa.Table, hop: Hop) -> pa.Table:
+        counters, counts, offsets = hop.read(sketches)
         # A float counter stalls at a huge count, where an integer would wrap around to a small one.
         totals = np.zeros(self.slice_counters, np.float32)
-        np.add.at(totals, counters, unpack(sketches["counts"])[0].astype(np.float32))
-        levels = np.minimum(_LEVELS_PER_DOUBLING * np.log2(totals[counters]), self.top_level)
-        answers = pack(levels.astype(np.uint8), offsets)
-        return sketches.select(["slice", "block"]).append_column("levels", answers)
+        np.add.at(totals, counters, counts.astype(np.float32))
+        merged = np.minimum(totals[counters], _LARGEST_COUNT)
+        levels = np.minimum(_LEVELS_PER_DOUBLING * np.log2(merged), self.top_level)
+        return _replies(sketches, levels.astype(np.uint8), offsets)
+
+
+def _by_relay(frame: DataFrame, region: str, relay: str) -> GroupedData:
+    keys = {"region": F.expr(region).cast("int"), "relay": F.expr(relay).cast("int")}
+    partitions = shuffle_partitions(frame.sparkSession)
+    return frame.withColumns(keys).repartition(partitions, *keys).groupBy(*keys)
+
+
+def _replies(sketches: pa.Table, levels: np.ndarray, offsets: np.ndarray) -> pa.Table:
+    return sketches.select(["slice", "block"]).append_column("levels", pack(levels, offsets))
+
+
+def _levels_of(counters: np.ndarray, answers: pa.Table) -> np.ndarray:
+    """The answers hold one level for each distinct counter that was sent, in ascending order."""
+    merged, _ = unpack(answers.sort_by("slice")["levels"])
+    return merged[np.unique(counters, return_inverse=True)[1]]
