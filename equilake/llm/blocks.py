@@ -6,28 +6,50 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from equilake.llm.corpus import group_count, numbered_groups, release_memory, text_bytes, texts_of
+from equilake.llm.corpus import (
+    group_count,
+    lookup_side,
+    numbered_groups,
+    release_memory,
+    row_hash,
+    texts_of,
+)
+from equilake.session import materialize, shuffle_partitions
 
 BLOCK_BYTES = 4 << 20
 
-_ORDER = [("doc_id", "ascending"), ("text", "ascending")]
+# What a row weighs besides its text, so that empty texts fill a block too.
+_ROW_BYTES = 64
+_ORDER = [("doc_id", "ascending"), ("text", "ascending"), ("copies", "ascending")]
+
+Pass = Callable[[int, pa.Table, pa.Table], pa.Table]
 
 
 class Blocks:
-    """The documents in numbered blocks of about `BLOCK_BYTES` of text.
+    """The documents, with their `row_hash`, in numbered blocks of about `BLOCK_BYTES`.
 
     A block's rows and their order depend on the rows alone. Every pass, and every retry of a lost
     task, therefore sees the same block, and passes can refer to a word by its position in it. The
     passes of one query share a single shuffle of the texts.
+
+    No hash can part the copies of one row. If they would fill a quarter of a block, they are folded
+    into two, which is enough to see that the text repeats, and `zip_rows` unfolds them again.
     """
 
     def __init__(self, docs: DataFrame) -> None:
         self.spark = docs.sparkSession
-        self.text_bytes = text_bytes(docs)
-        count = group_count(self.spark, self.text_bytes, BLOCK_BYTES)
-        block = F.pmod(F.xxhash64("doc_id"), F.lit(count)).cast("int")
-        rows = texts_of(docs).select("*", row_hash(), block.alias("block"))
-        self._groups = numbered_groups(rows, "block")
+        rows = texts_of(docs).select("*", row_hash(), F.lit(1).cast("long").alias("copies"))
+        counted = rows.groupBy("row_hash", F.octet_length("text").alias("size")).count()
+        size, copies = F.col("size").cast("long"), F.col("count")
+        is_hot = (copies > 2) & (copies * (size + _ROW_BYTES) > BLOCK_BYTES // 4)
+        held = F.when(is_hot, 2).otherwise(copies)
+        totals = counted.agg(F.sum(held * size), F.sum(held), F.count_if(is_hot)).first()
+        self.text_bytes, row_count, self._folded = (total or 0 for total in totals)
+        if self._folded:
+            rows = _fold(rows, lookup_side(counted.where(is_hot).select("row_hash")))
+        count = group_count(self.spark, self.text_bytes + row_count * _ROW_BYTES, BLOCK_BYTES)
+        block = F.pmod("row_hash", F.lit(count)).cast("int")
+        self._groups = numbered_groups(rows.withColumn("block", block), "block")
 
     def map(self, function: Callable[[int, pa.Table], pa.Table], schema: str) -> DataFrame:
         """Apply `function` to each block's number and documents."""
@@ -37,9 +59,7 @@ class Blocks:
 
         return self._groups.applyInArrow(apply, schema)
 
-    def zip(
-        self, notes: DataFrame, function: Callable[[int, pa.Table, pa.Table], pa.Table], schema: str
-    ) -> DataFrame:
+    def zip(self, notes: DataFrame, function: Pass, schema: str) -> DataFrame:
         """Like `map`, also passing the rows of `notes` whose column `block` names the block."""
 
         def apply(key, docs, own_notes):
@@ -47,6 +67,35 @@ class Blocks:
 
         return self._groups.cogroup(numbered_groups(notes, "block")).applyInArrow(apply, schema)
 
+    def zip_rows(self, notes: DataFrame, function: Pass, schema: str) -> DataFrame:
+        """Like `zip`, where `function` gives a row per document, in order. Every copy gets one."""
+        if not self._folded:
+            return self.zip(notes, function, schema)
+
+        def with_copies(block: int, docs: pa.Table, own_notes: pa.Table) -> pa.Table:
+            return function(block, docs, own_notes).append_column("copies", docs["copies"])
+
+        return _unfold(materialize(self.zip(notes, with_copies, f"{schema}, copies long")))
+
+
+def _fold(rows: DataFrame, hot: DataFrame) -> DataFrame:
+    """Replace the copies of each hot row by the first, and a second that stands for all others."""
+    counted = rows.join(hot, "row_hash", "left_semi").groupBy("doc_id", "text", "row_hash").count()
+    shares = F.array_remove(F.array(F.lit(1), F.col("count") - 1), 0)
+    folded = counted.withColumn("copies", F.explode(shares)).drop("count")
+    return rows.join(hot, "row_hash", "left_anti").unionByName(folded)
+
+
+def _unfold(rows: DataFrame) -> DataFrame:
+    """Repeat each row `copies` times, in runs that are dealt over the tasks."""
+    copies, first = F.col("copies"), F.col("first_copy")
+    run = F.ceil(F.sqrt(copies))
+    firsts = F.explode(F.sequence(F.lit(1), copies, run)).alias("first_copy")
+    runs = rows.where(copies > 1).select("*", firsts)
+    dealt = runs.repartition(shuffle_partitions(rows.sparkSession), "doc_id", first)
+    repeated = dealt.select("*", F.explode(F.sequence(first, F.least(first + run - 1, copies))))
+    return rows.where(copies == 1).union(repeated.select(*rows.columns)).drop("copies")
+
 
 def _call(function: Callable, key: tuple[pa.Scalar], docs: pa.Table, *notes: pa.Table) -> pa.Table:
     result = function(key[0].as_py(), docs.sort_by(_ORDER), *notes)

@@ -180,7 +180,7 @@ def _shingle_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
         return pa.Table.from_pylist(described, schema)
 
     answers = sketch.count(blocks, lambda rows: _shingles(rows, length)[0])
-    return materialize(blocks.zip(answers, describe, _SETS))
+    return materialize(blocks.zip_rows(answers, describe, _SETS))
 
 
 def _equal_sets(sets: DataFrame) -> DataFrame:

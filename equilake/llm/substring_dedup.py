@@ -51,7 +51,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
     estimates = sketch.count(blocks, lambda rows: _Windows(rows, window).hashes(0))
     suspects = blocks.zip(estimates, route_suspects, _SUSPECTS)
     verdicts = numbered_groups(suspects, "shard").applyInArrow(_false_alarms, _VERDICTS)
-    return blocks.zip(verdicts, lambda _, rows, own: _cut(rows, own, window), _RESULT)
+    return blocks.zip_rows(verdicts, lambda _, rows, own: _cut(rows, own, window), _RESULT)
 
 
 class _Windows:
