@@ -161,9 +161,9 @@ def lookup_side(frame: DataFrame) -> DataFrame:
 
 
 def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The rows of `docs` that are `kept` in `verdicts`, which has their `doc_id` and `row_hash`.
+    """`docs` without the rows that aren't `kept` in `verdicts`, by `doc_id` and `row_hash`.
 
-    Rows that repeat both id and text stay once. Only the keys of the exceptions meet the texts.
+    A row that is kept several times stays once. Only the keys of the exceptions meet the texts.
     """
     keys = F.col("doc_id").alias("_judged_id"), F.col("row_hash").alias("_judged_hash")
     judged = verdicts.groupBy(*keys).agg(F.max("kept").alias("kept"), F.count("*").alias("n"))

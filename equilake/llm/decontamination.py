@@ -15,7 +15,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equilake.llm.arrays import offsets_of, ranges, run_offsets
-from equilake.llm.corpus import batch_udf, read_documents, read_table, text_bytes, whole_text
+from equilake.llm.corpus import (
+    batch_udf,
+    keep_documents,
+    read_documents,
+    read_table,
+    row_hash,
+    text_bytes,
+    whole_text,
+)
 from equilake.llm.qgram_filter import GAP, PassageIndex
 from equilake.llm.words import code_points
 from equilake.operators.ordering import with_position
@@ -67,9 +75,14 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
     """The rows without any of the `benchmark_matches`, with all their columns."""
-    for matches in _matchers(benchmark, matching):
-        docs = docs.where(F.size(matches) == 0)
-    return docs
+    is_clean = [F.size(matches) == 0 for matches in _matchers(benchmark, matching)]
+    first, *others = is_clean or [F.lit(True)]
+    if not others:
+        return docs.where(first)
+    # Spark would fuse a chain of filters, and every task would hold the indexes of all blocks.
+    flagged = [docs.where(~clean).select("doc_id", row_hash()) for clean in others]
+    verdicts = reduce(DataFrame.union, flagged).withColumn("kept", F.lit(False))
+    return keep_documents(docs.where(first), verdicts)
 
 
 def _matchers(benchmark: DataFrame, matching: Matching) -> Iterator[Column]:

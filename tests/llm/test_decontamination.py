@@ -109,3 +109,14 @@ def test_either_table_may_be_empty(spark):
     assert benchmark_matches(docs, benchmark_of(spark, [])).collect() == []
     assert benchmark_matches(documents(spark, []), benchmark).collect() == []
     assert drop_contaminated(docs, benchmark_of(spark, [])).count() == 1
+
+
+def test_dropping_gives_a_task_one_block_of_a_large_benchmark(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", 400)
+    items = [(n, prose(900 + n, 30)) for n in range(8)]
+    clean = [(n, prose(n, 40)) for n in range(8)] + [(None, None)] * 2
+    docs = documents(spark, clean + [(n, f"{prose(n, 9)} {item}") for n, item in items])
+    kept = drop_contaminated(docs, frame_of(spark, "item_id long, text string", items))
+    assert kept.dtypes == docs.dtypes
+    assert_rows(kept.select("doc_id", "text"), clean)
+    assert final_plan(kept).count("apply(") == 1
