@@ -116,9 +116,10 @@ class Staging:
         moves = [move for step in steps for move in step]
         if not moves:
             return
+        existing, needed = ({posixpath.dirname(path) for path in side} for side in zip(*moves))
         with self._turn, ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
             self.recover()
-            list(pool.map(self.files.make_folder, {posixpath.dirname(to) for _, to in moves}))
+            list(pool.map(self.files.make_folder, needed - existing))
             draft = self.new_path("draft.json")
             relative = [[path.removeprefix(self.root) for path in move] for move in moves]
             self.files.write_text(draft, json.dumps(relative))
