@@ -179,18 +179,21 @@ def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
 def labelled_sample(examples: DataFrame, max_bytes: int) -> pa.Table:
     """Collect a repeatable sample of whole `text`s with their non-null `label`, to fit a model on.
 
-    Each label gets an equal share of `max_bytes`, and may exceed it by its last text.
+    Each label gets an equal share of `max_bytes`, and may exceed it by its last text, so no label
+    goes without one. The copies of a text count once.
     """
     rows = examples.where(F.col("label").isNotNull()).select("label", whole_text().alias("text"))
     cost = F.octet_length("text").cast("long") + _ROW_BYTES
-    totals = rows.groupBy("label").agg(F.sum(cost)).collect()
+    draw = F.pmod(F.xxhash64("text"), F.lit(2**52)) / 2**52
+    distinct = rows.select("label", draw.alias("draw"), cost.alias("cost")).distinct()
+    totals = distinct.groupBy("label").agg(F.sum("cost"), F.min("draw")).collect()
     if not totals:
         return rows.limit(0).toArrow()
     share = max_bytes / len(totals)
     # Thinning to twice the share comes first, so that no label's rows meet in one task.
-    rates = F.create_map(*[F.lit(x) for label, total in totals for x in (label, 2 * share / total)])
-    draw = F.pmod(F.xxhash64("text"), F.lit(2**52)) / 2**52
-    thinned = rows.where(draw < rates[F.col("label")]).distinct()
+    limits = [(label, max(2 * share / total, least)) for label, total, least in totals]
+    rates = F.create_map(*[F.lit(value) for limit in limits for value in limit])
+    thinned = rows.where(draw <= rates[F.col("label")]).distinct()
     earlier = F.sum(cost).over(Window.partitionBy("label").orderBy(draw)) - cost
     sample = thinned.withColumn("earlier", earlier).where(F.col("earlier") < share).toArrow()
     order = pc.sort_indices(sample, [("earlier", "ascending"), ("label", "ascending")])
