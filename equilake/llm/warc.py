@@ -8,6 +8,7 @@ checked against the total length. Then the chunked transfer framing is taken off
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from itertools import repeat
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -145,7 +146,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     `payload` is the HTTP body, or the block of any other record, and `payload_digest` its SHA-1 in
     base 32. A revisit has neither. Nothing is dropped silently: `problem` names missing segments,
     a wrong total length, broken chunks or a wrong digest, and a file that breaks off gives one row
-    with the problem `broken archive` after its good records. Identical segments count once.
+    with the problem `broken archive` after its good records. A record that is stored several times
+    is listed as often, segmented or not; a spare copy of a single segment is ignored.
     """
     archives = read_files(spark, folder, "*.{warc,warc.gz}")
     parts = F.array_distinct(F.sort_array(F.collect_set(F.struct("number", "block"))))
@@ -153,12 +155,13 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     grouped = (
         map_rows(archives, _segments, _SEGMENTS)
         .groupBy("origin")
-        .agg(parts.alias("parts"), F.max("total").alias("total"), first)
+        .agg(parts.alias("parts"), F.max("total").alias("total"), F.count("*").alias("n"), first)
     )
     is_complete = F.expr("total IS NOT NULL AND parts.number = sequence(1L, size(parts))")
     length = F.aggregate("parts.block", F.lit(0).cast("long"), lambda n, block: n + F.length(block))
     problem = F.when(~is_complete, "missing segments").when(length != grouped.total, "wrong length")
-    checked = grouped.select("origin", "first.*", "parts.block", problem.alias("problem"))
+    copies = F.expr("n DIV size(parts)").alias("copies")
+    checked = grouped.select("origin", "first.*", "parts.block", problem.alias("problem"), copies)
     # Parsing the files twice costs less than keeping or shuffling all records.
     whole = map_rows(archives, _whole_records, _RECORDS)
     records = whole.union(map_rows(checked, _reassembled, _RECORDS))
@@ -198,9 +201,10 @@ def _reassembled(groups: Iterator[Row]) -> Iterator[Row]:
         fields = dict(group["fields"])
         record = _described(fields, group["file"]) | {"record_id": group["origin"]}
         if group["problem"]:
-            yield record | {"problem": group["problem"]}
+            record |= {"problem": group["problem"]}
         else:
-            yield record | _payload(fields, b"".join(group["block"]))
+            record |= _payload(fields, b"".join(group["block"]))
+        yield from repeat(record, group["copies"])
 
 
 def _described(fields: dict[str, str], file: str) -> Row:

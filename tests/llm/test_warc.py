@@ -81,6 +81,13 @@ def test_segments_are_reassembled_across_files(spark, tmp_path):
     assert_rows(records, expected)
 
 
+def test_a_repeated_row_comes_back_as_often_whether_or_not_it_is_segmented(spark, tmp_path):
+    rows = [(1, "http://a.example/", "short")] * 2 + [(2, "http://b.example/", prose(1, 9000))] * 3
+    write_archives(pages_of(spark, rows), str(tmp_path))
+    records = read_archives(spark, str(tmp_path)).select("page_id", "payload", "problem")
+    assert_rows(records, [(n, html.encode(), None) for n, _, html in rows])
+
+
 def test_damage_is_reported_record_by_record(spark, tmp_path):
     # Deliberately corrupted archives, made up for this test.
     good = [segment("good", n, f"{n:02}", 22 * (n == 11)) for n in range(11, 0, -1)]
