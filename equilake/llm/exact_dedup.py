@@ -57,18 +57,17 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
 def _verdicts(docs: DataFrame, fingerprint_bits: int) -> DataFrame:
     if not 1 <= fingerprint_bits <= 60:
         raise ValueError("A fingerprint has 1 to 60 bits.")
-    spark, texts = docs.sparkSession, texts_of(docs)
+    spark, texts = docs.sparkSession, texts_of(docs).select("*", row_hash())
     digest = batch_udf(spark, _digest_lower_case, "string")
-    digests = materialize(texts.select("doc_id", row_hash(), digest("text").alias("text_sha256")))
+    digests = materialize(texts.select("doc_id", "row_hash", digest("text").alias("text_sha256")))
     leading = F.conv(F.substring("text_sha256", 1, 15), 16, 10).cast("long")
-    marked = digests.select("doc_id", F.shiftright(leading, 60 - fingerprint_bits).alias("mark"))
+    marked = digests.select("row_hash", F.shiftright(leading, 60 - fingerprint_bits).alias("mark"))
 
     repeated = materialize(_repeated_fingerprints(marked.select("mark"), fingerprint_bits))
-    suspects = balanced_join(marked, repeated, ["mark"], "left_semi", spread=F.col("doc_id"))
-    suspect_ids = lookup_side(suspects.select("doc_id"))
+    suspects = lookup_side(balanced_join(marked, repeated, ["mark"], "left_semi").drop("mark"))
 
-    verified = _compare_bytes(join_on(texts, suspect_ids, ["doc_id"], "left_semi"))
-    unique = join_on(digests, suspect_ids, ["doc_id"], "left_anti").withColumns(
+    verified = _compare_bytes(join_on(texts, suspects, ["row_hash"], "left_semi"))
+    unique = join_on(digests, suspects, ["row_hash"], "left_anti").withColumns(
         {"keep_id": F.col("doc_id"), "group_size": F.lit(1)}
     )
     kept = F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept")
@@ -119,13 +118,13 @@ def _repeated_fingerprints(marks: DataFrame, bits: int) -> DataFrame:
 def _compare_bytes(suspects: DataFrame) -> DataFrame:
     """Group by the text itself. Partial aggregation and salting keep a huge group spread out."""
     lower_case = batch_udf(suspects.sparkSession, pc.ascii_lower, "string")
-    texts = materialize(suspects.select("doc_id", row_hash(), lower_case("text").alias("text")))
+    texts = materialize(suspects.select("doc_id", "row_hash", lower_case("text").alias("text")))
     groups = texts.groupBy("text").agg(
         F.max("doc_id").alias("keep_id"),
         F.count("*").alias("group_size"),
         F.sha2("text", 256).alias("text_sha256"),
     )
-    return balanced_join(texts, groups, ["text"], spread=F.col("doc_id")).drop("text")
+    return balanced_join(texts, groups, ["text"]).drop("text")
 
 
 def run_exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

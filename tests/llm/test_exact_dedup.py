@@ -1,10 +1,12 @@
 from collections import Counter
+from unittest import mock
 
 import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from equilake.llm import exact_dedup
 from equilake.llm.corpus import read_table
 from equilake.llm.exact_dedup import drop_exact_copies, find_exact_copies, run_exact_dedup
 from equilake.llm.exact_dedup_sql import EXACT_DEDUP
@@ -55,5 +57,13 @@ def test_a_copy_goes_even_if_another_text_under_its_id_stays(spark, session):
         assert_rows(kept.select("doc_id", "text"), stay)
 
 
+def test_unique_texts_are_not_compared_for_sharing_an_id_with_a_copy(spark):
+    copies = [(None, "Copy"), (1, "copy")]
+    docs = documents(spark, [*copies, *[(n % 2 or None, prose(n, 5)) for n in range(300)]])
+    with mock.patch.object(exact_dedup, "_compare_bytes", wraps=exact_dedup._compare_bytes) as spy:
+        assert_matches_sql(find_exact_copies(docs), duckdb_with(docs), EXACT_DEDUP)
+    assert_rows(spy.call_args.args[0].select("doc_id", "text"), copies)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert find_exact_copies(documents(spark, [])).collect() == []
