@@ -124,16 +124,37 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
     links. Odd rows count as in `near_duplicate_groups`. Prefer that where it is enough: n different
     texts that are all alike have n squared links.
     """
+    holders, links = _holders_and_links(_shingle_sets(docs, similarity), similarity)
+    copies = holders.where(F.col("node") != F.col("doc_id")).select("node", "doc_id", F.lit(1.0))
+    return links.union(copies).distinct()
+
+
+def link_counts(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """Per row: `doc_id`, `class_id`, the smallest id with an equal set, and `n_links`.
+
+    That is the number of other rows that it is similar to, repeats of the row included. Equal sets
+    are counted and never paired, so the cost is that of `similar_pairs`. A row without an id or
+    without words has no link and is a class of its own. Different texts need different ids.
+    """
     sets = _shingle_sets(docs, similarity)
+    holders, links = _holders_and_links(sets, similarity)
+    holders = materialize(holders)
+    sizes = materialize(holders.groupBy("node").count())
+    both_ways = F.explode(F.create_map("doc_id", "other_id", "other_id", "doc_id"))
+    ends = materialize(links.select(both_ways.alias("node", "neighbour")).distinct())
+    offered = balanced_join(ends, sizes, ["node"]).select("neighbour", "count")
+    totals = sizes.union(offered).groupBy("node").agg((F.sum("count") - 1).alias("n_links"))
+    linked = balanced_join(holders, totals, ["node"]).withColumnRenamed("node", "class_id")
+    return linked.union(sets.where(F.col("digest").isNull()).select("doc_id", "doc_id", F.lit(0)))
+
+
+def _holders_and_links(sets: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """The `node` of each `doc_id` that can link, and the links of nodes, some of them repeated."""
     classes = _equal_sets(sets)
     tiles = _across_chunks(materialize(_group_members(classes, similarity.ratio)), F.lit(True))
-    holders = sets.where(F.col("digest").isNotNull()).select("doc_id", "digest")
-    leaders = classes.select("digest", "node")
-    copies = balanced_join(holders, leaders, ["digest"], spread=F.col("doc_id"))
-    links = _compare(tiles, sets, similarity, _pairs, _PAIRS).union(
-        copies.where(F.col("node") != F.col("doc_id")).select("node", "doc_id", F.lit(1.0))
-    )
-    return links.distinct()
+    rows = sets.where(F.col("digest").isNotNull()).select("doc_id", "digest")
+    holders = balanced_join(rows, classes.select("digest", "node"), ["digest"]).drop("digest")
+    return holders, _compare(tiles, sets, similarity, _pairs, _PAIRS)
 
 
 def _shingles(rows: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray]:

@@ -1,5 +1,6 @@
 import random
 import re
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -11,6 +12,7 @@ from equilake.llm.corpus import read_table
 from equilake.llm.jaccard_join import (
     Similarity,
     drop_near_duplicates,
+    link_counts,
     near_duplicate_groups,
     run_jaccard_join,
     similar_pairs,
@@ -94,6 +96,20 @@ def test_every_link_between_different_sets_is_listed(spark, monkeypatch):
     assert_rows(similar_pairs(documents(spark, rows)), expected)
 
 
+def test_links_are_counted_through_copies_and_near_copies(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "CHUNK_SHINGLES", 16 << 10)
+    rows = [*ODD_ROWS, *drifting_copies(150), *[(n, prose(50, 70)) for n in range(1000, 1080)]]
+    sets = [(n, frozenset() if n is None else shingles(text, 5)) for n, text in rows]
+    links = all_links({place: own for place, (_, own) in enumerate(sets)}, Fraction(4, 5))
+    counts = Counter(place for link in links for place in link[:2])
+    expected = [
+        (n, min(m for m, other in sets if other == own) if own else n, counts[place])
+        for place, (n, own) in enumerate(sets)
+    ]
+    with settings(spark, AS_AT_SCALE):
+        assert_rows(link_counts(documents(spark, rows)), expected)
+
+
 def test_further_orders_discard_candidates_that_share_one_rare_token():
     sets = [np.array([0, *range(100 * n, 100 * n + 50)], np.uint64) for n in range(1, 40)]
 
@@ -117,5 +133,6 @@ def test_a_near_copy_goes_even_if_another_text_under_its_id_stays(spark):
     assert_rows(drop_near_duplicates(docs).select("doc_id", "text"), stay)
 
 
-def test_an_empty_table_gives_no_rows(spark):
-    assert near_duplicate_groups(documents(spark, [])).collect() == []
+@pytest.mark.parametrize("join", [near_duplicate_groups, similar_pairs, link_counts])
+def test_an_empty_table_gives_no_rows(spark, join):
+    assert join(documents(spark, [])).collect() == []
