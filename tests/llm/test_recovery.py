@@ -5,12 +5,14 @@ from contextlib import contextmanager
 
 import pytest
 
-from equilake.llm.exact_dedup import run_exact_dedup
+from equilake.llm.exact_dedup import find_exact_copies, run_exact_dedup
+from equilake.llm.exact_dedup_sql import EXACT_DEDUP
 from equilake.llm.jaccard_join import run_jaccard_join
 from equilake.llm.substring_dedup import run_substring_dedup
 from equilake.llm.token_files import run_token_files
 from equilake.llm.warc import run_warc_round_trip
-from tests.support import AS_AT_SCALE, assert_rows, settings
+from tests.llm.corpora import documents, duckdb_with, prose
+from tests.support import AS_AT_SCALE, assert_matches_sql, assert_rows, settings
 
 
 @contextmanager
@@ -45,3 +47,11 @@ def test_lost_shuffle_files_change_no_result(spark, sample_data, run):
     with settings(spark, AS_AT_SCALE), losing_shuffle_files(spark) as hit:
         assert_rows(run(spark, folder), expected)
     assert hit
+
+
+def test_a_hot_text_is_neither_lost_nor_doubled_when_it_is_dealt_out_again(spark):
+    rows = [(n, prose(n, 5) if n % 3 else "Hot text") for n in range(600)] + [(None, None)] * 300
+    docs = documents(spark, rows)
+    connection = duckdb_with(docs)
+    with settings(spark, AS_AT_SCALE), losing_shuffle_files(spark):
+        assert_matches_sql(find_exact_copies(docs), connection, EXACT_DEDUP)
