@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from equilake.functions.numbers import varies
 from equilake.jobs.intake import LOAD_LOG, Intake
+from equilake.operators.key_filter import KeyFilter
 from equilake.operators.keyed import broadcast_if_small, join_on, last_per_key, union_all
 from equilake.schemas import FACT_FIELDS, FACTS, FILING_FIELDS, FILINGS
-from equilake.session import materialize
+from equilake.session import materialize, spool
 from equilake.sources.data_folder import DataDir, DataFolder
 from equilake.sources.derived import with_fact_columns, with_filing_columns
 from equilake.sources.responses import FACTS_FEED, SUBMISSIONS_FEED, fact_rows, filing_rows
@@ -43,20 +44,33 @@ def refresh_facts(warehouse: Warehouse, landing: DataFolder) -> DataFrame:
     """
     intake = Intake.of(landing, FACTS_FEED)
     table = warehouse.table(FACTS)
-    listed = _last_listed(fact_rows(intake.payloads()), FACT_FIELDS.names, FACTS.key)
-    incoming, stored = materialize(with_fact_columns(listed)), table.read_tickers(intake.usable)
-    details = F.sha2(F.to_json(F.struct(*FACT_FIELDS.names)), 256).alias("details")
-    sides = [rows.select(*FACTS.key, "val", details) for rows in (incoming, stored)]
+    incoming = spool(_last_listed_facts(fact_rows(intake.payloads())))
+    stored = table.read_tickers(intake.usable)
+    known = KeyFilter.of(stored, FACTS.key)
+    doubtful, new = known.possible(incoming), known.ruled_out(incoming)
+    details = F.unhex(F.sha2(F.to_json(F.struct(*FACT_FIELDS.names)), 256)).alias("details")
+    sides = [rows.select(*FACTS.key, "val", details) for rows in (doubtful, stored)]
     differs = varies(F.col("details")).alias("differs")
-    compared = materialize(_compare(*sides, FACTS.key, ["val"], differs))
+    compared = spool(_compare(*sides, FACTS.key, ["val"], differs).drop("incoming"))
     due = compared.where("differs OR effect = 'inserted'").select(*FACTS.key)
-    table.upsert(join_on(incoming, broadcast_if_small(due), FACTS.key, "left_semi"))
+    candidates = KeyFilter.of(due, FACTS.key).possible(incoming)
+    differing = union_all(new, join_on(candidates, broadcast_if_small(due), FACTS.key))
+    table.upsert(spool(with_fact_columns(differing)))
     warehouse.table(LOAD_LOG).append(intake.log_entries())
+    effects = union_all(compared, new.select("ticker", F.lit("inserted").alias("effect")))
     kept = F.sum(F.when(F.col("effect") == "kept", F.col("stored_rows")).otherwise(0))
-    report = compared.groupBy("ticker").agg(*_effect_counts(), kept.alias("kept"))
+    report = effects.groupBy("ticker").agg(*_effect_counts(), kept.alias("kept"))
     return report.where(F.greatest(*_EFFECTS) > 0)
 
 
+def _last_listed_facts(rows: DataFrame) -> DataFrame:
+    """A key's facts all come from one response, so the task that parses it needs no shuffle."""
+    key = ["response_id", "ticker", "fin_type", "accession_number", "start_date", "end_date"]
+    identified = rows.where(F.col("accession_number").isNotNull())
+    listed = identified.select(*FACT_FIELDS.names, "response_id", "position")
+    return last_per_key(listed, key, ["position"]).select(*FACT_FIELDS.names)
+
+
 def _last_listed(rows: DataFrame, fields: Sequence[str], key: Sequence[str]) -> DataFrame:
     order = ("response_id", "position")
     identified = rows.where(F.col("accession_number").isNotNull()).select(*fields, *order)

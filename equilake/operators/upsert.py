@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from equilake.operators.columns import conform
+from equilake.operators.key_filter import KeyFilter
 from equilake.operators.keyed import (
     balanced_join,
     hot_keys,
@@ -16,7 +17,7 @@ from equilake.operators.keyed import (
     last_per_key,
     union_all,
 )
-from equilake.session import materialize
+from equilake.session import bounded_tasks, materialize
 
 
 def one_update_per_key(updates: DataFrame, key: Sequence[str], version: str) -> DataFrame:
@@ -51,16 +52,17 @@ def upsert(stored: DataFrame, updates: DataFrame, key: Sequence[str], version: s
 
 @dataclass(frozen=True)
 class Upsert:
-    """An `upsert` in two steps: a look at the stored keys, and then one pass over whole rows.
+    """An `upsert` in two steps: a look at the stored keys, and then at whole rows.
 
     A left join and an anti join stand in for a full outer one, whose hot keys can't be split.
+    Where the updates are too many to broadcast, only rows that may be `matched` enter these joins.
     """
 
     updates: DataFrame
     key: Sequence[str]
     version: str
-    is_small: bool
     matches: DataFrame
+    matched: KeyFilter | None
 
     @classmethod
     def plan(
@@ -73,16 +75,23 @@ class Upsert:
     ) -> "Upsert":
         """Match the keys. The columns `places` of `stored` tell where each match lies."""
         small, versions = is_small(updates), [version] if version in updates.columns else []
-        if small or is_small(updates.select(F.xxhash64(*key))):
+        if small:
             # Key hashes are small enough to drop the other stored rows ahead of any shuffle.
             hashes = F.broadcast(updates.select(F.xxhash64(*key).alias("_key_hash")))
             stored = stored.join(hashes, F.xxhash64(*key) == F.col("_key_hash"), "left_semi")
+        else:
+            stored = KeyFilter.of(updates, key).possible(stored)
         held = stored.groupBy(*key, *places, *versions).agg(F.count("*").alias("rows"))
         wanted = updates.select(*key, F.struct(*versions).alias("_update"))
         matches = join_on(held, wanted.hint("broadcast" if small else "merge"), key)
         applies = _applies(updates, version).alias("applies")
-        matches = materialize(matches.select(*key, *places, "rows", applies))
-        return cls(updates, key, version, small, matches)
+        with bounded_tasks(matches):
+            matches = materialize(matches.select(*key, *places, "rows", applies))
+        return cls(updates, key, version, matches, None if small else KeyFilter.of(matches, key))
+
+    @property
+    def is_small(self) -> bool:
+        return self.matched is None
 
     @property
     def changed(self) -> DataFrame:
@@ -92,22 +101,30 @@ class Upsert:
     @property
     def inserted(self) -> DataFrame:
         """The updates that match no stored row."""
-        return join_on(self.updates, self.matches.select(*self.key), self.key, "left_anti")
+        if self.is_small:
+            return join_on(self.updates, self.matches.select(*self.key), self.key, "left_anti")
+        # Catalyst would move an anti join ahead of the filter, and shuffle all updates.
+        held = self.matches.select(*self.key, F.lit(True).alias("_is_held")).hint("merge")
+        checked = join_on(self.matched.possible(self.updates), held, self.key, "left")
+        unmatched = checked.where("_is_held IS NULL").drop("_is_held")
+        return union_all(unmatched, self.matched.ruled_out(self.updates))
 
     def apply(self, stored: DataFrame) -> DataFrame:
         """Update `stored`, which must hold all `changed` rows, and add the `inserted` ones."""
         key, values = self.key, self.updates.drop(*self.key).columns
         incoming = self.updates.select(*key, F.struct(*values).alias("_update"))
         if self.is_small:
-            joined = join_on(stored, F.broadcast(incoming), key, "left")
+            joined, untouched = join_on(stored, F.broadcast(incoming), key, "left"), []
         else:
             hot = hot_keys(self.matches, key, weight=F.col("rows"))
-            joined = balanced_join(stored, incoming, key, "left", hot=hot)
+            sides = map(self.matched.possible, (stored, incoming))
+            joined = balanced_join(*sides, key, "left", hot=hot)
+            untouched = [self.matched.ruled_out(stored)]
         applies, update = _applies(self.updates, self.version), F.col("_update")
         updated = joined.withColumns(
             {name: F.when(applies, update[name]).otherwise(F.col(name)) for name in values}
         )
-        return union_all(updated.drop("_update"), self.inserted)
+        return union_all(updated.drop("_update"), *untouched, self.inserted)
 
 
 def _applies(updates: DataFrame, version: str) -> Column:

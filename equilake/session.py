@@ -29,6 +29,17 @@ _RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
+# Spark sizes tasks by compressed bytes, and a few megabytes of these tables hold a million rows.
+_TASK_BYTES = {
+    _SPLIT_BYTES: 4 << 20,
+    "spark.sql.files.openCostInBytes": 16 << 10,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 16 << 20,
+}
+_INPUT_BYTES_PER_PARTITION = 1 << 20
+# Beyond this many partitions the tasks grow instead, as scheduling would outweigh the work.
+_MAX_PARTITIONS = 20_000
+
 _materialized: weakref.WeakSet[DataFrame] = weakref.WeakSet()
 # By session and setting: how many blocks rely on it, and the value that it had before them.
 _settings_in_use: dict[tuple[str, str], tuple[int, str | None]] = {}
@@ -90,6 +101,56 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame
 
 
+def spool(frame: DataFrame) -> DataFrame:
+    """`materialize` a frame that may be as large as a table, in `bounded_tasks`.
+
+    A large one is kept as Parquet, which takes a fraction of a checkpoint's room and can be read
+    by column.
+    """
+    with bounded_tasks(frame):
+        if not is_bulky(frame):
+            return materialize(frame)
+        path = scratch_folder(frame.sparkSession)
+        frame.write.parquet(path)
+    stored = frame.sparkSession.read.schema(frame.schema).parquet(path)
+    _materialized.add(stored)
+    return stored
+
+
+def is_bulky(frame: DataFrame) -> bool:
+    """Whether a frame reads a table that is more than one of the `bounded_tasks` takes."""
+    return input_bytes(frame) > _task_bytes(frame.sparkSession, _SPLIT_BYTES)
+
+
+def bounded_tasks(frame: DataFrame) -> AbstractContextManager:
+    """Within the block, a larger input of `frame` makes more tasks rather than larger ones.
+
+    Their sorts and hash tables then fit in memory. A session with smaller tasks keeps them.
+    """
+    spark, partitions = frame.sparkSession, input_bytes(frame) // _INPUT_BYTES_PER_PARTITION
+    scale = 1 + partitions // _MAX_PARTITIONS
+    settings = {name: str(_task_bytes(spark, name, scale)) for name in _TASK_BYTES}
+    initial = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    usual = spark.conf.get(initial, None) or spark.conf.get("spark.sql.shuffle.partitions")
+    if partitions // scale > int(usual):
+        settings[initial] = str(partitions // scale)
+    return _applied(spark, settings, force=True)
+
+
+def _task_bytes(spark: SparkSession, setting: str, scale: int = 1) -> int:
+    sizes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils")
+    return min(sizes.byteStringAsBytes(spark.conf.get(setting)), _TASK_BYTES[setting] * scale)
+
+
+def input_bytes(frame: DataFrame) -> int:
+    """The size on disk of the largest table of files that a frame reads."""
+    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
+    scans = map(leaves.apply, range(leaves.size()))
+    sources = [scan.relation() for scan in scans if scan.nodeName() == "LogicalRelation"]
+    tables = [s for s in sources if s.getClass().getSimpleName() == "HadoopFsRelation"]
+    return max((table.location().sizeInBytes() for table in tables), default=0)
+
+
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContextManager:
     """Within the block, apply those of `settings` that the session has not set itself."""
     return _applied(spark, settings, force=False)

@@ -14,7 +14,7 @@ from equilake.operators.columns import as_frame, conform, empty_frame
 from equilake.operators.keyed import broadcast_if_small, is_small, join_on, look_up, union_all
 from equilake.operators.upsert import Upsert, typed_like, upsert
 from equilake.schemas import VERSION, VERSIONS, TableSpec
-from equilake.session import default_settings, materialize
+from equilake.session import bounded_tasks, default_settings, materialize
 from equilake.sources.files import Move, Staging
 from equilake.sources.layout import BLANK_FOLDER, Layout, file_schema, with_exact_values
 
@@ -279,13 +279,14 @@ class Table:
         rows = conform(rows, self.spec.schema, VERSIONS)
         options = {"maxRecordsPerFile": 0 if files else self._rows_per_file, **_NO_CHECKSUM_FILES}
         if not self.spec.partition_by:
-            (rows.repartition(files) if files else rows).write.options(**options).parquet(path)
+            with bounded_tasks(rows):
+                (rows.repartition(files) if files else rows).write.options(**options).parquet(path)
             return
         layout = self.layout()
         writer = layout.arrange(rows, grouped).write.partitionBy(layout.column)
         # Opening files costs more than filling them, so even few bytes should use all cores.
         busy_cores = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
-        with default_settings(rows.sparkSession, busy_cores):
+        with bounded_tasks(rows), default_settings(rows.sparkSession, busy_cores):
             writer.options(**options).parquet(path)
 
 
