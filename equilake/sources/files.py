@@ -2,6 +2,7 @@
 
 import json
 import posixpath
+import re
 import threading
 import uuid
 from collections.abc import Sequence
@@ -28,6 +29,12 @@ class Files:
         self._path = self._hadoop.Path
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._system = self._path(location).getFileSystem(settings)
+        self._is_mounted = self._system.getUri().getScheme() == "file"
+
+    def mounted_path(self, path: str) -> str | None:
+        """An absolute path on a mounted disk as the operating system knows it; else None."""
+        plain = re.sub(r"\Afile:(//)?", "", path)
+        return plain if self._is_mounted and plain.startswith("/") else None
 
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))

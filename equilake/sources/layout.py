@@ -10,6 +10,8 @@ from equilake.schemas import TableSpec, columns
 
 # The folder name that Spark gives to a null or empty partition value.
 BLANK_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+# The characters that Spark escapes in a folder name, as a table for `str.translate`.
+FOLDER_ESCAPES = {code: f"%{code:02X}" for code in (*range(1, 32), *b"\"#%'*/:=?\\\x7f{[]^")}
 
 _BUCKET_PREFIX = "ticker_bucket_of_"
 _EXACT_VALUE = "_exact_partition_value"
@@ -51,8 +53,11 @@ class Layout:
         """The name of the one folder that can hold a value."""
         typed = F.lit(value).cast(self.spec.schema[self.spec.partition_by].dataType)
         (text,) = spark.sql("VALUES (0)").select(self.folder_value(typed).cast("string")).first()
-        names = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
-        return names.getPartitionPathString(self.column, text)
+        return self.folder_name(text)
+
+    def folder_name(self, text: str | None) -> str:
+        """The name of the folder for a `folder_value` that is given as text."""
+        return f"{self.column}={text.translate(FOLDER_ESCAPES) if text else BLANK_FOLDER}"
 
     def arrange(self, rows: DataFrame, grouped: bool) -> DataFrame:
         """Rows as they are written: a folder's rows in one task, yet a hot folder's in several.

@@ -17,6 +17,7 @@ from equilake.schemas import VERSION, VERSIONS, TableSpec
 from equilake.session import bounded_tasks, default_settings, materialize
 from equilake.sources.files import Move, Staging
 from equilake.sources.layout import BLANK_FOLDER, Layout, file_schema, with_exact_values
+from equilake.sources.ticker_folders import write_ticker_folders
 
 # A change rewrites whole files, so this bounds what one changed row can cost.
 ROWS_PER_FILE = 250_000
@@ -229,17 +230,21 @@ class Table:
 
     def _locate(self, tickers: DataFrame | None) -> DataFrame:
         """The table's own rows with their file, leaving out folders that can't hold `tickers`."""
-        if not self.has_files():
+        folders = self._folders_of(tickers) if self.has_files() else []
+        if folders == []:
             return self.scan(self.path, []).withColumn(_FILE, F.lit(""))
-        rows, layout = self._open(self.path), self.layout()
-        if tickers is not None and layout.column in rows.columns:
-            folders = tickers.select(layout.folder_value(F.col("ticker")).alias("_folder"))
-            # Spark prunes folders by a broadcast join only if that side has a filter to show.
-            folders = folders.distinct().where(F.col("_folder").cast("string") >= "")
-            if is_small(folders):
-                in_folder = F.col(layout.column) == F.col("_folder")
-                rows = rows.join(F.broadcast(folders), in_folder, "left_semi")
-        return rows.select(*self.spec.schema.names, _FILE)
+        return self._open(self.path, folders).select(*self.spec.schema.names, _FILE)
+
+    def _folders_of(self, tickers: DataFrame | None) -> list[str] | None:
+        """The existing folders that can hold `tickers`; None if they are too many to name."""
+        if tickers is None or not self.spec.by_ticker:
+            return None
+        layout = self.layout()
+        values = tickers.select(layout.folder_value(F.col("ticker")).cast("string").alias("value"))
+        if not is_small(values := values.distinct()):
+            return None
+        wanted = {layout.folder_name(text) for (text,) in values.collect()}
+        return sorted(wanted.intersection(self._files.names(self.path)))
 
     def _files_with(self, located: DataFrame, wanted: DataFrame) -> list[str]:
         """The files with a row that agrees with a row of `wanted` in all of its columns."""
@@ -282,12 +287,15 @@ class Table:
             with bounded_tasks(rows):
                 (rows.repartition(files) if files else rows).write.options(**options).parquet(path)
             return
-        layout = self.layout()
-        writer = layout.arrange(rows, grouped).write.partitionBy(layout.column)
+        layout, mounted = self.layout(), self._files.mounted_path(path)
+        rows = layout.arrange(rows, grouped)
         # Opening files costs more than filling them, so even few bytes should use all cores.
         busy_cores = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
         with bounded_tasks(rows), default_settings(rows.sparkSession, busy_cores):
-            writer.options(**options).parquet(path)
+            if mounted and layout.column == "ticker" and ("ticker", "string") in rows.dtypes:
+                write_ticker_folders(rows, mounted, self._rows_per_file)
+            else:
+                rows.write.partitionBy(layout.column).options(**options).parquet(path)
 
 
 def _renewed(rows: DataFrame, groups: DataFrame, renewal: Renewal) -> DataFrame:

@@ -3,8 +3,10 @@
 import json
 import random
 from pathlib import Path
+from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from equilake import DataFolder, Warehouse
@@ -12,7 +14,11 @@ from equilake.jobs.refresh import refresh_facts
 from equilake.operators import key_filter
 from equilake.schemas import FACTS
 from equilake.session import bounded_tasks
-from tests.support import AS_AT_SCALE, assert_rows, settings, write_data_folder
+from equilake.sources.ticker_folders import write_ticker_folders
+from tests import support
+from tests.expectations import JOBS, check
+from tests.odd_data import odd_tables
+from tests.support import AS_AT_SCALE, assert_rows, frame_of, settings, write_data_folder
 
 WIDE_FACTS, TEXT_LENGTH = 4000, 2000
 TEXT_BYTES = WIDE_FACTS * TEXT_LENGTH
@@ -97,3 +103,51 @@ def test_a_refresh_joins_no_fact_that_it_leaves_alone(spark, wide_data, tmp_path
 
     assert shuffled_bytes(spark, refresh) < 1.5 * TEXT_BYTES
     assert_rows(warehouse.read(FACTS).groupBy("val").count(), [(1.0, WIDE_FACTS), (2.0, 2)])
+
+
+@pytest.fixture(scope="module")
+def odd_data(tmp_path_factory):
+    return write_data_folder(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        "apply_ticker_renames",
+    ],
+)
+def test_ticker_folders_on_a_mounted_disk_are_not_made_through_hadoop(spark, odd_data, job):
+    with mock.patch.object(DataFrameWriter, "partitionBy", side_effect=AssertionError):
+        check(job, JOBS[job](spark, odd_data), support.duckdb_over(odd_data))
+
+
+def test_ticker_folders_are_those_that_spark_would_write(spark, tmp_path):
+    tickers = ["", "é漢", *(f"a{chr(code)}{code}" for code in range(1, 128)), *["HOT"] * 11]
+    rows = frame_of(spark, "id long, ticker string", enumerate(tickers))
+    rows = rows.repartition(3, "ticker").sortWithinPartitions("ticker")
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        write_ticker_folders(rows, str(tmp_path / "own"), rows_per_file=4)
+    rows.write.partitionBy("ticker").option("maxRecordsPerFile", 4).parquet(str(tmp_path / "usual"))
+
+    def contents(name):
+        folders = sorted(path.rpartition("/")[0] for path in support.data_files(tmp_path / name))
+        return folders, spark.read.parquet(str(tmp_path / name)).sort("id").collect()
+
+    assert contents("own") == contents("usual")
+
+
+def test_a_failed_attempt_adds_nothing_to_the_ticker_folders(spark, tmp_path):
+    abandoned = tmp_path / "table-attempts" / "failed" / "ticker=A" / "part.parquet"
+    support.write_rows(abandoned, "stock_prices", [{}])
+    rows = frame_of(spark, "id int, ticker string", [(1, "A")])
+    write_ticker_folders(rows, f"{tmp_path}/table", rows_per_file=9)
+    assert_rows(spark.read.parquet(f"{tmp_path}/table"), [(1, "A")])
+
+
+def test_reading_a_few_tickers_lists_no_other_folder(spark, wide_data, tmp_path):
+    table = Warehouse(spark, tmp_path, archive=DataFolder(spark, wide_data)).table(FACTS)
+    table.adopt_archive()
+    # Deliberately misplaced, so that listing this folder fails the test.
+    support.write_rows(Path(table.path, "ticker=T1", "stray=1", "part.parquet"), FACTS.name, [{}])
+    wanted = frame_of(spark, "ticker string", [("T2",), ("ABSENT",), (None,)])
+    assert table.read_tickers(wanted).count() == WIDE_FACTS // 4
