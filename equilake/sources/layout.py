@@ -59,21 +59,23 @@ class Layout:
         """The name of the folder for a `folder_value` that is given as text."""
         return f"{self.column}={text.translate(FOLDER_ESCAPES) if text else BLANK_FOLDER}"
 
-    def arrange(self, rows: DataFrame, grouped: bool) -> DataFrame:
+    def arrange(self, rows: DataFrame, grouped: bool, in_place: bool = False) -> DataFrame:
         """Rows as they are written: a folder's rows in one task, yet a hot folder's in several.
 
         Buckets use the shuffle's own hash, so each of them gets a shuffle partition to itself.
+        Rows that stay `in_place` are only given their folder, and neither shuffled nor sorted.
         """
         name = self.spec.partition_by
         if self.spec.by_ticker:
             missing = F.raise_error(f"A row of {self.spec.name} has no ticker.")
             rows = rows.withColumn(name, F.coalesce(name, missing))
-        if self.buckets or not grouped:
+        if not in_place and (self.buckets or not grouped):
             rows = rows.hint("rebalance", *([self.buckets] if self.buckets else []), name)
         folder = self.folder_value(F.col(name))
         if _has_free_text(self.spec):
             rows = rows.withColumn(_EXACT_VALUE, F.nullif(F.col(name), folder))
-        return rows.withColumn(self.column, folder).sortWithinPartitions(self.column, name)
+        rows = rows.withColumn(self.column, folder)
+        return rows if in_place else rows.sortWithinPartitions(self.column, name)
 
 
 def file_schema(spec: TableSpec) -> StructType:

@@ -14,7 +14,7 @@ from equilake.operators.columns import as_frame, conform, empty_frame
 from equilake.operators.keyed import broadcast_if_small, is_small, join_on, look_up, union_all
 from equilake.operators.upsert import Upsert, typed_like, upsert
 from equilake.schemas import VERSION, VERSIONS, TableSpec
-from equilake.session import bounded_tasks, default_settings, materialize
+from equilake.session import bounded_tasks, default_settings, is_bulky, materialize
 from equilake.sources.files import Move, Staging
 from equilake.sources.layout import BLANK_FOLDER, Layout, file_schema, with_exact_values
 from equilake.sources.ticker_folders import write_ticker_folders
@@ -22,6 +22,9 @@ from equilake.sources.ticker_folders import write_ticker_folders
 # A change rewrites whole files, so this bounds what one changed row can cost.
 ROWS_PER_FILE = 250_000
 
+# A task can keep a file open in so many buckets, and still has a fair share of rows for each.
+_MAX_OPEN_BUCKETS = 32
+
 _FILE = "_file"
 _WHOLE_MARK = "_HOLDS_ALL_ROWS"
 # On a mounted disk Hadoop would add a checksum file to every file, though Parquet has its own.
@@ -288,10 +291,14 @@ class Table:
                 (rows.repartition(files) if files else rows).write.options(**options).parquet(path)
             return
         layout, mounted = self.layout(), self._files.mounted_path(path)
-        rows = layout.arrange(rows, grouped)
-        # Opening files costs more than filling them, so even few bytes should use all cores.
-        busy_cores = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
-        with bounded_tasks(rows), default_settings(rows.sparkSession, busy_cores):
+        in_place = 0 < (layout.buckets or 0) <= _MAX_OPEN_BUCKETS and is_bulky(rows)
+        rows = layout.arrange(rows, grouped, in_place)
+        if in_place:
+            settings = {"spark.sql.maxConcurrentOutputFileWriters": str(_MAX_OPEN_BUCKETS + 1)}
+        else:
+            # Opening files costs more than filling them, so even few bytes should use all cores.
+            settings = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+        with bounded_tasks(rows), default_settings(rows.sparkSession, settings):
             if mounted and layout.column == "ticker" and ("ticker", "string") in rows.dtypes:
                 write_ticker_folders(rows, mounted, self._rows_per_file)
             else:

@@ -151,3 +151,16 @@ def test_reading_a_few_tickers_lists_no_other_folder(spark, wide_data, tmp_path)
     support.write_rows(Path(table.path, "ticker=T1", "stray=1", "part.parquet"), FACTS.name, [{}])
     wanted = frame_of(spark, "ticker string", [("T2",), ("ABSENT",), (None,)])
     assert table.read_tickers(wanted).count() == WIDE_FACTS // 4
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        "stream_fact_upsert",
+    ],
+)
+def test_facts_that_stay_as_they_are_pass_through_no_shuffle(spark, wide_data, job):
+    def run():
+        check(job, JOBS[job](spark, wide_data), support.duckdb_over(wide_data))
+
+    assert shuffled_bytes(spark, run) < TEXT_BYTES / 4
