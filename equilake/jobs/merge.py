@@ -28,6 +28,7 @@ from equilake.schemas import (
     TableSpec,
     columns,
 )
+from equilake.session import spool
 from equilake.sources.data_folder import DataDir, DataFolder
 from equilake.sources.derived import (
     price_quarter,
@@ -135,4 +136,4 @@ def run_update_warehouse(spark: SparkSession, data_dir: DataDir) -> DataFrame:
         warehouse.table(spec).adopt_archive()
     reopened = Warehouse.open(spark, warehouse.root)
     report = holdings(reopened).join(joined_row_counts(reopened), "ticker", "left")
-    return report.fillna({"joined_rows": 0})
+    return spool(report.fillna({"joined_rows": 0}))

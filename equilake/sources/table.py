@@ -14,7 +14,7 @@ from equilake.operators.columns import as_frame, conform, empty_frame
 from equilake.operators.keyed import broadcast_if_small, is_small, join_on, look_up, union_all
 from equilake.operators.upsert import Upsert, typed_like, upsert
 from equilake.schemas import VERSION, VERSIONS, TableSpec
-from equilake.session import bounded_tasks, default_settings, is_bulky, materialize
+from equilake.session import bounded_tasks, default_settings, is_bulky, materialize, spool
 from equilake.sources.files import Move, Staging
 from equilake.sources.layout import BLANK_FOLDER, Layout, file_schema, with_exact_values
 from equilake.sources.ticker_folders import write_ticker_folders
@@ -193,7 +193,7 @@ class Table:
         if not self.exists() or self._leans_on_archive():
             rows = upsert(self.read(), updates, key, version)
             if renewal is not None:
-                rows = renewal.derive(materialize(rows.drop(*renewal.columns)))
+                rows = renewal.derive(spool(rows.drop(*renewal.columns)))
             self.overwrite(rows)
             return
 
