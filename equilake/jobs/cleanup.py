@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from equilake.operators.key_filter import KeyFilter
 from equilake.operators.keyed import join_on, union_all, within_range_of
 from equilake.schemas import (
     FACT_FIELDS,
@@ -77,20 +78,24 @@ def _compact_table(warehouse: Warehouse, spec: TableSpec, fields: StructType) ->
     table = warehouse.table(spec)
     stored = table.read()
     before = materialize(stored.groupBy("ticker").agg(F.count("*").alias("rows_before")))
+    key = ["ticker", *[name for name in spec.key if name != "ticker"]]
+    # Only a row whose key repeats can be a copy or a conflict; the others are never shuffled.
+    repeats = KeyFilter.of_repeats(stored, key)
     versions = [F.max(name).alias(name) for name in VERSIONS if name in stored.columns]
-    single = stored.groupBy(*fields.names).agg(*versions)
+    reduced = repeats.possible(stored).groupBy(*fields.names).agg(*versions)
+    single = union_all(reduced, repeats.ruled_out(stored).select(*reduced.columns))
     table.overwrite(DERIVATIONS[spec.name](single))
-    after = (
-        table.read()
-        .groupBy("ticker", *[name for name in spec.key if name != "ticker"])
+    written = table.read()
+    after = written.groupBy("ticker").agg(F.count("*").alias("rows_after"))
+    conflicts = (
+        repeats.possible(written)
+        .groupBy(*key)
         .count()
         .groupBy("ticker")
-        .agg(
-            F.sum("count").alias("rows_after"),
-            F.count_if(F.col("count") > 1).alias("conflicting_keys"),
-        )
+        .agg(F.count_if(F.col("count") > 1).alias("conflicting_keys"))
     )
-    return before.join(after, "ticker").select(F.lit(spec.name).alias("table_name"), "*")
+    report = before.join(after, "ticker").join(conflicts, "ticker", "left")
+    return report.fillna({"conflicting_keys": 0}).select(F.lit(spec.name).alias("table_name"), "*")
 
 
 def run_rejected_responses(spark: SparkSession, data_dir: DataDir) -> DataFrame:

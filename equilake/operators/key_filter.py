@@ -32,6 +32,13 @@ class KeyFilter:
         """The keys of a frame, which is read twice."""
         return cls._of_hashes(frame.select(F.xxhash64(*key).alias(_HASH)), key)
 
+    @classmethod
+    def of_repeats(cls, frame: DataFrame, key: Sequence[str]) -> "KeyFilter":
+        """The keys that several rows of a frame share. Only their hashes are shuffled."""
+        counts = frame.groupBy(F.xxhash64(*key).alias(_HASH)).count()
+        with bounded_tasks(frame):
+            return cls._of_hashes(materialize(counts.where("count > 1").select(_HASH)), key)
+
     @classmethod
     def _of_hashes(cls, hashes: DataFrame, key: Sequence[str]) -> "KeyFilter":
         with bounded_tasks(hashes):

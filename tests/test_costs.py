@@ -158,6 +158,7 @@ def test_reading_a_few_tickers_lists_no_other_folder(spark, wide_data, tmp_path)
     [
         "stream_fact_upsert",
         "update_warehouse",
+        "compact_repeated_appends",
     ],
 )
 def test_facts_that_stay_as_they_are_pass_through_no_shuffle(spark, wide_data, job):
