@@ -14,7 +14,14 @@ from equilake.operators.columns import as_frame, conform, empty_frame
 from equilake.operators.keyed import broadcast_if_small, is_small, join_on, look_up, union_all
 from equilake.operators.upsert import Upsert, typed_like, upsert
 from equilake.schemas import VERSION, VERSIONS, TableSpec
-from equilake.session import bounded_tasks, default_settings, is_bulky, materialize, spool
+from equilake.session import (
+    bounded_tasks,
+    default_settings,
+    input_bytes,
+    is_bulky,
+    materialize,
+    spool,
+)
 from equilake.sources.files import Move, Staging
 from equilake.sources.layout import BLANK_FOLDER, Layout, file_schema, with_exact_values
 from equilake.sources.ticker_folders import write_ticker_folders
@@ -24,6 +31,7 @@ ROWS_PER_FILE = 250_000
 
 # A task can keep a file open in so many buckets, and still has a fair share of rows for each.
 _MAX_OPEN_BUCKETS = 32
+_TICKER_FILE_BYTES_PER_TASK = 1 << 20
 
 _FILE = "_file"
 _WHOLE_MARK = "_HOLDS_ALL_ROWS"
@@ -125,7 +133,12 @@ class Table:
         """Read `path`, or some of the folders and files below it, under the table's schema."""
         if entries == [] or not self._files.exists(path):
             return empty_frame(self._spark, self.spec.schema)
-        return conform(self._open(path, entries), self.spec.schema)
+        rows = conform(self._open(path, entries), self.spec.schema)
+        if not self.spec.by_ticker or self.layout().buckets:
+            return rows
+        # Spark reckons megabytes for opening a file, and would start a task for every few tickers.
+        tasks = input_bytes(rows) // _TICKER_FILE_BYTES_PER_TASK
+        return rows.coalesce(max(tasks, self._spark.sparkContext.defaultParallelism))
 
     def with_archived(self, rows: DataFrame) -> DataFrame:
         """Add the archived rows, if they haven't moved into the table yet."""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from equilake import DataFolder, Warehouse
 from equilake.jobs.refresh import refresh_facts
 from equilake.operators import key_filter
+from equilake.operators.columns import conform
 from equilake.schemas import FACTS
 from equilake.session import bounded_tasks
 from equilake.sources.ticker_folders import write_ticker_folders
@@ -114,6 +115,7 @@ def odd_data(tmp_path_factory):
     "job",
     [
         "apply_ticker_renames",
+        "load_in_cycles",
     ],
 )
 def test_ticker_folders_on_a_mounted_disk_are_not_made_through_hadoop(spark, odd_data, job):
@@ -166,3 +168,12 @@ def test_facts_that_stay_as_they_are_pass_through_no_shuffle(spark, wide_data, j
         check(job, JOBS[job](spark, wide_data), support.duckdb_over(wide_data))
 
     assert shuffled_bytes(spark, run) < TEXT_BYTES / 4
+
+
+def test_the_small_files_of_many_tickers_share_tasks(spark, warehouse):
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(5 * cores).select(F.hex("id").alias("ticker"))
+    warehouse.table(FACTS).append(conform(rows, FACTS.schema, FACTS.schema.names))
+    with settings(spark, {"spark.sql.files.openCostInBytes": "128m"}):
+        tasks = warehouse.read(FACTS).select(F.spark_partition_id()).collect()
+    assert len(tasks) == 5 * cores and len(set(tasks)) <= cores
