@@ -1,12 +1,14 @@
 """File access through Hadoop, so that any path and credentials that Spark accepts work here too."""
 
 import json
+import os
 import posixpath
 import re
 import threading
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
@@ -20,8 +22,20 @@ def _is_visible(name: str) -> bool:
     return bool(name) and not name.startswith(("_", "."))
 
 
+def _mounted_names(folder: str, depth: int) -> Iterator[str]:
+    with os.scandir(folder) as entries:
+        for entry in entries:
+            if _is_visible(entry.name) and depth == 1:
+                yield entry.name
+            elif _is_visible(entry.name) and entry.is_dir():
+                yield from (f"{entry.name}/{n}" for n in _mounted_names(entry.path, depth - 1))
+
+
 class Files:
-    """The file system that holds `location`. It offers no way to delete anything."""
+    """The file system that holds `location`. It offers no way to delete anything.
+
+    A change lists and moves a file per ticker, so on a mounted disk that bypasses the JVM.
+    """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._scala = spark._jvm.scala.Predef
@@ -56,6 +70,8 @@ class Files:
         """The relative paths that Spark would read so many levels below `folder`, if it exists."""
         if not self.exists(folder):
             return []
+        if (root := self.mounted_path(folder)) and os.path.isdir(root):
+            return list(_mounted_names(root, depth))
         paths = self._path(folder)
         for _ in range(depth):
             paths = self._hadoop.FileUtil.stat2Paths(self._system.listStatus(paths))
@@ -66,6 +82,8 @@ class Files:
 
     def any_name(self, folder: str) -> str | None:
         """One of the `names` of a folder, without listing all of them."""
+        if (root := self.mounted_path(folder)) and os.path.isdir(root):
+            return next(_mounted_names(root, 1), None)
         entries = self.exists(folder) and self._system.listStatusIterator(self._path(folder))
         while entries and entries.hasNext():
             if _is_visible(name := entries.next().getPath().getName()):
@@ -76,6 +94,11 @@ class Files:
         self._system.mkdirs(self._path(path))
 
     def move(self, source: str, target: str) -> None:
+        old, new = self.mounted_path(source), self.mounted_path(target)
+        # Left to Hadoop are a file with a checksum file, and a move that takes more than a rename.
+        if old and new and not os.path.exists("{}/.{}.crc".format(*posixpath.split(old))):
+            with suppress(OSError):
+                return os.rename(old, new)
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"Could not move {source} to {target}.")
 
@@ -126,13 +149,15 @@ class Staging:
         existing, needed = ({posixpath.dirname(path) for path in side} for side in zip(*moves))
         with self._turn, ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
             self.recover()
+            # Threads hide a remote store's latency, but only slow down renames on a mounted disk.
+            each = map if self.files.mounted_path(self.root) else pool.map
             list(pool.map(self.files.make_folder, needed - existing))
             draft = self.new_path("draft.json")
             relative = [[path.removeprefix(self.root) for path in move] for move in moves]
             self.files.write_text(draft, json.dumps(relative))
             self.files.move(draft, self._pending)
             for step in steps:
-                list(pool.map(lambda move: self.files.move(*move), step))
+                list(each(lambda move: self.files.move(*move), step))
             self.files.move(self._pending, self.new_path("published.json"))
 
     def recover(self) -> None:

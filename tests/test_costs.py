@@ -15,6 +15,7 @@ from equilake.operators import key_filter
 from equilake.operators.columns import conform
 from equilake.schemas import FACTS
 from equilake.session import bounded_tasks
+from equilake.sources.files import Staging
 from equilake.sources.ticker_folders import write_ticker_folders
 from tests import support
 from tests.expectations import JOBS, check
@@ -116,6 +117,7 @@ def odd_data(tmp_path_factory):
     [
         "apply_ticker_renames",
         "load_in_cycles",
+        "merge_company_facts",
     ],
 )
 def test_ticker_folders_on_a_mounted_disk_are_not_made_through_hadoop(spark, odd_data, job):
@@ -177,3 +179,15 @@ def test_the_small_files_of_many_tickers_share_tasks(spark, warehouse):
     with settings(spark, {"spark.sql.files.openCostInBytes": "128m"}):
         tasks = warehouse.read(FACTS).select(F.spark_partition_id()).collect()
     assert len(tasks) == 5 * cores and len(set(tasks)) <= cores
+
+
+def test_publishing_on_a_mounted_disk_takes_no_jvm_call_per_file(spark, tmp_path):
+    names = [str(number) for number in range(300)]
+    for name in names:
+        (tmp_path / name).touch()
+    staging = Staging(spark, str(tmp_path))
+    jvm_path = staging.files._path
+    staging.files._path = mock.Mock(side_effect=lambda path: jvm_path(path))
+    staging.publish([(f"{tmp_path}/{name}", f"{tmp_path}/table/{name}") for name in names])
+    assert staging.files._path.call_count < 30
+    assert sorted(staging.files.names(f"{tmp_path}/table")) == sorted(names)
