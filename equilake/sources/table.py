@@ -214,12 +214,12 @@ class Table:
         change = Upsert.plan(located, updates, key, version, places=[_FILE])
         if renewal is None:
             files = self._names_of(change.changed)
-            rows = change.apply(self.scan(self.path, files))
+            rows = self._changed(change, files)
         else:
             keys = union_all(change.changed.select(*key), change.inserted.select(*key))
             groups = materialize(keys.withColumns(renewal.group).select(*renewal.group).distinct())
             files = self._files_with(located.withColumns(renewal.group), groups)
-            rows = _renewed(change.apply(self.scan(self.path, files)), groups, renewal)
+            rows = _renewed(self._changed(change, files), groups, renewal)
         self._staging.publish(self._stage(rows, files).moves)
 
     def merge_small_files(self) -> None:
@@ -231,6 +231,14 @@ class Table:
         if files:
             self._staging.publish(self._stage(self.scan(self.path, files), files).moves)
 
+    def _changed(self, change: Upsert, files: list[str]) -> DataFrame:
+        """The rows of `files` after a change, along with those that it inserts."""
+        rows = self.scan(self.path, files)
+        # A large change reads its rows twice, and a file per ticker is costly to open.
+        if not change.is_small and self.layout().column == "ticker":
+            rows = spool(rows)
+        return change.apply(rows)
+
     def _leans_on_archive(self) -> bool:
         return self._archived is not None and not self._files.exists(f"{self.path}/{_WHOLE_MARK}")
 

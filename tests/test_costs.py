@@ -118,6 +118,7 @@ def odd_data(tmp_path_factory):
         "apply_ticker_renames",
         "load_in_cycles",
         "merge_company_facts",
+        "merge_filings",
     ],
 )
 def test_ticker_folders_on_a_mounted_disk_are_not_made_through_hadoop(spark, odd_data, job):
