@@ -329,6 +329,6 @@ class Table:
 def _renewed(rows: DataFrame, groups: DataFrame, renewal: Renewal) -> DataFrame:
     """Derive columns anew in `groups`, which `rows` hold whole. Other groups may be incomplete."""
     marks = groups.withColumn("_is_due", F.lit(True))
-    marked = materialize(look_up(rows.withColumns(renewal.group), marks, groups.columns))
+    marked = spool(look_up(rows.withColumns(renewal.group), marks, groups.columns))
     due, others = marked.where("_is_due"), marked.where("_is_due IS NULL")
     return renewal.derive(due.select(*rows.columns)).unionByName(others.select(*rows.columns))

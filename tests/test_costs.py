@@ -10,10 +10,11 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from equilake import DataFolder, Warehouse
+from equilake.jobs.merge import refresh_prices
 from equilake.jobs.refresh import refresh_facts
 from equilake.operators import key_filter
 from equilake.operators.columns import conform
-from equilake.schemas import FACTS
+from equilake.schemas import FACTS, PRICES
 from equilake.session import bounded_tasks
 from equilake.sources.files import Staging
 from equilake.sources.ticker_folders import write_ticker_folders
@@ -193,3 +194,27 @@ def test_publishing_on_a_mounted_disk_takes_no_jvm_call_per_file(spark, tmp_path
     staging.publish([(f"{tmp_path}/{name}", f"{tmp_path}/table/{name}") for name in names])
     assert staging.files._path.call_count < 30
     assert sorted(staging.files.names(f"{tmp_path}/table")) == sorted(names)
+
+
+@pytest.fixture(scope="module")
+def long_prices(tmp_path_factory):
+    """Prices under long random tickers, which no compression shrinks, and two updates."""
+    days = [
+        {"ticker": wide_fact(n)["description"], "year_month_day": "20240102", "adj_close": 1.0}
+        for n in range(WIDE_FACTS)
+    ]
+    new_day = days[0] | {"year_month_day": "20240103", "adj_close": 3.0}
+    updates = [days[0] | {"update_id": 1}, new_day | {"update_id": 2}]
+    folder = tmp_path_factory.mktemp("long")
+    return write_data_folder(folder, stock_prices=days, price_updates=updates)
+
+
+@pytest.mark.parametrize(("merge", "passes"), [(refresh_prices, 4)])
+def test_prices_are_not_joined_with_updates_of_others(spark, long_prices, tmp_path, merge, passes):
+    data = DataFolder(spark, long_prices)
+    warehouse = Warehouse(spark, tmp_path, archive=data, buckets=1)
+    warehouse.table(PRICES).adopt_archive()
+    updates = data.read("price_updates")
+    assert shuffled_bytes(spark, lambda: merge(warehouse, updates)) < passes * TEXT_BYTES
+    means = warehouse.read(PRICES).groupBy("quarter_mean_adj_close").count()
+    assert_rows(means, [(1.0, WIDE_FACTS - 1), (2.0, 2)])
