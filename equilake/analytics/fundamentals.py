@@ -17,7 +17,7 @@ from equilake.functions.numbers import ratio_to_positive, relative_change, varie
 from equilake.operators.columns import evaluate_once
 from equilake.operators.keyed import join_on, last_per_key
 from equilake.operators.ordering import with_position
-from equilake.session import materialize
+from equilake.session import materialize, spool
 from equilake.sources.data_folder import DataDir, DataFolder
 
 _TRAILING_CONCEPTS = ("Revenues", "NetIncome", "OperatingCashFlow")
@@ -172,7 +172,7 @@ def fact_growth_year_on_year(facts: DataFrame) -> DataFrame:
         .withColumn("priors", priors.over(_ending_earlier(YEAR_DAYS, "band")))
         .where(F.col("band").eqNullSafe(band(0)))
     )
-    return (
+    return spool(
         evaluate_once(periods, prior=F.array_max(F.filter("priors", comparable)))
         .where(F.col("prior").isNotNull())
         .select(

@@ -5,6 +5,8 @@ import random
 from pathlib import Path
 from unittest import mock
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -218,3 +220,41 @@ def test_prices_are_not_joined_with_updates_of_others(spark, long_prices, tmp_pa
     assert shuffled_bytes(spark, lambda: merge(warehouse, updates)) < passes * TEXT_BYTES
     means = warehouse.read(PRICES).groupBy("quarter_mean_adj_close").count()
     assert_rows(means, [(1.0, WIDE_FACTS - 1), (2.0, 2)])
+
+
+@pytest.fixture(scope="module")
+def padded_data(odd_data, tmp_path_factory):
+    """The odd rows, with facts and prices in twelve files that an unread column fills to 3 MB."""
+    folder = tmp_path_factory.mktemp("padded")
+    for path in Path(odd_data).glob("*.parquet"):
+        rows = pq.read_table(path)
+        if path.stem not in (FACTS.name, PRICES.name):
+            pq.write_table(rows, folder / path.name)
+            continue
+        (folder / path.name).mkdir()
+        for number in range(12):
+            part = rows.take(list(range(number, len(rows), 12)))
+            padding = pa.array([random.randbytes(3 << 20), *[None] * (len(part) - 1)])
+            padded = part.append_column("padding", padding)
+            pq.write_table(padded, folder / path.name / f"{number}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        "fact_growth_year_on_year",
+    ],
+)
+def test_a_larger_table_makes_more_tasks_rather_than_larger_ones(spark, padded_data, job):
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    one_core = {"spark.sql.files.minPartitionNum": "1", "spark.sql.shuffle.partitions": "1"}
+    context.setLocalProperty("spark.jobGroup.id", job)
+    try:
+        with settings(spark, one_core):
+            check(job, JOBS[job](spark, padded_data), support.duckdb_over(padded_data))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    runs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(job))
+    stages = [tracker.getStageInfo(stage) for run in runs for stage in run.stageIds]
+    assert max(stage.numTasks for stage in stages if stage) >= 12
