@@ -10,7 +10,7 @@ from equilake.operators.columns import evaluate_once
 from equilake.operators.keyed import broadcast_if_small, join_on, union_all
 from equilake.operators.ordering import with_position
 from equilake.schemas import PRICE_FIELDS, PRICES, TableSpec, columns
-from equilake.session import materialize
+from equilake.session import materialize, spool
 from equilake.sources.data_folder import DataDir, DataFolder
 from equilake.sources.warehouse import Warehouse
 
@@ -140,7 +140,7 @@ def price_adjustment_events(prices: DataFrame, updates: DataFrame) -> DataFrame:
         .agg(F.max_by("adj_close", "update_id").alias("adj_close"))
     )
     kind = F.when(F.col("factor").between(*_DIVIDEND_FACTORS), "dividend").otherwise("split")
-    return (
+    return spool(
         resent.join(daily_closes(prices), ["ticker", "trade_date"])
         .groupBy("ticker", "fetch_day")
         .agg(

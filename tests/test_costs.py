@@ -244,6 +244,7 @@ def padded_data(odd_data, tmp_path_factory):
     "job",
     [
         "fact_growth_year_on_year",
+        "price_adjustment_events",
     ],
 )
 def test_a_larger_table_makes_more_tasks_rather_than_larger_ones(spark, padded_data, job):
