@@ -13,7 +13,7 @@ from equilake.operators.columns import evaluate_once
 from equilake.operators.keyed import join_on, last_per_key, union_all
 from equilake.quality.prices import PRICE_HISTORY, price_adjustment_events, price_revision_history
 from equilake.schemas import PRICES, TableSpec, columns
-from equilake.session import materialize
+from equilake.session import bounded_tasks, materialize
 from equilake.sources.data_folder import DataDir, DataFolder
 from equilake.sources.warehouse import Warehouse
 
@@ -83,13 +83,15 @@ def stale_price_means(stored_prices: DataFrame) -> DataFrame:
     both_means = F.create_map(
         quarter_label(day), "quarter_mean_adj_close", month_label(day), "month_mean_adj_close"
     )
-    held_means = materialize(
+    held_means = (
         evaluate_once(stored_prices, day=key_date(F.col("year_month_day")))
         .where(day.isNotNull())
         .select("ticker", "adj_close", F.explode(both_means).alias("period_label", "held"))
         .groupBy(*period, "held")
         .agg(F.count("*").alias("rows"), F.sum(price).alias("sum"), F.count(price).alias("priced"))
     )
+    with bounded_tasks(held_means):
+        held_means = materialize(held_means)
     mean = F.try_divide(F.sum("sum"), F.sum("priced")).alias("current_mean")
     held, current = F.col("held"), F.col("current_mean")
     is_off = F.abs(held - current) > _MEAN_TOLERANCE * F.greatest(F.abs(current), F.lit(1))

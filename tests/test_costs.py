@@ -12,7 +12,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from equilake import DataFolder, Warehouse
-from equilake.jobs.merge import refresh_prices
+from equilake.jobs.merge import merge_prices, refresh_prices
 from equilake.jobs.refresh import refresh_facts
 from equilake.operators import key_filter
 from equilake.operators.columns import conform
@@ -211,7 +211,7 @@ def long_prices(tmp_path_factory):
     return write_data_folder(folder, stock_prices=days, price_updates=updates)
 
 
-@pytest.mark.parametrize(("merge", "passes"), [(refresh_prices, 4)])
+@pytest.mark.parametrize(("merge", "passes"), [(refresh_prices, 4), (merge_prices, 0.25)])
 def test_prices_are_not_joined_with_updates_of_others(spark, long_prices, tmp_path, merge, passes):
     data = DataFolder(spark, long_prices)
     warehouse = Warehouse(spark, tmp_path, archive=data, buckets=1)
