@@ -123,6 +123,7 @@ def odd_data(tmp_path_factory):
         "merge_company_facts",
         "merge_filings",
         "merge_stock_prices",
+        "load_full_index",
     ],
 )
 def test_ticker_folders_on_a_mounted_disk_are_not_made_through_hadoop(spark, odd_data, job):
