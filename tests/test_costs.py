@@ -247,6 +247,7 @@ def padded_data(odd_data, tmp_path_factory):
         "fact_growth_year_on_year",
         "price_adjustment_events",
         "readjusted_prices",
+        "stream_restatement_alerts",
     ],
 )
 def test_a_larger_table_makes_more_tasks_rather_than_larger_ones(spark, padded_data, job):
