@@ -63,7 +63,7 @@ def merge_prices(warehouse: Warehouse, updates: Updates) -> None:
     They take the price and the batch's own quarter mean. Their month mean is left alone, and is
     null on new rows. `refresh_prices` keeps all means true instead.
     """
-    batch = with_price_means(_batch(warehouse, updates, PRICE_FIELDS, PRICES))
+    batch = with_price_means(spool(_batch(warehouse, updates, PRICE_FIELDS, PRICES)))
     warehouse.table(PRICES).upsert(batch.drop("month_mean_adj_close"))
 
 
@@ -102,7 +102,8 @@ def _store_and_merge(
     warehouse = Warehouse.scratch(data.spark, archive=data, bucketed=bucketed)
     warehouse.table(spec).adopt_archive()
     merge(warehouse, data.read(feed))
-    return warehouse.read(spec).drop(*VERSIONS)
+    names = [name for name in spec.schema.names if name not in VERSIONS]
+    return warehouse.table(spec).read_columns(names)
 
 
 def run_merge_filings(spark: SparkSession, data_dir: DataDir) -> DataFrame:

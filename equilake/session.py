@@ -101,14 +101,14 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame
 
 
-def spool(frame: DataFrame) -> DataFrame:
+def spool(frame: DataFrame, size: int = 0) -> DataFrame:
     """`materialize` a frame that may be as large as a table, in `bounded_tasks`.
 
     A large one is kept as Parquet, which takes a fraction of a checkpoint's room and can be read
     by column.
     """
-    with bounded_tasks(frame):
-        if not is_bulky(frame):
+    with bounded_tasks(frame, size):
+        if not is_bulky(frame, size):
             return materialize(frame)
         path = scratch_folder(frame.sparkSession)
         frame.write.parquet(path)
@@ -117,17 +117,19 @@ def spool(frame: DataFrame) -> DataFrame:
     return stored
 
 
-def is_bulky(frame: DataFrame) -> bool:
+def is_bulky(frame: DataFrame, size: int = 0) -> bool:
     """Whether a frame reads a table that is more than one of the `bounded_tasks` takes."""
-    return input_bytes(frame) > _task_bytes(frame.sparkSession, _SPLIT_BYTES)
+    return max(input_bytes(frame), size) > _task_bytes(frame.sparkSession, _SPLIT_BYTES)
 
 
-def bounded_tasks(frame: DataFrame) -> AbstractContextManager:
+def bounded_tasks(frame: DataFrame, size: int = 0) -> AbstractContextManager:
     """Within the block, a larger input of `frame` makes more tasks rather than larger ones.
 
     Their sorts and hash tables then fit in memory. A session with smaller tasks keeps them.
+    `size` stands in for the `input_bytes` of an input that is no file scan of Spark's.
     """
-    spark, partitions = frame.sparkSession, input_bytes(frame) // _INPUT_BYTES_PER_PARTITION
+    spark = frame.sparkSession
+    partitions = max(input_bytes(frame), size) // _INPUT_BYTES_PER_PARTITION
     scale = 1 + partitions // _MAX_PARTITIONS
     settings = {name: str(_task_bytes(spark, name, scale)) for name in _TASK_BYTES}
     initial = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"

@@ -31,6 +31,18 @@ def _mounted_names(folder: str, depth: int) -> Iterator[str]:
                 yield from (f"{entry.name}/{n}" for n in _mounted_names(entry.path, depth - 1))
 
 
+def mounted_sizes(folder: str, entries: Sequence[str] | None = None) -> dict[str, int]:
+    """The bytes of each file in the subfolders of `folder`, or in some subfolders and files."""
+    sizes = {}
+    for entry in _mounted_names(folder, 1) if entries is None else entries:
+        if "/" in entry:
+            sizes[entry] = os.path.getsize(f"{folder}/{entry}")
+            continue
+        with suppress(NotADirectoryError), os.scandir(f"{folder}/{entry}") as files:
+            sizes |= {f"{entry}/{f.name}": f.stat().st_size for f in files if _is_visible(f.name)}
+    return {name: size for name, size in sizes.items() if size}
+
+
 class Files:
     """The file system that holds `location`. It offers no way to delete anything.
 
@@ -91,6 +103,8 @@ class Files:
         return None
 
     def make_folder(self, path: str) -> None:
+        if mounted := self.mounted_path(path):
+            return os.makedirs(mounted, exist_ok=True)
         self._system.mkdirs(self._path(path))
 
     def move(self, source: str, target: str) -> None:
@@ -151,7 +165,7 @@ class Staging:
             self.recover()
             # Threads hide a remote store's latency, but only slow down renames on a mounted disk.
             each = map if self.files.mounted_path(self.root) else pool.map
-            list(pool.map(self.files.make_folder, needed - existing))
+            list(each(self.files.make_folder, needed - existing))
             draft = self.new_path("draft.json")
             relative = [[path.removeprefix(self.root) for path in move] for move in moves]
             self.files.write_text(draft, json.dumps(relative))

@@ -9,11 +9,12 @@ from urllib.parse import unquote
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from equilake.operators.columns import as_frame, conform, empty_frame
 from equilake.operators.keyed import broadcast_if_small, is_small, join_on, look_up, union_all
 from equilake.operators.upsert import Upsert, typed_like, upsert
-from equilake.schemas import VERSION, VERSIONS, TableSpec
+from equilake.schemas import VERSION, VERSIONS, TableSpec, columns
 from equilake.session import (
     bounded_tasks,
     default_settings,
@@ -22,9 +23,9 @@ from equilake.session import (
     materialize,
     spool,
 )
-from equilake.sources.files import Move, Staging
+from equilake.sources.files import Move, Staging, mounted_sizes
 from equilake.sources.layout import BLANK_FOLDER, Layout, file_schema, with_exact_values
-from equilake.sources.ticker_folders import write_ticker_folders
+from equilake.sources.ticker_folders import FILE, read_ticker_files, write_ticker_folders
 
 # A change rewrites whole files, so this bounds what one changed row can cost.
 ROWS_PER_FILE = 250_000
@@ -33,7 +34,6 @@ ROWS_PER_FILE = 250_000
 _MAX_OPEN_BUCKETS = 32
 _TICKER_FILE_BYTES_PER_TASK = 1 << 20
 
-_FILE = "_file"
 _WHOLE_MARK = "_HOLDS_ALL_ROWS"
 # On a mounted disk Hadoop would add a checksum file to every file, though Parquet has its own.
 _NO_CHECKSUM_FILES = {
@@ -114,6 +114,13 @@ class Table:
         self._staging.recover()
         return self.with_archived(self.scan(self.path))
 
+    def read_columns(self, names: Sequence[str]) -> DataFrame:
+        """Some columns of all rows. Quicker than `read` over many tickers, but it skips no file."""
+        self._staging.recover()
+        if self._leans_on_archive():
+            return self.read().select(*names)
+        return self._sweep(self.path, names)[0]
+
     def read_partition(self, value: object) -> DataFrame:
         """The rows with one value in the partition column. Only their folder is listed."""
         self._staging.recover()
@@ -126,7 +133,7 @@ class Table:
     def read_tickers(self, tickers: DataFrame) -> DataFrame:
         """The rows of `tickers`. Unless they are very many, only their folders are opened."""
         tickers = materialize(tickers.select("ticker").distinct())
-        rows = self.with_archived(self._locate(tickers).drop(_FILE))
+        rows = self.with_archived(self._locate(tickers).drop(FILE))
         return join_on(rows, broadcast_if_small(tickers), ["ticker"], "left_semi")
 
     def scan(self, path: str, entries: Sequence[str] | None = None) -> DataFrame:
@@ -210,8 +217,11 @@ class Table:
             self.overwrite(rows)
             return
 
-        located = self._locate(updates if self.spec.by_ticker and "ticker" in key else None)
-        change = Upsert.plan(located, updates, key, version, places=[_FILE])
+        folders = self._folders_of(updates if "ticker" in key else None) if self.has_files() else []
+        versions = [version] if version in updates.columns else []
+        located, size = self._sweep(self.path, [*key, *versions, FILE], folders)
+        with bounded_tasks(located, size):
+            change = Upsert.plan(located, updates, key, version, places=[FILE])
         if renewal is None:
             files = self._names_of(change.changed)
             rows = self._changed(change, files)
@@ -224,19 +234,19 @@ class Table:
 
     def merge_small_files(self) -> None:
         """Unite a folder's files that are less than half full, as changes leave them."""
-        sizes = self._locate(None).groupBy(_FILE).count()
+        sizes = self._locate(None).groupBy(FILE).count()
         small = sizes.where(F.col("count") < self._rows_per_file / 2)
-        folder = Window.partitionBy(F.regexp_replace(_FILE, "[^/]*$", ""))
+        folder = Window.partitionBy(F.regexp_replace(FILE, "[^/]*$", ""))
         files = self._names_of(small.withColumn("n", F.count("*").over(folder)).where("n > 1"))
         if files:
             self._staging.publish(self._stage(self.scan(self.path, files), files).moves)
 
     def _changed(self, change: Upsert, files: list[str]) -> DataFrame:
         """The rows of `files` after a change, along with those that it inserts."""
-        rows = self.scan(self.path, files)
+        rows, size = self._sweep(self.path, self.spec.schema.names, files)
         # A large change reads its rows twice, and a file per ticker is costly to open.
         if not change.is_small and self.layout().column == "ticker":
-            rows = spool(rows)
+            rows = spool(rows, size)
         return change.apply(rows)
 
     def _leans_on_archive(self) -> bool:
@@ -247,17 +257,38 @@ class Table:
         reader = self._spark.read.schema(file_schema(self.spec))
         with default_settings(self._spark, listing_settings(self._spark)):
             rows = reader.load(paths, "parquet", basePath=path)
-        rows = rows.withColumn(_FILE, F.col("_metadata.file_path"))
+        rows = rows.withColumn(FILE, F.col("_metadata.file_path"))
         if self.spec.by_ticker and self._files.exists(f"{path}/ticker={BLANK_FOLDER}"):
             rows = rows.fillna({"ticker": ""})
         return with_exact_values(rows, self.spec)
 
+    def _sweep(
+        self, path: str, names: Sequence[str], entries: Sequence[str] | None = None
+    ) -> tuple[DataFrame, int]:
+        """The columns `names`, which may include `FILE`, of a whole `scan`; and its files' size."""
+        known = columns(self.spec.schema, **{FILE: "string"})
+        schema = StructType([known[name] for name in names])
+        if entries == [] or not self._files.exists(path):
+            return empty_frame(self._spark, schema), 0
+        if mounted := self._mounted_ticker_folders(path):
+            sizes = mounted_sizes(mounted, entries)
+            return read_ticker_files(self._spark, mounted, sizes, schema), sum(sizes.values())
+        rows = self._open(path, entries) if FILE in names else self.scan(path, entries)
+        return rows.select(*names), input_bytes(rows)
+
+    def _mounted_ticker_folders(self, path: str) -> str | None:
+        """The `mounted_path`, if the table has a folder for each ticker and these are text."""
+        is_named = self.layout().column == "ticker"
+        if is_named and self.spec.schema["ticker"].dataType.simpleString() == "string":
+            return self._files.mounted_path(path)
+        return None
+
     def _locate(self, tickers: DataFrame | None) -> DataFrame:
         """The table's own rows with their file, leaving out folders that can't hold `tickers`."""
         folders = self._folders_of(tickers) if self.has_files() else []
         if folders == []:
-            return self.scan(self.path, []).withColumn(_FILE, F.lit(""))
-        return self._open(self.path, folders).select(*self.spec.schema.names, _FILE)
+            return self.scan(self.path, []).withColumn(FILE, F.lit(""))
+        return self._open(self.path, folders).select(*self.spec.schema.names, FILE)
 
     def _folders_of(self, tickers: DataFrame | None) -> list[str] | None:
         """The existing folders that can hold `tickers`; None if they are too many to name."""
@@ -272,12 +303,12 @@ class Table:
 
     def _files_with(self, located: DataFrame, wanted: DataFrame) -> list[str]:
         """The files with a row that agrees with a row of `wanted` in all of its columns."""
-        held = located.select(*wanted.columns, _FILE).distinct()
+        held = located.select(*wanted.columns, FILE).distinct()
         return self._names_of(join_on(held, broadcast_if_small(wanted), wanted.columns, "semi"))
 
     def _names_of(self, located: DataFrame) -> list[str]:
         """The paths below the table of the rows' files, which are about to be renamed."""
-        name = F.substring_index(_FILE, "/", -2 if self.spec.partition_by else -1)
+        name = F.substring_index(FILE, "/", -2 if self.spec.partition_by else -1)
         return sorted(unquote(path) for (path,) in located.select(name).distinct().collect())
 
     def _stage(self, rows: DataFrame, replaced: list[str], grouped: bool = False) -> StagedChange:
@@ -311,7 +342,7 @@ class Table:
             with bounded_tasks(rows):
                 (rows.repartition(files) if files else rows).write.options(**options).parquet(path)
             return
-        layout, mounted = self.layout(), self._files.mounted_path(path)
+        layout, mounted = self.layout(), self._mounted_ticker_folders(path)
         in_place = 0 < (layout.buckets or 0) <= _MAX_OPEN_BUCKETS and is_bulky(rows)
         rows = layout.arrange(rows, grouped, in_place)
         if in_place:
@@ -320,7 +351,7 @@ class Table:
             # Opening files costs more than filling them, so even few bytes should use all cores.
             settings = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
         with bounded_tasks(rows), default_settings(rows.sparkSession, settings):
-            if mounted and layout.column == "ticker" and ("ticker", "string") in rows.dtypes:
+            if mounted:
                 write_ticker_folders(rows, mounted, self._rows_per_file)
             else:
                 rows.write.partitionBy(layout.column).options(**options).parquet(path)

@@ -1,22 +1,36 @@
-"""Writing a folder per ticker to a mounted disk.
+"""Writing and reading a folder per ticker on a mounted disk.
 
 There Hadoop, without its native library, starts a process for every folder and file to set its
 mode. That costs many times what a ticker's rows do, so the tasks write the files with Arrow.
+Spark's reader likewise spends more on finding and opening such a file than on its rows.
 """
 
 import itertools
 import os
 import sys
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from equilake.sources.layout import BLANK_FOLDER, FOLDER_ESCAPES
 
+# The column that holds a row's file, spelt as in a URI.
+FILE = "_file"
+
+# In a smaller file, dictionaries double the time of the write and save next to no room.
+_LEAST_DICTIONARY_BYTES = 64 << 10
+_READ_BYTES_PER_TASK = 16 << 20
+# Opening a file takes about as long as reading so many bytes.
+_OPEN_COST_BYTES = 8 << 10
+_BATCH_ROWS, _BATCH_BYTES = 4096, 1 << 20
+
 
 def write_ticker_folders(rows: DataFrame, path: str, rows_per_file: int) -> None:
     """Make the new folder `path` as `partitionBy("ticker")` would, from rows sorted by ticker.
@@ -44,15 +58,18 @@ def write_ticker_folders(rows: DataFrame, path: str, rows_per_file: int) -> None
         attempt, number = uuid.uuid4().hex, 0
         files = itertools.groupby(pieces(batches), lambda piece: piece[:2])
         for number, (_, runs) in enumerate(files, 1):
-            ticker, _, first = next(runs)
+            # Two runs are either the whole file, or include a full batch of it.
+            head = list(itertools.islice(runs, 2))
+            ticker, _, first = head[0]
+            is_large = sum(run.nbytes for _, _, run in head) >= _LEAST_DICTIONARY_BYTES
+            options = {"store_schema": False, "use_dictionary": is_large}
             name = ticker.translate(FOLDER_ESCAPES) or BLANK_FOLDER
             os.makedirs(folder := f"{path}-attempts/{attempt}/ticker={name}", exist_ok=True)
             with (
                 pa.OSFile(f"{folder}/part-{attempt}-{number}.parquet", "wb") as file,
-                pq.ParquetWriter(file, first.schema, store_schema=False) as writer,
+                pq.ParquetWriter(file, first.schema, **options) as writer,
             ):
-                writer.write_batch(first)
-                for _, _, run in runs:
+                for _, _, run in itertools.chain(head, runs):
                     writer.write_batch(run)
         if number:
             yield pa.record_batch({"attempt": [attempt]})
@@ -62,6 +79,59 @@ def write_ticker_folders(rows: DataFrame, path: str, rows_per_file: int) -> None
         _move_entries(f"{path}-attempts/{attempt}", path)
 
 
+def read_ticker_files(
+    spark: SparkSession, path: str, sizes: Mapping[str, int], schema: StructType
+) -> DataFrame:
+    """The columns `schema`, which may include `FILE`, of the files below `path` that `sizes` names.
+
+    Tasks take equal shares of the bytes, so the files of a large ticker go to several. A column
+    that a file lacks is null.
+    """
+    shares = _shares(sizes, spark.sparkContext.defaultParallelism)
+    fields = to_arrow_schema(schema)
+    kinds = list(zip(fields.names, fields.types))
+
+    def rows_of(name: str) -> Iterator[pa.RecordBatch]:
+        folder = name.partition("/")[0].removeprefix("ticker=")
+        texts = {"ticker": "" if folder == BLANK_FOLDER else unquote(folder), FILE: quote(name)}
+        stored = [column for column, _ in kinds if column not in texts]
+        with pa.OSFile(f"{path}/{name}") as file:
+            reader = pq.ParquetFile(file, coerce_int96_timestamp_unit="us")
+            for batch in reader.iter_batches(_BATCH_ROWS, columns=stored, use_threads=False):
+                held = dict(zip(batch.schema.names, batch.columns))
+                for column, kind in kinds:
+                    if column not in held:
+                        held[column] = pa.repeat(pa.scalar(texts.get(column), kind), len(batch))
+                yield pa.record_batch([held[column] for column, _ in kinds], schema=fields)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts = [text for batch in batches for text in batch["value"].to_pylist()]
+        names = [name for text in texts for name in text.split("\0")]
+        waiting, size = [], 0
+        for rows in itertools.chain.from_iterable(map(rows_of, names)):
+            waiting.append(rows)
+            size += rows.get_total_buffer_size()
+            if size >= _BATCH_BYTES:
+                yield from pa.Table.from_batches(waiting).combine_chunks().to_batches()
+                waiting, size = [], 0
+        yield from waiting
+
+    # Spark knows no size for an RDD. Else it would take the rows to be as small as their files'
+    # names, and broadcast them.
+    tasks = spark.sparkContext.parallelize(shares, len(shares) or 1)
+    return spark.createDataFrame(tasks, "string").mapInArrow(read, schema)
+
+
+def _shares(sizes: Mapping[str, int], cores: int) -> list[str]:
+    """Each task's file names, joined into one text so that they are quick to send."""
+    costs = [size + _OPEN_COST_BYTES for size in sizes.values()]
+    total = sum(costs)
+    tasks = cores * (1 + total // (cores * _READ_BYTES_PER_TASK))
+    placed = zip(sizes, itertools.accumulate(costs, initial=0))
+    shares = itertools.groupby(placed, lambda file: file[1] * tasks // total)
+    return ["\0".join(name for name, _ in share) for _, share in shares]
+
+
 def _move_entries(source: str, target: str) -> None:
     for name in os.listdir(source):
         if os.path.isdir(f"{target}/{name}"):

@@ -8,7 +8,7 @@ from unittest import mock
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
 
 from equilake import DataFolder, Warehouse
@@ -262,3 +262,38 @@ def test_a_larger_table_makes_more_tasks_rather_than_larger_ones(spark, padded_d
     runs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(job))
     stages = [tracker.getStageInfo(stage) for run in runs for stage in run.stageIds]
     assert max(stage.numTasks for stage in stages if stage) >= 12
+
+
+@pytest.mark.parametrize("job", ["merge_stock_prices"])
+def test_passes_over_all_ticker_folders_build_no_file_index(spark, odd_data, job):
+    no_index = mock.patch.object(DataFrameReader, "load", side_effect=AssertionError)
+    with no_index, settings(spark, AS_AT_SCALE):
+        check(job, JOBS[job](spark, odd_data), support.duckdb_over(odd_data))
+
+
+def test_columns_of_ticker_folders_are_those_that_spark_would_read(spark, warehouse):
+    tickers = ["", "007", "é漢", " A ", "a/b", "%41", "x=y", "a+b", *["HOT"] * 24]
+    rows = [(ticker, str(number), number / 2 or None) for number, ticker in enumerate(tickers)]
+    frame = frame_of(spark, "ticker string, year_month_day string, adj_close double", rows)
+    table = warehouse.table(PRICES)
+    frame.write.partitionBy("ticker").option("maxRecordsPerFile", 1).parquet(table.path)
+    table.append(conform(frame, PRICES.schema, PRICES.schema.names))
+    for names in PRICES.schema.names, ["ticker"], ["update_id", "adj_close"]:
+        assert_rows(table.read_columns(names), table.read().select(*names).collect())
+    joined = table.read_columns(["ticker"]).join(table.read_columns(PRICES.key), "ticker")
+    with settings(spark, {"spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}):
+        assert "Broadcast" not in support.final_plan(joined)
+    hot = table.read_columns(["ticker"]).where("ticker = 'HOT'").select(F.spark_partition_id())
+    assert hot.distinct().count() >= min(2, spark.sparkContext.defaultParallelism)
+
+
+def test_publishing_into_many_folders_takes_no_jvm_call_per_folder(spark, tmp_path):
+    names = [str(number) for number in range(300)]
+    for name in names:
+        (tmp_path / name).touch()
+    staging = Staging(spark, str(tmp_path))
+    jvm_path = staging.files._path
+    staging.files._path = mock.Mock(side_effect=lambda path: jvm_path(path))
+    staging.publish([(f"{tmp_path}/{name}", f"{tmp_path}/table/{name}/part") for name in names])
+    assert staging.files._path.call_count < 30
+    assert len(staging.files.names(f"{tmp_path}/table", depth=2)) == len(names)
