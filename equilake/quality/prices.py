@@ -7,6 +7,7 @@ from equilake.analytics.closes import daily_closes, in_day_order, valid_quotes
 from equilake.functions.dates import date_key, key_date
 from equilake.functions.numbers import is_finite, varies
 from equilake.operators.columns import evaluate_once
+from equilake.operators.key_filter import KeyFilter
 from equilake.operators.keyed import broadcast_if_small, join_on, union_all
 from equilake.operators.ordering import with_position
 from equilake.schemas import PRICE_FIELDS, PRICES, TableSpec, columns
@@ -140,8 +141,10 @@ def price_adjustment_events(prices: DataFrame, updates: DataFrame) -> DataFrame:
         .agg(F.max_by("adj_close", "update_id").alias("adj_close"))
     )
     kind = F.when(F.col("factor").between(*_DIVIDEND_FACTORS), "dividend").otherwise("split")
+    # Few stored days are ever sent again, and only those give a ratio.
+    closes = daily_closes(KeyFilter.of(updates, PRICES.key).possible(prices))
     return spool(
-        resent.join(daily_closes(prices), ["ticker", "trade_date"])
+        resent.join(closes, ["ticker", "trade_date"])
         .groupBy("ticker", "fetch_day")
         .agg(
             F.count("*").alias("matched_days"),

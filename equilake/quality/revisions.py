@@ -10,7 +10,8 @@ from equilake.functions.dates import key_date, month_label, quarter_label, utc_t
 from equilake.functions.numbers import is_finite
 from equilake.jobs.merge import merge_prices
 from equilake.operators.columns import evaluate_once
-from equilake.operators.keyed import join_on, last_per_key, union_all
+from equilake.operators.key_filter import KeyFilter
+from equilake.operators.keyed import broadcast_if_small, join_on, last_per_key, union_all
 from equilake.quality.prices import PRICE_HISTORY, price_adjustment_events, price_revision_history
 from equilake.schemas import PRICES, TableSpec, columns
 from equilake.session import bounded_tasks, materialize
@@ -54,7 +55,7 @@ def readjusted_prices(prices: DataFrame, updates: DataFrame) -> DataFrame:
     """
     events = price_adjustment_events(prices, updates).withColumnRenamed("fetch_day", "event_day")
     latest = last_per_key(events.select("ticker", "event_day", "factor"), ["ticker"], ["event_day"])
-    latest, day = materialize(latest), ["ticker", "trade_date"]
+    latest, day = broadcast_if_small(materialize(latest)), ["ticker", "trade_date"]
     resent = (
         join_on(valid_quotes(updates), latest, ["ticker"])
         .where(F.col("fetched_at").cast("date") >= F.col("event_day"))
@@ -64,9 +65,14 @@ def readjusted_prices(prices: DataFrame, updates: DataFrame) -> DataFrame:
     stored, is_earlier = F.col("stored_close"), F.col("trade_date") < F.col("event_day")
     basis = F.when(F.col("resent").isNotNull(), "resent").when(is_earlier, "scaled")
     close = F.coalesce("resent", F.when(is_earlier, stored * F.col("factor")), stored)
-    closes = daily_closes(prices).withColumnRenamed("close_price", "stored_close")
+    # A day that no update names stays out of the join, and so is never sorted.
+    named = KeyFilter.of(updates, PRICES.key)
+    closes = union_all(
+        daily_closes(named.possible(prices)).join(resent, day, "left"),
+        daily_closes(named.ruled_out(prices)),
+    )
     return (
-        closes.join(resent, day, "left")
+        closes.withColumnRenamed("close_price", "stored_close")
         .join(latest, "ticker", "left")
         .withColumns({"basis": basis.otherwise("unchanged"), "adj_close": close})
         .select(*READJUSTED_PRICES.schema.names)

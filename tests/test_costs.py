@@ -297,3 +297,27 @@ def test_publishing_into_many_folders_takes_no_jvm_call_per_folder(spark, tmp_pa
     staging.publish([(f"{tmp_path}/{name}", f"{tmp_path}/table/{name}/part") for name in names])
     assert staging.files._path.call_count < 30
     assert len(staging.files.names(f"{tmp_path}/table", depth=2)) == len(names)
+
+
+@pytest.mark.parametrize(
+    ("job", "passes"), [("price_adjustment_events", 0.25), ("readjusted_prices", 1.5)]
+)
+def test_closes_that_no_update_names_enter_no_join(spark, long_prices, job, passes):
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+
+    def run():
+        context.setLocalProperty("spark.jobGroup.id", group := f"closes of {job}")
+        try:
+            with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+                rows = JOBS[job](spark, long_prices).count()
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        # The stages' counts also cover shuffles whose files Spark has cleaned up by now.
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        runs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+        numbers = {stage for each in runs for stage in each.stageIds}
+        stages = map(context._jsc.sc().statusStore().lastStageAttempt, numbers)
+        assert sum(stage.shuffleWriteRecords() for stage in stages) < passes * WIDE_FACTS
+        assert rows == (WIDE_FACTS if job == "readjusted_prices" else 0)
+
+    assert shuffled_bytes(spark, run) < passes * TEXT_BYTES
