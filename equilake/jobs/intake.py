@@ -11,7 +11,7 @@ from equilake.operators.keyed import is_small, join_on, union_all
 from equilake.plans.bookmarks import tickers_in
 from equilake.plans.fetches import FILING_BATCH_SIZE
 from equilake.schemas import TableSpec, columns
-from equilake.session import materialize
+from equilake.session import input_bytes, materialize
 from equilake.sources.data_folder import DataFolder
 from equilake.sources.responses import Feed, newest_usable, screen
 
@@ -27,6 +27,8 @@ USED = "used"
 
 # Beyond this many tasks the batches grow instead, as scheduling would outweigh the work.
 _MAX_TASKS = 50_000
+# Compressed, and so some ten megabytes of JSON. With less, starting a task outweighs its work.
+_LANDED_BYTES_PER_TASK = 512 << 10
 
 
 @dataclass(frozen=True)
@@ -80,8 +82,13 @@ class Intake:
         kept = self.usable.join(tickers_in(tickers), "ticker", "left_semi")
         return replace(self, picks=materialize(kept.unionByName(skipped)))
 
-    def payloads(self, batch_size: int = FILING_BATCH_SIZE) -> DataFrame:
-        """The usable picks with their `payload`, up to about `batch_size` tickers to a task."""
+    def payloads(self, batch_size: int | None = FILING_BATCH_SIZE) -> DataFrame:
+        """The usable picks with their `payload`, up to about `batch_size` tickers to a task.
+
+        Without a `batch_size`, the smaller the responses are, the more of them share a task.
+        """
+        if batch_size is None:
+            batch_size = self._fitting_batch_size()
         if batch_size < 1:
             raise ValueError("The batch size must be at least 1.")
         batches = min(math.ceil(self.usable_count / batch_size), _MAX_TASKS)
@@ -107,3 +114,8 @@ class Intake:
         )
         stamped = {"logged_at": F.current_timestamp(), "feed": F.lit(self.feed.name)}
         return entries.withColumns(stamped).select(*LOAD_LOG.schema.names)
+
+    def _fitting_batch_size(self) -> int:
+        size = input_bytes(self.responses)
+        fitting = _LANDED_BYTES_PER_TASK * self.responses.count() // size if size else 0
+        return max(fitting, FILING_BATCH_SIZE)

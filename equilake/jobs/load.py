@@ -63,6 +63,7 @@ EXAMPLE_PERIOD = Period.of_days(date(2022, 2, 15), date(2023, 8, 15))
 EXAMPLE_LOOKBACK = Period.lookback(years=2, until=datetime(2024, 3, 28, tzinfo=UTC))
 
 _ADDED = columns(table_name="string", ticker="string", rows_added="long")
+_FILING_DAYS = ("ticker", "report_date", "filing_date")
 
 
 def _price_rows(charts: DataFrame) -> DataFrame:
@@ -87,12 +88,13 @@ class Loader:
     """Loads what has landed in `landing` into `warehouse`.
 
     Tickers are given as names, or as a frame with a `ticker` column. `batch_size` is the number of
-    tickers that one task parses and writes; it never changes a result. The methods that append
-    return what they added, as rows of `table_name`, `ticker` and `rows_added`.
+    tickers that one task parses and writes; it never changes a result, and by default follows the
+    size of the responses. The methods that append return what they added, as rows of `table_name`,
+    `ticker` and `rows_added`.
     """
 
     def __init__(
-        self, warehouse: Warehouse, landing: DataFolder, batch_size: int = FILING_BATCH_SIZE
+        self, warehouse: Warehouse, landing: DataFolder, batch_size: int | None = None
     ) -> None:
         self.warehouse = warehouse
         self.landing = landing
@@ -138,8 +140,9 @@ class Loader:
 
     def load_missing_prices(self) -> DataFrame:
         """Give each ticker that has filings but no prices the prices of its filing range."""
-        stored = self.warehouse.read
-        return self._append_prices(ranges_without_prices(stored(FILINGS), stored(PRICES)))
+        filings = self.warehouse.table(FILINGS).read_columns(_FILING_DAYS)
+        priced = self.warehouse.table(PRICES).read_columns(["ticker"])
+        return self._append_prices(ranges_without_prices(filings, priced))
 
     def resume(self) -> DataFrame:
         """Complete the tickers that have filings but lack facts, prices or both."""
@@ -212,7 +215,8 @@ class Loader:
             table = self.warehouse.table(spec)
             append = table.stage_append(to_rows(intake.payloads(self.batch_size)), grouped=True)
             appends.append(append)
-            counts.append(_row_counts(table.scan(append.path), spec, "rows_added"))
+            written = table.scan_columns(append.path, ["ticker"])
+            counts.append(_row_counts(written, spec, "rows_added"))
         added = materialize(union_all(*counts))
         log = union_all(*[intake.log_entries() for intake in intakes]).hint("rebalance")
         self.warehouse.publish(*appends, self.warehouse.table(LOAD_LOG).stage_append(log))
@@ -245,7 +249,7 @@ def _empty_store_loader(spark: SparkSession, data_dir: DataDir) -> Loader:
 
 
 def _continuing_loader(
-    spark: SparkSession, data_dir: DataDir, batch_size: int = FILING_BATCH_SIZE
+    spark: SparkSession, data_dir: DataDir, batch_size: int | None = None
 ) -> Loader:
     data = DataFolder(spark, data_dir)
     return Loader(Warehouse.scratch(spark, archive=data), data, batch_size)
@@ -280,7 +284,8 @@ def run_load_full_index(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     used_filings = (F.col("feed") == SUBMISSIONS_FEED.name) & (F.col("outcome") == USED)
     members = stored(LOAD_LOG).groupBy("ticker").agg(F.bool_or(used_filings).alias("loaded"))
     counted = _with_added(members, added, fact_rows=FACTS, filing_rows=FILINGS, price_rows=PRICES)
-    bookmarks = filing_bookmarks(stored(FILINGS)).select("ticker", "min_time", "max_time")
+    filings = loader.warehouse.table(FILINGS).read_columns(_FILING_DAYS)
+    bookmarks = filing_bookmarks(filings).select("ticker", "min_time", "max_time")
     return counted.join(bookmarks, "ticker", "left")
 
 

@@ -119,7 +119,7 @@ class Table:
         self._staging.recover()
         if self._leans_on_archive():
             return self.read().select(*names)
-        return self._sweep(self.path, names)[0]
+        return self.scan_columns(self.path, names)
 
     def read_partition(self, value: object) -> DataFrame:
         """The rows with one value in the partition column. Only their folder is listed."""
@@ -147,6 +147,10 @@ class Table:
         tasks = input_bytes(rows) // _TICKER_FILE_BYTES_PER_TASK
         return rows.coalesce(max(tasks, self._spark.sparkContext.defaultParallelism))
 
+    def scan_columns(self, path: str, names: Sequence[str]) -> DataFrame:
+        """Some columns of all rows below `path`, read as `read_columns` does."""
+        return self._sweep(path, names)[0]
+
     def with_archived(self, rows: DataFrame) -> DataFrame:
         """Add the archived rows, if they haven't moved into the table yet."""
         if not self._leans_on_archive():

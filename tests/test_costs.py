@@ -12,6 +12,8 @@ from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
 
 from equilake import DataFolder, Warehouse
+from equilake.jobs.intake import Intake
+from equilake.jobs.load import Loader
 from equilake.jobs.merge import merge_prices, refresh_prices
 from equilake.jobs.refresh import refresh_facts
 from equilake.operators import key_filter
@@ -19,6 +21,7 @@ from equilake.operators.columns import conform
 from equilake.schemas import FACTS, PRICES
 from equilake.session import bounded_tasks
 from equilake.sources.files import Staging
+from equilake.sources.responses import FACTS_FEED
 from equilake.sources.ticker_folders import write_ticker_folders
 from tests import support
 from tests.expectations import JOBS, check
@@ -321,3 +324,21 @@ def test_closes_that_no_update_names_enter_no_join(spark, long_prices, job, pass
         assert rows == (WIDE_FACTS if job == "readjusted_prices" else 0)
 
     assert shuffled_bytes(spark, run) < passes * TEXT_BYTES
+
+
+def test_small_responses_share_tasks_unless_a_batch_size_is_given(spark, warehouse, tmp_path):
+    cores, payload = spark.sparkContext.defaultParallelism, facts_document([wide_fact(0)])
+    landed = [{"response_id": n, "ticker": f"T{n}", "payload": payload} for n in range(48 * cores)]
+    data = DataFolder(spark, write_data_folder(tmp_path / "data", facts_responses=landed))
+    intake = Intake.of(data, FACTS_FEED)
+    for loader, tasks in (Loader(warehouse, data), cores), (Loader(warehouse, data, 16), 3 * cores):
+        payloads = intake.payloads(loader.batch_size)
+        assert (payloads.rdd.getNumPartitions(), payloads.count()) == (tasks, len(landed))
+
+
+def test_a_first_load_builds_a_file_index_only_for_tables_without_folders(spark, odd_data):
+    job, load = "load_full_index", DataFrameReader.load
+    with mock.patch.object(DataFrameReader, "load", autospec=True, side_effect=load) as loads:
+        check(job, JOBS[job](spark, odd_data), support.duckdb_over(odd_data))
+    folders = [Path(call.kwargs["basePath"]).name for call in loads.call_args_list]
+    assert {folder.rpartition("-")[2] for folder in folders} == {"constituents", "load_log"}
