@@ -133,9 +133,13 @@ class Table:
     def read_tickers(self, tickers: DataFrame) -> DataFrame:
         """The rows of `tickers`. Unless they are very many, only their folders are opened."""
         tickers = materialize(tickers.select("ticker").distinct())
-        rows = self.with_archived(self._locate(tickers).drop(FILE))
+        rows = self.read_folders_of(tickers)
         return join_on(rows, broadcast_if_small(tickers), ["ticker"], "left_semi")
 
+    def read_folders_of(self, tickers: DataFrame) -> DataFrame:
+        """Like `read_tickers`, but other tickers' rows may come along, which saves a join."""
+        return self.with_archived(self._locate(tickers).drop(FILE))
+
     def scan(self, path: str, entries: Sequence[str] | None = None) -> DataFrame:
         """Read `path`, or some of the folders and files below it, under the table's schema."""
         if entries == [] or not self._files.exists(path):

@@ -21,15 +21,17 @@ from equilake.analytics.periods import (
     dated_facts,
 )
 from equilake.functions.dates import SECONDS_PER_DAY, epoch_seconds, real_utc_time
+from equilake.operators.key_filter import KeyFilter
 from equilake.operators.keyed import (
     broadcast_if_small,
     join_on,
     last_per_key,
+    measured_bytes,
     union_all,
     within_range_of,
 )
 from equilake.schemas import FACTS, PRICES, TableSpec, columns
-from equilake.session import materialize, shuffle_partitions
+from equilake.session import bounded_tasks, broadcast_threshold, materialize, shuffle_partitions
 from equilake.sources.derived import document_link
 from equilake.sources.warehouse import Warehouse
 from equilake.streaming.runner import (
@@ -97,6 +99,8 @@ PRICE_MOVE_ALERTS = TableSpec(
 _PAIRING_WINDOW = timedelta(hours=48)
 # A close outside these multiples of the previous one raises an alert.
 _CALM_MOVES = (0.9, 1.1)
+# Rows take about so many times more room in memory than in the files by which tasks are sized.
+_COMPRESSION = 16
 
 
 def stream_restatement_alerts(
@@ -114,14 +118,21 @@ def stream_restatement_alerts(
 
     def compare(batch: DataFrame) -> None:
         arrived = materialize(batch)
-        changes = join_on(baseline.read_tickers(arrived), broadcast_if_small(arrived), PERIOD)
+        held, size = baseline.read_folders_of(arrived), measured_bytes(arrived)
+        if size <= broadcast_threshold(arrived.sparkSession):
+            changes = join_on(held, F.broadcast(arrived), PERIOD)
+        else:
+            # Only the periods that the batch may name are shuffled and sorted.
+            named = KeyFilter.of(arrived, PERIOD).possible(held)
+            changes = join_on(named, arrived.hint("merge"), PERIOD)
         new_alerts = (
             changes.where(F.col("filed") >= F.col("stored_filed"))
             .where(F.col("val") != F.col("stored_val"))
             .distinct()
             .join(within_range_of(alerts.read(), arrived, "update_id"), "update_id", "left_anti")
         )
-        alerts.append(new_alerts)
+        with bounded_tasks(new_alerts, size // _COMPRESSION):
+            alerts.append(new_alerts)
 
     reports = dated_facts(updates).select("update_id", *PERIOD, *PRECEDENCE)
     return keep_current(warehouse, RESTATEMENT_ALERTS, reports, compare, every)

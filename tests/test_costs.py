@@ -342,3 +342,19 @@ def test_a_first_load_builds_a_file_index_only_for_tables_without_folders(spark,
         check(job, JOBS[job](spark, odd_data), support.duckdb_over(odd_data))
     folders = [Path(call.kwargs["basePath"]).name for call in loads.call_args_list]
     assert {folder.rpartition("-")[2] for folder in folders} == {"constituents", "load_log"}
+
+
+def test_stored_periods_that_no_update_names_enter_no_join(spark, tmp_path):
+    def fact(number, **values):
+        name = wide_fact(number)["description"]
+        return wide_fact(number, fin_type=name, description=None, filed="2024-02-01", **values)
+
+    job, updates = "stream_restatement_alerts", [fact(n, update_id=n, val=n) for n in range(4)]
+    folder = write_data_folder(
+        tmp_path, company_facts=map(fact, range(WIDE_FACTS)), fact_updates=updates
+    )
+
+    def run():
+        assert_rows(JOBS[job](spark, folder).select("update_id"), [(0,), (2,), (3,)])
+
+    assert shuffled_bytes(spark, run) < 1.5 * TEXT_BYTES
