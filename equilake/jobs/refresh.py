refresh_company_facts: stop matching facts that are known to be new

Symptom: A refresh read 63.0 million rows for 6.2 million stored and 2.3 million incoming facts.
Evidence: The parsed facts were scanned four times. The 2.0 million already known to be new were then written again and read seven more times by the upsert, which also shuffled their keys to match them anew.
Fix: Split the parsed facts into new and doubtful ones as they are first written, let Table.upsert add the new ones unmatched in the same change, and select the due keys once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1912 -> 1352 s, shuffle 2.75 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 2.14 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 118 -> 185 MB; at 6 GB of input CPU 8291 -> 6770 s, shuffle 30.82 -> 10.06 GB, spill 0.00 -> 0.00 GB, read 18.72 -> 13.10 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 200 -> 218 MB; with hot keys, at 1 GB of input CPU 2017 -> 1474 s, shuffle 3.20 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 3.26 -> 2.36 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 118 -> 185 MB.

@@ -10,7 +10,7 @@ from equilake.jobs.intake import LOAD_LOG, Intake
 from equilake.operators.key_filter import KeyFilter
 from equilake.operators.keyed import broadcast_if_small, join_on, last_per_key, union_all
 from equilake.schemas import FACT_FIELDS, FACTS, FILING_FIELDS, FILINGS
-from equilake.session import materialize, spool
+from equilake.session import materialize, spool, spool_apart
 from equilake.sources.data_folder import DataDir, DataFolder
 from equilake.sources.derived import with_fact_columns, with_filing_columns
 from equilake.sources.responses import FACTS_FEED, SUBMISSIONS_FEED, fact_rows, filing_rows
@@ -44,18 +44,18 @@ def refresh_facts(warehouse: Warehouse, landing: DataFolder) -> DataFrame:
     """
     intake = Intake.of(landing, FACTS_FEED)
     table = warehouse.table(FACTS)
-    incoming = spool(_last_listed_facts(fact_rows(intake.payloads())))
+    incoming = _last_listed_facts(fact_rows(intake.payloads()))
     stored = table.read_tickers(intake.usable)
     known = KeyFilter.of(stored, FACTS.key)
-    doubtful, new = known.possible(incoming), known.ruled_out(incoming)
+    doubtful, new = spool_apart(known.marked(incoming, "doubtful"), "doubtful")
     details = F.unhex(F.sha2(F.to_json(F.struct(*FACT_FIELDS.names)), 256)).alias("details")
     sides = [rows.select(*FACTS.key, "val", details) for rows in (doubtful, stored)]
     differs = varies(F.col("details")).alias("differs")
     compared = spool(_compare(*sides, FACTS.key, ["val"], differs).drop("incoming"))
-    due = compared.where("differs OR effect = 'inserted'").select(*FACTS.key)
-    candidates = KeyFilter.of(due, FACTS.key).possible(incoming)
-    differing = union_all(new, join_on(candidates, broadcast_if_small(due), FACTS.key))
-    table.upsert(spool(with_fact_columns(differing)))
+    due = materialize(compared.where("differs OR effect = 'inserted'").select(*FACTS.key))
+    candidates = KeyFilter.of(due, FACTS.key).possible(doubtful)
+    differing = join_on(candidates, broadcast_if_small(due), FACTS.key)
+    table.upsert(spool(with_fact_columns(differing)), new=with_fact_columns(new))
     warehouse.table(LOAD_LOG).append(intake.log_entries())
     effects = union_all(compared, new.select("ticker", F.lit("inserted").alias("effect")))
     kept = F.sum(F.when(F.col("effect") == "kept", F.col("stored_rows")).otherwise(0))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from equilake.session import bounded_tasks, materialize
 
-_HASH = "_key_hash"
+_HASH, _IS_POSSIBLE = "_key_hash", "_is_possible"
 _WORDS_PER_PAGE = 32
 _KEYS_PER_PAGE = 4 * _WORDS_PER_PAGE
 # That is 32 MB. With more keys than fit, the filter rules out fewer rows, but never a wrong one.
@@ -62,16 +62,21 @@ class KeyFilter:
         """The rows that aren't `possible`."""
         return self._select(frame, False)
 
-    def _select(self, frame: DataFrame, is_possible: bool) -> DataFrame:
+    def marked(self, frame: DataFrame, flag: str) -> DataFrame:
+        """All rows, with the column `flag` that tells whether they are `possible`."""
         word = _word(self.page_count)
         has_bits = F.col("_words")[word % _WORDS_PER_PAGE].bitwiseAND(_bits()) == _bits()
         return (
             frame.withColumn(_HASH, F.xxhash64(*self.key))
             .join(F.broadcast(self.pages), _page(word) == F.col("_page"))
-            .where(has_bits if is_possible else ~has_bits)
+            .withColumn(flag, has_bits)
             .drop(_HASH, "_page", "_words")
         )
 
+    def _select(self, frame: DataFrame, is_possible: bool) -> DataFrame:
+        wanted = F.col(_IS_POSSIBLE) if is_possible else ~F.col(_IS_POSSIBLE)
+        return self.marked(frame, _IS_POSSIBLE).where(wanted).drop(_IS_POSSIBLE)
+
 
 def _word(page_count: int) -> Column:
     return F.shiftrightunsigned(_HASH, 18) % (page_count * _WORDS_PER_PAGE)

@@ -8,6 +8,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _RECOMMENDED_SETTINGS = {
     # Split hot join keys even at the cost of a shuffle, and early, since copies compress well.
@@ -117,6 +118,30 @@ def spool(frame: DataFrame, size: int = 0) -> DataFrame:
     return stored
 
 
+def spool_apart(frame: DataFrame, flag: str) -> tuple[DataFrame, DataFrame]:
+    """`spool` in one pass the rows whose `flag` is true, and those whose `flag` is false.
+
+    Of a large frame, either part is then read without the other.
+    """
+    if not is_bulky(frame):
+        rows = spool(frame)
+        return rows.where(F.col(flag)).drop(flag), rows.where(~F.col(flag)).drop(flag)
+    spark, path = frame.sparkSession, scratch_folder(frame.sparkSession)
+    # With room for both of its files, a task doesn't sort its rows by the flag.
+    unsorted = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
+    with bounded_tasks(frame), default_settings(spark, unsorted):
+        frame.write.parquet(path, partitionBy=flag)
+    reader = spark.read.schema(frame.drop(flag).schema)
+    written = {file.split("/")[-2] for file in reader.parquet(path).inputFiles()}
+
+    def part(folder: str) -> DataFrame:
+        if folder not in written:
+            return frame.drop(flag).limit(0)
+        return reader.parquet(f"{path}/{folder}")
+
+    return part(f"{flag}=true"), part(f"{flag}=false")
+
+
 def is_bulky(frame: DataFrame, size: int = 0) -> bool:
     """Whether a frame reads a table that is more than one of the `bounded_tasks` takes."""
     return max(input_bytes(frame), size) > _task_bytes(frame.sparkSession, _SPLIT_BYTES)

@@ -206,38 +206,47 @@ class Table:
         return self._stage(transform(self.scan(self.path, files)), files)
 
     def upsert(
-        self, updates: DataFrame, version: str = VERSION, renewal: Renewal | None = None
+        self,
+        updates: DataFrame,
+        version: str = VERSION,
+        renewal: Renewal | None = None,
+        new: DataFrame | None = None,
     ) -> None:
         """Apply `updates`, one per key, and carry out a `renewal` in the groups that changed.
 
         A scan of the keys finds the files in which a row changes. Only those are read whole and
         replaced; new keys go into new files. Where the key lacks the ticker, an update can move a
         row to another ticker.
+
+        `new` holds further rows, whose keys are known to be neither stored nor among `updates`.
+        They are added in the same change, without being matched.
         """
         key = self.spec.key
         updates = materialize(typed_like(updates, self.spec.schema))
-        if updates.isEmpty():
+        added = [] if new is None else [typed_like(new, self.spec.schema)]
+        if all(rows.isEmpty() for rows in (updates, *added)):
             return
         if not self.exists() or self._leans_on_archive():
-            rows = upsert(self.read(), updates, key, version)
+            rows = union_all(upsert(self.read(), updates, key, version), *added)
             if renewal is not None:
                 rows = renewal.derive(spool(rows.drop(*renewal.columns)))
             self.overwrite(rows)
             return
 
-        folders = self._folders_of(updates if "ticker" in key else None) if self.has_files() else []
+        sought = updates if renewal is None else union_all(updates, *added)
+        folders = self._folders_of(sought if "ticker" in key else None) if self.has_files() else []
         versions = [version] if version in updates.columns else []
         located, size = self._sweep(self.path, [*key, *versions, FILE], folders)
         with bounded_tasks(located, size):
             change = Upsert.plan(located, updates, key, version, places=[FILE])
         if renewal is None:
             files = self._names_of(change.changed)
-            rows = self._changed(change, files)
+            rows = union_all(self._changed(change, files), *added)
         else:
-            keys = union_all(change.changed.select(*key), change.inserted.select(*key))
+            keys = union_all(change.changed, change.inserted, *added).select(*key)
             groups = materialize(keys.withColumns(renewal.group).select(*renewal.group).distinct())
             files = self._files_with(located.withColumns(renewal.group), groups)
-            rows = _renewed(self._changed(change, files), groups, renewal)
+            rows = _renewed(union_all(self._changed(change, files), *added), groups, renewal)
         self._staging.publish(self._stage(rows, files).moves)
 
     def merge_small_files(self) -> None:

@@ -2,7 +2,8 @@
 
 import itertools
 import math
-from collections.abc import Iterable, Mapping
+import uuid
+from collections.abc import Callable, Iterable, Mapping
 from contextlib import contextmanager
 from pathlib import Path
 from unittest import mock
@@ -114,6 +115,22 @@ def settings(spark, values: Mapping[str, str]):
                 spark.conf.set(name, value)
 
 
+def stage_totals(spark, work: Callable[[], object], *metrics: str) -> list[int]:
+    """Run `work`, and sum each of Spark's `metrics` over the stages that it ran."""
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", group := uuid.uuid4().hex)
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    runs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    # In a long session Spark forgets skipped stages first. They read and wrote nothing.
+    numbers = {stage for run in runs for stage in run.stageIds if tracker.getStageInfo(stage)}
+    stages = [*map(context._jsc.sc().statusStore().lastStageAttempt, numbers)]
+    return [sum(getattr(stage, metric)() for stage in stages) for metric in metrics]
+
+
 class Stopped(Exception):
     """Stands for the application being killed."""
 
