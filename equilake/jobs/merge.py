@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from equilake.operators.columns import as_frame, conform
 from equilake.operators.upsert import one_update_per_key
-from equilake.quality.holdings import holdings, joined_row_counts
+from equilake.quality.holdings import holdings, joined_row_counts, tally
 from equilake.schemas import (
     FACT_FIELDS,
     FACTS,
@@ -136,5 +136,6 @@ def run_update_warehouse(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     for spec in (FACTS, FILINGS, PRICES):
         warehouse.table(spec).adopt_archive()
     reopened = Warehouse.open(spark, warehouse.root)
-    report = holdings(reopened).join(joined_row_counts(reopened), "ticker", "left")
+    tallies = tally(reopened)
+    report = holdings(tallies).join(joined_row_counts(tallies), "ticker", "left")
     return spool(report.fillna({"joined_rows": 0}))

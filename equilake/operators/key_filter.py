@@ -54,9 +54,22 @@ class KeyFilter:
             pages = words.groupBy(_page(F.col("word")).alias("_page")).agg(in_order.alias("_words"))
             return cls(key, materialize(pages), count)
 
-    def possible(self, frame: DataFrame) -> DataFrame:
-        """All rows with a key of the set, and all rows of a few other keys."""
-        return self._select(frame, True)
+    @property
+    def is_full(self) -> bool:
+        """Whether there may be more keys than fit, so that many others count as possible."""
+        return self.page_count >= _MAX_PAGES
+
+    def possible(self, frame: DataFrame, early: bool = False) -> DataFrame:
+        """All rows with a key of the set, and all rows of a few other keys.
+
+        If `early`, the rows are picked by a semi join, which Catalyst moves ahead of the frame's
+        derived columns. That pays where deriving them costs more than hashing the key a few times.
+        """
+        if not early:
+            return self._select(frame, True)
+        is_listed = _is_its_page(self.page_count) & _has_bits(self.page_count)
+        hashed = frame.withColumn(_HASH, F.xxhash64(*self.key))
+        return hashed.join(F.broadcast(self.pages), is_listed, "left_semi").drop(_HASH)
 
     def ruled_out(self, frame: DataFrame) -> DataFrame:
         """The rows that aren't `possible`."""
@@ -64,12 +77,10 @@ class KeyFilter:
 
     def marked(self, frame: DataFrame, flag: str) -> DataFrame:
         """All rows, with the column `flag` that tells whether they are `possible`."""
-        word = _word(self.page_count)
-        has_bits = F.col("_words")[word % _WORDS_PER_PAGE].bitwiseAND(_bits()) == _bits()
         return (
             frame.withColumn(_HASH, F.xxhash64(*self.key))
-            .join(F.broadcast(self.pages), _page(word) == F.col("_page"))
-            .withColumn(flag, has_bits)
+            .join(F.broadcast(self.pages), _is_its_page(self.page_count))
+            .withColumn(flag, _has_bits(self.page_count))
             .drop(_HASH, "_page", "_words")
         )
 
@@ -78,6 +89,14 @@ class KeyFilter:
         return self.marked(frame, _IS_POSSIBLE).where(wanted).drop(_IS_POSSIBLE)
 
 
+def _is_its_page(page_count: int) -> Column:
+    return _page(_word(page_count)) == F.col("_page")
+
+
+def _has_bits(page_count: int) -> Column:
+    return F.col("_words")[_word(page_count) % _WORDS_PER_PAGE].bitwiseAND(_bits()) == _bits()
+
+
 def _word(page_count: int) -> Column:
     return F.shiftrightunsigned(_HASH, 18) % (page_count * _WORDS_PER_PAGE)
 

@@ -108,12 +108,24 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     return F.broadcast(frame) if is_small(frame) else frame.hint("merge")
 
 
-def look_up(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Attach `right`'s row for each key: by broadcast if it `is_small`, else by `balanced_join`."""
-    right = materialize(right)
+def look_up(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    left_rows: str | None = None,
+) -> DataFrame:
+    """Attach `right`'s row for each key: by broadcast if it `is_small`, else by `balanced_join`.
+
+    If a column `left_rows` of `right` counts the rows of every key of `left`, that tells the hot
+    keys without a scan of `left`. The column isn't attached.
+    """
+    counted = materialize(right)
+    right = counted.drop(left_rows) if left_rows else counted
     if is_small(right):
         return join_on(left, F.broadcast(right), keys, how)
-    return balanced_join(left, right, keys, how)
+    hot = hot_keys(counted, keys, weight=F.col(left_rows)) if left_rows else None
+    return balanced_join(left, right, keys, how, hot=hot)
 
 
 def salted_join(left: DataFrame, right: DataFrame, key: str, rows_per_salt: int) -> DataFrame:

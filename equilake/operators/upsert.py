@@ -17,7 +17,7 @@ from equilake.operators.keyed import (
     last_per_key,
     union_all,
 )
-from equilake.session import bounded_tasks, materialize
+from equilake.session import bounded_tasks, is_plain_scan, materialize, spool
 
 
 def one_update_per_key(updates: DataFrame, key: Sequence[str], version: str) -> DataFrame:
@@ -47,7 +47,8 @@ def upsert(stored: DataFrame, updates: DataFrame, key: Sequence[str], version: s
     `updates` lacks. Repeated stored rows stay repeated, and null keys match. Where both sides
     have a `version`, only a higher one applies, which makes replays and late arrivals harmless.
     """
-    return Upsert.plan(stored, typed_like(updates, stored.schema), key, version).apply(stored)
+    updates = typed_like(updates, stored.schema)
+    return Upsert.plan(stored, updates, key, version, set_aside=is_plain_scan(stored)).apply(stored)
 
 
 @dataclass(frozen=True)
@@ -56,6 +57,7 @@ class Upsert:
 
     A left join and an anti join stand in for a full outer one, whose hot keys can't be split.
     Where the updates are too many to broadcast, only rows that may be `matched` enter these joins.
+    `parts` holds such rows and all the others, if the first step has told them apart already.
     """
 
     updates: DataFrame
@@ -63,6 +65,7 @@ class Upsert:
     version: str
     matches: DataFrame
     matched: KeyFilter | None
+    parts: tuple[DataFrame, DataFrame] | None = None
 
     @classmethod
     def plan(
@@ -72,22 +75,32 @@ class Upsert:
         key: Sequence[str],
         version: str,
         places: Sequence[str] = (),
+        set_aside: bool = False,
     ) -> "Upsert":
-        """Match the keys. The columns `places` of `stored` tell where each match lies."""
+        """Match the keys. The columns `places` of `stored` tell where each match lies.
+
+        If `apply` will get these same `stored` rows, those that may match can be `set_aside` for
+        both steps, which saves a scan.
+        """
         small, versions = is_small(updates), [version] if version in updates.columns else []
+        parts = None
         if small:
             # Key hashes are small enough to drop the other stored rows ahead of any shuffle.
             hashes = F.broadcast(updates.select(F.xxhash64(*key).alias("_key_hash")))
             stored = stored.join(hashes, F.xxhash64(*key) == F.col("_key_hash"), "left_semi")
+        elif (named := KeyFilter.of(updates, key)).is_full or not set_aside:
+            stored = named.possible(stored)
         else:
-            stored = KeyFilter.of(updates, key).possible(stored)
+            parts = spool(named.possible(stored, early=True)), named.ruled_out(stored)
+            stored = parts[0]
         held = stored.groupBy(*key, *places, *versions).agg(F.count("*").alias("rows"))
         wanted = updates.select(*key, F.struct(*versions).alias("_update"))
         matches = join_on(held, wanted.hint("broadcast" if small else "merge"), key)
         applies = _applies(updates, version).alias("applies")
         with bounded_tasks(matches):
             matches = materialize(matches.select(*key, *places, "rows", applies))
-        return cls(updates, key, version, matches, None if small else KeyFilter.of(matches, key))
+        matched = None if small else KeyFilter.of(matches, key)
+        return cls(updates, key, version, matches, matched, parts)
 
     @property
     def is_small(self) -> bool:
@@ -117,9 +130,9 @@ class Upsert:
             joined, untouched = join_on(stored, F.broadcast(incoming), key, "left"), []
         else:
             hot = hot_keys(self.matches, key, weight=F.col("rows"))
-            sides = map(self.matched.possible, (stored, incoming))
-            joined = balanced_join(*sides, key, "left", hot=hot)
-            untouched = [self.matched.ruled_out(stored)]
+            possible, ruled_out = self.matched.possible, self.matched.ruled_out
+            candidates, *untouched = self.parts or (possible(stored), ruled_out(stored))
+            joined = balanced_join(candidates, possible(incoming), key, "left", hot=hot)
         applies, update = _applies(self.updates, self.version), F.col("_update")
         updated = joined.withColumns(
             {name: F.when(applies, update[name]).otherwise(F.col(name)) for name in values}

@@ -1,50 +1,90 @@
 """What a warehouse holds for each ticker, read from its stored tables."""
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from equilake.functions.dates import key_date
 from equilake.functions.numbers import is_finite
+from equilake.operators.key_filter import KeyFilter
 from equilake.operators.keyed import union_all
 from equilake.schemas import FACTS, FILINGS, PRICES, TableSpec
+from equilake.session import bounded_tasks, materialize
 from equilake.sources.warehouse import Warehouse
 
+_DAY, _FILING = "year_month_day", "accession_number"
 
-def holdings(warehouse: Warehouse) -> DataFrame:
-    """Per stored ticker: its rows in each table, its mean finite price, and its bookmark."""
 
-    def rows(spec: TableSpec, flag: str, *values: str) -> DataFrame:
-        return warehouse.read(spec).select("ticker", F.lit(True).alias(flag), *values)
+@dataclass(frozen=True)
+class Tallies:
+    """What the reports need of the three tables.
 
-    stacked = union_all(
-        rows(FACTS, "fact_rows"),
-        rows(FILINGS, "filing_rows", "year_month_day"),
-        rows(PRICES, "price_rows", "adj_close"),
-    )
+    A row stands for as many stored ones as its `fact_rows`, `filing_rows` or `price_rows` says.
+    The finite ones of its prices are given as `price_sum` and `price_count`.
+    """
+
+    facts: DataFrame
+    filings: DataFrame
+    prices: DataFrame
+
+
+def tally(warehouse: Warehouse) -> Tallies:
+    """Total the facts and the prices in one scan each, for several reports to share.
+
+    Only a price on the day of a fact can be joined, so a ticker's other days are totalled as one.
+    """
+    rows = _row_by_row(warehouse)
+    with bounded_tasks(rows.facts):
+        facts = materialize(rows.facts.groupBy("ticker", _DAY, _FILING).agg(_total("fact_rows")))
+    marked = KeyFilter.of(facts, ["ticker", _DAY]).marked(rows.prices, "may_join")
+    days = marked.groupBy("ticker", F.when(F.col("may_join"), F.col(_DAY)).alias(_DAY))
+    with bounded_tasks(marked):
+        prices = materialize(days.agg(*map(_total, ("price_rows", "price_sum", "price_count"))))
+    return Tallies(facts, rows.filings, prices)
+
+
+def holdings(source: Warehouse | Tallies) -> DataFrame:
+    """Per stored ticker: its rows in each table, its mean finite price, and its bookmark."""
+    tallies = source if isinstance(source, Tallies) else _row_by_row(source)
+    stacked = union_all(tallies.facts.drop(_DAY), tallies.filings, tallies.prices.drop(_DAY))
     return stacked.groupBy("ticker").agg(
-        *[F.count(flag).alias(flag) for flag in ("fact_rows", "filing_rows", "price_rows")],
-        F.avg(F.when(is_finite(F.col("adj_close")), F.col("adj_close"))).alias("mean_adj_close"),
-        key_date(F.min("year_month_day")).cast("string").alias("min_time"),
-        key_date(F.max("year_month_day")).cast("string").alias("max_time"),
+        *map(_total, ("fact_rows", "filing_rows", "price_rows")),
+        F.try_divide(F.sum("price_sum"), F.sum("price_count")).alias("mean_adj_close"),
+        key_date(F.min(_DAY)).cast("string").alias("min_time"),
+        key_date(F.max(_DAY)).cast("string").alias("max_time"),
     )
 
 
-def joined_row_counts(warehouse: Warehouse) -> DataFrame:
+def joined_row_counts(source: Warehouse | Tallies) -> DataFrame:
     """Per ticker, the `joined_rows` that facts, prices and filings give.
 
     Counts per key are multiplied, so repeated rows never have to be paired.
     """
-
-    def counted(spec: TableSpec, name: str, *keys: str) -> DataFrame:
-        return warehouse.read(spec).groupBy("ticker", *keys).agg(F.count("*").alias(name))
-
-    day, filing = "year_month_day", "accession_number"
+    tallies = source if isinstance(source, Tallies) else tally(source)
+    filings = tallies.filings.groupBy("ticker", _FILING).agg(_total("filing_rows"))
     return (
-        counted(FACTS, "facts", day, filing)
-        .join(counted(FILINGS, "filings", filing), ["ticker", filing])
-        .groupBy("ticker", day)
-        .agg(F.sum(F.col("facts") * F.col("filings")).alias("linked"))
-        .join(counted(PRICES, "prices", day), ["ticker", day])
+        tallies.facts.join(filings, ["ticker", _FILING])
+        .groupBy("ticker", _DAY)
+        .agg(F.sum(F.col("fact_rows") * F.col("filing_rows")).alias("linked"))
+        .join(tallies.prices, ["ticker", _DAY])
         .groupBy("ticker")
-        .agg(F.sum(F.col("linked") * F.col("prices")).alias("joined_rows"))
+        .agg(F.sum(F.col("linked") * F.col("price_rows")).alias("joined_rows"))
+    )
+
+
+def _row_by_row(warehouse: Warehouse) -> Tallies:
+    def rows(spec: TableSpec, count: str, *values: Column | str) -> DataFrame:
+        return warehouse.read(spec).select("ticker", _DAY, F.lit(1).alias(count), *values)
+
+    counts = is_finite(F.col("adj_close"))
+    price_sum = F.when(counts, F.col("adj_close")).alias("price_sum")
+    return Tallies(
+        rows(FACTS, "fact_rows", _FILING),
+        rows(FILINGS, "filing_rows", _FILING),
+        rows(PRICES, "price_rows", price_sum, counts.cast("int").alias("price_count")),
     )
+
+
+def _total(name: str) -> Column:
+    return F.coalesce(F.sum(name), F.lit(0)).alias(name)

@@ -40,6 +40,7 @@ _TASK_BYTES = {
 _INPUT_BYTES_PER_PARTITION = 1 << 20
 # Beyond this many partitions the tasks grow instead, as scheduling would outweigh the work.
 _MAX_PARTITIONS = 20_000
+_ROW_BY_ROW = ("LogicalRelation", "Range", "Project", "Filter", "Union")
 
 _materialized: weakref.WeakSet[DataFrame] = weakref.WeakSet()
 # By session and setting: how many blocks rely on it, and the value that it had before them.
@@ -147,6 +148,16 @@ def is_bulky(frame: DataFrame, size: int = 0) -> bool:
     return max(input_bytes(frame), size) > _task_bytes(frame.sparkSession, _SPLIT_BYTES)
 
 
+def is_plain_scan(frame: DataFrame) -> bool:
+    """Whether a frame takes its input row by row, so that reading it again repeats no shuffle."""
+
+    def is_plain(node) -> bool:
+        children = map(node.children().apply, range(node.children().size()))
+        return node.nodeName() in _ROW_BY_ROW and all(map(is_plain, children))
+
+    return is_plain(frame._jdf.queryExecution().optimizedPlan())
+
+
 def bounded_tasks(frame: DataFrame, size: int = 0) -> AbstractContextManager:
     """Within the block, a larger input of `frame` makes more tasks rather than larger ones.
 

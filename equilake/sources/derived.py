@@ -48,15 +48,16 @@ def price_quarter() -> Column:
     return F.trunc(_month(), "quarter")
 
 
-def monthly_totals(prices: DataFrame) -> DataFrame:
-    """Per ticker and `month`, the `price_sum` and `price_count` of finite prices on real days."""
-    finite = F.when(is_finite(F.col("adj_close")), F.col("adj_close"))
-    return (
-        evaluate_once(prices, month=_month())
-        .where(F.col("month").isNotNull())
-        .groupBy("ticker", "month")
-        .agg(F.sum(finite).alias("price_sum"), F.count(finite).alias("price_count"))
-    )
+def monthly_totals(prices: DataFrame, undated: bool = False) -> DataFrame:
+    """Per ticker and `month`, its `rows` and the `price_sum` and `price_count` of finite prices.
+
+    Days that aren't real are left out. With `undated` they make a null month without prices.
+    """
+    dated, is_real = evaluate_once(prices, month=_month()), F.col("month").isNotNull()
+    finite = F.when(is_real & is_finite(F.col("adj_close")), F.col("adj_close"))
+    totals = F.sum(finite).alias("price_sum"), F.count(finite).alias("price_count")
+    months = (dated if undated else dated.where(is_real)).groupBy("ticker", "month")
+    return months.agg(*totals, F.count("*").alias("rows"))
 
 
 def with_price_means(prices: DataFrame, eager: bool = False) -> DataFrame:
@@ -68,16 +69,19 @@ def with_price_means(prices: DataFrame, eager: bool = False) -> DataFrame:
     """
     prices = prices.drop(*PRICE_MEAN_FIELDS.names)
     quarter = Window.partitionBy("ticker", F.trunc("month", "quarter"))
-    means = monthly_totals(prices).select(
+    means = monthly_totals(prices, undated=eager).select(
         "ticker",
         "month",
+        "rows",
         F.try_divide(F.sum("price_sum").over(quarter), F.sum("price_count").over(quarter)).alias(
             "quarter_mean_adj_close"
         ),
         F.try_divide("price_sum", "price_count").alias("month_mean_adj_close"),
     )
     dated, keys = prices.withColumn("month", _month()), ["ticker", "month"]
-    return (look_up(dated, means, keys) if eager else dated.join(means, keys, "left")).drop("month")
+    if eager:
+        return look_up(dated, means, keys, left_rows="rows").drop("month")
+    return dated.join(means.drop("rows"), keys, "left").drop("month")
 
 
 def with_chart_means(quotes: DataFrame) -> DataFrame:

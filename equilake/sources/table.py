@@ -227,9 +227,11 @@ class Table:
         if all(rows.isEmpty() for rows in (updates, *added)):
             return
         if not self.exists() or self._leans_on_archive():
-            rows = union_all(upsert(self.read(), updates, key, version), *added)
+            stale = () if renewal is None else renewal.columns
+            merged = upsert(self.read().drop(*stale), updates.drop(*stale), key, version)
+            rows = union_all(merged, *added)
             if renewal is not None:
-                rows = renewal.derive(spool(rows.drop(*renewal.columns)))
+                rows = renewal.derive(spool(rows.drop(*stale)))
             self.overwrite(rows)
             return
 

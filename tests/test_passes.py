@@ -1,11 +1,15 @@
 """How often the update jobs read and shuffle their rows. All rows here are made up."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from equilake import DataFolder, Warehouse, session
 from equilake.jobs.merge import price_means
 from equilake.jobs.refresh import refresh_facts
+from equilake.operators import key_filter
+from equilake.operators.upsert import upsert
 from equilake.schemas import FACTS, PRICES
+from equilake.sources.derived import with_price_means
 from tests.expectations import JOBS, check
 from tests.odd_data import odd_tables
 from tests.support import (
@@ -18,6 +22,7 @@ from tests.support import (
     write_data_folder,
 )
 from tests.test_costs import facts_document
+from tests.test_plans import largest_share
 
 ROWS = 4000
 PRICE_COLUMNS = "ticker string, year_month_day string, adj_close double"
@@ -46,7 +51,7 @@ def rows_read(spark, work):
     return stage_totals(spark, work, "inputRecords")[0]
 
 
-@pytest.mark.parametrize("job", ["refresh_company_facts"])
+@pytest.mark.parametrize("job", ["refresh_company_facts", "update_warehouse"])
 def test_odd_rows_fare_alike_on_the_paths_of_large_input(spark, at_scale, tmp_path, job):
     folder = write_data_folder(tmp_path, **odd_tables())
     check(job, JOBS[job](spark, folder), duckdb_over(folder))
@@ -73,3 +78,52 @@ def test_rows_known_to_be_new_renew_their_groups(spark, warehouse):
         table.upsert(no_updates, renewal=price_means(), new=frame_of(spark, PRICE_COLUMNS, [row]))
     means = table.read().select("quarter_mean_adj_close", "month_mean_adj_close")
     assert_rows(means, [(2.0, 1.0), (2.0, 3.0)])
+
+
+def test_a_warehouse_update_scans_facts_thrice_and_prices_five_times(spark, at_scale, tmp_path):
+    days = [f"2023{month:02}{day:02}" for month in range(3, 13) for day in range(10, 30)]
+    prices = [
+        {"ticker": f"T{n // len(days)}", "year_month_day": days[n % len(days)], "adj_close": n}
+        for n in range(ROWS)
+    ]
+    folder = write_data_folder(
+        tmp_path,
+        company_facts=map(fact, range(ROWS)),
+        company_filings=[{"ticker": "T0", "accession_number": "1"}] * 2,
+        stock_prices=prices,
+        fact_updates=[fact(0, update_id=1, val=2.0)],
+        price_updates=[prices[0] | {"update_id": 1, "adj_close": None}],
+    )
+
+    def update():
+        check("update_warehouse", JOBS["update_warehouse"](spark, folder), duckdb_over(folder))
+
+    assert 2 * ROWS <= rows_read(spark, update) < 8.5 * ROWS
+
+
+@pytest.mark.parametrize("pages", [100, 1], ids=["rows set aside", "filter full"])
+def test_null_and_repeated_keys_in_files_take_updates(
+    spark, at_scale, monkeypatch, tmp_path, pages
+):
+    monkeypatch.setattr(key_filter, "_MAX_PAGES", pages)
+    columns, kept = "k string, v int, version long", [("newer", 1, 9), ("other", 1, 1)]
+    stored = frame_of(spark, columns, [("", 1, None), ("", 1, None), (None, 1, 1), *kept])
+    stored.write.parquet(path := f"{tmp_path}/stored")
+    applied = [("", None, 5), (None, 2, 5), ("new", 2, 5)]
+    updates = frame_of(spark, columns, [*applied, ("newer", 2, 5)])
+    merged = upsert(spark.read.parquet(path), updates, ["k"], "version")
+    assert_rows(merged, [*kept, *applied, ("", None, 5)])
+
+
+@pytest.mark.parametrize("hot_day", ["20240102", "no day", None])
+def test_a_hot_day_without_prices_is_spread_when_it_gets_its_means(spark, at_scale, hot_day):
+    is_hot = F.col("id") % 3 == 0
+    prices = spark.range(0, 9000, numPartitions=24).select(
+        F.when(is_hot, "HOT").otherwise(F.hex(F.col("id") % 999)).alias("ticker"),
+        F.when(is_hot, hot_day).otherwise("20240103").alias("year_month_day"),
+        F.when(~is_hot, 2.0).alias("adj_close"),
+    )
+    with settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        rows = session.materialize(with_price_means(prices, eager=True))
+    assert largest_share(rows) < 0.2
+    assert_rows(rows.groupBy("month_mean_adj_close").count(), [(2.0, 6000), (None, 3000)])
