merge_company_facts: don't shuffle rows that lie by ticker already

Symptom: Merging 4 MB of updates into 29 MB of facts shuffled 422 MB.
Evidence: Gathering rows by ticker for the folder writer took 313 MB of that: 230 to store the facts and 84 to rewrite changed files, whose untouched rows had just been read from ticker folders.
Fix: On a mounted disk, write the untouched rows of a large upsert where they are. Do the same for a plain scan if a count over its ticker column shows that it comes ticker by ticker; scattered rows are shuffled as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1480 -> 1530 s, shuffle 4.42 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.51 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 503 -> 185 MB; at 6 GB of input CPU 6931 -> 7120 s, shuffle 27.79 -> 11.67 GB, spill 0.00 -> 0.00 GB, read 2.99 -> 3.09 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 847 -> 638 MB; with hot keys, at 1 GB of input CPU 1351 -> 1489 s, shuffle 5.06 -> 4.66 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.58 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 436 -> 352 MB.

@@ -122,8 +122,12 @@ class Upsert:
         unmatched = checked.where("_is_held IS NULL").drop("_is_held")
         return union_all(unmatched, self.matched.ruled_out(self.updates))
 
-    def apply(self, stored: DataFrame) -> DataFrame:
-        """Update `stored`, which must hold all `changed` rows, and add the `inserted` ones."""
+    def apply(self, stored: DataFrame, unmoved: str | None = None) -> DataFrame:
+        """Update `stored`, which must hold all `changed` rows, and add the `inserted` ones.
+
+        If some rows stay out of the joins, and so keep their order, they are true in a column
+        `unmoved` that is null for all others.
+        """
         key, values = self.key, self.updates.drop(*self.key).columns
         incoming = self.updates.select(*key, F.struct(*values).alias("_update"))
         if self.is_small:
@@ -137,6 +141,8 @@ class Upsert:
         updated = joined.withColumns(
             {name: F.when(applies, update[name]).otherwise(F.col(name)) for name in values}
         )
+        if unmoved:
+            untouched = [rows.withColumn(unmoved, F.lit(True)) for rows in untouched]
         return union_all(updated.drop("_update"), *untouched, self.inserted)
 
 

@@ -4,6 +4,7 @@ import posixpath
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from urllib.parse import unquote
 
 import pandas as pd
@@ -20,12 +21,18 @@ from equilake.session import (
     default_settings,
     input_bytes,
     is_bulky,
+    is_plain_scan,
     materialize,
     spool,
 )
 from equilake.sources.files import Move, Staging, mounted_sizes
 from equilake.sources.layout import BLANK_FOLDER, Layout, file_schema, with_exact_values
-from equilake.sources.ticker_folders import FILE, read_ticker_files, write_ticker_folders
+from equilake.sources.ticker_folders import (
+    FILE,
+    lie_in_runs,
+    read_ticker_files,
+    write_ticker_folders,
+)
 
 # A change rewrites whole files, so this bounds what one changed row can cost.
 ROWS_PER_FILE = 250_000
@@ -34,6 +41,8 @@ ROWS_PER_FILE = 250_000
 _MAX_OPEN_BUCKETS = 32
 _TICKER_FILE_BYTES_PER_TASK = 1 << 20
 
+# Marks the rows of a change that still lie as they were read from the table's files.
+_UNMOVED = "_unmoved"
 _WHOLE_MARK = "_HOLDS_ALL_ROWS"
 # On a mounted disk Hadoop would add a checksum file to every file, though Parquet has its own.
 _NO_CHECKSUM_FILES = {
@@ -243,7 +252,7 @@ class Table:
             change = Upsert.plan(located, updates, key, version, places=[FILE])
         if renewal is None:
             files = self._names_of(change.changed)
-            rows = union_all(self._changed(change, files), *added)
+            rows = union_all(self._changed(change, files, _UNMOVED), *added)
         else:
             keys = union_all(change.changed, change.inserted, *added).select(*key)
             groups = materialize(keys.withColumns(renewal.group).select(*renewal.group).distinct())
@@ -260,13 +269,13 @@ class Table:
         if files:
             self._staging.publish(self._stage(self.scan(self.path, files), files).moves)
 
-    def _changed(self, change: Upsert, files: list[str]) -> DataFrame:
+    def _changed(self, change: Upsert, files: list[str], unmoved: str | None = None) -> DataFrame:
         """The rows of `files` after a change, along with those that it inserts."""
         rows, size = self._sweep(self.path, self.spec.schema.names, files)
         # A large change reads its rows twice, and a file per ticker is costly to open.
         if not change.is_small and self.layout().column == "ticker":
             rows = spool(rows, size)
-        return change.apply(rows)
+        return change.apply(rows, unmoved)
 
     def _leans_on_archive(self) -> bool:
         return self._archived is not None and not self._files.exists(f"{self.path}/{_WHOLE_MARK}")
@@ -355,7 +364,7 @@ class Table:
     def _write(
         self, rows: DataFrame, path: str, grouped: bool = False, files: int | None = None
     ) -> None:
-        rows = conform(rows, self.spec.schema, VERSIONS)
+        given, rows = rows, conform(rows, self.spec.schema, VERSIONS)
         options = {"maxRecordsPerFile": 0 if files else self._rows_per_file, **_NO_CHECKSUM_FILES}
         if not self.spec.partition_by:
             with bounded_tasks(rows):
@@ -363,7 +372,10 @@ class Table:
             return
         layout, mounted = self.layout(), self._mounted_ticker_folders(path)
         in_place = 0 < (layout.buckets or 0) <= _MAX_OPEN_BUCKETS and is_bulky(rows)
-        rows = layout.arrange(rows, grouped, in_place)
+        if mounted and not grouped:
+            rows = self._in_ticker_runs(given, layout)
+        else:
+            rows = layout.arrange(rows, grouped, in_place)
         if in_place:
             settings = {"spark.sql.maxConcurrentOutputFileWriters": str(_MAX_OPEN_BUCKETS + 1)}
         else:
@@ -375,6 +387,16 @@ class Table:
             else:
                 rows.write.partitionBy(layout.column).options(**options).parquet(path)
 
+    def _in_ticker_runs(self, rows: DataFrame, layout: Layout) -> DataFrame:
+        """Arrange rows for `write_ticker_folders`, shuffling only those that lie scattered."""
+        typed = partial(conform, schema=self.spec.schema, optional=VERSIONS)
+        arrange = partial(layout.arrange, grouped=False)
+        if _UNMOVED in rows.columns:
+            unmoved, others = rows.where(_UNMOVED), rows.where(F.col(_UNMOVED).isNull())
+            return arrange(typed(unmoved), in_place=True).union(arrange(typed(others)))
+        rows = typed(rows)
+        return arrange(rows, in_place=is_plain_scan(rows) and lie_in_runs(rows))
+
 
 def _renewed(rows: DataFrame, groups: DataFrame, renewal: Renewal) -> DataFrame:
     """Derive columns anew in `groups`, which `rows` hold whole. Other groups may be incomplete."""

@@ -16,9 +16,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from equilake.session import bounded_tasks
 from equilake.sources.layout import BLANK_FOLDER, FOLDER_ESCAPES
 
 # The column that holds a row's file, spelt as in a URI.
@@ -30,10 +32,29 @@ _READ_BYTES_PER_TASK = 16 << 20
 # Opening a file takes about as long as reading so many bytes.
 _OPEN_COST_BYTES = 8 << 10
 _BATCH_ROWS, _BATCH_BYTES = 4096, 1 << 20
+# Every later scan pays for each file, so a shuffle that saves a third of them is worth its cost.
+_MOST_RUNS_PER_TICKER = 1.5
+
+
+def lie_in_runs(rows: DataFrame) -> bool:
+    """Whether rows come ticker by ticker already, so that gathering them would save few files."""
+
+    def changes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each ticker that differs from the one before it in the task."""
+        last = []
+        for batch in batches:
+            tickers = pa.concat_arrays([*last, batch["ticker"]])
+            yield pa.record_batch({"ticker": pc.run_end_encode(tickers).values[1:]})
+            last = [tickers[-1:]]
+
+    runs = rows.select("ticker").mapInArrow(changes, "ticker string").groupBy("ticker").count()
+    with bounded_tasks(rows):
+        (runs_per_ticker,) = runs.agg(F.avg("count")).first()
+    return (runs_per_ticker or 0) <= _MOST_RUNS_PER_TICKER
 
 
 def write_ticker_folders(rows: DataFrame, path: str, rows_per_file: int) -> None:
-    """Make the new folder `path` as `partitionBy("ticker")` would, from rows sorted by ticker.
+    """Make the new folder `path` as `partitionBy("ticker")` would; a ticker's run starts a file.
 
     Each attempt of a task writes to a folder of its own beside `path`, and only those that Spark
     accepted are moved in, so a retry doubles nothing.

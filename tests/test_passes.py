@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from equilake import DataFolder, Warehouse, session
-from equilake.jobs.merge import price_means
+from equilake.jobs.merge import merge_facts, price_means
 from equilake.jobs.refresh import refresh_facts
 from equilake.operators import key_filter
 from equilake.operators.upsert import upsert
@@ -15,6 +15,7 @@ from tests.odd_data import odd_tables
 from tests.support import (
     AS_AT_SCALE,
     assert_rows,
+    data_files,
     duckdb_over,
     frame_of,
     settings,
@@ -51,7 +52,9 @@ def rows_read(spark, work):
     return stage_totals(spark, work, "inputRecords")[0]
 
 
-@pytest.mark.parametrize("job", ["refresh_company_facts", "update_warehouse"])
+@pytest.mark.parametrize(
+    "job", ["refresh_company_facts", "update_warehouse", "merge_company_facts", "merge_filings"]
+)
 def test_odd_rows_fare_alike_on_the_paths_of_large_input(spark, at_scale, tmp_path, job):
     folder = write_data_folder(tmp_path, **odd_tables())
     check(job, JOBS[job](spark, folder), duckdb_over(folder))
@@ -127,3 +130,22 @@ def test_a_hot_day_without_prices_is_spread_when_it_gets_its_means(spark, at_sca
         rows = session.materialize(with_price_means(prices, eager=True))
     assert largest_share(rows) < 0.2
     assert_rows(rows.groupBy("month_mean_adj_close").count(), [(2.0, 6000), (None, 3000)])
+
+
+@pytest.mark.parametrize("is_scattered", [False, True])
+def test_only_scattered_or_merged_facts_are_shuffled_into_folders(spark, tmp_path, is_scattered):
+    numbers = sorted(range(ROWS), key=lambda number: number % 1000 if is_scattered else number)
+    updates = [fact(0, update_id=1, val=None), fact(ROWS, update_id=2, val=2.0)] * 2
+    facts = map(fact, [0, *numbers])
+    data = DataFolder(spark, write_data_folder(tmp_path, company_facts=facts, fact_updates=updates))
+    warehouse = Warehouse(spark, tmp_path / "lake", archive=data)
+    table = warehouse.table(FACTS)
+
+    def rows_shuffled(work):
+        with settings(spark, AS_AT_SCALE | {"spark.sql.execution.arrow.maxRecordsPerBatch": "99"}):
+            return stage_totals(spark, work, "shuffleWriteRecords")[0]
+
+    assert (rows_shuffled(table.adopt_archive) > 100) == is_scattered
+    assert len(data_files(table.path)) == 4
+    assert rows_shuffled(lambda: merge_facts(warehouse, data.read("fact_updates"))) < 250
+    assert_rows(table.read().groupBy("val").count(), [(None, 2), (1.0, ROWS - 1), (2.0, 1)])
